@@ -1,14 +1,15 @@
-"""The sales-log line grammar as Spark column expressions.
+"""The sales-log line grammar.
 
 A sale line reads ``[letters]YEAR-MONTH-DAY-SEQ,TIME,PRODUCT,QUANTITY,AMOUNT``, for
 example ``2025-03-05-0815,12:04:31,118,2,7400``.  The pattern is searched for, not
 anchored: text around the first match is ignored, so an amount ``35.50`` reads as 35.
 
-Everything here is a built-in expression, so parsing stays inside whole-stage code
-generation.  The line is matched once (``regexp_extract`` of the whole match); the
-eight fields are then cut out of the matched text with ``split``.  That is exact:
-the date fields and the last three fields cannot hold a comma, so the matched text
-splits into ``[letters]Y-M-D-SEQ``, the TIME pieces, PRODUCT, QUANTITY and AMOUNT.
+Parsing is a chain of projections of built-in expressions (see
+:func:`tillroll.operators.parsing.classify_lines`).  The line is matched once
+(``regexp_extract`` of the whole match); the eight fields are then cut out of the
+matched text with ``split``.  That is exact: the date fields and the last three
+fields cannot hold a comma, so the matched text splits into ``[letters]Y-M-D-SEQ``,
+the TIME pieces, PRODUCT, QUANTITY and AMOUNT.
 """
 
 from __future__ import annotations
@@ -34,93 +35,49 @@ TIME_OF_DAY_PATTERN = "^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 # Reasons a line cannot be counted, in the order they are tested.
 REJECT_REASONS = ("no_match", "extra_fields", "bad_date", "bad_amount")
 
+# Leading envelope of the exactly-once feed: SOURCE, one space, MSG_ID, one space,
+# where both are runs of ASCII letters, digits and '-', and MSG_ID holds a digit.
+# The pattern matches the envelope prefix only; the record is the rest of the value.
+LEADING_ENVELOPE_PREFIX = "^([0-9A-Za-z-]+) ([0-9A-Za-z-]*[0-9][0-9A-Za-z-]*) "
 
-def sale_fields(value: Column) -> dict[str, Column]:
-    """Column expressions for every field of the first sale record found in ``value``.
 
-    Returns a dict with the typed sale columns (``sale_date``, ``seq``, ``sale_ts``,
-    ``product_code``, ``quantity``, ``amount``) and ``reason``: null when the line
-    counts as a sale, else the first of :data:`REJECT_REASONS` that applies.
+def calendar_date(year_text: Column, month_text: Column, day_text: Column) -> Column:
+    """The date Y-M-D when Y has exactly four digits, M and D at most two, and the day
+    exists in the proleptic Gregorian calendar (padding normalised); else null.
+
+    Validated with integer arithmetic, so no date formatter runs per row.
     """
-    match = F.regexp_extract(value, SALE_RECORD_PATTERN, 0)
-    parts = F.split(match, ",")
-    n_parts = F.size(parts)
-    head = F.split(F.get(parts, 0), "-")
-    year = F.regexp_extract(F.get(head, 0), "[0-9]+$", 0)
-    month = F.get(head, 1)
-    day = F.get(head, 2)
-    seq_text = F.get(head, 3)
-    time_text = F.get(parts, 1)
-    product = F.element_at(parts, -3)
-    quantity_text = F.element_at(parts, -2)
-    amount_text = F.element_at(parts, -1)
-
-    well_formed_date = (F.length(year) == 4) & (F.length(month) <= 2) & (F.length(day) <= 2)
-    sale_date = F.when(
-        well_formed_date,
-        F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-M-d"),
+    y = year_text.try_cast("int")
+    m = month_text.try_cast("int")
+    d = day_text.try_cast("int")
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    days_in_month = (
+        F.when(m == 2, F.when(leap, 29).otherwise(28))
+        .when(m.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
     )
-    amount = amount_text.try_cast("bigint")
-
-    matched = value.isNotNull() & (match != "")
-    reason = (
-        F.when(~matched | value.isNull(), F.lit("no_match"))
-        .when(n_parts > 5, F.lit("extra_fields"))
-        .when(sale_date.isNull(), F.lit("bad_date"))
-        .when(amount.isNull(), F.lit("bad_amount"))
+    valid = (
+        (F.length(year_text) == 4)
+        & (F.length(month_text) <= 2)
+        & (F.length(day_text) <= 2)
+        & (y >= 1)
+        & m.between(1, 12)
+        & (d >= 1)
+        & (d <= days_in_month)
     )
+    return F.when(valid, F.make_date(y, m, d))
+
 
-    good_time = time_text.rlike(TIME_OF_DAY_PATTERN)
-    seconds_of_day = (
+def seconds_of_day(time_text: Column) -> Column:
+    """Seconds since midnight of an ``HH:mm:ss`` text; null unless it is a valid time."""
+    secs = (
         F.substring(time_text, 1, 2).cast("int") * 3600
         + F.substring(time_text, 4, 2).cast("int") * 60
         + F.substring(time_text, 7, 2).cast("int")
     )
-    # Shop wall-clock time read as UTC; built from epoch seconds so the result does
-    # not depend on the session time zone.
-    sale_ts = F.when(
-        good_time,
-        F.timestamp_seconds(F.unix_date(sale_date).cast("bigint") * 86400 + seconds_of_day),
-    )
-    return {
-        "sale_date": sale_date,
-        "seq": seq_text.try_cast("bigint"),
-        "sale_ts": sale_ts,
-        "product_code": product,
-        "quantity": quantity_text.try_cast("bigint"),
-        "amount": amount,
-        "reason": reason,
-    }
-
-
-def envelope_fields(value: Column) -> dict[str, Column]:
-    """Split a message into ``msg_id`` and ``record`` by the token rule.
-
-    Tokens are maximal runs of ASCII letters, digits, '-', ':' and ','.  With two or
-    more tokens the next-to-last token is the message id and the record is the first
-    run of digits, ',', ':' and '-' inside the last token ('' when it has none).
-    With fewer tokens, or a null value, the id is null and the record is the value.
-    """
-    tokens = F.regexp_extract_all(value, F.lit(ENVELOPE_TOKEN_PATTERN), 0)
-    many = F.coalesce(F.size(tokens) >= 2, F.lit(False))
-    msg_id = F.when(many, F.element_at(tokens, -2))
-    record = F.when(
-        many, F.regexp_extract(F.element_at(tokens, -1), ENVELOPE_RECORD_PATTERN, 0)
-    ).otherwise(value)
-    return {"msg_id": msg_id, "record": record}
+    return F.when(time_text.rlike(TIME_OF_DAY_PATTERN), secs)
 
 
-# Leading envelope of the exactly-once feed: SOURCE, one space, MSG_ID, one space,
-# where both are runs of ASCII letters, digits and '-', and MSG_ID holds a digit.
-# (?s) lets the record run over line breaks, as stack-trace messages do.
-LEADING_ENVELOPE_PATTERN = "(?s)^([0-9A-Za-z-]+) ([0-9A-Za-z-]*[0-9][0-9A-Za-z-]*) (.*)$"
-
-
-def leading_envelope_fields(value: Column) -> dict[str, Column]:
-    """Split ``SOURCE MSG_ID rest`` envelopes; other values keep a null id and whole text."""
-    is_envelope = F.coalesce(value.rlike(LEADING_ENVELOPE_PATTERN), F.lit(False))
-    msg_id = F.when(is_envelope, F.regexp_extract(value, LEADING_ENVELOPE_PATTERN, 2))
-    record = F.when(
-        is_envelope, F.regexp_extract(value, LEADING_ENVELOPE_PATTERN, 3)
-    ).otherwise(value)
-    return {"msg_id": msg_id, "record": record}
+def wall_clock_ts(sale_date: Column, seconds: Column) -> Column:
+    """Shop wall-clock time read as UTC, built from epoch seconds (session-zone independent)."""
+    return F.timestamp_seconds(F.unix_date(sale_date).cast("bigint") * 86400 + seconds)
