@@ -6,6 +6,12 @@ Instead the rows are range-partitioned on ``(key, order)``: Spark samples the da
 and cuts a hot key into several slices of similar size.  Each slice computes local
 running sums, a small table of slice totals gives each slice the sum of the slices
 before it, and the two are added.  The result equals the single-window form.
+
+The slice of each row is its range partition, which depends on Spark's sampling of
+the data.  Both uses of the slices (local sums and slice totals) must see the same
+assignment, so the sliced rows are written once with ``checkpoint()`` to the
+session's checkpoint folder; that also cuts the lineage, so a lost executor
+re-reads the slices instead of re-sampling them.
 """
 
 from __future__ import annotations
@@ -31,7 +37,7 @@ def running_totals(
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
     ranged = df.repartitionByRange(n, *[F.col(c) for c in keys + order])
-    tagged = ranged.withColumn("_slice", F.spark_partition_id())
+    tagged = ranged.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
 
     local_frame = (
         Window.partitionBy(*keys, "_slice")
