@@ -1,0 +1,90 @@
+"""Batch-id-addressed table folders: idempotent writes and newest-complete reads.
+
+A table is a folder of ``batch=<id>-<attempt>`` sub-folders, each a complete Parquet
+write marked by ``_SUCCESS``.  Writing batch ``id`` again finds a complete attempt
+and does nothing; a partial attempt left by a failed task is ignored by readers and
+a new attempt is written beside it, so nothing is ever deleted or overwritten.
+Listing uses the Hadoop file system of the session, so the same code serves local
+folders, HDFS and object stores.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_BATCH_DIR = re.compile(r"^batch=(\d+)-([0-9a-f]+)$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def complete_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch id -> folder of its complete attempt, for every complete batch under ``root``."""
+    fs, hpath = _fs(spark, root)
+    if not fs.exists(hpath):
+        return {}
+    done: dict[int, str] = {}
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        m = _BATCH_DIR.match(name)
+        if not m or not status.isDirectory():
+            continue
+        folder = f"{root.rstrip('/')}/{name}"
+        if exists(spark, f"{folder}/_SUCCESS"):
+            done.setdefault(int(m.group(1)), folder)
+    return done
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` as batch ``batch_id`` of the table at ``root`` unless it is already complete.
+
+    Returns True when this call wrote the batch.
+    """
+    spark = df.sparkSession
+    if batch_id in complete_batches(spark, root):
+        return False
+    folder = f"{root.rstrip('/')}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    return True
+
+
+def latest_batch(spark: SparkSession, root: str, below: int | None = None) -> tuple[int, str] | None:
+    """The newest complete batch (optionally with id < ``below``) as (id, folder)."""
+    done = complete_batches(spark, root)
+    ids = [i for i in done if below is None or i < below]
+    if not ids:
+        return None
+    best = max(ids)
+    return best, done[best]
+
+
+def read_latest(spark: SparkSession, root: str, schema=None, below: int | None = None) -> DataFrame | None:
+    """The newest complete snapshot of a snapshot table, or None when there is none."""
+    found = latest_batch(spark, root, below)
+    if found is None:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(found[1])
+
+
+def read_appended(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """All complete batches of an append table, read as one DataFrame."""
+    folders = sorted(complete_batches(spark, root).values())
+    if not folders:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*folders)
