@@ -6,15 +6,26 @@ returns.  The tests run them with DuckDB and compare with the Spark results.  Th
 the Spark parser does, field by field, so the parser is checked independently.
 """
 
-SALES_CTE = r"""
-WITH matched AS (
-  SELECT kafka_partition, kafka_offset, kafka_ts, timezone('UTC', kafka_ts) AS arrival, value,
+def sales_cte(source: str = "tr_events", carry: str = "", lead: str = "WITH") -> str:
+    """The ``WITH`` list defining ``sales``, ``rejected``, ``catalog``, ``enriched`` and shared totals.
+
+    ``source`` names the relation of feed rows (with ``kafka_partition``,
+    ``kafka_offset``, ``kafka_ts`` and ``value``); ``carry`` lists extra source
+    columns, each preceded by a comma, that are carried into ``sales``; ``lead``
+    is ``WITH`` or ``,`` when the list continues an earlier one.
+    """
+    return SALES_CTE_TEMPLATE.format(source=source, carry=carry, lead=lead)
+
+
+SALES_CTE_TEMPLATE = r"""
+{lead} matched AS (
+  SELECT kafka_partition, kafka_offset, kafka_ts, timezone('UTC', kafka_ts) AS arrival, value{carry},
          regexp_extract(value,
            '([a-zA-Z]*)([0-9]+)-([0-9]+)-([0-9]+)-([0-9]+),([0-9,:-]+),([0-9]+),([0-9]+),([0-9]+)',
            ['p', 'y', 'm', 'd', 'seq', 't', 'prod', 'qty', 'amt']) AS g,
          value IS NOT NULL AND regexp_matches(value,
            '([a-zA-Z]*)([0-9]+)-([0-9]+)-([0-9]+)-([0-9]+),([0-9,:-]+),([0-9]+),([0-9]+),([0-9]+)') AS ok
-  FROM tr_events
+  FROM {source}
 ), typed AS (
   SELECT *,
          CASE WHEN ok AND length(g.y) = 4 AND length(g.m) <= 2 AND length(g.d) <= 2
@@ -22,7 +33,7 @@ WITH matched AS (
          try_cast(g.amt AS BIGINT) AS amt_long
   FROM matched
 ), classified AS (
-  SELECT kafka_partition, kafka_offset, kafka_ts, arrival, value,
+  SELECT kafka_partition, kafka_offset, kafka_ts, arrival, value{carry},
          CASE WHEN NOT coalesce(ok, false) THEN 'no_match'
               WHEN contains(g.t, ',') THEN 'extra_fields'
               WHEN sale_date IS NULL THEN 'bad_date'
@@ -36,7 +47,7 @@ WITH matched AS (
          amt_long AS amount
   FROM typed
 ), sales AS (
-  SELECT kafka_partition, kafka_offset, kafka_ts, arrival, sale_date, seq, sale_ts, product_code, quantity, amount
+  SELECT kafka_partition, kafka_offset, kafka_ts, arrival, sale_date, seq, sale_ts, product_code, quantity, amount{carry}
   FROM classified WHERE reason IS NULL
 ), rejected AS (
   SELECT kafka_partition, kafka_offset, kafka_ts, arrival, value, reason FROM classified WHERE reason IS NOT NULL
@@ -69,6 +80,8 @@ WITH matched AS (
 )
 """
 
+SALES_CTE = sales_cte()
+
 PARSE_SALES_SQL = SALES_CTE + """
 SELECT kafka_partition, kafka_offset, sale_date, seq, sale_ts, product_code, quantity, amount FROM sales
 """
