@@ -18,6 +18,25 @@ def daily_category_totals(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("sale_date", "category").agg(F.sum("amount").alias("total_amount"))
 
 
+def category_totals_from_products(product_totals: DataFrame, catalog: DataFrame,
+                                  group: list[str] | None = None, broadcast: bool | None = None) -> DataFrame:
+    """Category totals from per-product totals: join the catalog after aggregating.
+
+    Summing sales joined to the catalog equals joining per-product sums to it and
+    summing again (a code listed n times contributes n times either way).  The join
+    then sees one row per day and product instead of one per sale, so neither its
+    size nor a hot product's skew grows with the feed.  ``group`` lists the columns
+    kept beside ``category`` (default ``sale_date``); ``product_totals`` holds them,
+    ``product_code`` and ``total_amount``.
+    """
+    from tillroll.operators.enrich import enrich_category
+
+    group = ["sale_date"] if group is None else group
+    columns = group + (["product_code"] if "product_code" not in group else []) + ["total_amount"]
+    joined = enrich_category(product_totals.select(*columns), catalog, broadcast)
+    return joined.groupBy(*group, "category").agg(F.sum("total_amount").alias("total_amount"))
+
+
 def daily_product_totals(sales: DataFrame) -> DataFrame:
     """Revenue per (sale_date, product_code), without the menu join."""
     return sales.groupBy("sale_date", "product_code").agg(F.sum("amount").alias("total_amount"))
@@ -63,13 +82,19 @@ def minute_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-def hourly_category_revenue(enriched: DataFrame) -> DataFrame:
-    """Revenue per (sale_date, hour of sale_ts, category); sales without a time are left out."""
-    return (
-        enriched.where(F.col("sale_ts").isNotNull())
-        .groupBy("sale_date", utc_hour(F.col("sale_ts")).alias("hour"), "category")
+def hourly_category_revenue(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Revenue per (sale_date, hour of sale_ts, category); sales without a time are left out.
+
+    Sales are summed per day, hour and product before the catalog join.
+    """
+    per_product = (
+        sales.where(F.col("sale_ts").isNotNull())
+        .groupBy("sale_date", utc_hour(F.col("sale_ts")).alias("hour"), "product_code")
         .agg(F.sum("amount").alias("total_amount"))
     )
+    return category_totals_from_products(per_product, catalog, ["sale_date", "hour"]).select(
+        "sale_date", "hour", "category", "total_amount"
+    )
 
 
 def weekday_hour_revenue(sales: DataFrame) -> DataFrame:
@@ -123,14 +148,15 @@ def product_first_last_sale(sales: DataFrame) -> DataFrame:
 def unknown_product_revenue(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sales and revenue per (sale_date, product_code) of codes no catalog row lists.
 
-    The catalog side is reduced to its distinct codes before the anti-join, so it is
-    small whatever the number of listings.
+    Sales are summed per day and code first; the anti-join then meets one row per
+    day and code, against the catalog's distinct codes.
     """
     codes = catalog.select("product_code").distinct()
-    return (
-        sales.join(codes, on="product_code", how="left_anti")
-        .groupBy("sale_date", "product_code")
-        .agg(F.count(F.lit(1)).alias("sale_count"), F.sum("amount").alias("total_amount"))
+    per_product = sales.groupBy("sale_date", "product_code").agg(
+        F.count(F.lit(1)).alias("sale_count"), F.sum("amount").alias("total_amount")
+    )
+    return per_product.join(codes, on="product_code", how="left_anti").select(
+        "sale_date", "product_code", "sale_count", "total_amount"
     )
 
 
@@ -140,10 +166,12 @@ def category_product_gap(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     ``category_total = product_total - unlisted_amount + multi_listed_extra``: a code
     missing from the catalog drops out of category totals, and a code listed n times
     counts n times.  The catalog is first reduced to one row per code with its number
-    of listings, so the join never multiplies sales rows.
+    of listings, and sales are summed per day and code before meeting it, so the join
+    sees one row per day and code and never multiplies rows.
     """
     listings = catalog.groupBy("product_code").agg(F.count(F.lit(1)).alias("listings"))
-    joined = sales.join(listings, on="product_code", how="left")
+    per_product = sales.groupBy("sale_date", "product_code").agg(F.sum("amount").alias("amount"))
+    joined = per_product.join(listings, on="product_code", how="left")
     n = F.coalesce(F.col("listings"), F.lit(0))
     return joined.groupBy("sale_date").agg(
         F.sum("amount").alias("product_total"),

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.timecols import utc_hour
 from tillroll.operators import catalog as catalog_ops
 from tillroll.operators import serving, shares, totals
-from tillroll.operators.enrich import enrich_category
 from tillroll.operators.parsing import classify_lines
 from tillroll.plans import tables as T
 from tillroll.session import new_work_dir
@@ -104,15 +103,23 @@ def day_report(sales: DataFrame, catalog: DataFrame, as_of, n: int = 10, other:
     the top ``n`` products with an ``other`` row, as shares of the day's revenue.
     ``hour``: revenue per hour of transaction time (item ``HH:mm``), as a share of
     the day's revenue over all sales.  A day with no sales gives no rows.
+
+    The day's sales are summed once per (product, hour); all three reports are
+    derived from that small aggregate, so the feed is scanned and parsed once.
     """
     day = totals.filter_business_day(sales, as_of)
-    cats = shares.category_share(totals.daily_category_totals(enrich_category(day, catalog)))
-    prods = shares.top_product_share(totals.daily_product_totals(day), n, other)
-    day_total = day.groupBy("sale_date").agg(F.sum("amount").alias("_day_total"))
+    hour = F.when(F.col("sale_ts").isNotNull(), utc_hour(F.col("sale_ts")))
+    base = day.groupBy("sale_date", "product_code", hour.alias("_hour")).agg(
+        F.sum("amount").alias("total_amount")
+    )
+    products = base.groupBy("sale_date", "product_code").agg(F.sum("total_amount").alias("total_amount"))
+    cats = shares.category_share(totals.category_totals_from_products(products, catalog))
+    prods = shares.top_product_share(products, n, other)
+    day_total = base.groupBy("sale_date").agg(F.sum("total_amount").alias("_day_total"))
     hours = (
-        day.where(F.col("sale_ts").isNotNull())
-        .groupBy("sale_date", utc_hour(F.col("sale_ts")).alias("_hour"))
-        .agg(F.sum("amount").alias("total_amount"))
+        base.where(F.col("_hour").isNotNull())
+        .groupBy("sale_date", "_hour")
+        .agg(F.sum("total_amount").alias("total_amount"))
         .join(day_total, on="sale_date")
     )
     return (
@@ -155,8 +162,9 @@ def serving_backfill(store: DataFrame, sales: DataFrame, catalog: DataFrame, as_
     Recomputed keys get value = total and expiry = as_of + 24 h; all other keys stay
     exactly as given.  The same inputs and ``as_of`` always give the same rows.
     """
-    cats = totals.daily_category_totals(enrich_category(sales, catalog))
-    rows = serving.serving_rows(cats, totals.daily_product_totals(sales))
+    products = totals.daily_product_totals(sales)
+    cats = totals.category_totals_from_products(products, catalog)
+    rows = serving.serving_rows(cats, products)
     return serving.upsert_totals(store, rows.select("key", "value"), as_of)
 
 

@@ -26,7 +26,7 @@ def parse_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines that cannot be counted, with the first reason that applies."""
-    return _rejected_lines(T.feed(spark, tables_dir))
+    return _rejected_lines(T.spread(T.feed(spark, tables_dir)))
 
 
 def unwrap_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,8 +51,9 @@ def filter_business_day(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
 
 
 def daily_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue per business day and menu category."""
-    return totals.daily_category_totals(T.enriched(spark, tables_dir))
+    """Revenue per business day and menu category (products summed before the menu join)."""
+    return totals.category_totals_from_products(daily_product_totals(spark, tables_dir),
+                                                T.catalog(spark, tables_dir))
 
 
 def daily_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def minute_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per day, hour of transaction time and category."""
-    return totals.hourly_category_revenue(T.enriched(spark, tables_dir))
+    return totals.hourly_category_revenue(T.sales(spark, tables_dir), T.catalog(spark, tables_dir))
 
 
 def weekday_hour_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,12 +129,12 @@ def top_product_share(spark: SparkSession, tables_dir: str, n: int = 10, other:
 def top_product_share_by_category(spark: SparkSession, tables_dir: str, n: int = 10,
                                   other: str = "ETC") -> DataFrame:
     """Per day and category, the top products with the rest folded, as category shares."""
-    per_product = (
-        T.enriched(spark, tables_dir)
-        .groupBy("sale_date", "category", "product_code")
-        .agg(F.sum("amount").alias("total_amount"))
+    per_product = totals.category_totals_from_products(
+        daily_product_totals(spark, tables_dir), T.catalog(spark, tables_dir), ["sale_date", "product_code"]
+    )
+    return shares.top_n_with_rest(per_product, ["sale_date", "category"], "product_code", n, other).select(
+        "sale_date", "category", "item", "rank", "total_amount", "share"
     )
-    return shares.top_n_with_rest(per_product, ["sale_date", "category"], "product_code", n, other)
 
 
 def trending_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,8 +145,10 @@ def trending_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def today_category_share(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Category shares of one business day (default: the latest day with a sale)."""
     as_of = as_of or T.latest_sale_date(spark, tables_dir)
-    day = totals.filter_business_day(T.enriched(spark, tables_dir), as_of)
-    return shares.category_share(totals.daily_category_totals(day))
+    day = totals.filter_business_day(T.sales(spark, tables_dir), as_of)
+    return shares.category_share(
+        totals.category_totals_from_products(totals.daily_product_totals(day), T.catalog(spark, tables_dir))
+    )
 
 
 def today_top_product_share(spark: SparkSession, tables_dir: str, as_of=None, n: int = 10,

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.keys import category_key, product_key
 from tillroll.operators import serving, totals
-from tillroll.operators.enrich import enrich_category
 from tillroll.operators.parsing import parse_sales
 from tillroll.plans import tables as T
 
@@ -34,9 +33,9 @@ def feed_end(spark: SparkSession, tables_dir: str) -> dt.datetime:
 
 def serving_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily category and product totals named with the serving key layout."""
-    sales = T.sales(spark, tables_dir)
-    cats = totals.daily_category_totals(enrich_category(sales, T.catalog(spark, tables_dir)))
-    return serving.serving_rows(cats, totals.daily_product_totals(sales))
+    products = totals.daily_product_totals(T.sales(spark, tables_dir))
+    cats = totals.category_totals_from_products(products, T.catalog(spark, tables_dir))
+    return serving.serving_rows(cats, products)
 
 
 def read_serving(spark: SparkSession, tables_dir: str, as_of=None, keys=None) -> DataFrame:
@@ -60,13 +59,21 @@ def serving_vs_recomputed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def category_deltas(enriched: DataFrame, batch_seconds: int = 3600) -> DataFrame:
-    """Per batch of broker time and serving key: the batch's category revenue."""
+def category_deltas(sales: DataFrame, catalog: DataFrame, batch_seconds: int = 3600) -> DataFrame:
+    """Per batch of broker time and serving key: the batch's category revenue.
+
+    Sales are summed per batch, day and product before the catalog join.
+    """
     batch = serving.hourly_batches(F.col("kafka_ts"), batch_seconds)
-    return enriched.groupBy(
-        batch["batch_end"].alias("batch_end"),
+    per_product = sales.groupBy(
+        batch["batch_end"].alias("batch_end"), "sale_date", "product_code"
+    ).agg(F.sum("amount").alias("total_amount"))
+    per_category = totals.category_totals_from_products(per_product, catalog, ["batch_end", "sale_date"])
+    return per_category.select(
+        "batch_end",
         category_key(F.col("sale_date"), F.col("category")).alias("key"),
-    ).agg(F.sum("amount").alias("delta"))
+        F.col("total_amount").alias("delta"),
+    )
 
 
 def increment_sink(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600) -> DataFrame:
@@ -76,8 +83,8 @@ def increment_sink(spark: SparkSession, tables_dir: str, batch_seconds: int = 36
     is applied once: deltas are grouped by batch before they are folded.
     """
     sales = parse_sales(T.spread(T.feed(spark, tables_dir)), keep=WITH_ARRIVAL)
-    enriched = enrich_category(sales, T.catalog(spark, tables_dir))
-    return serving.apply_increments(T.store(spark, tables_dir), category_deltas(enriched, batch_seconds))
+    deltas = category_deltas(sales, T.catalog(spark, tables_dir), batch_seconds)
+    return serving.apply_increments(T.store(spark, tables_dir), deltas)
 
 
 def upsert_sink(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600) -> DataFrame:
@@ -101,7 +108,5 @@ def daily_store_snapshots(spark: SparkSession, tables_dir: str, batch_seconds: i
     """The live store at the end of each business day while hourly category increments apply."""
     sales = parse_sales(T.spread(T.feed(spark, tables_dir)), keep=WITH_ARRIVAL)
     first, last = sales.agg(F.min("sale_date"), F.max("sale_date")).first()
-    enriched = enrich_category(sales, T.catalog(spark, tables_dir))
-    return serving.store_history(
-        T.store(spark, tables_dir), category_deltas(enriched, batch_seconds), first, last
-    )
+    deltas = category_deltas(sales, T.catalog(spark, tables_dir), batch_seconds)
+    return serving.store_history(T.store(spark, tables_dir), deltas, first, last)
