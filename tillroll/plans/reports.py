@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import running, shares, totals
+from tillroll.functions.timecols import utc_hour
+from tillroll.operators import forecast, running, shares, totals
 from tillroll.operators.parsing import rejected_lines as _rejected_lines
 from tillroll.operators.parsing import unwrap_envelope as _unwrap_envelope
 from tillroll.plans import tables as T
@@ -181,3 +182,20 @@ def running_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         keys=["sale_date", "category"],
         order=["seq", "kafka_partition", "kafka_offset"],
     )
+
+
+def daily_revenue_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
+    """Next week's daily revenue per category, forecast from the daily category totals."""
+    first, last = T.sales(spark, tables_dir).agg(F.min("sale_date"), F.max("sale_date")).first()
+    return forecast.forecast_category_revenue(daily_category_totals(spark, tables_dir), first, last, horizon)
+
+
+def hourly_revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours whose revenue departs from the normal level of their weekday and hour."""
+    hourly = (
+        T.sales(spark, tables_dir)
+        .where(F.col("sale_ts").isNotNull())
+        .groupBy("sale_date", utc_hour(F.col("sale_ts")).alias("hour"))
+        .agg(F.sum("amount").alias("total_amount"))
+    )
+    return forecast.hourly_revenue_anomalies(hourly)
