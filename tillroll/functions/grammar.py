@@ -24,6 +24,12 @@ SALE_RECORD_PATTERN = (
     "([a-zA-Z]*)([0-9]+)-([0-9]+)-([0-9]+)-([0-9]+),([0-9,:-]+),([0-9]+),([0-9]+),([0-9]+)"
 )
 
+# The pattern the parser searches for: the same record without the letters group.
+# Letters cannot be digits, so dropping the optional leading letters never changes
+# which digits the leftmost match takes for the eight fields; it only spares the
+# regex engine from re-scanning every word of long text lines.
+SALE_SEARCH_PATTERN = SALE_RECORD_PATTERN.removeprefix("([a-zA-Z]*)")
+
 # Envelope tokens: maximal runs of ASCII letters, digits, '-', ':' and ','.
 ENVELOPE_TOKEN_PATTERN = "[0-9a-zA-Z:,-]+"
 # The sales record inside the last envelope token: its first run of digits, ',', ':', '-'.

@@ -18,7 +18,7 @@ from tillroll.functions.grammar import (
     ENVELOPE_RECORD_PATTERN,
     ENVELOPE_TOKEN_PATTERN,
     LEADING_ENVELOPE_PREFIX,
-    SALE_RECORD_PATTERN,
+    SALE_SEARCH_PATTERN,
     calendar_date,
     seconds_of_day,
     wall_clock_ts,
@@ -55,7 +55,7 @@ def classify_lines(raw: DataFrame, value_col: str = "value", keep: list[str] | N
     keep = list(raw.columns if keep is None else keep)
     carried = keep + ([value_col] if value_col not in keep else [])
     matched = raw.select(
-        *carried, F.regexp_extract(F.col(value_col), SALE_RECORD_PATTERN, 0).alias("_match")
+        *carried, F.regexp_extract(F.col(value_col), SALE_SEARCH_PATTERN, 0).alias("_match")
     )
     split = matched.select("*", F.split("_match", ",").alias("_parts"))
     fields = split.select(
@@ -73,7 +73,7 @@ def classify_lines(raw: DataFrame, value_col: str = "value", keep: list[str] | N
         "_match",
         "_n_parts",
         calendar_date(
-            F.regexp_extract(F.get("_head", 0), "[0-9]+$", 0), F.get("_head", 1), F.get("_head", 2)
+            F.get("_head", 0), F.get("_head", 1), F.get("_head", 2)
         ).alias("sale_date"),
         F.get("_head", 3).try_cast("bigint").alias("seq"),
         seconds_of_day(F.col("_time")).alias("_seconds"),
