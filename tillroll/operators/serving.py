@@ -172,38 +172,59 @@ def store_history(store: DataFrame, deltas: DataFrame, first_day: dt.date, last_
     with ``batch_end <= D + 1 day 00:00`` is taken, and its keys with no expiry or
     an expiry after that time are returned as ``snapshot_date``, ``key``, ``value``.
 
-    The per-key fold records the key's state after each batch; each state holds
-    until the next one and is expanded into the day-end snapshots it spans (an
-    ``explode`` of a date range, no join).  States per key are bounded by the
+    A key's history is a sequence of lives: the stored key (if any), then a new life
+    each time a batch finds it missing or expired.  A fold over the key's sorted
+    batches records only the start of each new life; every batch is then placed in
+    its life, and a running sum within the life gives the value after each batch.
+    Each state holds until the next and is expanded into the day-end snapshots it
+    spans (an ``explode`` of a date range, no join).  Work per key is linear in the
     number of batches that touched it.
     """
     joined = _fold_inputs(store, deltas, "full_outer").withColumn(
         "_batches",
         F.coalesce("_batches", F.array().cast("array<struct<batch_end:timestamp,delta:bigint>>")),
     )
-    step = _STEP.format(ttl=ttl_seconds).replace("acc.", "h.state.")
-    record = (
-        "named_struct('at', b.batch_end, 'value', ({step}).value, 'exp', ({step}).exp, 'exists', true)"
-    ).format(step=step)
-    states = F.expr(
+    ttl = f"make_dt_interval(0, 0, 0, {ttl_seconds})"
+    lives = F.expr(
         f"""
         aggregate(
           _batches,
-          named_struct(
-            'state', named_struct('value', _value0, 'exp', _exp0, 'seen', _present),
-            'steps', array(named_struct('at', CAST(NULL AS TIMESTAMP), 'value', _value0,
-                                        'exp', _exp0, 'exists', _present))),
-          (h, b) -> named_struct('state', {step}, 'steps', concat(h.steps, array({record}))),
-          h -> h.steps)
+          named_struct('exp', _exp0, 'seen', _present, 'starts', CAST(array() AS array<timestamp>)),
+          (acc, b) -> CASE
+            WHEN acc.seen AND (acc.exp IS NULL OR acc.exp > b.batch_end) THEN acc
+            ELSE named_struct('exp', b.batch_end + {ttl}, 'seen', true,
+                              'starts', concat(acc.starts, array(b.batch_end)))
+          END,
+          acc -> acc.starts)
         """
     )
-    steps = joined.select("key", F.explode(states).alias("s")).select(
+    keyed = joined.select("key", "_value0", "_exp0", "_present", "_batches", lives.alias("_starts"))
+    initial = keyed.select(
         "key",
-        F.col("s.at").alias("at"),
-        F.col("s.value").alias("value"),
-        F.col("s.exp").alias("exp"),
-        F.col("s.exists").alias("exists"),
+        F.lit(None).cast("timestamp").alias("at"),
+        F.col("_value0").alias("value"),
+        F.col("_exp0").alias("exp"),
+        F.col("_present").alias("exists"),
     )
+    batches = keyed.select(
+        "key", "_value0", "_exp0", "_present", "_starts", F.explode("_batches").alias("b")
+    ).select(
+        "key", "_value0", "_exp0", "_present",
+        F.col("b.batch_end").alias("at"),
+        F.col("b.delta").alias("delta"),
+        F.array_max(F.filter("_starts", lambda s: s <= F.col("b.batch_end"))).alias("_life"),
+    )
+    in_life = Window.partitionBy("key", "_life").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    base = F.when(F.col("_life").isNull(), F.coalesce("_value0", F.lit(0))).otherwise(F.lit(0))
+    after = batches.select(
+        "key",
+        "at",
+        (base + F.sum("delta").over(in_life)).alias("value"),
+        F.when(F.col("_life").isNull(), F.col("_exp0"))
+        .otherwise(F.col("_life") + F.expr(f"INTERVAL {ttl_seconds} SECONDS")).alias("exp"),
+        F.lit(True).alias("exists"),
+    )
+    steps = initial.unionByName(after)
     order = Window.partitionBy("key").orderBy(F.col("at").asc_nulls_first())
     spans = steps.withColumn("until", F.lead("at").over(order))
     # Snapshot D is taken at D + 1 day 00:00 UTC.  A state covers the snapshots with
