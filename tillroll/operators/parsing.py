@@ -28,19 +28,23 @@ SALE_COLUMNS = ["sale_date", "seq", "sale_ts", "product_code", "quantity", "amou
 POSITION_COLUMNS = ["kafka_partition", "kafka_offset"]
 
 
-def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+def keep_where(df: DataFrame, condition: Column, produced: list[str]) -> DataFrame:
     """Rows of ``df`` where ``condition`` is true.
 
-    Expressed as a zero-or-one-element generator instead of ``filter``: the
-    optimizer cannot push it below the projections that compute ``condition``'s
-    inputs, so those stay computed once per row.
+    The ``produced`` columns (those computed by the parse) are emitted by a
+    zero-or-one-row generator instead of passing through a ``filter``.  Filters on
+    them - written by a caller, or inferred by the optimizer from a later join - then
+    stay above the generator instead of being pushed below the projections that
+    compute them, where they would re-run the parse from the raw text.  The other
+    columns pass through, so filters and pruning on them still reach the scan.
     """
+    carried = [c for c in df.columns if c not in produced]
     packed = F.slice(
-        F.array(F.struct(*[F.col(c) for c in df.columns])),
+        F.array(F.struct(*[F.col(c) for c in produced])),
         1,
         F.when(condition, F.lit(1)).otherwise(F.lit(0)),
     )
-    return df.select(F.inline(packed))
+    return df.select(*carried, F.inline(packed)).select(*df.columns)
 
 
 def classify_lines(raw: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -99,6 +103,17 @@ def classify_lines(raw: DataFrame, value_col: str = "value", keep: list[str] | N
     )
 
 
+def accepted_rows(classified: DataFrame) -> DataFrame:
+    """The sales of a :func:`classify_lines` result (rows without a reason), without ``reason``."""
+    return keep_where(classified, F.col("reason").isNull(), SALE_COLUMNS + ["reason"]).drop("reason")
+
+
+def rejected_rows(classified: DataFrame) -> DataFrame:
+    """The rejected rows of a :func:`classify_lines` result, typed sale columns dropped."""
+    kept = [c for c in classified.columns if c not in SALE_COLUMNS]
+    return keep_where(classified.select(*kept), F.col("reason").isNotNull(), ["reason"])
+
+
 def parse_sales(raw: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Typed sales from log lines, keeping only lines that can be counted.
 
@@ -108,8 +123,7 @@ def parse_sales(raw: DataFrame, value_col: str = "value", keep: list[str] | None
     """
     if keep is None:
         keep = [c for c in POSITION_COLUMNS if c in raw.columns]
-    classified = classify_lines(raw, value_col, keep)
-    return keep_where(classified, F.col("reason").isNull()).drop("reason")
+    return accepted_rows(classify_lines(raw, value_col, keep))
 
 
 def rejected_lines(raw: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -121,8 +135,7 @@ def rejected_lines(raw: DataFrame, value_col: str = "value", keep: list[str] | N
     if keep is None:
         keep = [c for c in POSITION_COLUMNS if c in raw.columns]
     keep = keep + ([value_col] if value_col not in keep else [])
-    classified = classify_lines(raw, value_col, keep).select(*keep, "reason")
-    return keep_where(classified, F.col("reason").isNotNull())
+    return rejected_rows(classify_lines(raw, value_col, keep)).select(*keep, "reason")
 
 
 def unwrap_envelope(raw: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:

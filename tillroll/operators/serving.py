@@ -114,6 +114,27 @@ def hourly_batches(ts: Column, seconds: int = 3600) -> dict[str, Column]:
     }
 
 
+def category_batch_deltas(sales: DataFrame, catalog: DataFrame, batch_seconds: int,
+                          broadcast: bool | None = None) -> DataFrame:
+    """Per batch of broker time (``batch_end``) and category key: the batch's revenue (``delta``).
+
+    Sales are summed per batch, day and product before the catalog join, so the
+    join sees one row per batch, day and product rather than one per sale.
+    """
+    from tillroll.operators.totals import category_totals_from_products
+
+    batch = hourly_batches(F.col("kafka_ts"), batch_seconds)
+    per_product = sales.groupBy(
+        batch["batch_end"].alias("batch_end"), "sale_date", "product_code"
+    ).agg(F.sum("amount").alias("total_amount"))
+    per_category = category_totals_from_products(per_product, catalog, ["batch_end", "sale_date"], broadcast)
+    return per_category.select(
+        "batch_end",
+        category_key(F.col("sale_date"), F.col("category")).alias("key"),
+        F.col("total_amount").alias("delta"),
+    )
+
+
 def _fold_inputs(store: DataFrame, deltas: DataFrame, how: str) -> DataFrame:
     """Per key: the sorted (batch_end, delta) pairs and the key's starting state in the store."""
     per_batch = deltas.groupBy("key", "batch_end").agg(F.sum("delta").alias("delta"))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.keys import category_key, product_key
+from tillroll.functions.keys import product_key
 from tillroll.operators import serving, totals
 from tillroll.operators.parsing import parse_sales
 from tillroll.plans import tables as T
@@ -59,23 +59,6 @@ def serving_vs_recomputed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def category_deltas(sales: DataFrame, catalog: DataFrame, batch_seconds: int = 3600) -> DataFrame:
-    """Per batch of broker time and serving key: the batch's category revenue.
-
-    Sales are summed per batch, day and product before the catalog join.
-    """
-    batch = serving.hourly_batches(F.col("kafka_ts"), batch_seconds)
-    per_product = sales.groupBy(
-        batch["batch_end"].alias("batch_end"), "sale_date", "product_code"
-    ).agg(F.sum("amount").alias("total_amount"))
-    per_category = totals.category_totals_from_products(per_product, catalog, ["batch_end", "sale_date"])
-    return per_category.select(
-        "batch_end",
-        category_key(F.col("sale_date"), F.col("category")).alias("key"),
-        F.col("total_amount").alias("delta"),
-    )
-
-
 def increment_sink(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600) -> DataFrame:
     """The store after adding hourly batches of per-day category revenue, in batch order.
 
@@ -83,7 +66,7 @@ def increment_sink(spark: SparkSession, tables_dir: str, batch_seconds: int = 36
     is applied once: deltas are grouped by batch before they are folded.
     """
     sales = parse_sales(T.spread(T.feed(spark, tables_dir)), keep=WITH_ARRIVAL)
-    deltas = category_deltas(sales, T.catalog(spark, tables_dir), batch_seconds)
+    deltas = serving.category_batch_deltas(sales, T.catalog(spark, tables_dir), batch_seconds)
     return serving.apply_increments(T.store(spark, tables_dir), deltas)
 
 
@@ -108,5 +91,5 @@ def daily_store_snapshots(spark: SparkSession, tables_dir: str, batch_seconds: i
     """The live store at the end of each business day while hourly category increments apply."""
     sales = parse_sales(T.spread(T.feed(spark, tables_dir)), keep=WITH_ARRIVAL)
     first, last = sales.agg(F.min("sale_date"), F.max("sale_date")).first()
-    deltas = category_deltas(sales, T.catalog(spark, tables_dir), batch_seconds)
+    deltas = serving.category_batch_deltas(sales, T.catalog(spark, tables_dir), batch_seconds)
     return serving.store_history(T.store(spark, tables_dir), deltas, first, last)

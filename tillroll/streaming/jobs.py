@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.keys import category_key, product_key
+from tillroll.functions.keys import product_key
 from tillroll.functions.timecols import day_start, floor_to
 from tillroll.operators import serving
-from tillroll.operators.enrich import enrich_category, fits_broadcast
-from tillroll.operators.parsing import classify_lines, keep_where, split_leading_envelope
+from tillroll.operators.enrich import fits_broadcast
+from tillroll.operators.parsing import accepted_rows, classify_lines, rejected_rows, split_leading_envelope
 from tillroll.sources.store import STORE_SCHEMA
 from tillroll.streaming import runner, storage
 
@@ -58,16 +58,11 @@ def category_revenue_stream_job(feed_stream: DataFrame, catalog: DataFrame, init
             return
         classified = _classified(batch).persist()
         storage.write_batch(
-            keep_where(classified.select(*ARRIVAL, "value", "reason"), F.col("reason").isNotNull()),
+            rejected_rows(classified).select(*ARRIVAL, "value", "reason"),
             quarantine_dir, batch_id,
         )
-        sales = keep_where(classified.drop("value"), F.col("reason").isNull()).drop("reason")
-        enriched = enrich_category(sales, catalog, broadcast)
-        interval = serving.hourly_batches(F.col("kafka_ts"), batch_seconds)
-        deltas = enriched.groupBy(
-            category_key(F.col("sale_date"), F.col("category")).alias("key"),
-            interval["batch_end"].alias("batch_end"),
-        ).agg(F.sum("amount").alias("delta"))
+        sales = accepted_rows(classified.drop("value"))
+        deltas = serving.category_batch_deltas(sales, catalog, batch_seconds, broadcast)
         store = _previous(spark, store_dir, batch_id, initial_store)
         storage.write_batch(serving.apply_increments(store, deltas), store_dir, batch_id)
         classified.unpersist()
@@ -102,10 +97,10 @@ def product_revenue_stream_job(feed_stream: DataFrame, initial_store: DataFrame,
             return
         classified = _classified(batch).persist()
         storage.write_batch(
-            keep_where(classified.select(*ARRIVAL, "value", "reason"), F.col("reason").isNotNull()),
+            rejected_rows(classified).select(*ARRIVAL, "value", "reason"),
             quarantine_dir, batch_id,
         )
-        sales = keep_where(classified.drop("value"), F.col("reason").isNull()).drop("reason")
+        sales = accepted_rows(classified.drop("value"))
         buckets = sales.groupBy(*keys, floor_to(F.col("kafka_ts"), 3600).alias("_hour")).agg(
             F.min(F.unix_micros("kafka_ts")).alias("first_us"),
             F.max(F.unix_micros("kafka_ts")).alias("last_us"),
@@ -193,13 +188,10 @@ def exactly_once_sales_stream_job(feed_stream: DataFrame, sales_dir: str, quaran
         kept = first.unionByName(enveloped.where(F.col("msg_id").isNull()).select(*first.columns))
         classified = classify_lines(kept, value_col="record", keep=ARRIVAL + ["msg_id", "record"]).persist()
         storage.write_batch(
-            keep_where(
-                classified.select(*ARRIVAL, F.col("record").alias("value"), "reason"),
-                F.col("reason").isNotNull(),
-            ),
+            rejected_rows(classified).select(*ARRIVAL, F.col("record").alias("value"), "reason"),
             quarantine_dir, batch_id,
         )
-        sales = keep_where(classified.drop("record"), F.col("reason").isNull()).select(*EXACT_OUTPUT)
+        sales = accepted_rows(classified.drop("record")).select(*EXACT_OUTPUT)
         storage.write_batch(sales, sales_dir, batch_id)
         classified.unpersist()
 
@@ -227,7 +219,7 @@ def stream_late_bounded_totals(feed_stream: DataFrame, open_dir: str, closed_dir
         if batch_id in storage.complete_batches(spark, open_dir):
             return
         classified = _classified(batch)
-        sales = keep_where(classified.drop("value"), F.col("reason").isNull()).select(
+        sales = accepted_rows(classified.drop("value")).select(
             "kafka_ts", "sale_date", "product_code", "amount",
             F.unix_micros(F.coalesce("sale_ts", day_start(F.col("sale_date")))).alias("_event_us"),
             F.unix_micros(floor_to(F.col("kafka_ts"), batch_seconds)).alias("_interval"),
