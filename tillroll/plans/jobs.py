@@ -96,22 +96,26 @@ def catalog_load_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return table
 
 
-def day_report(sales: DataFrame, catalog: DataFrame, as_of, n: int = 10, other: str = "ETC") -> DataFrame:
-    """One business day's three reports as rows ``report, item, rank, total_amount, share``.
+def product_hour_totals(sales: DataFrame) -> DataFrame:
+    """Revenue per (sale_date, product_code, hour of sale_ts); hour is null for sales without a time.
 
-    ``category``: each category's share of the day's category revenue.  ``product``:
-    the top ``n`` products with an ``other`` row, as shares of the day's revenue.
-    ``hour``: revenue per hour of transaction time (item ``HH:mm``), as a share of
-    the day's revenue over all sales.  A day with no sales gives no rows.
-
-    The day's sales are summed once per (product, hour); all three reports are
-    derived from that small aggregate, so the feed is scanned and parsed once.
+    Bounded by days x products x 24 rows whatever the feed's size.
     """
-    day = totals.filter_business_day(sales, as_of)
     hour = F.when(F.col("sale_ts").isNotNull(), utc_hour(F.col("sale_ts")))
-    base = day.groupBy("sale_date", "product_code", hour.alias("_hour")).agg(
+    return sales.groupBy("sale_date", "product_code", hour.alias("_hour")).agg(
         F.sum("amount").alias("total_amount")
     )
+
+
+def day_report_from_totals(base: DataFrame, catalog: DataFrame, n: int = 10, other: str = "ETC") -> DataFrame:
+    """The three day reports from one day's :func:`product_hour_totals`.
+
+    ``category``: each category's share of the day's category revenue.  ``product``:
+    the top ``n`` products with an ``other`` row, as shares of the day's revenue.
+    ``hour``: revenue per hour of transaction time (item ``HH:mm``), as a share of
+    the day's revenue over all sales.  Output rows: ``report``, ``item``, ``rank``,
+    ``total_amount``, ``share``.
+    """
     products = base.groupBy("sale_date", "product_code").agg(F.sum("total_amount").alias("total_amount"))
     cats = shares.category_share(totals.category_totals_from_products(products, catalog))
     prods = shares.top_product_share(products, n, other)
@@ -146,10 +150,25 @@ def day_report(sales: DataFrame, catalog: DataFrame, as_of, n: int = 10, other:
     )
 
 
+def day_report(sales: DataFrame, catalog: DataFrame, as_of=None, n: int = 10, other: str = "ETC") -> DataFrame:
+    """One business day's category shares, top products with ETC, and hourly revenue.
+
+    The sales are summed once per (day, product, hour) and that small table is
+    checkpointed, so the three reports - and, when ``as_of`` is not given, finding
+    the latest day with a sale - read it instead of parsing the feed again.  A day
+    with no sales gives no rows.
+    """
+    if as_of is not None:
+        sales = totals.filter_business_day(sales, as_of)
+    base = product_hour_totals(sales).checkpoint(eager=True)
+    if as_of is None:
+        as_of = base.agg(F.max("sale_date")).first()[0]
+    return day_report_from_totals(totals.filter_business_day(base, as_of), catalog, n, other)
+
+
 def daily_sales_report_job(spark: SparkSession, tables_dir: str, as_of=None,
                            out_dir: str | None = None) -> DataFrame:
     """Write the day report for ``as_of`` (default: the latest day with a sale), partitioned by report."""
-    as_of = as_of or T.latest_sale_date(spark, tables_dir)
     out_dir = out_dir or new_work_dir(spark, "daily_sales_report_job")
     report = day_report(T.sales(spark, tables_dir), T.catalog(spark, tables_dir), as_of)
     report.write.mode("overwrite").partitionBy("report").parquet(out_dir)
@@ -162,7 +181,9 @@ def serving_backfill(store: DataFrame, sales: DataFrame, catalog: DataFrame, as_
     Recomputed keys get value = total and expiry = as_of + 24 h; all other keys stay
     exactly as given.  The same inputs and ``as_of`` always give the same rows.
     """
-    products = totals.daily_product_totals(sales)
+    # Product totals feed both the product keys and, joined to the menu, the category
+    # keys; they are small (days x products), so they are computed once and kept.
+    products = totals.daily_product_totals(sales).checkpoint(eager=True)
     cats = totals.category_totals_from_products(products, catalog)
     rows = serving.serving_rows(cats, products)
     return serving.upsert_totals(store, rows.select("key", "value"), as_of)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.timecols import utc_hour
+from tillroll.functions.timecols import floor_to, utc_hour
 from tillroll.operators import forecast, running, shares, totals
 from tillroll.operators.parsing import rejected_lines as _rejected_lines
 from tillroll.operators.parsing import unwrap_envelope as _unwrap_envelope
@@ -143,27 +143,47 @@ def trending_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shares.trending_products(daily_product_totals(spark, tables_dir), 7)
 
 
+def _day_totals(per_day: DataFrame, as_of) -> DataFrame:
+    """Rows of ``as_of``, or of the latest day when it is None, from a small per-day table.
+
+    Without ``as_of`` the table is checkpointed first, so finding the latest day
+    and the report itself share one pass over the feed.
+    """
+    if as_of is None:
+        per_day = per_day.checkpoint(eager=True)
+        as_of = per_day.agg(F.max("sale_date")).first()[0]
+    return totals.filter_business_day(per_day, as_of)
+
+
 def today_category_share(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Category shares of one business day (default: the latest day with a sale)."""
-    as_of = as_of or T.latest_sale_date(spark, tables_dir)
-    day = totals.filter_business_day(T.sales(spark, tables_dir), as_of)
-    return shares.category_share(
-        totals.category_totals_from_products(totals.daily_product_totals(day), T.catalog(spark, tables_dir))
-    )
+    sales = T.sales(spark, tables_dir)
+    if as_of is not None:
+        sales = totals.filter_business_day(sales, as_of)
+    products = _day_totals(totals.daily_product_totals(sales), as_of)
+    return shares.category_share(totals.category_totals_from_products(products, T.catalog(spark, tables_dir)))
 
 
 def today_top_product_share(spark: SparkSession, tables_dir: str, as_of=None, n: int = 10,
                             other: str = "ETC") -> DataFrame:
     """One business day's top products with the rest as one row, and their shares."""
-    as_of = as_of or T.latest_sale_date(spark, tables_dir)
-    day = totals.filter_business_day(T.sales(spark, tables_dir), as_of)
-    return shares.top_product_share(totals.daily_product_totals(day), n, other)
+    sales = T.sales(spark, tables_dir)
+    if as_of is not None:
+        sales = totals.filter_business_day(sales, as_of)
+    return shares.top_product_share(_day_totals(totals.daily_product_totals(sales), as_of), n, other)
 
 
 def today_hourly_revenue(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """One business day's revenue by hour of transaction time."""
-    as_of = as_of or T.latest_sale_date(spark, tables_dir)
-    return totals.sales_by_time(totals.filter_business_day(T.sales(spark, tables_dir), as_of), "1 hour")
+    sales = T.sales(spark, tables_dir)
+    if as_of is not None:
+        sales = totals.filter_business_day(sales, as_of)
+    per_day_hour = (
+        sales.where(F.col("sale_ts").isNotNull())
+        .groupBy("sale_date", floor_to(F.col("sale_ts"), 3600).alias("bucket_start"))
+        .agg(F.sum("amount").alias("total_amount"))
+    )
+    return _day_totals(per_day_hour, as_of).select("bucket_start", "total_amount")
 
 
 def running_product_totals(spark: SparkSession, tables_dir: str, order_by: str = "seq") -> DataFrame:

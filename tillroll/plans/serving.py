@@ -33,7 +33,8 @@ def feed_end(spark: SparkSession, tables_dir: str) -> dt.datetime:
 
 def serving_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily category and product totals named with the serving key layout."""
-    products = totals.daily_product_totals(T.sales(spark, tables_dir))
+    # Small (days x products) and used twice: computed once and kept.
+    products = totals.daily_product_totals(T.sales(spark, tables_dir)).checkpoint(eager=True)
     cats = totals.category_totals_from_products(products, T.catalog(spark, tables_dir))
     return serving.serving_rows(cats, products)
 
