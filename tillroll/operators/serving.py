@@ -87,12 +87,21 @@ def serving_expiry_sweep(store: DataFrame, as_of) -> DataFrame:
 def upsert(store: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace or add each updated key; every other key stays exactly as it was.
 
-    ``updates`` has one row per key with ``key``, ``value``, ``expires_at``.  Both
-    sides are keyed on ``key``, so the merge is one shuffle join, never a broadcast
-    of either side whatever their sizes.
+    ``updates`` has one row per key with ``key``, ``value``, ``expires_at``.  One
+    full outer join on ``key`` reads each side once (the updates are often the end
+    of a long computation); neither side is broadcast, whatever their sizes.
     """
-    kept = store.join(updates.select("key"), on="key", how="left_anti")
-    return kept.select(*STORE_COLUMNS).unionByName(updates.select(*STORE_COLUMNS))
+    new = updates.select(
+        "key", F.col("value").alias("_new_value"), F.col("expires_at").alias("_new_exp"),
+        F.lit(True).alias("_updated"),
+    )
+    merged = store.select(*STORE_COLUMNS).join(new, on="key", how="full_outer")
+    updated = F.coalesce(F.col("_updated"), F.lit(False))
+    return merged.select(
+        "key",
+        F.when(updated, F.col("_new_value")).otherwise(F.col("value")).alias("value"),
+        F.when(updated, F.col("_new_exp")).otherwise(F.col("expires_at")).alias("expires_at"),
+    )
 
 
 def upsert_totals(store: DataFrame, totals: DataFrame, now) -> DataFrame:
@@ -172,17 +181,20 @@ def apply_increments(store: DataFrame, deltas: DataFrame, ttl_seconds: int = TTL
 
     Per key the batches are folded in order with ``aggregate`` over the key's sorted
     (batch_end, delta) pairs: one element per batch that touched the key, however
-    many sales it had, because deltas are summed per key and batch first.
+    many sales it had, because deltas are summed per key and batch first.  Store
+    and deltas meet in one full outer join, so each is read once.
     """
-    joined = _fold_inputs(store, deltas, "left")
+    joined = _fold_inputs(store, deltas, "full_outer")
     fold = F.expr(
         "aggregate(_batches, named_struct('value', _value0, 'exp', _exp0, 'seen', _present), "
         f"(acc, b) -> {_STEP.format(ttl=ttl_seconds)})"
     )
-    final = joined.select("key", fold.alias("_s")).select(
-        "key", F.col("_s.value").alias("value"), F.col("_s.exp").alias("expires_at")
+    touched = F.col("_batches").isNotNull()
+    return joined.select("key", F.when(touched, fold).alias("_s"), "_value0", "_exp0", "_batches").select(
+        "key",
+        F.when(F.col("_batches").isNotNull(), F.col("_s.value")).otherwise(F.col("_value0")).alias("value"),
+        F.when(F.col("_batches").isNotNull(), F.col("_s.exp")).otherwise(F.col("_exp0")).alias("expires_at"),
     )
-    return upsert(store, final)
 
 
 def store_history(store: DataFrame, deltas: DataFrame, first_day: dt.date, last_day: dt.date,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.enrich import enrich_category
 from tillroll.operators.parsing import parse_sales
 from tillroll.session import table_path
-from tillroll.sources.feed import read_feed
+from tillroll.sources.feed import read_feed, spread
 from tillroll.sources.menu import read_catalog, read_menu_lines
 from tillroll.sources.store import read_opening_totals, read_store
 
@@ -38,18 +38,6 @@ def opening(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_opening_totals(spark, table_path(tables_dir, OPENING_TABLE))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the session has cores.
-
-    A large feed is read in thousands of splits and is left as it is; a feed landed
-    as a few big row groups would otherwise be parsed by a few tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted sales of every feed row (replays and retries count)."""
     return parse_sales(spread(feed(spark, tables_dir)))

@@ -40,6 +40,19 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows that arrive in fewer partitions than the session has cores.
+
+    A large feed is read in thousands of splits and is left as it is; a feed landed
+    as a few big row groups, or a micro-batch from a single file, would otherwise be
+    parsed by a few tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _file_stream(spark: SparkSession, path: str, fmt: str, options: dict) -> DataFrame:
     reader = spark.readStream.schema(FEED_SCHEMA).format(fmt).options(**options)
     if os.path.isfile(path):

@@ -21,6 +21,7 @@ from tillroll.functions.timecols import day_start, floor_to
 from tillroll.operators import serving
 from tillroll.operators.enrich import fits_broadcast
 from tillroll.operators.parsing import accepted_rows, classify_lines, rejected_rows, split_leading_envelope
+from tillroll.sources.feed import spread
 from tillroll.sources.store import STORE_SCHEMA
 from tillroll.streaming import runner, storage
 
@@ -29,7 +30,13 @@ SALE_COLUMNS = ["sale_date", "seq", "sale_ts", "product_code", "quantity", "amou
 
 
 def _classified(batch: DataFrame) -> DataFrame:
-    return classify_lines(batch, keep=ARRIVAL + ["value"])
+    """The micro-batch parsed once, keeping the raw text only where a line was rejected.
+
+    Jobs cache this and read it twice (quarantine and sales); dropping the text of
+    accepted lines keeps the cached copy small.
+    """
+    parsed = classify_lines(spread(batch), keep=ARRIVAL + ["value"])
+    return parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 
 
 def _previous(spark, root: str, batch_id: int, initial: DataFrame | None) -> DataFrame | None:
