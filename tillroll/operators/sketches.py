@@ -7,7 +7,7 @@ aggregate, so their memory per group is fixed whatever the volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # HyperLogLog++ relative standard deviation for distinct product counts.
@@ -47,17 +47,23 @@ def approx_amount_quantiles(enriched: DataFrame, accuracy: int = QUANTILE_ACCURA
 def heavy_products(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Product codes holding at least ``min_share`` of all sales, with count and share.
 
-    One aggregation pass: per-code counts are combined map-side, so the shuffle
-    carries one row per code and task; the grand total is taken from those counts.
-    The counts are exact, so the threshold is applied without error.
+    One pass over the sales: per-code counts are combined map-side, so the shuffle
+    carries one row per code and task.  The counts (one row per distinct code) are
+    kept once, and the grand total is summed from them as a single number, so no
+    step gathers rows into one task.  The counts are exact, so the threshold is
+    applied without error.
     """
-    counts = sales.groupBy("product_code").agg(F.count(F.lit(1)).alias("approx_count"))
-    everything = Window.partitionBy()
-    total = F.sum("approx_count").over(everything)
-    return (
-        counts.select("product_code", "approx_count", (F.col("approx_count") / total).alias("share"))
-        .where(F.col("share") >= min_share)
+    counts = (
+        sales.groupBy("product_code").agg(F.count(F.lit(1)).alias("approx_count")).checkpoint(eager=True)
     )
+    total = counts.agg(F.sum("approx_count")).first()[0] or 0
+    if total == 0:
+        return counts.select(
+            "product_code", "approx_count", F.lit(None).cast("double").alias("share")
+        ).where(F.lit(False))
+    return counts.select(
+        "product_code", "approx_count", (F.col("approx_count") / F.lit(float(total))).alias("share")
+    ).where(F.col("approx_count") >= F.lit(min_share * total))
 
 
 def sampled_daily_revenue(sales: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
