@@ -115,3 +115,31 @@ def test_exactly_once_survives_replays_across_files(spark, dirs):
         dirs_out["sales"], dirs_out["quarantine"], dirs_out["seen"], dirs_out["ckpt"]))
     sales = storage.read_appended(spark, dirs_out["sales"])
     assert totals_of(sales, "kafka_offset", "amount") == [(1, 100), (2, 50)]
+
+
+def test_serving_sinks_follow_the_expiry_timeline(spark, tmp_path):
+    from tillroll.streaming import sinks
+
+    def at(hours):
+        return (T0 + dt.timedelta(hours=hours)).replace(tzinfo=None)
+
+    inc, ups = str(tmp_path / "increments"), str(tmp_path / "upserts")
+    deltas = {0: (0, 100), 1: (20, 50), 2: (30, 7)}
+    running = 0
+    for batch_id in (0, 1, 1, 2):  # batch 1 is delivered twice
+        hours, delta = deltas[batch_id]
+        if batch_id == 2:
+            # Before batch 2, at 25 h: the incremented key (created at 0 h) is gone,
+            # the overwritten key (last written at 20 h) is still live.
+            assert sinks.read_serving_table(spark, inc, at(25)).count() == 0
+            assert [r.value for r in sinks.read_serving_table(spark, ups, at(25)).collect()] == [150]
+        sinks.increment_sink(spark.createDataFrame([("k", delta)], "key string, delta long"), inc, batch_id,
+                             now=at(hours))
+        if batch_id != 1 or running < 150:
+            running += delta
+        sinks.upsert_sink(spark.createDataFrame([("k", running)], "key string, value long"), ups, batch_id,
+                          now=at(hours))
+    final_inc = storage.read_latest(spark, inc).collect()
+    final_ups = storage.read_latest(spark, ups).collect()
+    assert [(r.value, r.expires_at) for r in final_inc] == [(7, at(54))]
+    assert [(r.value, r.expires_at) for r in final_ups] == [(157, at(54))]

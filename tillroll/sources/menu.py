@@ -23,14 +23,19 @@ def catalog_fields(line):
     return F.get(fields, 0), F.get(fields, 1)
 
 
-def read_catalog(lines: DataFrame) -> DataFrame:
+def read_catalog(lines, path: str | None = None) -> DataFrame:
     """Menu lines as ``(product_code, category)`` rows.
 
+    Pass the menu lines as a DataFrame (``line STRING``), or a session and the menu
+    file's path.
+
     Category is the first field and the code the second, both exactly as written: no
     trimming, case and Unicode kept, further fields ignored.  Lines with no second
     field or an empty one are skipped; a header line is not special.  Repeated lines
     stay repeated, and a code listed under two categories gives two rows.
     """
+    if path is not None:
+        lines = read_menu_lines(lines, path)
     category, code = catalog_fields(F.col("line"))
     return (
         lines.select(code.alias("product_code"), category.alias("category"))

@@ -23,7 +23,7 @@ from tillroll.operators.enrich import fits_broadcast
 from tillroll.operators.parsing import accepted_rows, classify_lines, rejected_rows, split_leading_envelope
 from tillroll.sources.feed import spread
 from tillroll.sources.store import STORE_SCHEMA
-from tillroll.streaming import runner, storage
+from tillroll.streaming import runner, sinks, storage
 
 ARRIVAL = ["kafka_partition", "kafka_offset", "kafka_ts"]
 SALE_COLUMNS = ["sale_date", "seq", "sale_ts", "product_code", "quantity", "amount"]
@@ -39,11 +39,6 @@ def _classified(batch: DataFrame) -> DataFrame:
     return parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 
 
-def _previous(spark, root: str, batch_id: int, initial: DataFrame | None) -> DataFrame | None:
-    prev = storage.read_latest(spark, root, below=batch_id)
-    return prev if prev is not None else initial
-
-
 def category_revenue_stream_job(feed_stream: DataFrame, catalog: DataFrame, initial_store: DataFrame,
                                 store_dir: str, quarantine_dir: str, checkpoint_dir: str,
                                 batch_seconds: int = 5, trigger: dict | None = None) -> StreamingQuery:
@@ -70,8 +65,7 @@ def category_revenue_stream_job(feed_stream: DataFrame, catalog: DataFrame, init
         )
         sales = accepted_rows(classified.drop("value"))
         deltas = serving.category_batch_deltas(sales, catalog, batch_seconds, broadcast)
-        store = _previous(spark, store_dir, batch_id, initial_store)
-        storage.write_batch(serving.apply_increments(store, deltas), store_dir, batch_id)
+        sinks.increment_sink(deltas, store_dir, batch_id, initial=initial_store)
         classified.unpersist()
 
     writer = feed_stream.writeStream.foreachBatch(process)
@@ -146,8 +140,7 @@ def product_revenue_stream_job(feed_stream: DataFrame, initial_store: DataFrame,
             F.col("running").alias("value"),
             F.timestamp_micros(F.col("last_seen") + idle_us).alias("expires_at"),
         )
-        store = _previous(spark, store_dir, batch_id, initial_store)
-        storage.write_batch(serving.upsert(store, updates), store_dir, batch_id)
+        sinks.upsert_sink(updates, store_dir, batch_id, initial=initial_store)
         classified.unpersist()
 
     writer = feed_stream.writeStream.foreachBatch(process)
