@@ -8,7 +8,7 @@ from tillroll.plans.sales_sql import SALES_CTE
 
 ENVELOPE_CTE = r"""
 WITH tokenised AS (
-  SELECT kafka_partition, kafka_offset, kafka_ts, value,
+  SELECT kafka_partition, kafka_offset, timezone('UTC', kafka_ts) AS kafka_ts, value,
          regexp_extract_all(value, '[0-9a-zA-Z:,-]+') AS tokens
   FROM tr_events
 ), envelopes AS (
@@ -48,7 +48,8 @@ FROM tr_events GROUP BY 1, 2 HAVING count(*) >= 2
 
 RESENT_LINE_COPIES_SQL = """
 WITH positions AS (SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, value FROM tr_events)
-SELECT value, count(*) AS positions, min(kafka_ts) AS first_ts, max(kafka_ts) AS last_ts
+SELECT value, count(*) AS positions, timezone('UTC', min(kafka_ts)) AS first_ts,
+       timezone('UTC', max(kafka_ts)) AS last_ts
 FROM positions WHERE value IS NOT NULL AND value <> ''
 GROUP BY 1 HAVING count(*) >= 2
 """
@@ -58,7 +59,7 @@ SELECT kafka_partition, min(kafka_offset) AS min_offset, max(kafka_offset) AS ma
        count(DISTINCT kafka_offset) AS records,
        max(kafka_offset) - min(kafka_offset) + 1 - count(DISTINCT kafka_offset) AS missing,
        count(*) - count(DISTINCT kafka_offset) AS duplicated,
-       min(kafka_ts) AS first_ts, max(kafka_ts) AS last_ts
+       timezone('UTC', min(kafka_ts)) AS first_ts, timezone('UTC', max(kafka_ts)) AS last_ts
 FROM tr_events GROUP BY 1
 """
 

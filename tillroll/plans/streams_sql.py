@@ -7,17 +7,17 @@ from tillroll.plans.sales_sql import SALES_CTE, sales_cte
 from tillroll.plans.serving_sql import KEYED_TOTALS_CTE
 
 DELIVERED_FEED_SQL = """
-SELECT kafka_partition, kafka_offset, kafka_ts, msg_key, value FROM tr_events
+SELECT kafka_partition, kafka_offset, timezone('UTC', kafka_ts) AS kafka_ts, msg_key, value FROM tr_events
 """
 
 LANDED_FEED_SQL = """
-SELECT kafka_partition, kafka_offset, kafka_ts, msg_key, value,
+SELECT kafka_partition, kafka_offset, timezone('UTC', kafka_ts) AS kafka_ts, msg_key, value,
        CAST(timezone('UTC', kafka_ts) AS DATE) AS arrival_date
 FROM tr_events
 """
 
 QUARANTINED_LINES_SQL = SALES_CTE + """
-SELECT kafka_partition, kafka_offset, kafka_ts, value, reason FROM rejected
+SELECT kafka_partition, kafka_offset, arrival AS kafka_ts, value, reason FROM rejected
 """
 
 SEEDED_TOTALS_SQL = SALES_CTE + """
