@@ -30,13 +30,13 @@ def running_totals(
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same ``keys`` that come no later in ``order``.
 
-    Identical rows take consecutive values.  ``slices`` is the number of range slices
-    (default: ``spark.sql.shuffle.partitions``).
+    Identical rows take consecutive values.  ``slices`` fixes the number of range
+    slices; by default adaptive execution sizes them from the data (adjacent
+    ranges are merged, so slice order still follows the sort order).
     """
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in keys + order])
+    sort_cols = [F.col(c) for c in keys + order]
+    ranged = df.repartitionByRange(slices, *sort_cols) if slices else df.repartitionByRange(*sort_cols)
     tagged = ranged.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
 
     local_frame = (

@@ -21,6 +21,11 @@ from tillroll.streaming import jobs, runner, state, storage
 from tillroll.streaming import totals as total_streams
 
 
+def _cores(spark: SparkSession) -> int:
+    """State partitions for a stream: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_sales_stream(spark, table_path(tables_dir, T.FEED_TABLE))
 
@@ -40,14 +45,16 @@ TOTAL_SCHEMAS = {
 def read_sales_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed record delivered by the stream, with its position, unchanged."""
     work = new_work_dir(spark, "read_sales_stream")
-    runner.finish(feed_streams.deliver_feed(_feed_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint"))
+    runner.finish(feed_streams.deliver_feed(_feed_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
+        state_partitions=_cores(spark)))
     return _or_empty(spark, storage.read_appended(spark, f"{work}/out", FEED_SCHEMA), FEED_DDL)
 
 
 def raw_feed_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed landed as raw records partitioned by arrival day."""
     work = new_work_dir(spark, "raw_feed_landing")
-    runner.finish(feed_streams.land_raw_feed(_feed_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint"))
+    runner.finish(feed_streams.land_raw_feed(_feed_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
+        state_partitions=_cores(spark)))
     landed = storage.read_appended(spark, f"{work}/out")
     columns = ["kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value", "arrival_date"]
     if landed is None:
@@ -61,7 +68,8 @@ def stream_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unparseable lines routed from the stream to the quarantine, with reason and broker time."""
     work = new_work_dir(spark, "stream_rejected_lines")
     runner.finish(feed_streams.quarantine_rejected(_feed_stream(spark, tables_dir), f"{work}/out",
-                                                   f"{work}/checkpoint"))
+                                                   f"{work}/checkpoint",
+        state_partitions=_cores(spark)))
     return _or_empty(spark, storage.read_appended(spark, f"{work}/out"),
                      "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string, reason string")
 
@@ -71,6 +79,7 @@ def stream_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_category_totals")
     runner.finish(total_streams.stream_category_totals(
         _feed_stream(spark, tables_dir), T.catalog(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
+        state_partitions=_cores(spark),
         trigger={"availableNow": True}))
     return _or_empty(spark, storage.read_latest(spark, f"{work}/out"), TOTAL_SCHEMAS["category"])
 
@@ -79,7 +88,8 @@ def stream_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final cumulative revenue per day and product after the whole stream."""
     work = new_work_dir(spark, "stream_product_totals")
     runner.finish(total_streams.stream_product_totals(
-        _feed_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint"))
+        _feed_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
+        state_partitions=_cores(spark)))
     return _or_empty(spark, storage.read_latest(spark, f"{work}/out"), TOTAL_SCHEMAS["product"])
 
 
@@ -87,7 +97,8 @@ def stream_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final revenue per hour of transaction time after the whole stream."""
     work = new_work_dir(spark, "stream_hourly_revenue")
     runner.finish(total_streams.stream_hourly_revenue(
-        _feed_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint"))
+        _feed_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
+        state_partitions=_cores(spark)))
     return _or_empty(spark, storage.read_latest(spark, f"{work}/out"), "bucket_start timestamp, total_amount long")
 
 
@@ -95,7 +106,8 @@ def stream_category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category shares as published by the last trigger."""
     work = new_work_dir(spark, "stream_category_share")
     runner.finish(total_streams.stream_category_share(
-        _feed_stream(spark, tables_dir), T.catalog(spark, tables_dir), f"{work}/out", f"{work}/checkpoint"))
+        _feed_stream(spark, tables_dir), T.catalog(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
+        state_partitions=_cores(spark)))
     return _or_empty(spark, storage.read_latest(spark, f"{work}/out"),
                      "sale_date date, category string, total_amount long, share double")
 
@@ -104,7 +116,8 @@ def stream_top_product_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-ten product shares with ETC as published by the last trigger."""
     work = new_work_dir(spark, "stream_top_product_share")
     runner.finish(total_streams.stream_top_product_share(
-        _feed_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint"))
+        _feed_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
+        state_partitions=_cores(spark)))
     return _or_empty(spark, storage.read_latest(spark, f"{work}/out"),
                      "sale_date date, item string, rank int, total_amount long, share double")
 
@@ -113,7 +126,8 @@ def stream_seeded_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day product revenue from opening totals plus the streamed sales."""
     work = new_work_dir(spark, "stream_seeded_totals")
     runner.finish(total_streams.stream_seeded_totals(
-        _feed_stream(spark, tables_dir), T.opening(spark, tables_dir), f"{work}/out", f"{work}/checkpoint"))
+        _feed_stream(spark, tables_dir), T.opening(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
+        state_partitions=_cores(spark)))
     return _or_empty(spark, storage.read_latest(spark, f"{work}/out"), TOTAL_SCHEMAS["product"])
 
 
@@ -121,7 +135,8 @@ def stream_expiring_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product revenue segments cut by 24 idle hours, with whether a later segment followed."""
     work = new_work_dir(spark, "stream_expiring_totals")
     runner.finish(state.stream_expiring_totals(_feed_stream(spark, tables_dir), f"{work}/out",
-                                               f"{work}/checkpoint"))
+                                               f"{work}/checkpoint",
+        state_partitions=_cores(spark)))
     return _or_empty(spark, state.read_expiring_totals(spark, f"{work}/out"),
                      "sale_date date, product_code string, segment_start timestamp, total_amount long, "
                      "expired boolean")
@@ -131,7 +146,8 @@ def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages kept after dropping ids repeated within an hour of their last kept arrival."""
     work = new_work_dir(spark, "stream_dedupe_messages")
     runner.finish(state.stream_dedupe_messages(_feed_stream(spark, tables_dir), f"{work}/out",
-                                               f"{work}/checkpoint"))
+                                               f"{work}/checkpoint",
+        state_partitions=_cores(spark)))
     return _or_empty(spark, storage.read_appended(spark, f"{work}/out"), state.ENVELOPE_SCHEMA)
 
 
@@ -140,7 +156,8 @@ def stream_late_bounded_totals(spark: SparkSession, tables_dir: str) -> DataFram
     work = new_work_dir(spark, "stream_late_bounded_totals")
     runner.finish(jobs.stream_late_bounded_totals(
         _feed_stream(spark, tables_dir), f"{work}/open", f"{work}/closed", f"{work}/clock",
-        f"{work}/checkpoint"))
+        f"{work}/checkpoint",
+        state_partitions=_cores(spark)))
     parts = [p for p in (storage.read_appended(spark, f"{work}/closed"),
                          storage.read_latest(spark, f"{work}/open")) if p is not None]
     if not parts:
@@ -156,7 +173,8 @@ def category_revenue_stream_job(spark: SparkSession, tables_dir: str) -> DataFra
     work = new_work_dir(spark, "category_revenue_stream_job")
     runner.finish(jobs.category_revenue_stream_job(
         _feed_stream(spark, tables_dir), T.catalog(spark, tables_dir), T.store(spark, tables_dir),
-        f"{work}/store", f"{work}/quarantine", f"{work}/checkpoint", trigger={"availableNow": True}))
+        f"{work}/store", f"{work}/quarantine", f"{work}/checkpoint",
+        state_partitions=_cores(spark), trigger={"availableNow": True}))
     latest = jobs.read_store_snapshot(spark, f"{work}/store")
     return latest if latest is not None else T.store(spark, tables_dir)
 
@@ -166,7 +184,8 @@ def product_revenue_stream_job(spark: SparkSession, tables_dir: str) -> DataFram
     work = new_work_dir(spark, "product_revenue_stream_job")
     runner.finish(jobs.product_revenue_stream_job(
         _feed_stream(spark, tables_dir), T.store(spark, tables_dir), f"{work}/store", f"{work}/state",
-        f"{work}/quarantine", f"{work}/checkpoint"))
+        f"{work}/quarantine", f"{work}/checkpoint",
+        state_partitions=_cores(spark)))
     latest = jobs.read_store_snapshot(spark, f"{work}/store")
     return latest if latest is not None else T.store(spark, tables_dir)
 
@@ -176,7 +195,8 @@ def exactly_once_sales_stream_job(spark: SparkSession, tables_dir: str) -> DataF
     work = new_work_dir(spark, "exactly_once_sales")
     runner.finish(jobs.exactly_once_sales_stream_job(
         _feed_stream(spark, tables_dir), f"{work}/sales", f"{work}/quarantine", f"{work}/seen",
-        f"{work}/checkpoint"))
+        f"{work}/checkpoint",
+        state_partitions=_cores(spark)))
     return _or_empty(spark, storage.read_appended(spark, f"{work}/sales"),
                      "kafka_partition int, kafka_offset long, sale_date date, seq long, sale_ts timestamp, "
                      "product_code string, quantity long, amount long, msg_id string")

@@ -22,18 +22,19 @@ def _append_sink(root: str, partition_by: list[str] | None = None):
 
 
 def deliver_feed(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                 trigger: dict | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Deliver every feed record unchanged (all five columns) to an append table.
 
     Offsets are committed in the checkpoint, so a restart resumes after the last
     committed batch; a replayed batch finds its output complete and adds nothing.
     """
     writer = feed_stream.select(*FEED_COLUMNS).writeStream.foreachBatch(_append_sink(out_dir))
-    return runner.start(writer, checkpoint_dir, trigger)
+    return runner.start(writer, checkpoint_dir, trigger,
+                        feed_stream.sparkSession, state_partitions)
 
 
 def land_raw_feed(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Land the feed unchanged in a table partitioned by ``arrival_date`` (UTC date of ``kafka_ts``).
 
     Nothing is parsed, trimmed or filtered; null and empty values are kept.  The
@@ -41,14 +42,16 @@ def land_raw_feed(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
     """
     landed = feed_stream.select(*FEED_COLUMNS, utc_date(F.col("kafka_ts")).alias("arrival_date"))
     writer = landed.writeStream.foreachBatch(_append_sink(out_dir, ["arrival_date"]))
-    return runner.start(writer, checkpoint_dir, trigger)
+    return runner.start(writer, checkpoint_dir, trigger,
+                        feed_stream.sparkSession, state_partitions)
 
 
 def quarantine_rejected(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Append unparseable lines with the first reason that applies to a quarantine table."""
     rejected = rejected_lines(
         feed_stream, keep=["kafka_partition", "kafka_offset", "kafka_ts"]
     ).select("kafka_partition", "kafka_offset", "kafka_ts", "value", "reason")
     writer = rejected.writeStream.foreachBatch(_append_sink(out_dir))
-    return runner.start(writer, checkpoint_dir, trigger)
+    return runner.start(writer, checkpoint_dir, trigger,
+                        feed_stream.sparkSession, state_partitions)

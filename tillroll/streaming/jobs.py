@@ -41,7 +41,8 @@ def _classified(batch: DataFrame) -> DataFrame:
 
 def category_revenue_stream_job(feed_stream: DataFrame, catalog: DataFrame, initial_store: DataFrame,
                                 store_dir: str, quarantine_dir: str, checkpoint_dir: str,
-                                batch_seconds: int = 5, trigger: dict | None = None) -> StreamingQuery:
+                                batch_seconds: int = 5, trigger: dict | None = None,
+                                state_partitions: int | None = None) -> StreamingQuery:
     """Add each batch's revenue per (sale_date, category) into the serving store.
 
     Sales join the static catalog (a code listed n times counts n times).  Deltas
@@ -69,7 +70,8 @@ def category_revenue_stream_job(feed_stream: DataFrame, catalog: DataFrame, init
         classified.unpersist()
 
     writer = feed_stream.writeStream.foreachBatch(process)
-    return runner.start(writer, checkpoint_dir, trigger or {"processingTime": f"{batch_seconds} seconds"})
+    return runner.start(writer, checkpoint_dir, trigger or {"processingTime": f"{batch_seconds} seconds"},
+                        feed_stream.sparkSession, state_partitions)
 
 
 STATE_COLUMNS = ["sale_date", "product_code", "running", "last_seen"]
@@ -77,7 +79,8 @@ STATE_COLUMNS = ["sale_date", "product_code", "running", "last_seen"]
 
 def product_revenue_stream_job(feed_stream: DataFrame, initial_store: DataFrame, store_dir: str,
                                state_dir: str, quarantine_dir: str, checkpoint_dir: str,
-                               idle_seconds: int = 24 * 3600, trigger: dict | None = None) -> StreamingQuery:
+                               idle_seconds: int = 24 * 3600, trigger: dict | None = None,
+                               state_partitions: int | None = None) -> StreamingQuery:
     """Running revenue per (sale_date, product_code) with an idle timeout, overwritten into the store.
 
     Per key, sales in broker-time order add to a running total that restarts at 0
@@ -144,7 +147,8 @@ def product_revenue_stream_job(feed_stream: DataFrame, initial_store: DataFrame,
         classified.unpersist()
 
     writer = feed_stream.writeStream.foreachBatch(process)
-    return runner.start(writer, checkpoint_dir, trigger)
+    return runner.start(writer, checkpoint_dir, trigger,
+                        feed_stream.sparkSession, state_partitions)
 
 
 EXACT_OUTPUT = ["kafka_partition", "kafka_offset", *SALE_COLUMNS, "msg_id"]
@@ -152,7 +156,8 @@ EXACT_OUTPUT = ["kafka_partition", "kafka_offset", *SALE_COLUMNS, "msg_id"]
 
 def exactly_once_sales_stream_job(feed_stream: DataFrame, sales_dir: str, quarantine_dir: str,
                                   seen_dir: str, checkpoint_dir: str, replay_horizon: str = "1 day",
-                                  trigger: dict | None = None) -> StreamingQuery:
+                                  trigger: dict | None = None,
+                                  state_partitions: int | None = None) -> StreamingQuery:
     """Write each sale once: landing replays and repeated message ids removed.
 
     Landing replays (same partition and offset) are dropped by Spark's streaming
@@ -196,12 +201,14 @@ def exactly_once_sales_stream_job(feed_stream: DataFrame, sales_dir: str, quaran
         classified.unpersist()
 
     writer = unique.writeStream.foreachBatch(process)
-    return runner.start(writer, checkpoint_dir, trigger)
+    return runner.start(writer, checkpoint_dir, trigger,
+                        feed_stream.sparkSession, state_partitions)
 
 
 def stream_late_bounded_totals(feed_stream: DataFrame, open_dir: str, closed_dir: str, clock_dir: str,
                                checkpoint_dir: str, lateness_seconds: int = 24 * 3600,
-                               batch_seconds: int = 3600, trigger: dict | None = None) -> StreamingQuery:
+                               batch_seconds: int = 3600, trigger: dict | None = None,
+                               state_partitions: int | None = None) -> StreamingQuery:
     """Per-day product revenue with bounded state: closed days stop accepting sales.
 
     Sales are taken in ``batch_seconds`` intervals of broker time, in order.  The
@@ -257,7 +264,8 @@ def stream_late_bounded_totals(feed_stream: DataFrame, open_dir: str, closed_dir
         sales.unpersist()
 
     writer = feed_stream.writeStream.foreachBatch(process)
-    return runner.start(writer, checkpoint_dir, trigger)
+    return runner.start(writer, checkpoint_dir, trigger,
+                        feed_stream.sparkSession, state_partitions)
 
 
 def read_store_snapshot(spark, store_dir: str) -> DataFrame | None:

@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def start(writer: DataStreamWriter, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+
+def start(writer: DataStreamWriter, checkpoint_dir: str, trigger: dict | None = None,
+          session: SparkSession | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start a query with its checkpoint folder and trigger (default: all available data, then stop).
 
     ``trigger`` takes the keyword arguments of ``DataStreamWriter.trigger``, e.g.
     ``{"processingTime": "5 seconds"}`` for a long-running job.
+
+    ``state_partitions`` sets the number of partitions of the query's shuffles and
+    state store.  A streaming query copies the session's settings when it starts
+    and its checkpoint keeps the state partitioning for good, so the value is set
+    only while the query starts; the caller's session is left as it was.
     """
     trigger = trigger or {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger)
+    if state_partitions is None or session is None:
+        return writer.start()
+    previous = session.conf.get(SHUFFLE_PARTITIONS)
+    session.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        session.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def finish(query: StreamingQuery, timeout_seconds: float = 1800) -> StreamingQuery:

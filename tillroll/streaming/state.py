@@ -75,7 +75,7 @@ def _segments(idle_seconds: int):
 
 
 def stream_expiring_totals(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                           idle: int = 24 * 3600, trigger: dict | None = None,
+                           idle: int = 24 * 3600, trigger: dict | None = None, state_partitions: int | None = None,
                            watermark_delay: str = "1 hour") -> StreamingQuery:
     """Running product revenue per day in segments cut by ``idle`` seconds without a sale.
 
@@ -97,7 +97,8 @@ def stream_expiring_totals(feed_stream: DataFrame, out_dir: str, checkpoint_dir:
     writer = segments.writeStream.outputMode("update").foreachBatch(
         keyed_snapshot_sink(out_dir, ["sale_date", "product_code", "segment_start"])
     )
-    return runner.start(writer, checkpoint_dir, trigger)
+    return runner.start(writer, checkpoint_dir, trigger,
+                        feed_stream.sparkSession, state_partitions)
 
 
 def read_expiring_totals(spark, out_dir: str) -> DataFrame | None:
@@ -143,7 +144,7 @@ def _first_within(window_seconds: int):
 
 
 def stream_dedupe_messages(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                           within: int = 3600, trigger: dict | None = None,
+                           within: int = 3600, trigger: dict | None = None, state_partitions: int | None = None,
                            watermark_delay: str = "1 hour") -> StreamingQuery:
     """Drop a message whose id was kept less than ``within`` seconds earlier (broker time).
 
@@ -170,4 +171,5 @@ def stream_dedupe_messages(feed_stream: DataFrame, out_dir: str, checkpoint_dir:
         storage.write_batch(batch, out_dir, batch_id)
 
     writer = with_id.unionByName(anonymous).writeStream.outputMode("append").foreachBatch(write)
-    return runner.start(writer, checkpoint_dir, trigger)
+    return runner.start(writer, checkpoint_dir, trigger,
+                        feed_stream.sparkSession, state_partitions)

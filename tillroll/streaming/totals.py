@@ -72,7 +72,8 @@ def daily_sums(sales: DataFrame, keys: list[str], lateness: str | None = None) -
 
 
 def stream_category_totals(feed_stream: DataFrame, catalog: DataFrame, out_dir: str, checkpoint_dir: str,
-                           trigger: dict | None = None, lateness: str | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, state_partitions: int | None = None,
+                           lateness: str | None = None) -> StreamingQuery:
     """Cumulative revenue per (sale_date, category), refreshed every trigger (default 5 s).
 
     Sales join the static catalog (broadcast when its measured size allows).  Late
@@ -83,21 +84,24 @@ def stream_category_totals(feed_stream: DataFrame, catalog: DataFrame, out_dir:
     writer = sums.writeStream.outputMode("update").foreachBatch(
         keyed_snapshot_sink(out_dir, ["sale_date", "category"])
     )
-    return runner.start(writer, checkpoint_dir, trigger or REFRESH)
+    return runner.start(writer, checkpoint_dir, trigger or REFRESH,
+                        feed_stream.sparkSession, state_partitions)
 
 
 def stream_product_totals(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                          trigger: dict | None = None, lateness: str | None = None) -> StreamingQuery:
+                          trigger: dict | None = None, state_partitions: int | None = None,
+                           lateness: str | None = None) -> StreamingQuery:
     """Cumulative revenue per (sale_date, product_code), no menu join; emits changed keys."""
     sums = daily_sums(parse_sales(feed_stream), ["product_code"], lateness)
     writer = sums.writeStream.outputMode("update").foreachBatch(
         keyed_snapshot_sink(out_dir, ["sale_date", "product_code"])
     )
-    return runner.start(writer, checkpoint_dir, trigger)
+    return runner.start(writer, checkpoint_dir, trigger,
+                        feed_stream.sparkSession, state_partitions)
 
 
 def stream_hourly_revenue(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Revenue per one-hour tumbling window of transaction time (wall-clock read as UTC)."""
     sums = (
         parse_sales(feed_stream)
@@ -108,32 +112,36 @@ def stream_hourly_revenue(feed_stream: DataFrame, out_dir: str, checkpoint_dir:
     writer = sums.writeStream.outputMode("update").foreachBatch(
         keyed_snapshot_sink(out_dir, ["bucket_start"])
     )
-    return runner.start(writer, checkpoint_dir, trigger)
+    return runner.start(writer, checkpoint_dir, trigger,
+                        feed_stream.sparkSession, state_partitions)
 
 
 def stream_category_share(feed_stream: DataFrame, catalog: DataFrame, out_dir: str, checkpoint_dir: str,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Category shares of each day's revenue, recomputed over all keys every trigger."""
     enriched = enrich_category(parse_sales(feed_stream), catalog.persist())
     sums = daily_sums(enriched, ["category"])
     writer = sums.writeStream.outputMode("complete").foreachBatch(
         full_snapshot_sink(out_dir, shares.category_share)
     )
-    return runner.start(writer, checkpoint_dir, trigger)
+    return runner.start(writer, checkpoint_dir, trigger,
+                        feed_stream.sparkSession, state_partitions)
 
 
 def stream_top_product_share(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                             trigger: dict | None = None, n: int = 10, other: str = "ETC") -> StreamingQuery:
+                             trigger: dict | None = None, state_partitions: int | None = None,
+                             n: int = 10, other: str = "ETC") -> StreamingQuery:
     """Each day's top products with the rest as one row, re-ranked over all keys every trigger."""
     sums = daily_sums(parse_sales(feed_stream), ["product_code"])
     writer = sums.writeStream.outputMode("complete").foreachBatch(
         full_snapshot_sink(out_dir, lambda totals: shares.top_product_share(totals, n, other))
     )
-    return runner.start(writer, checkpoint_dir, trigger)
+    return runner.start(writer, checkpoint_dir, trigger,
+                        feed_stream.sparkSession, state_partitions)
 
 
 def stream_seeded_totals(feed_stream: DataFrame, opening: DataFrame, out_dir: str, checkpoint_dir: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Per-day product revenue that starts from saved opening totals.
 
     The stream keeps the running sum of its own sales per key; the sink adds the
@@ -160,4 +168,5 @@ def stream_seeded_totals(feed_stream: DataFrame, opening: DataFrame, out_dir: st
         merge(published, batch_id)
 
     writer = sums.writeStream.outputMode("update").foreachBatch(write)
-    return runner.start(writer, checkpoint_dir, trigger)
+    return runner.start(writer, checkpoint_dir, trigger,
+                        feed_stream.sparkSession, state_partitions)
