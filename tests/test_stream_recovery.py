@@ -95,11 +95,13 @@ def test_idle_key_restarts_from_zero_across_batches(spark, dirs):
     feed, root = dirs
     land(feed, "part-0001.parquet", [(0, 1, 0, "2025-03-03-1,08:00:00,1,1,100")])
     out, ckpt = str(root / "out"), str(root / "ckpt")
-    runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt))
-    land(feed, "part-0002.parquet", [(0, 2, 30, "2025-03-03-2,08:00:00,1,1,7")])
-    runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt))
+    keep = str(root / "state")
+    runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt, keep))
+    land(feed, "part-0002.parquet", [(0, 2, 30, "2025-03-03-2,08:00:00,1,1,7"),
+                                     (0, 3, 31, "2025-03-03-3,09:00:00,1,1,5")])
+    runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt, keep))
     segments = totals_of(state.read_expiring_totals(spark, out), "total_amount", "expired")
-    assert segments == [(7, False), (100, True)]
+    assert segments == [(12, False), (100, True)]
 
 
 def test_exactly_once_survives_replays_across_files(spark, dirs):

@@ -135,8 +135,8 @@ def stream_expiring_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product revenue segments cut by 24 idle hours, with whether a later segment followed."""
     work = new_work_dir(spark, "stream_expiring_totals")
     runner.finish(state.stream_expiring_totals(_feed_stream(spark, tables_dir), f"{work}/out",
-                                               f"{work}/checkpoint",
-        state_partitions=_cores(spark)))
+                                               f"{work}/checkpoint", f"{work}/state",
+                                               state_partitions=_cores(spark)))
     return _or_empty(spark, state.read_expiring_totals(spark, f"{work}/out"),
                      "sale_date date, product_code string, segment_start timestamp, total_amount long, "
                      "expired boolean")

@@ -1,104 +1,113 @@
-"""Custom stateful stream operators on ``applyInPandasWithState``.
-
-Both use broker time (``kafka_ts``) as the clock, with a watermark on it and
-event-time timeouts, so a key's state is evicted once the stream has moved past
-its idle horizon and state stays bounded by the keys active in that horizon.
-
-Spark hands the function all rows of one key in one micro-batch; that group is
-bounded by the micro-batch size (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``),
-not by the feed's total volume.
+"""Stateful stream operators keyed by product or message id, clocked by broker time.
+
+* :func:`stream_expiring_totals` keeps per-key revenue segments cut by idle gaps.
+  Its state is a table of each key's open segment, carried from micro-batch to
+  micro-batch; sales are reduced per key and hour before any per-key step, so a
+  hot product costs one row per hour.
+* :func:`stream_dedupe_messages` keeps the first arrival of a message id within a
+  time window.  The rule is sequential per id (a row is kept only if no *kept* row
+  lies within the window before it), so it runs in ``applyInPandasWithState`` with
+  an event-time timeout that evicts an id once the watermark passes its window.
+  Spark hands the function one id's rows of one micro-batch, a group bounded by the
+  micro-batch size (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``).
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tillroll.functions.timecols import floor_to
 from tillroll.operators.parsing import parse_sales, unwrap_envelope
+from tillroll.sources.feed import spread
 from tillroll.streaming import runner, storage
 from tillroll.streaming.totals import keyed_snapshot_sink
 
 ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
-
-SEGMENT_SCHEMA = "sale_date date, product_code string, segment_start timestamp, total_amount long"
-SEGMENT_STATE = "segment_start long, total long, last_seen long"
-
-
-# The per-key step functions below use only pandas and numpy and their own
-# arguments, so Spark ships them to Python workers by value.
-
-def _segments(idle_seconds: int):
-    idle = idle_seconds * 1_000_000_000
-    order = list(ORDER)
-
-    def step(key, pdfs, state):
-        sale_date, product_code = key
-        if state.hasTimedOut:
-            # Idle past the horizon: drop the state.  The last segment is already
-            # published; a later sale starts a new one.
-            state.remove()
-            return
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(order, kind="mergesort")
-        ts = pd.to_datetime(rows["kafka_ts"], utc=True).astype("int64").to_numpy()
-        amounts = rows["amount"].to_numpy(dtype="int64")
-        if state.exists:
-            start, total, last = state.get
-        else:
-            start, total, last = int(ts[0]), 0, None
-        out = []
-        for t, a in zip(ts, amounts):
-            if last is not None and t - last > idle:
-                out.append((start, total))
-                start, total = int(t), 0
-            total += int(a)
-            last = int(t)
-        out.append((start, total))
-        state.update((start, total, last))
-        state.setTimeoutTimestamp(last // 1_000_000 + idle_seconds * 1000)
-        yield pd.DataFrame(
-            {
-                "sale_date": [sale_date] * len(out),
-                "product_code": [product_code] * len(out),
-                "segment_start": pd.to_datetime([s for s, _ in out], utc=True).tz_localize(None),
-                "total_amount": [t for _, t in out],
-            }
-        )
-
-    return step
+SEGMENT_STATE_COLUMNS = ["sale_date", "product_code", "first_us", "last_us", "amount"]
 
 
-def stream_expiring_totals(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                           idle: int = 24 * 3600, trigger: dict | None = None, state_partitions: int | None = None,
-                           watermark_delay: str = "1 hour") -> StreamingQuery:
+def stream_expiring_totals(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str, state_dir: str,
+                           idle: int = 24 * 3600, trigger: dict | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Running product revenue per day in segments cut by ``idle`` seconds without a sale.
 
     Sales of a (sale_date, product_code) key are taken in broker-time order; a gap of
     more than ``idle`` between consecutive sales closes the segment and the next sale
     starts a new one from zero.  Each trigger publishes the segments it touched,
-    keyed by (sale_date, product_code, segment_start).  Idle keys are evicted by an
-    event-time timeout.  Read the result with :func:`read_expiring_totals`.
+    keyed by (sale_date, product_code, segment_start); read the result with
+    :func:`read_expiring_totals`.
+
+    Each micro-batch first reduces sales per key and broker-time hour (first and
+    last time, sum): a gap inside an hour can never exceed the idle horizon, so every
+    cut survives the reduction.  The open segment of each key is kept in a state
+    table (``state_dir``) and carried into the next batch as one more row; keys idle
+    past the horizon are evicted from it.
     """
-    sales = parse_sales(feed_stream, keep=["kafka_partition", "kafka_offset", "kafka_ts"])
-    segments = (
-        sales.select("sale_date", "product_code", *ORDER, "amount")
-        .withWatermark("kafka_ts", watermark_delay)
-        .groupBy("sale_date", "product_code")
-        .applyInPandasWithState(
-            _segments(idle), SEGMENT_SCHEMA, SEGMENT_STATE, "update", GroupStateTimeout.EventTimeTimeout
+    idle_us = idle * 1_000_000
+    keys = ["sale_date", "product_code"]
+    publish = keyed_snapshot_sink(out_dir, keys + ["segment_start"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in storage.complete_batches(spark, out_dir):
+            return
+        sales = parse_sales(spread(batch), keep=["kafka_ts"])
+        hours = (
+            sales.groupBy(*keys, floor_to(F.col("kafka_ts"), 3600).alias("_hour"))
+            .agg(
+                F.min(F.unix_micros("kafka_ts")).alias("first_us"),
+                F.max(F.unix_micros("kafka_ts")).alias("last_us"),
+                F.sum("amount").alias("amount"),
+            )
+            .drop("_hour")
+            .checkpoint(eager=True)
         )
-    )
-    writer = segments.writeStream.outputMode("update").foreachBatch(
-        keyed_snapshot_sink(out_dir, ["sale_date", "product_code", "segment_start"])
-    )
-    return runner.start(writer, checkpoint_dir, trigger,
-                        feed_stream.sparkSession, state_partitions)
+        state = storage.read_latest(spark, state_dir, below=batch_id)
+        rows = hours
+        if state is not None:
+            carried = state.join(hours.select(*keys).distinct(), on=keys, how="left_semi")
+            rows = hours.unionByName(carried.select(*SEGMENT_STATE_COLUMNS))
+        order = Window.partitionBy(*keys).orderBy("first_us", "last_us")
+        gap = F.col("first_us") - F.lag("last_us").over(order)
+        numbered = rows.withColumn("_cut", F.coalesce(gap > idle_us, F.lit(True)).cast("int")).withColumn(
+            "_segment", F.sum("_cut").over(order.rowsBetween(Window.unboundedPreceding, 0))
+        )
+        segments = (
+            numbered.groupBy(*keys, "_segment")
+            .agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"),
+                 F.sum("amount").alias("amount"))
+            .checkpoint(eager=True)
+        )
+        open_segments = (
+            segments.withColumn("_newest", F.max("_segment").over(Window.partitionBy(*keys)))
+            .where(F.col("_segment") == F.col("_newest"))
+            .select(*SEGMENT_STATE_COLUMNS)
+        )
+        horizon = hours.agg(F.max("last_us")).first()[0]
+        new_state = open_segments
+        if state is not None:
+            untouched = state.join(open_segments.select(*keys), on=keys, how="left_anti")
+            new_state = untouched.select(*SEGMENT_STATE_COLUMNS).unionByName(open_segments)
+        if horizon is not None:
+            # A key idle past the horizon starts a new segment with its next sale anyway.
+            new_state = new_state.where(F.col("last_us") >= F.lit(horizon - idle_us))
+        storage.write_batch(new_state, state_dir, batch_id)
+        publish(
+            segments.select(
+                *keys,
+                F.timestamp_micros("first_us").alias("segment_start"),
+                F.col("amount").alias("total_amount"),
+            ),
+            batch_id,
+        )
+
+    writer = feed_stream.writeStream.foreachBatch(process)
+    return runner.start(writer, checkpoint_dir, trigger, feed_stream.sparkSession, state_partitions)
 
 
 def read_expiring_totals(spark, out_dir: str) -> DataFrame | None:
@@ -116,6 +125,8 @@ def read_expiring_totals(spark, out_dir: str) -> DataFrame | None:
 ENVELOPE_SCHEMA = "kafka_partition int, kafka_offset long, kafka_ts timestamp, msg_id string, record string"
 
 
+# The per-id step function uses only pandas, numpy and its own arguments, so Spark
+# ships it to Python workers by value.
 def _first_within(window_seconds: int):
     window = window_seconds * 1_000_000_000
     order = list(ORDER)
@@ -144,7 +155,8 @@ def _first_within(window_seconds: int):
 
 
 def stream_dedupe_messages(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                           within: int = 3600, trigger: dict | None = None, state_partitions: int | None = None,
+                           within: int = 3600, trigger: dict | None = None,
+                           state_partitions: int | None = None,
                            watermark_delay: str = "1 hour") -> StreamingQuery:
     """Drop a message whose id was kept less than ``within`` seconds earlier (broker time).
 
@@ -171,5 +183,4 @@ def stream_dedupe_messages(feed_stream: DataFrame, out_dir: str, checkpoint_dir:
         storage.write_batch(batch, out_dir, batch_id)
 
     writer = with_id.unionByName(anonymous).writeStream.outputMode("append").foreachBatch(write)
-    return runner.start(writer, checkpoint_dir, trigger,
-                        feed_stream.sparkSession, state_partitions)
+    return runner.start(writer, checkpoint_dir, trigger, feed_stream.sparkSession, state_partitions)
