@@ -6,8 +6,6 @@ broker append time ``kafka_ts``, an optional key and the log message ``value``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -19,6 +17,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tillroll.fs import is_file
+
 FEED_SCHEMA = StructType(
     [
         StructField("kafka_partition", IntegerType(), True),
@@ -55,10 +55,10 @@ def spread(df: DataFrame) -> DataFrame:
 
 def _file_stream(spark: SparkSession, path: str, fmt: str, options: dict) -> DataFrame:
     reader = spark.readStream.schema(FEED_SCHEMA).format(fmt).options(**options)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         # The file source watches folders; a single landed file is read through a
         # filter on its parent folder.
-        folder, name = os.path.split(path)
+        folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 

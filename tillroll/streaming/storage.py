@@ -15,23 +15,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_BATCH_DIR = re.compile(r"^batch=(\d+)-([0-9a-f]+)$")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+from tillroll.fs import exists, hadoop_fs
 
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+_BATCH_DIR = re.compile(r"^batch=(\d+)-([0-9a-f]+)$")
 
 
 def complete_batches(spark: SparkSession, root: str) -> dict[int, str]:
     """Batch id -> folder of its complete attempt, for every complete batch under ``root``."""
-    fs, hpath = _fs(spark, root)
+    fs, hpath = hadoop_fs(spark, root)
     if not fs.exists(hpath):
         return {}
     done: dict[int, str] = {}
