@@ -187,3 +187,17 @@ def test_increment_and_upsert_expiry(spark):
     live_key = _store(spark, [("k", None, None), ("other", 3, h(1))])
     kept = {r.key: (r.value, r.expires_at) for r in serving.apply_increments(live_key, deltas).collect()}
     assert kept == {"k": (157, None), "other": (3, h(1))}
+
+
+def test_backfill_rerun_replaces_and_keeps_counts(spark, tmp_path):
+    from tillroll.plans.jobs import latest_backfill, run_sales_backfill
+
+    raw = feed(spark, SAMPLE + ["junk", None])
+    out = str(tmp_path / "backfill")
+    first = run_sales_backfill(spark, raw, out)
+    assert (first.input_rows, first.accepted, first.rejected) == (10, 8, 2)
+    again = run_sales_backfill(spark, raw, out)
+    sales, quarantine = latest_backfill(spark, out)
+    assert sales.count() == 8 and quarantine.count() == 2  # replaced, not appended
+    assert sorted(r.reason for r in quarantine.collect()) == ["no_match", "no_match"]
+    assert again.sales.count() == 8

@@ -14,7 +14,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tillroll.sources.feed import read_sales_stream
-from tillroll.streaming import jobs, runner, state, storage
+from tillroll.streaming import jobs, runner, state
+from tillroll import storage
 from tillroll.streaming import totals as total_streams
 
 T0 = dt.datetime(2025, 3, 3, 8, 0, 0, tzinfo=dt.timezone.utc)

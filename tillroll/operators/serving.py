@@ -300,12 +300,3 @@ def serving_vs_recomputed(store: DataFrame, product_totals: DataFrame, first_day
     )
     both = stored.drop("_d").join(recomputed, on="key", how="full_outer")
     return both.select("key", "stored", "recomputed", (F.col("recomputed") - F.col("stored")).alias("diff"))
-
-
-def as_timestamp(value) -> dt.datetime:
-    """Normalise a Python timestamp argument to a naive UTC datetime."""
-    if isinstance(value, str):
-        return dt.datetime.fromisoformat(value)
-    if value.tzinfo is not None:
-        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return value

@@ -1,7 +1,10 @@
 """Batch jobs that write tables: backfill, catalog load, the day report, serving backfill.
 
 Each job takes its inputs and an output folder and returns what it wrote, read
-back from storage.  The ``*_job``/``sales_log_backfill`` functions of
+back from storage.  Every run writes a new complete version of its table inside
+the output folder (see :func:`tillroll.storage.write_run`); readers take the newest
+version, so running a job again replaces its earlier output for readers without
+deleting anything.  The ``*_job``/``sales_log_backfill`` functions of
 ``(spark, tables_dir)`` run the job over a tables folder, writing to a fresh folder
 under the session's checkpoint root.
 """
@@ -13,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import storage
 from tillroll.functions.timecols import utc_hour
 from tillroll.operators import catalog as catalog_ops
 from tillroll.operators import serving, shares, totals
@@ -38,12 +42,12 @@ class BackfillResult:
 def run_sales_backfill(spark: SparkSession, feed: DataFrame, out_dir: str) -> BackfillResult:
     """Parse a landed feed into typed sales by business day, with a quarantine.
 
-    One pass over the feed writes both outcomes into one table partitioned by
-    ``outcome`` and ``sale_date``: ``<out_dir>/outcome=accepted`` holds the typed
-    sales partitioned by ``sale_date`` and ``<out_dir>/outcome=rejected`` the rejected
-    lines with their reason.  Partitions written by a re-run replace the earlier
-    ones (dynamic partition overwrite), so running again over the same input does
-    not append.  The job fails if accepted plus rejected rows differ from the input.
+    One pass over the feed writes both outcomes into one table version partitioned
+    by ``outcome`` and ``sale_date``: ``outcome=accepted`` holds the typed sales
+    partitioned by ``sale_date`` and ``outcome=rejected`` the rejected lines with
+    their reason.  A re-run writes a new version that replaces this one for readers
+    (:func:`latest_backfill`).  The job fails if accepted plus rejected rows differ
+    from the input.
     """
     classified = classify_lines(feed, keep=["kafka_partition", "kafka_offset", "kafka_ts", "value"])
     accepted = F.col("reason").isNull()
@@ -57,13 +61,8 @@ def run_sales_backfill(spark: SparkSession, feed: DataFrame, out_dir: str) -> Ba
         F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
         F.when(accepted, F.col("sale_date")).alias("sale_date"),
     )
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("outcome", "sale_date")
-        .parquet(out_dir)
-    )
-    written = spark.read.parquet(out_dir)
+    version = storage.write_run(staged, out_dir, ["outcome", "sale_date"])
+    written = spark.read.parquet(version)
     counts = {r["outcome"]: r["n"] for r in written.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
     input_rows = feed.count()
     n_ok, n_bad = counts.get("accepted", 0), counts.get("rejected", 0)
@@ -71,9 +70,19 @@ def run_sales_backfill(spark: SparkSession, feed: DataFrame, out_dir: str) -> Ba
         raise RuntimeError(
             f"backfill lost rows: {n_ok} accepted + {n_bad} rejected != {input_rows} input rows"
         )
-    sales = spark.read.parquet(f"{out_dir}/outcome=accepted").select(*SALE_OUTPUT)
-    quarantine = spark.read.parquet(f"{out_dir}/outcome=rejected").select(*QUARANTINE_OUTPUT)
-    return BackfillResult(sales, quarantine, input_rows, n_ok, n_bad)
+    return BackfillResult(*_backfill_tables(spark, version), input_rows, n_ok, n_bad)
+
+
+def _backfill_tables(spark: SparkSession, version: str) -> tuple[DataFrame, DataFrame]:
+    sales = spark.read.parquet(f"{version}/outcome=accepted").select(*SALE_OUTPUT)
+    quarantine = spark.read.parquet(f"{version}/outcome=rejected").select(*QUARANTINE_OUTPUT)
+    return sales, quarantine
+
+
+def latest_backfill(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame] | None:
+    """(sales, quarantine) of the newest complete backfill in ``out_dir``, or None."""
+    found = storage.latest_batch(spark, out_dir)
+    return None if found is None else _backfill_tables(spark, found[1])
 
 
 def sales_log_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,9 +93,9 @@ def sales_log_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def run_catalog_load(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
     """Write the menu as a typed (category, product_code) table; return it and the skipped-line count."""
-    read_catalog(lines).select("category", "product_code").write.mode("overwrite").parquet(out_dir)
+    version = storage.write_run(read_catalog(lines).select("category", "product_code"), out_dir)
     skipped = catalog_ops.catalog_load_counts(lines).first()["skipped"]
-    return spark.read.parquet(out_dir), int(skipped)
+    return spark.read.parquet(version), int(skipped)
 
 
 def catalog_load_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -171,8 +180,8 @@ def daily_sales_report_job(spark: SparkSession, tables_dir: str, as_of=None,
     """Write the day report for ``as_of`` (default: the latest day with a sale), partitioned by report."""
     out_dir = out_dir or new_work_dir(spark, "daily_sales_report_job")
     report = day_report(T.sales(spark, tables_dir), T.catalog(spark, tables_dir), as_of)
-    report.write.mode("overwrite").partitionBy("report").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("report", "item", "rank", "total_amount", "share")
+    version = storage.write_run(report, out_dir, ["report"])
+    return spark.read.parquet(version).select("report", "item", "rank", "total_amount", "share")
 
 
 def serving_backfill(store: DataFrame, sales: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
@@ -197,5 +206,4 @@ def serving_backfill_job(spark: SparkSession, tables_dir: str, as_of=None,
     out_dir = out_dir or new_work_dir(spark, "serving_backfill_job")
     merged = serving_backfill(T.store(spark, tables_dir), T.sales(spark, tables_dir),
                               T.catalog(spark, tables_dir), as_of)
-    merged.write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return spark.read.parquet(storage.write_run(merged, out_dir))

@@ -26,11 +26,6 @@ def feed_start(spark: SparkSession, tables_dir: str) -> dt.datetime:
     return T.feed(spark, tables_dir).agg(F.min("kafka_ts")).first()[0]
 
 
-def feed_end(spark: SparkSession, tables_dir: str) -> dt.datetime:
-    """Broker time of the feed's last record: the default 'now' after a backfill."""
-    return T.feed(spark, tables_dir).agg(F.max("kafka_ts")).first()[0]
-
-
 def serving_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily category and product totals named with the serving key layout."""
     # Small (days x products) and used twice: computed once and kept.

@@ -17,7 +17,8 @@ from tillroll.plans import tables as T
 from tillroll.session import new_work_dir, table_path
 from tillroll.sources.feed import FEED_SCHEMA, read_sales_stream
 from tillroll.streaming import feed as feed_streams
-from tillroll.streaming import jobs, runner, state, storage
+from tillroll.streaming import jobs, runner, state
+from tillroll import storage
 from tillroll.streaming import totals as total_streams
 
 

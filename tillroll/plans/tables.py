@@ -51,9 +51,3 @@ def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_sale_date(spark: SparkSession, tables_dir: str):
     """The last business day with a sale; the default 'today' of the day reports."""
     return sales(spark, tables_dir).agg(F.max("sale_date")).first()[0]
-
-
-def feed_time_range(spark: SparkSession, tables_dir: str):
-    """First and last broker time of the feed."""
-    row = feed(spark, tables_dir).agg(F.min("kafka_ts"), F.max("kafka_ts")).first()
-    return row[0], row[1]

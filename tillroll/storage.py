@@ -1,16 +1,19 @@
-"""Batch-id-addressed table folders: idempotent writes and newest-complete reads.
+"""Versioned table folders: idempotent writes and newest-complete reads.
 
 A table is a folder of ``batch=<id>-<attempt>`` sub-folders, each a complete Parquet
 write marked by ``_SUCCESS``.  Writing batch ``id`` again finds a complete attempt
 and does nothing; a partial attempt left by a failed task is ignored by readers and
 a new attempt is written beside it, so nothing is ever deleted or overwritten.
 Listing uses the Hadoop file system of the session, so the same code serves local
-folders, HDFS and object stores.
+folders, HDFS and object stores.  Streams number versions by micro-batch id; batch
+jobs by run (:func:`write_run`), so a re-run publishes a new version that readers
+take instead of the old one, and nothing is deleted.
 """
 
 from __future__ import annotations
 
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,3 +82,16 @@ def read_appended(spark: SparkSession, root: str, schema=None) -> DataFrame | No
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(*folders)
+
+
+def write_run(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``root``; return that version's folder.
+
+    Versions are numbered by the run's start time in milliseconds, so the newest
+    run is the one :func:`read_latest` returns.
+    """
+    run_id = time.time_ns() // 1_000_000
+    while run_id in complete_batches(df.sparkSession, root):
+        run_id += 1
+    write_batch(df, root, run_id, partition_by)
+    return complete_batches(df.sparkSession, root)[run_id]

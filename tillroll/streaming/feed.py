@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.timecols import utc_date
 from tillroll.operators.parsing import rejected_lines
 from tillroll.sources.feed import FEED_COLUMNS
-from tillroll.streaming import runner, storage
+from tillroll.streaming import runner
+from tillroll import storage
 
 
 def _append_sink(root: str, partition_by: list[str] | None = None):

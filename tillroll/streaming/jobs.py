@@ -23,7 +23,8 @@ from tillroll.operators.enrich import fits_broadcast
 from tillroll.operators.parsing import accepted_rows, classify_lines, rejected_rows, split_leading_envelope
 from tillroll.sources.feed import spread
 from tillroll.sources.store import STORE_SCHEMA
-from tillroll.streaming import runner, sinks, storage
+from tillroll.streaming import runner, sinks
+from tillroll import storage
 
 ARRIVAL = ["kafka_partition", "kafka_offset", "kafka_ts"]
 SALE_COLUMNS = ["sale_date", "seq", "sale_ts", "product_code", "quantity", "amount"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import serving
 from tillroll.sources.store import STORE_SCHEMA
-from tillroll.streaming import storage
+from tillroll import storage
 
 
 def _base(spark: SparkSession, store_dir: str, batch_id: int, initial: DataFrame | None) -> DataFrame:

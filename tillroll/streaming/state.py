@@ -24,7 +24,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tillroll.functions.timecols import floor_to
 from tillroll.operators.parsing import parse_sales, unwrap_envelope
 from tillroll.sources.feed import spread
-from tillroll.streaming import runner, storage
+from tillroll.streaming import runner
+from tillroll import storage
 from tillroll.streaming.totals import keyed_snapshot_sink
 
 ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]

@@ -16,7 +16,8 @@ from tillroll.functions.timecols import day_start, floor_to
 from tillroll.operators import shares
 from tillroll.operators.enrich import enrich_category
 from tillroll.operators.parsing import parse_sales
-from tillroll.streaming import runner, storage
+from tillroll.streaming import runner
+from tillroll import storage
 
 # How often the category totals of the live job are refreshed.
 REFRESH = {"processingTime": "5 seconds"}
