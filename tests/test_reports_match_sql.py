@@ -1,4 +1,4 @@
-"""Each report equals its reference SQL, run with DuckDB over the same tables.
+"""Each report equals its SQL statement, run with DuckDB over the same tables.
 
 The SQL re-derives sales from the raw lines field by field, so the Spark parser,
 joins and aggregations are all checked against an independent statement of the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed and catalog checks.
+"""SQL statements (DuckDB dialect) of the feed and catalog checks.
 
 Views are named after the input tables; see :mod:`tillroll.plans.sales_sql` for the
 shared ``sales``/``rejected``/``catalog`` definitions.

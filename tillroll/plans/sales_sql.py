@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the parsed-sales family of reports.
+"""SQL statements (DuckDB dialect) of the parsed-sales family of reports.
 
 Each constant states, over views named after the input tables, what a report
 returns.  The tests run them with DuckDB and compare with the Spark results.  The

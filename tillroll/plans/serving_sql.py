@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the serving-store reports.
+"""SQL statements (DuckDB dialect) of the serving-store reports.
 
 Times are compared as UTC wall-clock values; the store's ``expires_at`` and the
 feed's ``kafka_ts`` are UTC instants.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for what each stream job has published once the whole feed is through.
+"""SQL statements (DuckDB dialect) of what each stream job has published once the whole feed is through.
 
 A stream's final table must equal a batch statement over the same landed feed.
 """
