@@ -61,7 +61,11 @@ def run_sales_backfill(spark: SparkSession, feed: DataFrame, out_dir: str) -> Ba
         F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
         F.when(accepted, F.col("sale_date")).alias("sale_date"),
     )
-    version = storage.write_run(staged, out_dir, ["outcome", "sale_date"])
+    # Rebalance on the partition columns: adaptive execution then writes files of
+    # similar size per day (splitting a busy day, merging quiet ones) instead of one
+    # small file per input task and day.
+    version = storage.write_run(staged.hint("rebalance", "outcome", "sale_date"), out_dir,
+                                ["outcome", "sale_date"])
     written = spark.read.parquet(version)
     counts = {r["outcome"]: r["n"] for r in written.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
     input_rows = feed.count()

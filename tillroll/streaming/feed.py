@@ -17,6 +17,9 @@ def _append_sink(root: str, partition_by: list[str] | None = None):
     """foreachBatch function appending each micro-batch once, as batch ``batch_id`` of ``root``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if partition_by:
+            # Similar-sized files per partition value rather than one per task and value.
+            batch = batch.hint("rebalance", *partition_by)
         storage.write_batch(batch, root, batch_id, partition_by)
 
     return write
