@@ -47,10 +47,13 @@ def spread(df: DataFrame) -> DataFrame:
     as a few big row groups, or a micro-batch from a single file, would otherwise be
     parsed by a few tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the data as it is split.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def _file_stream(spark: SparkSession, path: str, fmt: str, options: dict) -> DataFrame:
