@@ -13,6 +13,8 @@ Sub-packages:
 * ``operators`` - DataFrame -> DataFrame building blocks (parse, join, totals, shares ...)
 * ``plans``     - whole jobs and reports that read tables by path and return results
 * ``streaming`` - Structured Streaming jobs with checkpoints and idempotent sinks
+* ``storage``   - versioned table folders shared by the stream sinks and batch jobs
+* ``cli``       - command line for the jobs
 """
 
 __version__ = "0.1.0"
