@@ -109,3 +109,17 @@ def test_exactly_once_sales(spark, split_feed, tmp_path):
         stream_of(spark, folder), str(tmp_path / "sales"), str(tmp_path / "q"), str(tmp_path / "seen"),
         str(tmp_path / "ckpt"), state_partitions=4))
     same(spark, tables, storage.read_appended(spark, str(tmp_path / "sales")), streams_sql.EXACTLY_ONCE_SALES_SQL)
+
+
+def test_dedupe_within_an_hour(spark, split_feed, tmp_path):
+    from test_streams_match_sql import _kept_within_an_hour
+    from tillroll.plans.checks_sql import UNWRAP_ENVELOPE_SQL
+
+    tables, folder = split_feed
+    out = str(tmp_path / "out")
+    runner.finish(state.stream_dedupe_messages(stream_of(spark, folder), out, str(tmp_path / "ckpt"),
+                                               str(tmp_path / "state"), state_partitions=4))
+    published = storage.read_appended(spark, out)
+    columns = published.columns
+    expected = _kept_within_an_hour(duck(tables).execute(UNWRAP_ENVELOPE_SQL).df())
+    assert_same_rows(spark_rows(published, columns), rows_of(expected, columns))

@@ -6,20 +6,17 @@
   hot product costs one row per hour.
 * :func:`stream_dedupe_messages` keeps the first arrival of a message id within a
   time window.  The rule is sequential per id (a row is kept only if no *kept* row
-  lies within the window before it), so it runs in ``applyInPandasWithState`` with
-  an event-time timeout that evicts an id once the watermark passes its window.
-  Spark hands the function one id's rows of one micro-batch, a group bounded by the
-  micro-batch size (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``).
+  lies within the window before it), so each id's rows of a micro-batch are folded
+  in order with ``aggregate``, from the id's last kept time in a state table.  One
+  id's rows of a micro-batch meet in one task, a group bounded by the micro-batch
+  size (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``).
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillroll.functions.timecols import floor_to
 from tillroll.operators.parsing import parse_sales, unwrap_envelope
@@ -28,7 +25,6 @@ from tillroll.streaming import runner
 from tillroll import storage
 from tillroll.streaming.totals import keyed_snapshot_sink
 
-ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
 SEGMENT_STATE_COLUMNS = ["sale_date", "product_code", "first_us", "last_us", "amount"]
 
 
@@ -124,64 +120,74 @@ def read_expiring_totals(spark, out_dir: str) -> DataFrame | None:
 
 
 ENVELOPE_SCHEMA = "kafka_partition int, kafka_offset long, kafka_ts timestamp, msg_id string, record string"
+ENVELOPE_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "msg_id", "record"]
 
 
-# The per-id step function uses only pandas, numpy and its own arguments, so Spark
-# ships it to Python workers by value.
-def _first_within(window_seconds: int):
-    window = window_seconds * 1_000_000_000
-    order = list(ORDER)
-    columns = ["kafka_partition", "kafka_offset", "kafka_ts", "msg_id", "record"]
-
-    def step(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(order, kind="mergesort")
-        ts = pd.to_datetime(rows["kafka_ts"], utc=True).astype("int64").to_numpy()
-        last = state.get[0] if state.exists else None
-        keep = np.zeros(len(ts), dtype=bool)
-        for i, t in enumerate(ts):
-            if last is None or t - last > window:
-                keep[i] = True
-                last = int(t)
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1_000_000 + window_seconds * 1000)
-        yield rows.loc[keep, columns]
-
-    return step
-
-
-def stream_dedupe_messages(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
+def stream_dedupe_messages(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str, state_dir: str,
                            within: int = 3600, trigger: dict | None = None,
-                           state_partitions: int | None = None,
-                           watermark_delay: str = "1 hour") -> StreamingQuery:
-    """Drop a message whose id was kept less than ``within`` seconds earlier (broker time).
+                           state_partitions: int | None = None) -> StreamingQuery:
+    """Drop a message whose id was kept no more than ``within`` seconds earlier (broker time).
 
     Rows are unwrapped by the envelope rule; rows without an id all pass.  Per id,
     rows are taken in (kafka_ts, partition, offset) order and a row is kept when no
-    earlier kept row of that id lies within ``within`` seconds before it.  An id's
-    state is evicted once the watermark passes its window.
+    earlier kept row of that id lies within ``within`` seconds before it.
+
+    Each micro-batch folds every id's sorted rows with ``aggregate``, starting from
+    the id's last kept time in the state table (``state_dir``); the fold appends only
+    kept rows, which lie more than ``within`` apart, so its result stays short.  Ids
+    whose last kept row is more than ``within`` behind the stream are evicted from
+    the state: their next row is kept anyway.
     """
-    unwrapped = unwrap_envelope(feed_stream)
-    with_id = (
-        unwrapped.where(F.col("msg_id").isNotNull())
-        .withWatermark("kafka_ts", watermark_delay)
-        .groupBy("msg_id")
-        .applyInPandasWithState(
-            _first_within(within), ENVELOPE_SCHEMA, "last_kept long", "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    anonymous = unwrapped.where(F.col("msg_id").isNull()).select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "msg_id", "record"
-    )
+    window_us = within * 1_000_000
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        storage.write_batch(batch, out_dir, batch_id)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in storage.complete_batches(spark, out_dir):
+            return
+        envelopes = unwrap_envelope(spread(batch)).persist()
+        per_id = envelopes.where(F.col("msg_id").isNotNull()).groupBy("msg_id").agg(
+            F.array_sort(
+                F.collect_list(
+                    F.struct(
+                        F.unix_micros("kafka_ts").alias("t"), "kafka_partition", "kafka_offset",
+                        "kafka_ts", "record",
+                    )
+                )
+            ).alias("_rows")
+        )
+        state = storage.read_latest(spark, state_dir, below=batch_id)
+        if state is not None:
+            per_id = per_id.join(state, on="msg_id", how="left")
+        else:
+            per_id = per_id.withColumn("last_kept_us", F.lit(None).cast("bigint"))
+        fold = F.expr(
+            f"""
+            aggregate(
+              _rows,
+              named_struct('last', last_kept_us, 'kept', slice(_rows, 1, 0)),
+              (acc, r) -> CASE
+                WHEN acc.last IS NULL OR r.t - acc.last > {window_us}
+                  THEN named_struct('last', r.t, 'kept', concat(acc.kept, array(r)))
+                ELSE acc
+              END)
+            """
+        )
+        folded = per_id.select("msg_id", fold.alias("_f")).checkpoint(eager=True)
+        kept = folded.select("msg_id", F.explode("_f.kept").alias("r")).select(
+            "r.kafka_partition", "r.kafka_offset", "r.kafka_ts", "msg_id", "r.record"
+        )
+        anonymous = envelopes.where(F.col("msg_id").isNull()).select(*ENVELOPE_COLUMNS)
+        horizon = envelopes.agg(F.max(F.unix_micros("kafka_ts"))).first()[0]
+        touched = folded.select("msg_id", F.col("_f.last").alias("last_kept_us"))
+        new_state = touched
+        if state is not None:
+            untouched = state.join(touched.select("msg_id"), on="msg_id", how="left_anti")
+            new_state = untouched.unionByName(touched)
+        if horizon is not None:
+            new_state = new_state.where(F.col("last_kept_us") >= F.lit(horizon - window_us))
+        storage.write_batch(new_state, state_dir, batch_id)
+        storage.write_batch(kept.unionByName(anonymous), out_dir, batch_id)
+        envelopes.unpersist()
 
-    writer = with_id.unionByName(anonymous).writeStream.outputMode("append").foreachBatch(write)
+    writer = feed_stream.writeStream.foreachBatch(process)
     return runner.start(writer, checkpoint_dir, trigger, feed_stream.sparkSession, state_partitions)
