@@ -201,3 +201,20 @@ def test_backfill_rerun_replaces_and_keeps_counts(spark, tmp_path):
     assert sales.count() == 8 and quarantine.count() == 2  # replaced, not appended
     assert sorted(r.reason for r in quarantine.collect()) == ["no_match", "no_match"]
     assert again.sales.count() == 8
+
+
+def test_catalog_from_a_text_file(spark, tmp_path):
+    path = tmp_path / "menu.csv"
+    path.write_text("category,product_code\nCoffee,1,ignored\n\nCake\nTea, 28\nCafé Crème,07\n", encoding="utf-8")
+    rows = sorted((r.product_code, r.category) for r in read_catalog(spark, str(path)).collect())
+    assert rows == [(" 28", "Tea"), ("07", "Café Crème"), ("1", "Coffee"), ("product_code", "category")]
+
+
+def test_read_serving_with_a_key_list(spark):
+    store = _store(spark, [("a", 1, h(10)), ("b", 2, None), ("c", None, h(30)), ("A", 4, None)])
+    got = {r.key: r.value for r in serving.read_serving(store, h(10), ["a", "b", "c", "zz"]).collect()}
+    assert got == {"b": 2, "c": None}  # 'a' expires exactly at 10 h; 'A' is not 'a'
+    everything = {r.key for r in serving.read_serving(store, h(9)).collect()}
+    swept = {r.key for r in serving.serving_expiry_sweep(store, h(9)).collect()}
+    assert everything == {"a", "b", "c", "A"} and swept == set()
+    assert {r.key for r in serving.serving_expiry_sweep(store, h(30)).collect()} == {"a", "c"}
