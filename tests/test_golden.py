@@ -218,3 +218,25 @@ def test_read_serving_with_a_key_list(spark):
     swept = {r.key for r in serving.serving_expiry_sweep(store, h(9)).collect()}
     assert everything == {"a", "b", "c", "A"} and swept == set()
     assert {r.key for r in serving.serving_expiry_sweep(store, h(30)).collect()} == {"a", "c"}
+
+
+def test_catalog_load_reports_skipped_lines(spark, tmp_path):
+    from tillroll.plans.jobs import run_catalog_load
+
+    lines = spark.createDataFrame([(x,) for x in MENU + ["", "   ", "Cake", "Cake,"]], "line string")
+    table, skipped = run_catalog_load(spark, lines, str(tmp_path / "catalog"))
+    assert skipped == 4
+    assert sorted((r.category, r.product_code) for r in table.collect()) == [
+        ("Coffee", "1"), ("Coffee", "4"), ("Tea", "28")]
+
+
+def test_day_report_of_a_day_without_sales_is_empty(spark):
+    from tillroll.plans.jobs import day_report
+
+    sales = parse_sales(feed(spark, SAMPLE))
+    assert day_report(sales, menu(spark, MENU), dt.date(2016, 6, 27)).count() == 0
+    report = {(r.report, r.item): (r.rank, r.total_amount, r.share)
+              for r in day_report(sales, menu(spark, MENU), dt.date(2016, 6, 25)).collect()}
+    assert report[("category", "Coffee")] == (None, 10000, pytest.approx(10 / 17))
+    assert report[("product", "1")] == (1, 10000, pytest.approx(10 / 17))
+    assert report[("hour", "01:00")] == (None, 17000, 1.0)
