@@ -146,3 +146,16 @@ def test_serving_sinks_follow_the_expiry_timeline(spark, tmp_path):
     final_ups = storage.read_latest(spark, ups).collect()
     assert [(r.value, r.expires_at) for r in final_inc] == [(7, at(54))]
     assert [(r.value, r.expires_at) for r in final_ups] == [(157, at(54))]
+
+
+def test_exactly_once_retry_after_partial_write(spark, dirs):
+    feed, root = dirs
+    # Envelope lines made up for the test.
+    land(feed, "part-0001.parquet", [(0, 1, 0, "pos1 id-001 2025-03-03-1,08:00:00,1,1,100")])
+    out = {k: str(root / k) for k in ("sales", "quarantine", "seen", "ckpt")}
+    # A first attempt of batch 0 recorded its message id, then failed before writing sales.
+    storage.write_batch(spark.createDataFrame([("id-001",)], "msg_id string"), out["seen"], 0)
+    runner.finish(jobs.exactly_once_sales_stream_job(
+        read_sales_stream(spark, str(feed)), out["sales"], out["quarantine"], out["seen"], out["ckpt"]))
+    sales = storage.read_appended(spark, out["sales"])
+    assert totals_of(sales, "kafka_offset", "amount", "msg_id") == [(1, 100, "id-001")]

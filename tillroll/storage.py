@@ -75,9 +75,9 @@ def read_latest(spark: SparkSession, root: str, schema=None, below: int | None =
     return reader.parquet(found[1])
 
 
-def read_appended(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """All complete batches of an append table, read as one DataFrame."""
-    folders = sorted(complete_batches(spark, root).values())
+def read_appended(spark: SparkSession, root: str, schema=None, below: int | None = None) -> DataFrame | None:
+    """All complete batches of an append table (optionally only ids < ``below``) as one DataFrame."""
+    folders = sorted(f for i, f in complete_batches(spark, root).items() if below is None or i < below)
     if not folders:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)

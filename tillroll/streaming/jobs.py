@@ -186,7 +186,8 @@ def exactly_once_sales_stream_job(feed_stream: DataFrame, sales_dir: str, quaran
             .agg(F.min(F.struct("kafka_ts", "kafka_partition", "kafka_offset", "record")).alias("_f"))
             .select("msg_id", "_f.*")
         )
-        seen = storage.read_appended(spark, seen_dir)
+        # Only ids written by earlier batches: a retried batch must not see its own.
+        seen = storage.read_appended(spark, seen_dir, below=batch_id)
         if seen is not None:
             first = first.join(seen, on="msg_id", how="left_anti")
         # ids of this batch, kept for later batches' anti-join
