@@ -8,19 +8,17 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for stream checkpoints, sink snapshots and intermediate tables.
 
-    Jobs keep stream checkpoints, sink snapshots and intermediate tables below it,
-    so that they survive the loss of any executor.  The setting is read from the
-    session; callers that run without one (unit tests) must set it first.
+    This is the folder the cluster names in ``spark.checkpoint.dir``.  Where that is unset,
+    it becomes ``_checkpoints`` in the session's warehouse, which executors reach as well.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
