@@ -9,11 +9,11 @@ their sets have a Jaccard similarity of at least ``percent`` / 100.  The steps:
    ``MATCHES`` coordinates with any others can have no partner and drops out.  The rest are
    kept under their rarest postings only: two signatures that agree in ``MATCHES`` places
    must meet there.
-3. Shingles that no other document holds bound how similar a document can be to any other;
-   pairs beyond that bound are skipped.
-4. In each posting list the documents are first compared with the most central one, and then
-   only with documents of other components, so a group of n copies costs about n pairs.
-5. Every pair is confirmed on the full shingle sets.
+3. Posting lists with the same smallest document are merged into one neighbourhood, as lists
+   of near copies mostly hold the same documents.
+4. The full shingle sets of a neighbourhood are compared by counting common shingles in a
+   matrix product.  A large one is cut into blocks, and each pair of blocks is a task of its
+   own, so no task or result grows with the square of a group.
 
 At a similarity of 0.85, signatures agree in fewer than 15 of 32 places with a probability
 below one in ten million; that is the only way to miss a link.
@@ -39,6 +39,9 @@ PERCENT = 85
 _rng = np.random.default_rng(851)
 _FACTORS = _rng.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 _AT_ONCE = 4096
+#: Bounds of a block of documents whose sets are compared at once.
+BLOCK_DOCS = 1024
+BLOCK_SHINGLES = 1_000_000
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
@@ -74,13 +77,35 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), _lists(sets)], ["doc", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("set_of_a"))
-    right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("set_of_b"))
-    both = F.size(F.array_intersect("set_of_a", "set_of_b"))
-    union = F.size("set_of_a") + F.size("set_of_b") - both
-    return pairs.join(left, "a").join(right, "b").filter(100 * both >= percent * union).select("a", "b")
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets."""
+    sizes = [len(s) for s in sets]
+    row = np.repeat(np.arange(len(sets)), sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1  # a shingle of one set only is in no intersection
+    column = (np.cumsum(times > 1) - 1)[column]
+    row, column = row[shared], column[shared]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(times[times > 1].size), _AT_ONCE):
+        part = slice(*np.searchsorted(column, [first, first + _AT_ONCE]))
+        holds = np.zeros((len(sets), _AT_ONCE), np.float32)
+        holds[row[part], column[part] - first] = 1
+        common += holds @ holds.T
+    common[np.arange(len(sets)), np.arange(len(sets))] = sizes
+    return common
+
+
+def _groups(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric table of links the first row it is connected with."""
+    label = np.arange(len(linked))
+    while True:
+        lower = np.where(linked, label[None, :], len(linked)).min(axis=1)
+        lower = lower[lower]
+        if (lower == label).all():
+            return label
+        label = lower
 
 
 def near_duplicates(
@@ -127,60 +152,36 @@ def near_duplicates(
         .checkpoint()
     )
 
-    # Shingles of one class only can be in no intersection.
-    alone = (
-        sets.select("doc", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("df"), F.min("doc").alias("doc"))
-        .filter("df = 1")
-        .groupBy("doc")
-        .agg(F.count("*").alias("alone"))
+    postings = own.select(
+        "doc", "size", F.explode(F.slice("tokens", F.lit(1), F.size("tokens") - MATCHES + 1)).alias("posting")
+    ).select("doc", "size", F.col("posting.token").alias("token"))
+    smallest = postings.groupBy("token").agg(F.min("doc").alias("around"))
+    near = postings.join(smallest, "token").select("around", "doc", "size").distinct().checkpoint()
+    blocks_of = (
+        near.groupBy("around")
+        .agg(F.count("*").alias("docs"), F.sum("size").alias("shingles"))
+        .filter("docs > 1")
+        .select("around", F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks"))
     )
-    kept = own.join(alone, "doc", "left").fillna(0, ["alone"]).filter(100 * (F.col("size") - F.col("alone")) >= percent * F.col("size"))
-    postings = kept.select(
-        "doc", "size", "alone", F.explode(F.slice("tokens", F.lit(1), F.size("tokens") - MATCHES + 1)).alias("posting")
-    ).select("doc", "size", "alone", F.col("posting.token").alias("token"))
-    postings = postings.checkpoint()
-
-    def may_link(x: str, y: str):
-        size_x, size_y, alone_x, alone_y = (F.col(f"{t}.{c}") for c in ("size", "alone") for t in (x, y))
-        common = F.least(size_x - alone_x, size_y - alone_y)
-        return 100 * common >= percent * F.greatest(size_x + alone_y, size_y + alone_x)
-
-    centres = postings.groupBy("token").agg(F.min(F.struct("alone", "doc", "size")).alias("centre"))
-    centres = centres.select("token", "centre.*")
-    to_centre = (
-        postings.alias("x")
-        .join(centres.alias("y"), F.col("x.token") == F.col("y.token"))
-        .filter((F.col("x.doc") != F.col("y.doc")) & may_link("x", "y"))
-        .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
-        .distinct()
+    block = F.pmod(F.xxhash64("doc"), F.col("blocks"))
+    met = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    pairs_of_blocks = (
+        near.join(blocks_of, "around")
+        .select("around", "doc", block.alias("block"), met.alias("other"))
+        .select("around", "doc", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .join(sets, "doc")
     )
-    links = _confirmed(to_centre, sets, percent).checkpoint()
-    found = components(links)
 
-    placed = (
-        postings.join(found.withColumnRenamed("id", "doc"), "doc", "left")
-        .withColumn("component", F.coalesce("component", "doc"))
-        .checkpoint()
-    )
-    several = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = placed.join(several.filter("low < high").select("token"), "token", "left_semi")
-    across = (
-        placed.alias("x")
-        .join(
-            placed.alias("y"),
-            (F.col("x.token") == F.col("y.token"))
-            & (F.col("x.doc") < F.col("y.doc"))
-            & (F.col("x.component") != F.col("y.component"))
-            & may_link("x", "y"),
-        )
-        .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
-        .distinct()
-    )
-    more = _confirmed(across, sets, percent).checkpoint()
-    if not more.isEmpty():
-        found = components(links.union(more))
+    def link(group: pa.Table) -> pa.Table:
+        ids = group["doc"].to_numpy()
+        shingles = [s.values.to_numpy() for s in group["shingles"]]
+        common, sizes = _common(shingles), np.array([len(s) for s in shingles])
+        first = _groups(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
+        joined = first != np.arange(len(ids))
+        return pa.table({"a": ids[first[joined]], "b": ids[joined]})
+
+    links = pairs_of_blocks.groupBy("around", "low", "high").applyInArrow(link, "a long, b long")
+    found = components(links)
 
     labels = classes.join(found.withColumnRenamed("id", "class_id"), "class_id", "left").select(
         *same_set, F.coalesce("component", "class_id").alias("component_id")
