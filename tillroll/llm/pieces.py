@@ -36,7 +36,7 @@ from tillroll.llm.textarrays import blocks
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 BLOCK_TEXT_BYTES = 4 << 20
-KNOWN_PIECES = 4_000_000
+KNOWN_PIECES = 2_000_000
 _NONE = np.iinfo(np.int32).max
 
 
@@ -64,7 +64,7 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     pieces = [model.id_to_piece(int(i)) for i in ids]
     lengths = np.array([len(p) for p in pieces])
     width = 4
-    while width < lengths.max():
+    while width < max(lengths.max(), 8):
         width *= 2
     characters = np.unique(np.concatenate([np.frombuffer(p.encode("utf-32-le"), np.uint32) for p in pieces]))
     codes = np.zeros((len(pieces), width), np.uint64)
@@ -84,8 +84,12 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     )
 
 
-def _packed(codes: np.ndarray) -> np.ndarray:
-    return (codes[..., 0] << np.uint64(48)) | (codes[..., 1] << np.uint64(32)) | (codes[..., 2] << np.uint64(16)) | codes[..., 3]
+def _packed(codes: np.ndarray, bits: int) -> np.ndarray:
+    """The last axis, of 64 / bits codes, as one number in the same order."""
+    packed = codes[..., 0]
+    for k in range(1, codes.shape[-1]):
+        packed = (packed << np.uint64(bits)) | codes[..., k]
+    return packed
 
 
 def _sorted(keys: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,14 +102,26 @@ def occurrences(text: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.nda
     """All edges of ``text`` as sorted keys (position * (width + 1) + length), and each edge's piece.
 
     ``text`` holds character codes, with 0 between words.  Suffixes are ranked by their first
-    4, 8, 16... characters until the longest piece fits.
+    8 characters (4, if the text has over 254 different ones), then by twice as many, until
+    the longest piece fits.
     """
     n, width = len(text), words.codes.shape[1]
-    padded = np.concatenate((text, np.zeros(width, np.uint64)))
-    keys = _packed(np.lib.stride_tricks.sliding_window_view(padded, 4)[:n])
-    top = np.where(np.arange(width) < words.lengths[:, None], words.codes, np.uint64(0xFFFF))
-    ranges = [(_packed(words.codes[:, k : k + 4]), _packed(top[:, k : k + 4])) for k in range(0, width, 4)]
-    reach = 4
+    present = np.flatnonzero(np.bincount(text, minlength=len(words.characters) + 1))
+    present = present[present > 0]
+    bits = 8 if len(present) < 255 else 16
+    code = np.zeros(len(words.characters) + 1, np.uint64)
+    code[present] = np.arange(1, len(present) + 1)
+    own = code[words.codes]
+    usable = np.flatnonzero((own > 0).sum(axis=1) == words.lengths)
+    own, lengths = own[usable], words.lengths[usable]
+    top = np.where(np.arange(width) < lengths[:, None], own, np.uint64((1 << bits) - 1))
+
+    reach = 64 // bits
+    padded = np.concatenate((code[text], np.zeros(reach, np.uint64)))
+    keys = padded[:n]
+    for k in range(1, reach):
+        keys = (keys << np.uint64(bits)) | padded[k : n + k]
+    ranges = [(_packed(own[:, k : k + reach], bits), _packed(top[:, k : k + reach], bits)) for k in range(0, width, reach)]
     while True:
         if reach == width:
             suffixes, steps = _sorted(keys, n)
@@ -130,8 +146,8 @@ def occurrences(text: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.nda
     times = np.maximum(high - low, 0)
     piece = np.repeat(np.arange(len(times)), times)
     inside = np.arange(len(piece)) - np.repeat(np.cumsum(times) - times, times)
-    edges = suffixes[np.repeat(low, times) + inside] * (width + 1) + words.lengths[piece]
-    both = np.sort((edges << 20) | piece)  # a vocabulary has fewer than 2^20 pieces
+    edges = suffixes[np.repeat(low, times) + inside] * (width + 1) + lengths[piece]
+    both = np.sort((edges << 20) | usable[piece])  # a vocabulary has fewer than 2^20 pieces
     return both >> 20, both & 0xFFFFF
 
 
@@ -193,19 +209,21 @@ class Encoder:
 
     def __init__(self, words: Vocabulary):
         self.words, self.cut = words, re.compile(words.pattern).findall
+        self.plain, self.odd = words.pattern.endswith("|\n"), re.compile(f"[\0\1{SPACE}]").search
         self._forget()
 
     def _forget(self) -> None:
         self.number: defaultdict[str, int] = defaultdict()
         self.number.default_factory = self.number.__len__
-        self.ids = self.counts = np.zeros(0, np.int64)
+        self.ids = self.counts = np.zeros(0, np.int32)
 
     def _learn(self, new: list[str]) -> None:
         """Encode ``new`` words and append their pieces to those known."""
         words = self.words
+        new = [w[1:] if w[:1] == "\1" else "\n" + w[1:] if w[:1] == "\0" else SPACE + w for w in new]
         points = np.frombuffer("\0".join(new).encode("utf-32-le") + bytes(4), np.uint32)
         at = np.minimum(np.searchsorted(words.characters, points), len(words.characters) - 1)
-        text = np.where(words.characters[at] == points, at + 1, 0).astype(np.uint64)
+        text = np.where(words.characters[at] == points, at + 1, 0)
         lengths = np.fromiter(map(len, new), np.int64, len(new))
         word = np.full(len(points), -1)
         inside = np.ones(len(points), bool)
@@ -223,27 +241,48 @@ class Encoder:
         ids, owner = np.repeat(ids, times), np.repeat(owner, times)
         for k, values in zip(odd, as_bytes, strict=True):
             ids[places[k] : places[k] + len(values)] = values
-        self.ids = np.concatenate((self.ids, ids))
-        self.counts = np.concatenate((self.counts, np.bincount(owner, minlength=len(new))))
+        self.ids = np.concatenate((self.ids, ids.astype(np.int32)))
+        self.counts = np.concatenate((self.counts, np.bincount(owner, minlength=len(new)).astype(np.int32)))
+
+    def _cut(self, text: str) -> list[str]:
+        """The words of ``text``, each with the spaces before it.
+
+        Most texts have single spaces only, where a plain split does.  There ``\\0`` stands for
+        the line break that starts a word, and all other words lack their space; words
+        cut by the pattern are marked with ``\\1``.
+        """
+        if self.plain and "  " not in text and text[:1] != " " and not self.odd(text):
+            return text.replace("\n", " \0").split(" ")
+        return ["\1" + w for w in self.cut(SPACE + text.replace(" ", SPACE))]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, end to end, and the offset at which each text's ids start, with the total last)."""
         if len(self.ids) > KNOWN_PIECES:
             self._forget()
         known, numbered = len(self.number), self.number.__getitem__
-        uses = [list(map(numbered, self.cut(SPACE + t.replace(" ", SPACE)))) if t else [] for t in texts]
+        uses = [list(map(numbered, self._cut(t))) if t else [] for t in texts]
         if len(self.number) > known:
             self._learn(list(islice(self.number, known, None)))
         used = np.fromiter(chain.from_iterable(uses), np.int64)
         n = self.counts[used]
-        ends = np.cumsum(n)
-        firsts = np.cumsum(self.counts) - self.counts
-        flat = self.ids[np.repeat(firsts[used] - ends + n, n) + np.arange(n.sum())]
-        return flat, np.concatenate(([0], ends))[np.cumsum([0, *map(len, uses)])]
+        ends = np.cumsum(n, dtype=np.int32)
+        firsts = np.cumsum(self.counts, dtype=np.int32) - self.counts
+        places = np.repeat(firsts[used] - ends + n, n)
+        places += np.arange(len(places), dtype=np.int32)
+        return self.ids[places], np.concatenate(([0], ends))[np.cumsum([0, *map(len, uses)])]
+
 
+def _decoded(ids: list[int], strings: list[bytes]) -> str:
+    return b"".join(map(strings.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
-def encode(docs: DataFrame, words: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, pieces, n_pieces): the ids of each whole text; empty and null texts have none."""
+
+def encode(
+    docs: DataFrame, words: Vocabulary, id_col: str = "doc_id", text_col: str = "text", verify: bool = False
+) -> DataFrame:
+    """(doc_id, pieces, n_pieces): the ids of each whole text; empty and null texts have none.
+
+    With ``verify``, each text is also decoded, and ``restored`` tells whether that gave it back.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,17 +291,19 @@ def encode(docs: DataFrame, words: Vocabulary, id_col: str = "doc_id", text_col:
             for first, _, offsets in blocks(batch.column(1), BLOCK_TEXT_BYTES):
                 texts = [t or "" for t in batch.column(1).slice(first, len(offsets) - 1).to_pylist()]
                 ids, ends = encoder.encode(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(first, len(texts)),
-                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())),
-                        pa.array(np.diff(ends)),
-                    ],
-                    ["doc_id", "pieces", "n_pieces"],
-                )
+                columns = {
+                    "doc_id": batch.column(0).slice(first, len(texts)),
+                    "pieces": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())),
+                    "n_pieces": pa.array(np.diff(ends), pa.int64()),
+                }
+                if verify:
+                    parts = zip(texts, ends[:-1], ends[1:], strict=True)
+                    same = [_decoded(ids[a:b].tolist(), shared.value.strings) == text for text, a, b in parts]
+                    columns["restored"] = pa.array(same, pa.bool_())
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, pieces array<int>, n_pieces long")
+    return rows.mapInArrow(run, "doc_id long, pieces array<int>, n_pieces long" + (", restored boolean" if verify else ""))
 
 
 def decode(encoded: DataFrame, words: Vocabulary) -> DataFrame:
@@ -270,9 +311,8 @@ def decode(encoded: DataFrame, words: Vocabulary) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        string = shared.value.strings.__getitem__
         for batch in batches:
-            texts = [b"".join(map(string, ids or ())).decode("utf-8", "replace")[1:] for ids in batch.column(1).to_pylist()]
+            texts = [_decoded(ids or [], shared.value.strings) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     rows = encoded.select("doc_id", "pieces", "n_pieces")

@@ -43,9 +43,8 @@ def pseudonym_key(spark: SparkSession) -> str:
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(doc_id, pieces, n_pieces, text): SentencePiece ids of every document, and the text decoded from them."""
-    words = pieces.read_vocabulary()
-    return pieces.decode(pieces.encode(_read(spark, tables_dir, "documents"), words), words)
+    """(doc_id, pieces, n_pieces, restored): SentencePiece ids of every document, and whether they decode to its text."""
+    return pieces.encode(_read(spark, tables_dir, "documents"), pieces.read_vocabulary(), verify=True)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
