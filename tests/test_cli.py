@@ -19,7 +19,7 @@ def test_batch_commands(spark, data_root, tmp_path):
 def test_stream_command_once(spark, data_root, tmp_path):
     tables = os.path.join(data_root, "sf0.001")
     args = ["category-stream", "--tables", tables, "--store", str(tmp_path / "store"),
-            "--quarantine", str(tmp_path / "quarantine"), "--checkpoint", str(tmp_path / "ckpt"),
+            "--state", str(tmp_path / "state"), "--quarantine", str(tmp_path / "quarantine"), "--checkpoint", str(tmp_path / "ckpt"),
             "--state-partitions", "4", "--once"]
     cli.main(args)
     assert storage.read_latest(spark, str(tmp_path / "store")).count() > 0

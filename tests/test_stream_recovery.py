@@ -49,6 +49,10 @@ def dirs(tmp_path):
     return feed, tmp_path
 
 
+def at(hours):
+    return (T0 + dt.timedelta(hours=hours)).replace(tzinfo=None)
+
+
 def test_category_totals_resume_after_restart(spark, dirs):
     feed, root = dirs
     catalog = spark.createDataFrame([("1", "Coffee"), ("28", "Tea")], "product_code string, category string")
@@ -116,16 +120,13 @@ def test_exactly_once_survives_replays_across_files(spark, dirs):
     runner.finish(jobs.exactly_once_sales_stream_job(
         read_sales_stream(spark, str(feed), options={"maxFilesPerTrigger": "1"}),
         dirs_out["sales"], dirs_out["quarantine"], dirs_out["seen"], dirs_out["ckpt"]))
-    sales = storage.read_appended(spark, dirs_out["sales"])
+    sales = jobs.read_exactly_once_sales(spark, dirs_out["sales"], dirs_out["seen"])
     assert totals_of(sales, "kafka_offset", "amount") == [(1, 100), (2, 50)]
 
 
 def test_serving_sinks_follow_the_expiry_timeline(spark, tmp_path):
     from tillroll.streaming import sinks
 
-    def at(hours):
-        return (T0 + dt.timedelta(hours=hours)).replace(tzinfo=None)
-
     inc, ups = str(tmp_path / "increments"), str(tmp_path / "upserts")
     deltas = {0: (0, 100), 1: (20, 50), 2: (30, 7)}
     running = 0
@@ -154,8 +155,46 @@ def test_exactly_once_retry_after_partial_write(spark, dirs):
     land(feed, "part-0001.parquet", [(0, 1, 0, "pos1 id-001 2025-03-03-1,08:00:00,1,1,100")])
     out = {k: str(root / k) for k in ("sales", "quarantine", "seen", "ckpt")}
     # A first attempt of batch 0 recorded its message id, then failed before writing sales.
-    storage.write_batch(spark.createDataFrame([("id-001",)], "msg_id string"), out["seen"], 0)
+    seen = spark.createDataFrame(
+        [("id-001", 0, 1, at(0))], "msg_id string, kafka_partition int, kafka_offset long, kafka_ts timestamp")
+    storage.write_batch(seen, out["seen"], 0)
     runner.finish(jobs.exactly_once_sales_stream_job(
         read_sales_stream(spark, str(feed)), out["sales"], out["quarantine"], out["seen"], out["ckpt"]))
-    sales = storage.read_appended(spark, out["sales"])
+    sales = jobs.read_exactly_once_sales(spark, out["sales"], out["seen"])
     assert totals_of(sales, "kafka_offset", "amount", "msg_id") == [(1, 100, "id-001")]
+
+
+def test_a_late_sale_joins_two_segments(spark, dirs):
+    feed, root = dirs
+    out, ckpt, keep = str(root / "out"), str(root / "ckpt"), str(root / "state")
+    land(feed, "part-0001.parquet", [(0, 1, 0, "2025-03-03-1,08:00:00,1,1,100"), (0, 2, 40, "2025-03-03-2,08:00:00,1,1,7")])
+    runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt, keep))
+    assert totals_of(state.read_expiring_totals(spark, out), "total_amount", "expired") == [(7, False), (100, True)]
+    land(feed, "part-0002.parquet", [(1, 1, 20, "2025-03-03-3,08:00:00,1,1,5")])  # from a partition that lags
+    runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt, keep))
+    assert totals_of(state.read_expiring_totals(spark, out), "total_amount", "expired") == [(112, False)]
+
+
+def test_state_is_compacted_and_counts_each_batch_once(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(storage, "COMPACT_EVERY", 3)
+    root = str(tmp_path / "state")
+    for batch_id in (0, 1, 1, 2, 2, 3, 4, 5, 6):  # batches 1 and 2 are delivered twice
+        added = spark.createDataFrame([("a", 1), (f"b{batch_id}", 1)], "key string, n long")
+        state_now = storage.merge_state(added, root, batch_id, ["key"], {"n": F.sum})
+        assert {r.key: r.n for r in state_now.collect()} == {"a": batch_id + 1} | {f"b{k}": 1 for k in range(batch_id + 1)}
+    assert sorted(storage.complete_batches(spark, f"{root}/bases")) == [2, 5]
+
+
+def test_looking_up_the_newest_batch_does_not_touch_the_others(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "table")
+    row = spark.createDataFrame([(1,)], "n int").coalesce(1)
+    for batch_id in range(12):
+        storage.write_batch(row, root, batch_id)
+    asked = []
+    real = storage.exists
+    monkeypatch.setattr(storage, "exists", lambda session, path: asked.append(path) or real(session, path))
+    assert storage.latest_batch(spark, root)[0] == 11
+    assert storage.is_complete(spark, root, 5) and not storage.is_complete(spark, root, 99)
+    assert len(asked) == 2

@@ -1,10 +1,9 @@
 """Streams fed the landed feed in several micro-batches publish what one batch statement says.
 
-The sf0.001 feed is cut at broker-time hour boundaries into four files, written in
-time order, and each stream reads them one file per micro-batch.  State therefore
-crosses micro-batches (running sums, the increment fold, open segments, the
-late-data clock, seen message ids), and the final tables must still equal the SQL
-over the whole feed.
+The sf0.001 feed is cut into one file per micro-batch in three ways: by broker time in
+order, by broker time with the latest first, and by topic partition, as a landed feed is.
+State crosses the micro-batches, sales arrive late, and the final tables must still equal
+the SQL over the whole feed.
 """
 
 from __future__ import annotations
@@ -27,20 +26,21 @@ from tillroll.streaming import totals as total_streams
 PIECES = 4
 
 
-@pytest.fixture(scope="module")
-def split_feed(data_root, tmp_path_factory):
+@pytest.fixture(scope="module", params=["in order", "latest first", "by partition"])
+def split_feed(request, data_root, tmp_path_factory):
     tables = os.path.join(data_root, "sf0.001")
     feed = pq.read_table(os.path.join(tables, "tr_events.parquet"))
-    hours = pc.cast(feed["kafka_ts"], "int64").to_numpy() // 3_600_000_000
-    order = hours.argsort(kind="stable")
-    feed, hours = feed.take(order), hours[order]
-    cuts = [hours[len(hours) * k // PIECES] for k in range(1, PIECES)]
+    if request.param == "by partition":
+        piece = feed["kafka_partition"].to_numpy()
+    else:
+        time = pc.cast(feed["kafka_ts"], "int64").to_numpy()
+        piece = time.argsort().argsort() * PIECES // len(time)
+        piece = piece if request.param == "in order" else PIECES - 1 - piece
     folder = tmp_path_factory.mktemp("feed")
-    bounds = [None, *cuts, None]
-    for k in range(PIECES):
-        lo, hi = bounds[k], bounds[k + 1]
-        keep = [(lo is None or h >= lo) and (hi is None or h < hi) for h in hours]
-        pq.write_table(feed.filter(keep), str(folder / f"part-{k:04d}.parquet"))
+    for k in sorted(set(piece.tolist())):
+        path = folder / f"part-{k:04d}.parquet"
+        pq.write_table(feed.filter(piece == k), str(path))
+        os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))  # the file source takes the oldest first
     return tables, str(folder)
 
 
@@ -59,7 +59,7 @@ def test_product_totals(spark, split_feed, tmp_path):
     out = str(tmp_path / "out")
     runner.finish(total_streams.stream_product_totals(stream_of(spark, folder), out, str(tmp_path / "ckpt"),
                                                       state_partitions=4))
-    assert len(storage.complete_batches(spark, out)) == PIECES
+    assert len(storage.complete_batches(spark, out)) == len(os.listdir(folder))
     same(spark, tables, storage.read_latest(spark, out), sales_sql.DAILY_PRODUCT_TOTALS_SQL)
 
 
@@ -67,7 +67,7 @@ def test_category_increments(spark, split_feed, tmp_path):
     tables, folder = split_feed
     store = str(tmp_path / "store")
     runner.finish(jobs.category_revenue_stream_job(
-        stream_of(spark, folder), T.catalog(spark, tables), T.store(spark, tables), store,
+        stream_of(spark, folder), T.catalog(spark, tables), T.store(spark, tables), store, str(tmp_path / "state"),
         str(tmp_path / "q"), str(tmp_path / "ckpt"), trigger={"availableNow": True}, state_partitions=4))
     same(spark, tables, jobs.read_store_snapshot(spark, store), streams_sql.CATEGORY_STREAM_STORE_SQL)
 
@@ -77,7 +77,7 @@ def test_product_store_with_idle_restart(spark, split_feed, tmp_path):
     store = str(tmp_path / "store")
     runner.finish(jobs.product_revenue_stream_job(
         stream_of(spark, folder), T.store(spark, tables), store, str(tmp_path / "state"),
-        str(tmp_path / "q"), str(tmp_path / "ckpt"), state_partitions=4))
+        str(tmp_path / "q"), str(tmp_path / "ckpt"), trigger={"availableNow": True}, state_partitions=4))
     same(spark, tables, jobs.read_store_snapshot(spark, store), streams_sql.PRODUCT_STREAM_STORE_SQL)
 
 
@@ -91,16 +91,10 @@ def test_idle_segments(spark, split_feed, tmp_path):
 
 def test_late_bounded_totals(spark, split_feed, tmp_path):
     tables, folder = split_feed
-    root = tmp_path
+    out = str(tmp_path / "out")
     runner.finish(jobs.stream_late_bounded_totals(
-        stream_of(spark, folder), str(root / "open"), str(root / "closed"), str(root / "clock"),
-        str(root / "ckpt"), state_partitions=4))
-    closed = storage.read_appended(spark, str(root / "closed"))
-    still_open = storage.read_latest(spark, str(root / "open"))
-    published = closed.unionByName(still_open) if closed is not None else still_open
-    totals = published.groupBy("sale_date", "product_code").sum("total_amount") \
-        .withColumnRenamed("sum(total_amount)", "total_amount")
-    same(spark, tables, totals, streams_sql.LATE_BOUNDED_TOTALS_SQL)
+        stream_of(spark, folder), out, str(tmp_path / "state"), str(tmp_path / "ckpt"), state_partitions=4))
+    same(spark, tables, storage.read_latest(spark, out), streams_sql.LATE_BOUNDED_TOTALS_SQL)
 
 
 def test_exactly_once_sales(spark, split_feed, tmp_path):
@@ -108,7 +102,8 @@ def test_exactly_once_sales(spark, split_feed, tmp_path):
     runner.finish(jobs.exactly_once_sales_stream_job(
         stream_of(spark, folder), str(tmp_path / "sales"), str(tmp_path / "q"), str(tmp_path / "seen"),
         str(tmp_path / "ckpt"), state_partitions=4))
-    same(spark, tables, storage.read_appended(spark, str(tmp_path / "sales")), streams_sql.EXACTLY_ONCE_SALES_SQL)
+    sales = jobs.read_exactly_once_sales(spark, str(tmp_path / "sales"), str(tmp_path / "seen"))
+    same(spark, tables, sales, streams_sql.EXACTLY_ONCE_SALES_SQL)
 
 
 def test_dedupe_within_an_hour(spark, split_feed, tmp_path):
@@ -118,8 +113,8 @@ def test_dedupe_within_an_hour(spark, split_feed, tmp_path):
     tables, folder = split_feed
     out = str(tmp_path / "out")
     runner.finish(state.stream_dedupe_messages(stream_of(spark, folder), out, str(tmp_path / "ckpt"),
-                                               str(tmp_path / "state"), state_partitions=4))
-    published = storage.read_appended(spark, out)
+                                               state_partitions=4))
+    published = state.read_deduped_messages(spark, out)
     columns = published.columns
     expected = _kept_within_an_hour(duck(tables).execute(UNWRAP_ENVELOPE_SQL).df())
     assert_same_rows(spark_rows(published, columns), rows_of(expected, columns))

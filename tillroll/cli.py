@@ -74,15 +74,15 @@ def main(argv: list[str] | None = None) -> dict:
         sub.add_argument("--quarantine", required=True)
         sub.add_argument("--checkpoint", required=True)
         sub.add_argument("--state-partitions", type=int)
+        sub.add_argument("--state", required=True, help="folder of the job's state table")
         sub.add_argument("--once", action="store_true", help="drain the available input, then stop")
-    prod_stream.add_argument("--state", required=True, help="folder of the running-total state table")
 
     args = parser.parse_args(argv)
     spark = _session()
     summary: dict = {"command": args.command}
 
     if args.command == "backfill":
-        result = jobs.run_sales_backfill(spark, T.spread(T.feed(spark, args.tables)), args.out)
+        result = jobs.run_sales_backfill(spark, T.feed(spark, args.tables), args.out)
         summary.update(input_rows=result.input_rows, accepted=result.accepted, rejected=result.rejected)
     elif args.command == "catalog":
         table, skipped = jobs.run_catalog_load(spark, T.menu_lines(spark, args.tables), args.out)
@@ -98,7 +98,7 @@ def main(argv: list[str] | None = None) -> dict:
         feed = _feed_stream(spark, args)
         if args.command == "category-stream":
             query = stream_jobs.category_revenue_stream_job(
-                feed, T.catalog(spark, args.tables), T.store(spark, args.tables), args.store,
+                feed, T.catalog(spark, args.tables), T.store(spark, args.tables), args.store, args.state,
                 args.quarantine, args.checkpoint, trigger=trigger, state_partitions=args.state_partitions)
         else:
             query = stream_jobs.product_revenue_stream_job(

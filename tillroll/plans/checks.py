@@ -14,7 +14,7 @@ WITH_ARRIVAL = ["kafka_partition", "kafka_offset", "kafka_ts"]
 
 def _timed_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted sales carrying their broker time."""
-    return parse_sales(T.spread(T.feed(spark, tables_dir)), keep=WITH_ARRIVAL)
+    return parse_sales(T.feed(spark, tables_dir), keep=WITH_ARRIVAL)
 
 
 def replay_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def arrival_lag_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines per arrival day and reason."""
-    rejected = rejected_lines(T.spread(T.feed(spark, tables_dir)), keep=WITH_ARRIVAL)
+    rejected = rejected_lines(T.feed(spark, tables_dir), keep=WITH_ARRIVAL)
     return feedcheck.reject_reason_summary(rejected)
 
 

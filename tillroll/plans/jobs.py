@@ -92,7 +92,7 @@ def latest_backfill(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataF
 def sales_log_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill the typed sales table from the landed feed; returns the written sales."""
     out_dir = out_dir or new_work_dir(spark, "sales_log_backfill")
-    return run_sales_backfill(spark, T.spread(T.feed(spark, tables_dir)), out_dir).sales
+    return run_sales_backfill(spark, T.feed(spark, tables_dir), out_dir).sales
 
 
 def run_catalog_load(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, int]:

@@ -61,7 +61,7 @@ def increment_sink(spark: SparkSession, tables_dir: str, batch_seconds: int = 36
     A batch is an hour of broker time and its "now" is the hour's end.  Each batch
     is applied once: deltas are grouped by batch before they are folded.
     """
-    sales = parse_sales(T.spread(T.feed(spark, tables_dir)), keep=WITH_ARRIVAL)
+    sales = parse_sales(T.feed(spark, tables_dir), keep=WITH_ARRIVAL)
     deltas = serving.category_batch_deltas(sales, T.catalog(spark, tables_dir), batch_seconds)
     return serving.apply_increments(T.store(spark, tables_dir), deltas)
 
@@ -74,7 +74,7 @@ def upsert_sink(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600)
     therefore its total over all sales, expiring 24 hours after the last batch that
     touched it - computed directly as one aggregation.
     """
-    sales = parse_sales(T.spread(T.feed(spark, tables_dir)), keep=WITH_ARRIVAL)
+    sales = parse_sales(T.feed(spark, tables_dir), keep=WITH_ARRIVAL)
     batch = serving.hourly_batches(F.col("kafka_ts"), batch_seconds)
     final = sales.groupBy(product_key(F.col("sale_date"), F.col("product_code")).alias("key")).agg(
         F.sum("amount").alias("value"),
@@ -85,7 +85,7 @@ def upsert_sink(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600)
 
 def daily_store_snapshots(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600) -> DataFrame:
     """The live store at the end of each business day while hourly category increments apply."""
-    sales = parse_sales(T.spread(T.feed(spark, tables_dir)), keep=WITH_ARRIVAL)
+    sales = parse_sales(T.feed(spark, tables_dir), keep=WITH_ARRIVAL)
     first, last = sales.agg(F.min("sale_date"), F.max("sale_date")).first()
     deltas = serving.category_batch_deltas(sales, T.catalog(spark, tables_dir), batch_seconds)
     return serving.store_history(T.store(spark, tables_dir), deltas, first, last)

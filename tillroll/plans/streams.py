@@ -22,13 +22,17 @@ from tillroll import storage
 from tillroll.streaming import totals as total_streams
 
 
+FILES_PER_TRIGGER = "256"
+
+
 def _cores(spark: SparkSession) -> int:
     """State partitions for a stream: one per core of the cluster."""
     return spark.sparkContext.defaultParallelism
 
 
 def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_sales_stream(spark, table_path(tables_dir, T.FEED_TABLE))
+    """The landed feed as a stream; micro-batches stay bounded however many files it has."""
+    return read_sales_stream(spark, table_path(tables_dir, T.FEED_TABLE), options={"maxFilesPerTrigger": FILES_PER_TRIGGER})
 
 
 def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFrame:
@@ -56,13 +60,9 @@ def raw_feed_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "raw_feed_landing")
     runner.finish(feed_streams.land_raw_feed(_feed_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
         state_partitions=_cores(spark)))
-    landed = storage.read_appended(spark, f"{work}/out")
-    columns = ["kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value", "arrival_date"]
-    if landed is None:
-        return spark.createDataFrame(
-            [], "kafka_partition int, kafka_offset long, kafka_ts timestamp, msg_key string, value string, "
-                "arrival_date date")
-    return landed.select(*columns)
+    # The fixed schema also serves a feed without records, whose files name no columns.
+    landed = f"{FEED_DDL}, arrival_date date"
+    return _or_empty(spark, storage.read_appended(spark, f"{work}/out", landed), landed)
 
 
 def stream_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,27 +146,18 @@ def stream_expiring_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages kept after dropping ids repeated within an hour of their last kept arrival."""
     work = new_work_dir(spark, "stream_dedupe_messages")
-    runner.finish(state.stream_dedupe_messages(_feed_stream(spark, tables_dir), f"{work}/out",
-                                               f"{work}/checkpoint", f"{work}/state",
+    runner.finish(state.stream_dedupe_messages(_feed_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
                                                state_partitions=_cores(spark)))
-    return _or_empty(spark, storage.read_appended(spark, f"{work}/out"), state.ENVELOPE_SCHEMA)
+    return _or_empty(spark, state.read_deduped_messages(spark, f"{work}/out"), state.ENVELOPE_SCHEMA)
 
 
 def stream_late_bounded_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day product revenue from a stream whose days close a day after the latest event time."""
     work = new_work_dir(spark, "stream_late_bounded_totals")
     runner.finish(jobs.stream_late_bounded_totals(
-        _feed_stream(spark, tables_dir), f"{work}/open", f"{work}/closed", f"{work}/clock",
-        f"{work}/checkpoint",
+        _feed_stream(spark, tables_dir), f"{work}/out", f"{work}/state", f"{work}/checkpoint",
         state_partitions=_cores(spark)))
-    parts = [p for p in (storage.read_appended(spark, f"{work}/closed"),
-                         storage.read_latest(spark, f"{work}/open")) if p is not None]
-    if not parts:
-        return spark.createDataFrame([], TOTAL_SCHEMAS["product"])
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("sale_date", "product_code").agg(F.sum("total_amount").alias("total_amount"))
+    return _or_empty(spark, storage.read_latest(spark, f"{work}/out"), TOTAL_SCHEMAS["product"])
 
 
 def category_revenue_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +165,7 @@ def category_revenue_stream_job(spark: SparkSession, tables_dir: str) -> DataFra
     work = new_work_dir(spark, "category_revenue_stream_job")
     runner.finish(jobs.category_revenue_stream_job(
         _feed_stream(spark, tables_dir), T.catalog(spark, tables_dir), T.store(spark, tables_dir),
-        f"{work}/store", f"{work}/quarantine", f"{work}/checkpoint",
+        f"{work}/store", f"{work}/state", f"{work}/quarantine", f"{work}/checkpoint",
         state_partitions=_cores(spark), trigger={"availableNow": True}))
     latest = jobs.read_store_snapshot(spark, f"{work}/store")
     return latest if latest is not None else T.store(spark, tables_dir)
@@ -186,7 +177,7 @@ def product_revenue_stream_job(spark: SparkSession, tables_dir: str) -> DataFram
     runner.finish(jobs.product_revenue_stream_job(
         _feed_stream(spark, tables_dir), T.store(spark, tables_dir), f"{work}/store", f"{work}/state",
         f"{work}/quarantine", f"{work}/checkpoint",
-        state_partitions=_cores(spark)))
+        state_partitions=_cores(spark), trigger={"availableNow": True}))
     latest = jobs.read_store_snapshot(spark, f"{work}/store")
     return latest if latest is not None else T.store(spark, tables_dir)
 
@@ -198,7 +189,7 @@ def exactly_once_sales_stream_job(spark: SparkSession, tables_dir: str) -> DataF
         _feed_stream(spark, tables_dir), f"{work}/sales", f"{work}/quarantine", f"{work}/seen",
         f"{work}/checkpoint",
         state_partitions=_cores(spark)))
-    return _or_empty(spark, storage.read_appended(spark, f"{work}/sales"),
+    return _or_empty(spark, jobs.read_exactly_once_sales(spark, f"{work}/sales", f"{work}/seen"),
                      "kafka_partition int, kafka_offset long, sale_date date, seq long, sale_ts timestamp, "
                      "product_code string, quantity long, amount long, msg_id string")
 

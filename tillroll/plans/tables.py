@@ -18,8 +18,13 @@ OPENING_TABLE = "opening_totals"
 STORE_TABLE = "total_store"
 
 
+#: Session setting with the number of tasks over which to deal the feed before parsing; unset, it stays as landed.
+FEED_PARTITIONS = "spark.tillroll.feed.partitions"
+
+
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(tables_dir, FEED_TABLE))
+    wanted = spark.conf.get(FEED_PARTITIONS, None)
+    return spread(read_feed(spark, table_path(tables_dir, FEED_TABLE)), int(wanted) if wanted else None)
 
 
 def menu_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ def opening(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted sales of every feed row (replays and retries count)."""
-    return parse_sales(spread(feed(spark, tables_dir)))
+    return parse_sales(feed(spark, tables_dir))
 
 
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,20 +40,12 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows that arrive in fewer partitions than the session has cores.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows over ``partitions`` tasks before they are parsed, if the caller asks for it.
 
-    A large feed is read in thousands of splits and is left as it is; a feed landed
-    as a few big row groups, or a micro-batch from a single file, would otherwise be
-    parsed by a few tasks.
+    That pays for a feed landed as one big row group, which one task would parse alone.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read the data as it is split.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(partitions) if partitions else df
 
 
 def _file_stream(spark: SparkSession, path: str, fmt: str, options: dict) -> DataFrame:

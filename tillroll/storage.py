@@ -15,29 +15,41 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.fs import exists, hadoop_fs
 
+#: Batches of changes after which a state table gets a new base.
+COMPACT_EVERY = 32
 _BATCH_DIR = re.compile(r"^batch=(\d+)-([0-9a-f]+)$")
 
 
-def complete_batches(spark: SparkSession, root: str) -> dict[int, str]:
-    """Batch id -> folder of its complete attempt, for every complete batch under ``root``."""
+def complete_batches(spark: SparkSession, root: str, above: int = -1, below: int | None = None) -> dict[int, str]:
+    """Batch id -> folder of its complete attempt, for complete batches with above < id < below."""
+    return dict(_newest_first(spark, root, above, below))
+
+
+def _newest_first(spark: SparkSession, root: str, above: int = -1, below: int | None = None) -> Iterator[tuple[int, str]]:
+    """Complete batches from the newest down; a batch's marker is only looked up when its turn comes."""
     fs, hpath = hadoop_fs(spark, root)
     if not fs.exists(hpath):
-        return {}
-    done: dict[int, str] = {}
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        m = _BATCH_DIR.match(name)
-        if not m or not status.isDirectory():
+        return
+    names = [_BATCH_DIR.match(status.getPath().getName()) for status in fs.listStatus(hpath)]
+    found = sorted(((int(m[1]), m[0]) for m in names if m), reverse=True)
+    last = None
+    for batch_id, name in found:
+        if batch_id == last or batch_id <= above or (below is not None and batch_id >= below):
             continue
         folder = f"{root.rstrip('/')}/{name}"
         if exists(spark, f"{folder}/_SUCCESS"):
-            done.setdefault(int(m.group(1)), folder)
-    return done
+            last = batch_id
+            yield batch_id, folder
+
+
+def is_complete(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return bool(complete_batches(spark, root, batch_id - 1, batch_id + 1))
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> bool:
@@ -46,7 +58,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     Returns True when this call wrote the batch.
     """
     spark = df.sparkSession
-    if batch_id in complete_batches(spark, root):
+    if is_complete(spark, root, batch_id):
         return False
     folder = f"{root.rstrip('/')}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
@@ -58,12 +70,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
 
 def latest_batch(spark: SparkSession, root: str, below: int | None = None) -> tuple[int, str] | None:
     """The newest complete batch (optionally with id < ``below``) as (id, folder)."""
-    done = complete_batches(spark, root)
-    ids = [i for i in done if below is None or i < below]
-    if not ids:
-        return None
-    best = max(ids)
-    return best, done[best]
+    return next(_newest_first(spark, root, below=below), None)
 
 
 def read_latest(spark: SparkSession, root: str, schema=None, below: int | None = None) -> DataFrame | None:
@@ -77,13 +84,34 @@ def read_latest(spark: SparkSession, root: str, schema=None, below: int | None =
 
 def read_appended(spark: SparkSession, root: str, schema=None, below: int | None = None) -> DataFrame | None:
     """All complete batches of an append table (optionally only ids < ``below``) as one DataFrame."""
-    folders = sorted(f for i, f in complete_batches(spark, root).items() if below is None or i < below)
+    folders = sorted(complete_batches(spark, root, below=below).values())
     if not folders:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(*folders)
 
 
+def merge_state(added: DataFrame, root: str, batch_id: int, keys: list[str], merge: dict) -> DataFrame:
+    """Add a batch's rows to a state table and return the whole state, one row a key.
+
+    ``merge`` names the aggregate function that joins two values of a column; as these do
+    not depend on order, neither does the state.  A batch writes its own rows only.  Every
+    ``COMPACT_EVERY`` batches the state so far becomes a new base, so a batch reads one base
+    and a bounded number of changes.
+    """
+    spark = added.sparkSession
+    changes, bases = f"{root.rstrip('/')}/changes", f"{root.rstrip('/')}/bases"
+    write_batch(added, changes, batch_id)
+    base = latest_batch(spark, bases, below=batch_id)
+    folders = [*complete_batches(spark, changes, base[0] if base else -1, batch_id + 1).values()]
+    rows = spark.read.schema(added.schema).parquet(*folders, *([base[1]] if base else []))
+    state = rows.groupBy(*keys).agg(*(function(c).alias(c) for c, function in merge.items())).select(*added.columns)
+    if batch_id % COMPACT_EVERY < COMPACT_EVERY - 1:
+        return state
+    write_batch(state, bases, batch_id)
+    return read_latest(spark, bases, schema=added.schema, below=batch_id + 1)
+
+
 def write_run(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root``; return that version's folder.
 
@@ -91,7 +119,7 @@ def write_run(df: DataFrame, root: str, partition_by: list[str] | None = None) -
     run is the one :func:`read_latest` returns.
     """
     run_id = time.time_ns() // 1_000_000
-    while run_id in complete_batches(df.sparkSession, root):
+    while is_complete(df.sparkSession, root, run_id):
         run_id += 1
     write_batch(df, root, run_id, partition_by)
-    return complete_batches(df.sparkSession, root)[run_id]
+    return complete_batches(df.sparkSession, root, run_id - 1)[run_id]

@@ -1,13 +1,9 @@
 """Long-running stream jobs that publish to the serving store or write typed sales.
 
-Each micro-batch is processed with ``foreachBatch`` as ordinary DataFrame work: it
-reads the newest complete snapshots written before it (serving store, job state),
-computes the next ones and writes them under its ``batch_id``.  A replayed batch
-finds its snapshots complete and writes nothing, and a batch recomputed after a
-failure starts from the same earlier snapshots, so results never depend on
-retries.  Inside a micro-batch, sales are grouped into the job's own event-time
-batches of broker time (5-second intervals, or hours) and applied in order, the
-same way they would be if each interval had been its own trigger.
+Each micro-batch is processed with ``foreachBatch`` as ordinary DataFrame work and writes
+its outputs under its ``batch_id``; a replayed or retried batch finds them complete and
+writes nothing.  Sales can arrive in any order, so a batch adds its sums per key and time
+to a state table and derives the touched keys' results from their whole history.
 """
 
 from __future__ import annotations
@@ -16,258 +12,184 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll import storage
 from tillroll.functions.keys import product_key
 from tillroll.functions.timecols import day_start, floor_to
 from tillroll.operators import serving
 from tillroll.operators.enrich import fits_broadcast
 from tillroll.operators.parsing import accepted_rows, classify_lines, rejected_rows, split_leading_envelope
-from tillroll.sources.feed import spread
 from tillroll.sources.store import STORE_SCHEMA
 from tillroll.streaming import runner, sinks
-from tillroll import storage
+from tillroll.streaming.state import PRODUCT_DAY, touched_segments
 
 ARRIVAL = ["kafka_partition", "kafka_offset", "kafka_ts"]
 SALE_COLUMNS = ["sale_date", "seq", "sale_ts", "product_code", "quantity", "amount"]
+REFRESH = {"processingTime": "5 seconds"}
 
 
-def _classified(batch: DataFrame) -> DataFrame:
-    """The micro-batch parsed once, keeping the raw text only where a line was rejected.
-
-    Jobs cache this and read it twice (quarantine and sales); dropping the text of
-    accepted lines keeps the cached copy small.
-    """
-    parsed = classify_lines(spread(batch), keep=ARRIVAL + ["value"])
-    return parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+def _quarantined_and_sales(batch: DataFrame, quarantine_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Write the batch's rejected lines; return the parsed rows, which are cached, and the sales among them."""
+    parsed = classify_lines(batch, keep=ARRIVAL + ["value"])
+    parsed = parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
+    storage.write_batch(rejected_rows(parsed).select(*ARRIVAL, "value", "reason"), quarantine_dir, batch_id)
+    return parsed, accepted_rows(parsed.drop("value"))
 
 
 def category_revenue_stream_job(feed_stream: DataFrame, catalog: DataFrame, initial_store: DataFrame,
-                                store_dir: str, quarantine_dir: str, checkpoint_dir: str,
+                                store_dir: str, state_dir: str, quarantine_dir: str, checkpoint_dir: str,
                                 batch_seconds: int = 5, trigger: dict | None = None,
                                 state_partitions: int | None = None) -> StreamingQuery:
-    """Add each batch's revenue per (sale_date, category) into the serving store.
+    """Add revenue per (sale_date, category) into the serving store.
 
     Sales join the static catalog (a code listed n times counts n times).  Deltas
-    are grouped into ``batch_seconds`` intervals of broker time whose end is the
-    batch's "now", and applied in order with the increment rule of
-    :func:`tillroll.operators.serving.apply_increments` (24-hour lifetime from
-    creation).  Rejected lines go to the quarantine.  The store starts from
-    ``initial_store``.
+    are summed per ``batch_seconds`` of broker time, whose end is their "now", and applied
+    in order with the increment rule of :func:`tillroll.operators.serving.apply_increments`
+    (24-hour lifetime from creation), starting from ``initial_store``.
     """
     catalog = catalog.persist()
     broadcast = fits_broadcast(catalog)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in storage.complete_batches(spark, store_dir):
+        if storage.is_complete(batch.sparkSession, store_dir, batch_id):
             return
-        classified = _classified(batch).persist()
-        storage.write_batch(
-            rejected_rows(classified).select(*ARRIVAL, "value", "reason"),
-            quarantine_dir, batch_id,
-        )
-        sales = accepted_rows(classified.drop("value"))
-        deltas = serving.category_batch_deltas(sales, catalog, batch_seconds, broadcast)
-        sinks.increment_sink(deltas, store_dir, batch_id, initial=initial_store)
-        classified.unpersist()
+        parsed, sales = _quarantined_and_sales(batch, quarantine_dir, batch_id)
+        deltas = serving.category_batch_deltas(sales, catalog, batch_seconds, broadcast).persist()
+        state = storage.merge_state(deltas, state_dir, batch_id, ["key", "batch_end"], {"delta": F.sum})
+        keys = deltas.select("key").distinct()
+        before = initial_store.join(keys, "key", "left_semi")
+        sinks.upsert_sink(serving.apply_increments(before, state.join(keys, "key", "left_semi")), store_dir, batch_id,
+                          initial=initial_store)
+        deltas.unpersist()
+        parsed.unpersist()
 
     writer = feed_stream.writeStream.foreachBatch(process)
     return runner.start(writer, checkpoint_dir, trigger or {"processingTime": f"{batch_seconds} seconds"},
                         feed_stream.sparkSession, state_partitions)
 
 
-STATE_COLUMNS = ["sale_date", "product_code", "running", "last_seen"]
-
-
 def product_revenue_stream_job(feed_stream: DataFrame, initial_store: DataFrame, store_dir: str,
                                state_dir: str, quarantine_dir: str, checkpoint_dir: str,
                                idle_seconds: int = 24 * 3600, trigger: dict | None = None,
                                state_partitions: int | None = None) -> StreamingQuery:
     """Running revenue per (sale_date, product_code) with an idle timeout, overwritten into the store.
 
-    Per key, sales in broker-time order add to a running total that restarts at 0
-    when the previous sale came more than ``idle_seconds`` earlier; each new total
-    replaces the key's stored value with expiry = the sale's broker time + 24 h.
-    The running totals live in a state table; keys idle past the horizon are
-    evicted from it.  Sales are first reduced per key and broker-time hour (first
-    and last time, sum): a gap inside an hour can never exceed the idle horizon,
-    so the reduction keeps every restart point while a hot product shrinks to one
-    row per hour before any per-key step.
+    Per key, sales in broker-time order add to a running total that restarts at 0 when the
+    previous sale came more than ``idle_seconds`` earlier.  The store holds the total after
+    the latest sale, and the key expires 24 hours after that sale.  The job refreshes
+    every 5 seconds unless ``trigger`` says otherwise.
     """
-    idle_us = idle_seconds * 1_000_000
-    keys = ["sale_date", "product_code"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in storage.complete_batches(spark, store_dir):
+        if storage.is_complete(batch.sparkSession, store_dir, batch_id):
             return
-        classified = _classified(batch).persist()
-        storage.write_batch(
-            rejected_rows(classified).select(*ARRIVAL, "value", "reason"),
-            quarantine_dir, batch_id,
-        )
-        sales = accepted_rows(classified.drop("value"))
-        buckets = sales.groupBy(*keys, floor_to(F.col("kafka_ts"), 3600).alias("_hour")).agg(
-            F.min(F.unix_micros("kafka_ts")).alias("first_us"),
-            F.max(F.unix_micros("kafka_ts")).alias("last_us"),
-            F.sum("amount").alias("amount"),
-        ).drop("_hour")
-        state = storage.read_latest(spark, state_dir, below=batch_id)
-        if state is not None:
-            carried = state.join(buckets.select(*keys).distinct(), on=keys, how="left_semi").select(
-                *keys, F.col("last_seen").alias("first_us"), F.col("last_seen").alias("last_us"),
-                F.col("running").alias("amount"),
-            )
-            buckets = buckets.unionByName(carried)
-        order = Window.partitionBy(*keys).orderBy("first_us", "last_us")
-        gap = F.col("first_us") - F.lag("last_us").over(order)
-        marked = buckets.withColumn("_restart", F.coalesce(gap > idle_us, F.lit(True)))
-        restart_at = F.max(F.when(F.col("_restart"), F.col("first_us"))).over(Window.partitionBy(*keys))
-        totals = (
-            marked.withColumn("_from", restart_at)
-            .groupBy(*keys)
-            .agg(
-                F.sum(F.when(F.col("first_us") >= F.col("_from"), F.col("amount"))).alias("running"),
-                F.max("last_us").alias("last_seen"),
-            )
-        )
-        horizon = sales.agg(F.max(F.unix_micros("kafka_ts"))).first()[0]
-        new_state = totals
-        if state is not None:
-            untouched = state.join(totals.select(*keys), on=keys, how="left_anti")
-            new_state = untouched.select(*STATE_COLUMNS).unionByName(totals.select(*STATE_COLUMNS))
-        if horizon is not None:
-            # Evict keys whose last sale is past the idle horizon: their next sale restarts at 0.
-            new_state = new_state.where(F.col("last_seen") >= F.lit(horizon - idle_us))
-        storage.write_batch(new_state, state_dir, batch_id)
-        updates = totals.select(
+        parsed, sales = _quarantined_and_sales(batch, quarantine_dir, batch_id)
+        segments = touched_segments(sales, state_dir, batch_id, idle_seconds)
+        latest = segments.groupBy(*PRODUCT_DAY).agg(F.max(F.struct("segment", "last_us", "amount")).alias("now"))
+        updates = latest.select(
             product_key(F.col("sale_date"), F.col("product_code")).alias("key"),
-            F.col("running").alias("value"),
-            F.timestamp_micros(F.col("last_seen") + idle_us).alias("expires_at"),
+            F.col("now.amount").alias("value"),
+            F.timestamp_micros(F.col("now.last_us") + serving.TTL_SECONDS * 1_000_000).alias("expires_at"),
         )
         sinks.upsert_sink(updates, store_dir, batch_id, initial=initial_store)
-        classified.unpersist()
+        parsed.unpersist()
 
     writer = feed_stream.writeStream.foreachBatch(process)
-    return runner.start(writer, checkpoint_dir, trigger,
-                        feed_stream.sparkSession, state_partitions)
+    return runner.start(writer, checkpoint_dir, trigger or REFRESH, feed_stream.sparkSession, state_partitions)
 
 
 EXACT_OUTPUT = ["kafka_partition", "kafka_offset", *SALE_COLUMNS, "msg_id"]
 
 
 def exactly_once_sales_stream_job(feed_stream: DataFrame, sales_dir: str, quarantine_dir: str,
-                                  seen_dir: str, checkpoint_dir: str, replay_horizon: str = "1 day",
-                                  trigger: dict | None = None,
+                                  seen_dir: str, checkpoint_dir: str, trigger: dict | None = None,
                                   state_partitions: int | None = None) -> StreamingQuery:
-    """Write each sale once: landing replays and repeated message ids removed.
-
-    Landing replays (same partition and offset) are dropped by Spark's streaming
-    de-duplication, with state bounded by a watermark of ``replay_horizon`` on
-    broker time.  Values of the form ``SOURCE MSG_ID record`` carry a message id;
-    among rows of one id the earliest (kafka_ts, partition, offset) is kept, within
-    the batch by a map-side-combined ``min`` and across batches by an anti-join
-    against the table of ids already written.  Rows without an id all pass.  Kept
-    records are parsed; sales go to the sales table and rejects to the quarantine,
-    each once per batch id.
+    """Write typed sales from which each sale can be read once: see :func:`read_exactly_once_sales`.
+
+    Values of the form ``SOURCE MSG_ID record`` carry a message id.  Per batch, landing
+    replays (same partition and offset) are dropped and each id's earliest row is kept.  An
+    earlier row can still arrive in a later batch, so the kept rows' times go to ``seen_dir``,
+    where readers find the earliest of all; no batch reads what others wrote.
     """
-    unique = (
-        feed_stream.withWatermark("kafka_ts", replay_horizon)
-        .dropDuplicates(["kafka_partition", "kafka_offset", "kafka_ts"])
-    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in storage.complete_batches(spark, sales_dir):
+        if storage.is_complete(batch.sparkSession, sales_dir, batch_id):
             return
-        enveloped = split_leading_envelope(batch).select(*ARRIVAL, "msg_id", "record")
+        rows = split_leading_envelope(batch).select(*ARRIVAL, "msg_id", "record").persist()
         first = (
-            enveloped.where(F.col("msg_id").isNotNull())
+            rows.where(F.col("msg_id").isNotNull())
             .groupBy("msg_id")
-            .agg(F.min(F.struct("kafka_ts", "kafka_partition", "kafka_offset", "record")).alias("_f"))
-            .select("msg_id", "_f.*")
+            .agg(F.min(F.struct(*ARRIVAL[2:], *ARRIVAL[:2], "record")).alias("first"))
+            .select("msg_id", "first.*")
+            .persist()
         )
-        # Only ids written by earlier batches: a retried batch must not see its own.
-        seen = storage.read_appended(spark, seen_dir, below=batch_id)
-        if seen is not None:
-            first = first.join(seen, on="msg_id", how="left_anti")
-        # ids of this batch, kept for later batches' anti-join
-        storage.write_batch(first.select("msg_id"), seen_dir, batch_id)
-        kept = first.unionByName(enveloped.where(F.col("msg_id").isNull()).select(*first.columns))
+        storage.write_batch(first.select("msg_id", *ARRIVAL), seen_dir, batch_id)
+        alone = rows.where(F.col("msg_id").isNull()).dropDuplicates(ARRIVAL[:2])
+        kept = first.unionByName(alone.select(*first.columns))
         classified = classify_lines(kept, value_col="record", keep=ARRIVAL + ["msg_id", "record"]).persist()
-        storage.write_batch(
-            rejected_rows(classified).select(*ARRIVAL, F.col("record").alias("value"), "reason"),
-            quarantine_dir, batch_id,
-        )
-        sales = accepted_rows(classified.drop("record")).select(*EXACT_OUTPUT)
-        storage.write_batch(sales, sales_dir, batch_id)
-        classified.unpersist()
+        rejected = rejected_rows(classified).select(*ARRIVAL, F.col("record").alias("value"), "reason")
+        storage.write_batch(rejected, quarantine_dir, batch_id)
+        storage.write_batch(accepted_rows(classified.drop("record")).select(*EXACT_OUTPUT), sales_dir, batch_id)
+        for cached in (classified, first, rows):
+            cached.unpersist()
 
-    writer = unique.writeStream.foreachBatch(process)
-    return runner.start(writer, checkpoint_dir, trigger,
-                        feed_stream.sparkSession, state_partitions)
+    writer = feed_stream.writeStream.foreachBatch(process)
+    return runner.start(writer, checkpoint_dir, trigger, feed_stream.sparkSession, state_partitions)
 
 
-def stream_late_bounded_totals(feed_stream: DataFrame, open_dir: str, closed_dir: str, clock_dir: str,
-                               checkpoint_dir: str, lateness_seconds: int = 24 * 3600,
-                               batch_seconds: int = 3600, trigger: dict | None = None,
-                               state_partitions: int | None = None) -> StreamingQuery:
-    """Per-day product revenue with bounded state: closed days stop accepting sales.
-
-    Sales are taken in ``batch_seconds`` intervals of broker time, in order.  The
-    watermark of an interval is the latest event time (``sale_ts``, or the day's
-    midnight) seen in all earlier intervals, less ``lateness_seconds``; a sale is
-    dropped when its day ended at or before that watermark.  Open days' totals are
-    the state (``open_dir``); a day whose end falls behind the watermark moves to
-    ``closed_dir`` and leaves the state.  ``clock_dir`` keeps the latest event time.
+def read_exactly_once_sales(spark, sales_dir: str, seen_dir: str) -> DataFrame | None:
+    """Each sale once: one row a position, and of each message id the earliest arrival only.
+
+    An id whose earliest arrival was no valid sale has none.
+    """
+    sales = storage.read_appended(spark, sales_dir)
+    if sales is None:
+        return None
+    sales = sales.dropDuplicates(ARRIVAL[:2])
+    earliest = (
+        storage.read_appended(spark, seen_dir)
+        .groupBy("msg_id")
+        .agg(F.min(F.struct(*ARRIVAL[2:], *ARRIVAL[:2])).alias("first"))
+        .select("msg_id", "first.kafka_partition", "first.kafka_offset")
+    )
+    named = sales.join(earliest, ["msg_id", *ARRIVAL[:2]], "left_semi")
+    return named.select(*EXACT_OUTPUT).unionByName(sales.where(F.col("msg_id").isNull()).select(*EXACT_OUTPUT))
+
+
+def stream_late_bounded_totals(feed_stream: DataFrame, out_dir: str, state_dir: str, checkpoint_dir: str,
+                               lateness_seconds: int = 24 * 3600, batch_seconds: int = 3600,
+                               trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Per-day product revenue in which closed days accept no more sales.
+
+    Sales belong to intervals of ``batch_seconds`` of broker time.  The watermark of an
+    interval is the latest event time (``sale_ts``, or the day's midnight) in all earlier
+    intervals, less ``lateness_seconds``; a sale is dropped when its day ended at or before
+    that watermark.  Broker time decides, not the order of arrival: the state has a sum per
+    interval, day and product, and each trigger publishes the totals that follow from it.
     """
-    keys = ["sale_date", "product_code"]
-    lateness_us = lateness_seconds * 1_000_000
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in storage.complete_batches(spark, open_dir):
+        if storage.is_complete(batch.sparkSession, out_dir, batch_id):
             return
-        classified = _classified(batch)
-        sales = accepted_rows(classified.drop("value")).select(
-            "kafka_ts", "sale_date", "product_code", "amount",
-            F.unix_micros(F.coalesce("sale_ts", day_start(F.col("sale_date")))).alias("_event_us"),
-            F.unix_micros(floor_to(F.col("kafka_ts"), batch_seconds)).alias("_interval"),
-        ).persist()
-        clock = storage.read_latest(spark, clock_dir, below=batch_id)
-        prior = clock.first()["latest_event_us"] if clock is not None else None
-        intervals = sales.groupBy("_interval").agg(F.max("_event_us").alias("_imax"))
-        before = Window.orderBy("_interval").rowsBetween(Window.unboundedPreceding, -1)
-        earlier = F.max("_imax").over(before)
-        if prior is not None:
-            earlier = F.greatest(earlier, F.lit(prior))
-        marks = intervals.select("_interval", (earlier - lateness_us).alias("_watermark"))
-        # One row per broker-time interval of this micro-batch.
-        kept = sales.join(F.broadcast(marks), on="_interval").where(
-            F.col("_watermark").isNull()
-            | (F.unix_micros(day_start(F.date_add("sale_date", 1))) > F.col("_watermark"))
+        event = F.unix_micros(F.coalesce("sale_ts", day_start(F.col("sale_date"))))
+        added = (
+            accepted_rows(classify_lines(batch, keep=ARRIVAL))
+            .groupBy(*PRODUCT_DAY, floor_to(F.col("kafka_ts"), batch_seconds).alias("interval"))
+            .agg(F.sum("amount").alias("total_amount"), F.max(event).alias("latest_us"))
         )
-        added = kept.groupBy(*keys).agg(F.sum("amount").alias("total_amount"))
-        state = storage.read_latest(spark, open_dir, below=batch_id)
-        if state is not None:
-            added = (
-                state.unionByName(added)
-                .groupBy(*keys).agg(F.sum("total_amount").alias("total_amount"))
-            )
-        latest = sales.agg(F.max("_event_us")).first()[0]
-        latest = max(v for v in (prior, latest) if v is not None) if (prior or latest) else None
-        if latest is not None:
-            closed = F.unix_micros(day_start(F.date_add("sale_date", 1))) <= F.lit(latest - lateness_us)
-            storage.write_batch(added.where(closed), closed_dir, batch_id)
-            added = added.where(~closed)
-        storage.write_batch(
-            spark.createDataFrame([(latest,)], "latest_event_us long"), clock_dir, batch_id
+        merge = {"total_amount": F.sum, "latest_us": F.max}
+        state = storage.merge_state(added, state_dir, batch_id, [*PRODUCT_DAY, "interval"], merge)
+        earlier = Window.orderBy("interval").rowsBetween(Window.unboundedPreceding, -1)
+        marks = (  # one row an interval
+            state.groupBy("interval")
+            .agg(F.max("latest_us").alias("latest_us"))
+            .select("interval", (F.max("latest_us").over(earlier) - lateness_seconds * 1_000_000).alias("watermark"))
         )
-        storage.write_batch(added, open_dir, batch_id)
-        sales.unpersist()
+        day_end = F.unix_micros(day_start(F.date_add("sale_date", 1)))
+        kept = state.join(marks, "interval").where(F.col("watermark").isNull() | (day_end > F.col("watermark")))
+        storage.write_batch(kept.groupBy(*PRODUCT_DAY).agg(F.sum("total_amount").alias("total_amount")), out_dir, batch_id)
 
     writer = feed_stream.writeStream.foreachBatch(process)
-    return runner.start(writer, checkpoint_dir, trigger,
-                        feed_stream.sparkSession, state_partitions)
+    return runner.start(writer, checkpoint_dir, trigger, feed_stream.sparkSession, state_partitions)
 
 
 def read_store_snapshot(spark, store_dir: str) -> DataFrame | None:

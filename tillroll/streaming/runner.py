@@ -32,10 +32,14 @@ def start(writer: DataStreamWriter, checkpoint_dir: str, trigger: dict | None =
         session.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
-def finish(query: StreamingQuery, timeout_seconds: float = 1800) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to drain its input; fail on error or timeout."""
-    done = query.awaitTermination(timeout_seconds)
-    if not done:
+def finish(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to drain its input, however long that takes; fail on its error.
+
+    A caller that wants a limit sets ``timeout_seconds``.
+    """
+    if timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in time")
     if query.exception() is not None:

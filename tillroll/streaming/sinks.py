@@ -36,7 +36,7 @@ def increment_sink(deltas: DataFrame, store_dir: str, batch_id: int, now=None,
     or expired key starts at the delta and expires ``ttl_seconds`` after now.
     """
     spark = deltas.sparkSession
-    if batch_id in storage.complete_batches(spark, store_dir):
+    if storage.is_complete(spark, store_dir, batch_id):
         return False
     if "batch_end" not in deltas.columns:
         if now is None:
@@ -54,7 +54,7 @@ def upsert_sink(totals: DataFrame, store_dir: str, batch_id: int, now=None,
     single ``now`` (expiry = now + 24 h).  Last write wins; other keys stay.
     """
     spark = totals.sparkSession
-    if batch_id in storage.complete_batches(spark, store_dir):
+    if storage.is_complete(spark, store_dir, batch_id):
         return False
     store = _base(spark, store_dir, batch_id, initial)
     if "expires_at" in totals.columns:

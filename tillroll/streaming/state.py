@@ -1,15 +1,12 @@
-"""Stateful stream operators keyed by product or message id, clocked by broker time.
-
-* :func:`stream_expiring_totals` keeps per-key revenue segments cut by idle gaps.
-  Its state is a table of each key's open segment, carried from micro-batch to
-  micro-batch; sales are reduced per key and hour before any per-key step, so a
-  hot product costs one row per hour.
-* :func:`stream_dedupe_messages` keeps the first arrival of a message id within a
-  time window.  The rule is sequential per id (a row is kept only if no *kept* row
-  lies within the window before it), so each id's rows of a micro-batch are folded
-  in order with ``aggregate``, from the id's last kept time in a state table.  One
-  id's rows of a micro-batch meet in one task, a group bounded by the micro-batch
-  size (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``).
+"""Stream operators that depend on the order of sales or messages, whatever order they arrive in.
+
+A feed can be delivered partition by partition, with one partition hours behind another.
+So a micro-batch never continues from a running result.  It adds its rows, reduced to a few
+per key and time, to a state table, and the results of the keys it touched are derived
+again from their whole history and replace what was published.
+
+* :func:`stream_expiring_totals` cuts each product's revenue wherever sales pause.
+* :func:`stream_dedupe_messages` keeps the first arrival of a message id within a time.
 """
 
 from __future__ import annotations
@@ -18,14 +15,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll import storage
 from tillroll.functions.timecols import floor_to
 from tillroll.operators.parsing import parse_sales, unwrap_envelope
-from tillroll.sources.feed import spread
 from tillroll.streaming import runner
-from tillroll import storage
 from tillroll.streaming.totals import keyed_snapshot_sink
 
-SEGMENT_STATE_COLUMNS = ["sale_date", "product_code", "first_us", "last_us", "amount"]
+PRODUCT_DAY = ["sale_date", "product_code"]
+
+
+def touched_segments(sales: DataFrame, state_dir: str, batch_id: int, idle_seconds: int) -> DataFrame:
+    """Segments of every (sale_date, product_code) with a sale in this batch, over all batches so far.
+
+    A pause of more than ``idle_seconds`` of broker time between two sales ends a segment.
+    Columns: the key, ``segment`` (counted from 1), first_us, last_us, amount.  The state has
+    a row per key and hour (or ``idle_seconds``, if shorter): a pause within it is never long
+    enough to cut, so a hot product costs one row an hour.
+    """
+    span = max(1, min(3600, idle_seconds))
+    spans = (
+        sales.groupBy(*PRODUCT_DAY, floor_to(F.col("kafka_ts"), span).alias("span"))
+        .agg(
+            F.min(F.unix_micros("kafka_ts")).alias("first_us"),
+            F.max(F.unix_micros("kafka_ts")).alias("last_us"),
+            F.sum("amount").alias("amount"),
+        )
+        .persist()
+    )
+    merge = {"first_us": F.min, "last_us": F.max, "amount": F.sum}
+    state = storage.merge_state(spans, state_dir, batch_id, [*PRODUCT_DAY, "span"], merge)
+    history = state.join(spans.select(*PRODUCT_DAY).distinct(), on=PRODUCT_DAY, how="left_semi")
+    order = Window.partitionBy(*PRODUCT_DAY).orderBy("span")
+    pause = F.col("first_us") - F.lag("last_us").over(order)
+    cut = F.coalesce(pause > idle_seconds * 1_000_000, F.lit(True)).cast("int")
+    segments = (
+        history.withColumn("cut", cut)
+        .withColumn("segment", F.sum("cut").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*PRODUCT_DAY, "segment")
+        .agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), F.sum("amount").alias("amount"))
+        .checkpoint()
+    )
+    spans.unpersist()
+    return segments
 
 
 def stream_expiring_totals(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str, state_dir: str,
@@ -33,75 +64,17 @@ def stream_expiring_totals(feed_stream: DataFrame, out_dir: str, checkpoint_dir:
                            state_partitions: int | None = None) -> StreamingQuery:
     """Running product revenue per day in segments cut by ``idle`` seconds without a sale.
 
-    Sales of a (sale_date, product_code) key are taken in broker-time order; a gap of
-    more than ``idle`` between consecutive sales closes the segment and the next sale
-    starts a new one from zero.  Each trigger publishes the segments it touched,
-    keyed by (sale_date, product_code, segment_start); read the result with
-    :func:`read_expiring_totals`.
-
-    Each micro-batch first reduces sales per key and broker-time hour (first and
-    last time, sum): a gap inside an hour can never exceed the idle horizon, so every
-    cut survives the reduction.  The open segment of each key is kept in a state
-    table (``state_dir``) and carried into the next batch as one more row; keys idle
-    past the horizon are evicted from it.
+    Each trigger replaces all published segments of the keys it touched, so a late sale that
+    joins two segments leaves none behind.  Read the result with :func:`read_expiring_totals`.
     """
-    idle_us = idle * 1_000_000
-    keys = ["sale_date", "product_code"]
-    publish = keyed_snapshot_sink(out_dir, keys + ["segment_start"])
+    publish = keyed_snapshot_sink(out_dir, PRODUCT_DAY)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in storage.complete_batches(spark, out_dir):
+        if storage.is_complete(batch.sparkSession, out_dir, batch_id):
             return
-        sales = parse_sales(spread(batch), keep=["kafka_ts"])
-        hours = (
-            sales.groupBy(*keys, floor_to(F.col("kafka_ts"), 3600).alias("_hour"))
-            .agg(
-                F.min(F.unix_micros("kafka_ts")).alias("first_us"),
-                F.max(F.unix_micros("kafka_ts")).alias("last_us"),
-                F.sum("amount").alias("amount"),
-            )
-            .drop("_hour")
-            .checkpoint(eager=True)
-        )
-        state = storage.read_latest(spark, state_dir, below=batch_id)
-        rows = hours
-        if state is not None:
-            carried = state.join(hours.select(*keys).distinct(), on=keys, how="left_semi")
-            rows = hours.unionByName(carried.select(*SEGMENT_STATE_COLUMNS))
-        order = Window.partitionBy(*keys).orderBy("first_us", "last_us")
-        gap = F.col("first_us") - F.lag("last_us").over(order)
-        numbered = rows.withColumn("_cut", F.coalesce(gap > idle_us, F.lit(True)).cast("int")).withColumn(
-            "_segment", F.sum("_cut").over(order.rowsBetween(Window.unboundedPreceding, 0))
-        )
-        segments = (
-            numbered.groupBy(*keys, "_segment")
-            .agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"),
-                 F.sum("amount").alias("amount"))
-            .checkpoint(eager=True)
-        )
-        open_segments = (
-            segments.withColumn("_newest", F.max("_segment").over(Window.partitionBy(*keys)))
-            .where(F.col("_segment") == F.col("_newest"))
-            .select(*SEGMENT_STATE_COLUMNS)
-        )
-        horizon = hours.agg(F.max("last_us")).first()[0]
-        new_state = open_segments
-        if state is not None:
-            untouched = state.join(open_segments.select(*keys), on=keys, how="left_anti")
-            new_state = untouched.select(*SEGMENT_STATE_COLUMNS).unionByName(open_segments)
-        if horizon is not None:
-            # A key idle past the horizon starts a new segment with its next sale anyway.
-            new_state = new_state.where(F.col("last_us") >= F.lit(horizon - idle_us))
-        storage.write_batch(new_state, state_dir, batch_id)
-        publish(
-            segments.select(
-                *keys,
-                F.timestamp_micros("first_us").alias("segment_start"),
-                F.col("amount").alias("total_amount"),
-            ),
-            batch_id,
-        )
+        segments = touched_segments(parse_sales(batch, keep=["kafka_ts"]), state_dir, batch_id, idle)
+        start = F.timestamp_micros("first_us").alias("segment_start")
+        publish(segments.select(*PRODUCT_DAY, start, F.col("amount").alias("total_amount")), batch_id)
 
     writer = feed_stream.writeStream.foreachBatch(process)
     return runner.start(writer, checkpoint_dir, trigger, feed_stream.sparkSession, state_partitions)
@@ -112,10 +85,9 @@ def read_expiring_totals(spark, out_dir: str) -> DataFrame | None:
     table = storage.read_latest(spark, out_dir)
     if table is None:
         return None
-    latest = table.groupBy("sale_date", "product_code").agg(F.max("segment_start").alias("_last"))
-    return table.join(latest, on=["sale_date", "product_code"]).select(
-        "sale_date", "product_code", "segment_start", "total_amount",
-        (F.col("segment_start") < F.col("_last")).alias("expired"),
+    latest = table.groupBy(*PRODUCT_DAY).agg(F.max("segment_start").alias("_last"))
+    return table.join(latest, on=PRODUCT_DAY).select(
+        *PRODUCT_DAY, "segment_start", "total_amount", (F.col("segment_start") < F.col("_last")).alias("expired")
     )
 
 
@@ -123,71 +95,48 @@ ENVELOPE_SCHEMA = "kafka_partition int, kafka_offset long, kafka_ts timestamp, m
 ENVELOPE_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "msg_id", "record"]
 
 
-def stream_dedupe_messages(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str, state_dir: str,
-                           within: int = 3600, trigger: dict | None = None,
-                           state_partitions: int | None = None) -> StreamingQuery:
-    """Drop a message whose id was kept no more than ``within`` seconds earlier (broker time).
+def _first_at_each_time(messages: DataFrame) -> DataFrame:
+    """Of messages with the same id and broker time the one at the smallest position."""
+    first = F.min(F.struct("kafka_partition", "kafka_offset", "record")).alias("first")
+    return messages.groupBy("msg_id", "kafka_ts").agg(first).select("first.*", "msg_id", "kafka_ts").select(*ENVELOPE_COLUMNS)
 
-    Rows are unwrapped by the envelope rule; rows without an id all pass.  Per id,
-    rows are taken in (kafka_ts, partition, offset) order and a row is kept when no
-    earlier kept row of that id lies within ``within`` seconds before it.
 
-    Each micro-batch folds every id's sorted rows with ``aggregate``, starting from
-    the id's last kept time in the state table (``state_dir``); the fold appends only
-    kept rows, which lie more than ``within`` apart, so its result stays short.  Ids
-    whose last kept row is more than ``within`` behind the stream are evicted from
-    the state: their next row is kept anyway.
+def stream_dedupe_messages(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
+                           trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Write the feed's messages, unwrapped, without repeats of an id at the same broker time.
+
+    Which of the others repeat an earlier one is only certain once earlier ones have
+    arrived, so :func:`read_deduped_messages` decides that.  Rows without an id all pass.
     """
-    window_us = within * 1_000_000
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in storage.complete_batches(spark, out_dir):
-            return
-        envelopes = unwrap_envelope(spread(batch)).persist()
-        per_id = envelopes.where(F.col("msg_id").isNotNull()).groupBy("msg_id").agg(
-            F.array_sort(
-                F.collect_list(
-                    F.struct(
-                        F.unix_micros("kafka_ts").alias("t"), "kafka_partition", "kafka_offset",
-                        "kafka_ts", "record",
-                    )
-                )
-            ).alias("_rows")
-        )
-        state = storage.read_latest(spark, state_dir, below=batch_id)
-        if state is not None:
-            per_id = per_id.join(state, on="msg_id", how="left")
-        else:
-            per_id = per_id.withColumn("last_kept_us", F.lit(None).cast("bigint"))
-        fold = F.expr(
-            f"""
-            aggregate(
-              _rows,
-              named_struct('last', last_kept_us, 'kept', slice(_rows, 1, 0)),
-              (acc, r) -> CASE
-                WHEN acc.last IS NULL OR r.t - acc.last > {window_us}
-                  THEN named_struct('last', r.t, 'kept', concat(acc.kept, array(r)))
-                ELSE acc
-              END)
-            """
-        )
-        folded = per_id.select("msg_id", fold.alias("_f")).checkpoint(eager=True)
-        kept = folded.select("msg_id", F.explode("_f.kept").alias("r")).select(
-            "r.kafka_partition", "r.kafka_offset", "r.kafka_ts", "msg_id", "r.record"
-        )
-        anonymous = envelopes.where(F.col("msg_id").isNull()).select(*ENVELOPE_COLUMNS)
-        horizon = envelopes.agg(F.max(F.unix_micros("kafka_ts"))).first()[0]
-        touched = folded.select("msg_id", F.col("_f.last").alias("last_kept_us"))
-        new_state = touched
-        if state is not None:
-            untouched = state.join(touched.select("msg_id"), on="msg_id", how="left_anti")
-            new_state = untouched.unionByName(touched)
-        if horizon is not None:
-            new_state = new_state.where(F.col("last_kept_us") >= F.lit(horizon - window_us))
-        storage.write_batch(new_state, state_dir, batch_id)
-        storage.write_batch(kept.unionByName(anonymous), out_dir, batch_id)
-        envelopes.unpersist()
+        messages = unwrap_envelope(batch).select(*ENVELOPE_COLUMNS).persist()
+        named = _first_at_each_time(messages.where(F.col("msg_id").isNotNull()))
+        storage.write_batch(named.unionByName(messages.where(F.col("msg_id").isNull())), out_dir, batch_id)
+        messages.unpersist()
 
     writer = feed_stream.writeStream.foreachBatch(process)
     return runner.start(writer, checkpoint_dir, trigger, feed_stream.sparkSession, state_partitions)
+
+
+def read_deduped_messages(spark, out_dir: str, within: int = 3600) -> DataFrame | None:
+    """Messages whose id was not kept in the ``within`` seconds of broker time before them.
+
+    Per id only the distinct times are gathered, never the records; a fold over them keeps
+    a time if it lies more than ``within`` after the last one kept.
+    """
+    messages = storage.read_appended(spark, out_dir)
+    if messages is None:
+        return None
+    named = _first_at_each_time(messages.where(F.col("msg_id").isNotNull()))
+    times = named.groupBy("msg_id").agg(F.array_sort(F.collect_list(F.unix_micros("kafka_ts"))).alias("times"))
+
+    def step(kept, time):
+        free = (F.size(kept) == 0) | (time - F.element_at(kept, -1) > within * 1_000_000)
+        return F.when(free, F.concat(kept, F.array(time))).otherwise(kept)
+
+    kept = times.select("msg_id", F.explode(F.aggregate("times", F.array().cast("array<bigint>"), step)).alias("time"))
+    kept = kept.select("msg_id", F.timestamp_micros("time").alias("kafka_ts"))
+    return named.join(kept, ["msg_id", "kafka_ts"], "left_semi").select(*ENVELOPE_COLUMNS).unionByName(
+        messages.where(F.col("msg_id").isNull()).select(*ENVELOPE_COLUMNS)
+    )

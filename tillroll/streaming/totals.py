@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.timecols import day_start, floor_to
+from tillroll.functions.timecols import day_start, floor_to, utc_date
 from tillroll.operators import shares
 from tillroll.operators.enrich import enrich_category
 from tillroll.operators.parsing import parse_sales
@@ -32,14 +32,16 @@ def keyed_snapshot_sink(root: str, keys: list[str]):
 
     def write(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        if batch_id in storage.complete_batches(spark, root):
+        if storage.is_complete(spark, root, batch_id):
             return
         previous = storage.read_latest(spark, root, below=batch_id)
-        merged = changed
-        if previous is not None:
-            kept = previous.join(changed.select(*keys), on=keys, how="left_anti")
-            merged = kept.select(*changed.columns).unionByName(changed)
-        storage.write_batch(merged, root, batch_id)
+        if previous is None:
+            storage.write_batch(changed, root, batch_id)
+            return
+        changed = changed.persist()
+        kept = previous.join(changed.select(*keys), on=keys, how="left_anti")
+        storage.write_batch(kept.select(*changed.columns).unionByName(changed), root, batch_id)
+        changed.unpersist()
 
     return write
 
@@ -68,7 +70,7 @@ def daily_sums(sales: DataFrame, keys: list[str], lateness: str | None = None) -
         timed.withWatermark("_event", lateness)
         .groupBy(F.window("_event", "1 day").alias("_day"), *keys)
         .agg(F.sum("amount").alias("total_amount"))
-        .select(F.to_date(F.col("_day.start")).alias("sale_date"), *keys, "total_amount")
+        .select(utc_date(F.col("_day.start")).alias("sale_date"), *keys, "total_amount")
     )
 
 
