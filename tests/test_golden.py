@@ -15,19 +15,20 @@ from tillroll.operators.running import running_totals
 from tillroll.sources.menu import read_catalog
 
 FEED_DDL = "kafka_partition int, kafka_offset long, kafka_ts timestamp, msg_key string, value string"
-T0 = dt.datetime(2016, 6, 25, 2, 0, 0)
+T0 = dt.datetime(2025, 3, 4, 11, 0, 0)
 
-# Eight sample sales lines: two days, products 1 and 28.
+# Sales chosen so that each total, share and minute below has a cause of its own: two
+# products on the first day, one of them in two minutes, and one product on the second.
 SAMPLE = [
-    "2016-06-25-01,01:39:00,1,1,2500",
-    "2016-06-25-02,01:39:01,1,1,2500",
-    "2016-06-25-03,01:40:00,28,1,3500",
-    "2016-06-25-04,01:40:01,28,1,3500",
-    "2016-06-25-05,01:41:00,1,1,2500",
-    "2016-06-25-06,01:41:00,1,1,2500",
-    "2016-06-26-07,01:41:00,1,1,2500",
-    "2016-06-26-08,01:41:00,1,1,2500",
+    "2025-03-04-11,09:58:07,1,2,6000",
+    "2025-03-04-12,09:58:40,28,1,2500",
+    "2025-03-04-13,09:59:15,1,1,3000",
+    "2025-03-04-14,10:05:00,28,3,4500",
+    "2025-03-04-15,10:05:59,1,1,1000",
+    "2025-03-05-21,08:00:00,1,1,700",
+    "2025-03-05-22,23:59:59,1,4,2800",
 ]
+DAY, NEXT = dt.date(2025, 3, 4), dt.date(2025, 3, 5)
 MENU = ["Coffee,1,ignored", "Coffee,4", "Tea,28"]
 
 
@@ -48,31 +49,31 @@ def test_sample_category_and_product_totals(spark):
     sales = parse_sales(feed(spark, SAMPLE))
     cats = totals.daily_category_totals(enrich_category(sales, menu(spark, MENU)))
     assert collect(cats, "sale_date", "category", "total_amount") == [
-        (dt.date(2016, 6, 25), "Coffee", 10000),
-        (dt.date(2016, 6, 25), "Tea", 7000),
-        (dt.date(2016, 6, 26), "Coffee", 5000),
+        (DAY, "Coffee", 10000),
+        (DAY, "Tea", 7000),
+        (NEXT, "Coffee", 3500),
     ]
     via_products = totals.category_totals_from_products(totals.daily_product_totals(sales), menu(spark, MENU))
     assert collect(via_products, "sale_date", "category", "total_amount") == collect(
         cats, "sale_date", "category", "total_amount")
     share = {(r.sale_date, r.category): r.share for r in shares.category_share(cats).collect()}
-    assert share[(dt.date(2016, 6, 25), "Coffee")] == pytest.approx(10 / 17)
-    assert share[(dt.date(2016, 6, 26), "Coffee")] == 1.0
+    assert share[(DAY, "Coffee")] == pytest.approx(10 / 17)
+    assert share[(NEXT, "Coffee")] == 1.0
 
 
 def test_sample_running_totals_and_minutes(spark):
     sales = parse_sales(feed(spark, SAMPLE))
     run = running_totals(sales, ["sale_date", "product_code"], ["seq", "kafka_partition", "kafka_offset"], slices=3)
     got = collect(run, "sale_date", "product_code", "seq", "running_amount")
-    assert [g[3] for g in got if g[0] == dt.date(2016, 6, 25) and g[1] == "1"] == [2500, 5000, 7500, 10000]
-    assert [g[3] for g in got if g[1] == "28"] == [3500, 7000]
-    assert [g[3] for g in got if g[0] == dt.date(2016, 6, 26)] == [2500, 5000]
-    day = totals.filter_business_day(sales, "2016-06-25")
+    assert [g[3] for g in got if g[0] == DAY and g[1] == "1"] == [6000, 9000, 10000]
+    assert [g[3] for g in got if g[1] == "28"] == [2500, 7000]
+    assert [g[3] for g in got if g[0] == NEXT] == [700, 3500]
+    day = totals.filter_business_day(sales, "2025-03-04")
     by_minute = collect(totals.sales_by_time(day, "1 minute"), "bucket_start", "total_amount")
     assert by_minute == [
-        (dt.datetime(2016, 6, 25, 1, 39), 5000),
-        (dt.datetime(2016, 6, 25, 1, 40), 7000),
-        (dt.datetime(2016, 6, 25, 1, 41), 5000),
+        (dt.datetime(2025, 3, 4, 9, 58), 8500),
+        (dt.datetime(2025, 3, 4, 9, 59), 3000),
+        (dt.datetime(2025, 3, 4, 10, 5), 5500),
     ]
 
 
@@ -89,10 +90,10 @@ def test_catalog_variations(spark, lines, tea):
     sales = parse_sales(feed(spark, SAMPLE))
     cats = totals.daily_category_totals(enrich_category(sales, menu(spark, lines)))
     found = {(r.sale_date, r.category): r.total_amount for r in cats.collect()}
-    assert found.get((dt.date(2016, 6, 25), "Tea")) == tea
+    assert found.get((DAY, "Tea")) == tea
     products = {(r.sale_date, r.product_code): r.total_amount
                 for r in totals.daily_product_totals(sales).collect()}
-    assert products[(dt.date(2016, 6, 25), "28")] == 7000
+    assert products[(DAY, "28")] == 7000
 
 
 def test_irregular_lines(spark):
@@ -195,12 +196,12 @@ def test_backfill_rerun_replaces_and_keeps_counts(spark, tmp_path):
     raw = feed(spark, SAMPLE + ["junk", None])
     out = str(tmp_path / "backfill")
     first = run_sales_backfill(spark, raw, out)
-    assert (first.input_rows, first.accepted, first.rejected) == (10, 8, 2)
+    assert (first.input_rows, first.accepted, first.rejected) == (9, 7, 2)
     again = run_sales_backfill(spark, raw, out)
     sales, quarantine = latest_backfill(spark, out)
-    assert sales.count() == 8 and quarantine.count() == 2  # replaced, not appended
+    assert sales.count() == 7 and quarantine.count() == 2  # replaced, not appended
     assert sorted(r.reason for r in quarantine.collect()) == ["no_match", "no_match"]
-    assert again.sales.count() == 8
+    assert again.sales.count() == 7
 
 
 def test_catalog_from_a_text_file(spark, tmp_path):
@@ -234,9 +235,59 @@ def test_day_report_of_a_day_without_sales_is_empty(spark):
     from tillroll.plans.jobs import day_report
 
     sales = parse_sales(feed(spark, SAMPLE))
-    assert day_report(sales, menu(spark, MENU), dt.date(2016, 6, 27)).count() == 0
+    assert day_report(sales, menu(spark, MENU), dt.date(2025, 3, 6)).count() == 0
     report = {(r.report, r.item): (r.rank, r.total_amount, r.share)
-              for r in day_report(sales, menu(spark, MENU), dt.date(2016, 6, 25)).collect()}
+              for r in day_report(sales, menu(spark, MENU), DAY).collect()}
     assert report[("category", "Coffee")] == (None, 10000, pytest.approx(10 / 17))
     assert report[("product", "1")] == (1, 10000, pytest.approx(10 / 17))
-    assert report[("hour", "01:00")] == (None, 17000, 1.0)
+    assert report[("hour", "09:00")] == (None, 11500, pytest.approx(11.5 / 17))
+
+
+def test_registered_jobs_return_empty_tables_without_input_rows(spark, tmp_path):
+    from tillroll.plans import jobs, streams
+
+    def tables(name, values):
+        folder = tmp_path / name
+        feed(spark, values).coalesce(1).write.parquet(str(folder / "tr_events.parquet"))
+        spark.createDataFrame([(x,) for x in MENU], "line string").write.parquet(str(folder / "menu_info.parquet"))
+        return str(folder)
+
+    nothing, rejects, valid = tables("nothing", []), tables("rejects", ["junk", None]), tables("valid", SAMPLE)
+    for name in (nothing, rejects):
+        assert jobs.sales_log_backfill(spark, name).collect() == []
+        assert jobs.daily_sales_report_job(spark, name).collect() == []
+    assert jobs.sales_log_backfill(spark, valid).count() == len(SAMPLE)
+    assert jobs.daily_sales_report_job(spark, valid, dt.date(2025, 3, 6)).columns == [
+        "report", "item", "rank", "total_amount", "share"]
+    assert streams.raw_feed_landing_stream(spark, nothing).columns[-1] == "arrival_date"
+
+
+def test_days_of_bounded_totals_do_not_depend_on_the_time_zone(spark, tmp_path):
+    from tillroll.plans import streams
+
+    folder = tmp_path / "tables"
+    feed(spark, SAMPLE).coalesce(1).write.parquet(str(folder / "tr_events.parquet"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = streams.stream_late_bounded_totals_native(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted((r.sale_date, r.product_code, r.total_amount) for r in rows) == [
+        (DAY, "1", 10000), (DAY, "28", 7000), (NEXT, "1", 3500)]
+
+
+def test_shops_tills_and_prices(spark):
+    from tillroll.operators import shops
+
+    keys = ["store-1/pos-1", "store-1/pos-2", "store-1/pos-1", None, "x store-1/pos-1", "store-2/pos-1\n", "store-1/pos-1"]
+    rows = [(0, i, T0, k, v) for i, (k, v) in enumerate(zip(keys, SAMPLE, strict=True))]
+    sales = parse_sales(spark.createDataFrame(rows, FEED_DDL), keep=["msg_key"])
+    assert collect(shops.store_daily_revenue(sales), "sale_date", "store", "sale_count", "total_amount") == [
+        (DAY, "store-1", 3, 11500), (DAY, "unknown", 2, 5500), (NEXT, "store-1", 1, 2800), (NEXT, "unknown", 1, 700)]
+    assert collect(shops.till_silence(sales), "sale_date", "till", "longest_silence_seconds") == [
+        (DAY, "store-1/pos-1", 68), (DAY, "store-1/pos-2", 0), (NEXT, "store-1/pos-1", 0)]
+    assert collect(shops.product_quantities(sales), "sale_date", "product_code", "total_quantity") == [
+        (DAY, "1", 4), (DAY, "28", 4), (NEXT, "1", 5)]
+    # Single units of product 1 cost 3000, 1000 and 700 once each, so 700 is usual; of product 28, 2500.
+    assert collect(shops.mispriced_sales(sales), "product_code", "quantity", "amount") == [
+        ("1", 1, 1000), ("1", 1, 3000), ("1", 2, 6000), ("28", 3, 4500)]

@@ -44,6 +44,10 @@ CASES = [
     (reports.today_hourly_revenue, sales_sql.TODAY_HOURLY_REVENUE_SQL),
     (reports.running_product_totals, sales_sql.RUNNING_PRODUCT_TOTALS_SQL),
     (reports.running_category_totals, sales_sql.RUNNING_CATEGORY_TOTALS_SQL),
+    (reports.store_daily_revenue, sales_sql.STORE_DAILY_REVENUE_SQL),
+    (reports.till_silence_by_day, sales_sql.TILL_SILENCE_SQL),
+    (reports.product_quantity_totals, sales_sql.PRODUCT_QUANTITY_SQL),
+    (reports.mispriced_sales, sales_sql.MISPRICED_SALES_SQL),
     (reports.unwrap_envelope, checks_sql.UNWRAP_ENVELOPE_SQL),
     (checks.dedupe_messages, checks_sql.FIRST_ARRIVAL_PER_MESSAGE_SQL),
     (checks.envelope_id_conflicts, checks_sql.ENVELOPE_ID_CONFLICTS_SQL),

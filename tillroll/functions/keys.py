@@ -1,8 +1,8 @@
-"""Key layout of the serving store.
+"""Names of the totals in the serving store.
 
-Totals are published under keys that name what they total:
-``saleslog_totalamount_of:category_of:<yyyy-MM-dd>:<category>`` and
-``saleslog_totalamount_of:product_of:<yyyy-MM-dd>:<product code>``.
+A key says what it totals, the business day and whose total it is, joined by colons:
+``saleslog_totalamount_of:category_of:2025-03-05:Tea`` or
+``saleslog_totalamount_of:product_of:2025-03-05:118``.
 """
 
 from __future__ import annotations
@@ -10,31 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Serving-key pieces: common prefix, then the kind of total.
-KEY_PREFIX = "saleslog_totalamount_of:"
-CATEGORY_MIDFIX = "category_of:"
-PRODUCT_MIDFIX = "product_of:"
+LAYOUT = "saleslog_totalamount_of:{kind}_of:"
 
-CATEGORY_KEY_PREFIX = KEY_PREFIX + CATEGORY_MIDFIX
-PRODUCT_KEY_PREFIX = KEY_PREFIX + PRODUCT_MIDFIX
 
-# A product key with a real yyyy-MM-dd date; the code is everything after it.
-PRODUCT_KEY_PATTERN = "^saleslog_totalamount_of:product_of:([0-9]{4}-[0-9]{2}-[0-9]{2}):(.*)$"
+def _key(kind: str, sale_date: Column, name: Column) -> Column:
+    """``concat`` keeps empty names and spaces exactly, and a null name gives a null key."""
+    return F.concat(F.lit(LAYOUT.format(kind=kind)), F.date_format(sale_date, "yyyy-MM-dd"), F.lit(":"), name)
 
 
 def category_key(sale_date: Column, category: Column) -> Column:
-    """Serving key of one day's category total.  ``concat`` keeps '' and spaces exactly."""
-    return F.concat(F.lit(CATEGORY_KEY_PREFIX), F.date_format(sale_date, "yyyy-MM-dd"),
-                    F.lit(":"), category)
+    """Serving key of one day's category total."""
+    return _key("category", sale_date, category)
 
 
 def product_key(sale_date: Column, product_code: Column) -> Column:
     """Serving key of one day's product total."""
-    return F.concat(F.lit(PRODUCT_KEY_PREFIX), F.date_format(sale_date, "yyyy-MM-dd"),
-                    F.lit(":"), product_code)
+    return _key("product", sale_date, product_code)
 
 
 def product_key_date(key: Column) -> Column:
     """The business day named by a product key; null if the key is not one or the date is invalid."""
-    text = F.regexp_extract(key, PRODUCT_KEY_PATTERN, 1)
-    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+    day = F.regexp_extract(key, f"^{LAYOUT.format(kind='product')}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}):", 1)
+    return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))

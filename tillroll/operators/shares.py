@@ -58,27 +58,21 @@ def top_n_with_rest(
     ``total_amount``, ``share``.
     """
     ranking = Window.partitionBy(*group).orderBy(F.col("total_amount").desc(), F.col(item).asc())
-    whole = Window.partitionBy(*group)
-    rank = F.row_number().over(ranking)
-    ranked = totals.select(
-        *group,
-        F.col(item),
-        "total_amount",
-        rank.alias("rank"),
-        F.sum("total_amount").over(whole).alias("_group_total"),
+    # Filtering on the rank lets every task drop all but its own top n before the shuffle.
+    top = (
+        totals.select(*group, F.col(item).alias("item"), "total_amount", F.row_number().over(ranking).alias("rank"))
+        .where(F.col("rank") <= n)
+        .groupBy(*group)
+        .agg(F.collect_list(F.struct("item", "rank", "total_amount")).alias("top"))
     )
-    folded = ranked.select(
-        *group,
-        F.when(F.col("rank") <= n, F.col(item)).otherwise(F.lit(other)).alias("item"),
-        F.least(F.col("rank"), F.lit(n + 1)).cast("int").alias("rank"),
-        "total_amount",
-        "_group_total",
+    whole = totals.groupBy(*group).agg(F.sum("total_amount").alias("whole"), F.count(F.lit(1)).alias("items"))
+    in_top = F.aggregate("top", F.lit(0).cast("bigint"), lambda total, row: total + row["total_amount"])
+    rest = F.struct(
+        F.lit(other).alias("item"), F.lit(n + 1).alias("rank"), (F.col("whole") - in_top).alias("total_amount")
     )
-    return (
-        folded.groupBy(*group, "item", "rank")
-        .agg(F.sum("total_amount").alias("total_amount"), F.first("_group_total").alias("_group_total"))
-        .select(*group, "item", "rank", "total_amount",
-                _share("total_amount", F.col("_group_total")).alias("share"))
+    rows = F.when(F.col("items") > n, F.concat("top", F.array(rest))).otherwise(F.col("top"))
+    return whole.join(top, group).select(*group, "whole", F.explode(rows).alias("row")).select(
+        *group, "row.item", "row.rank", "row.total_amount", _share("row.total_amount", F.col("whole")).alias("share")
     )
 
 

@@ -7,6 +7,8 @@ and task crosses the shuffle.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,10 +122,15 @@ def rolling_revenue(sales: DataFrame, length: str = "1 hour", slide: str = "15 m
     Each sale is counted in every window containing its ``sale_ts``.  Windows with no
     sale are omitted.
     """
-    w = F.window("sale_ts", length, slide)
-    return (
+    # Sums of the longest spans that windows never cut are spread over the windows, not the sales.
+    span = gcd(parse_duration(length), parse_duration(slide))
+    spans = (
         sales.where(F.col("sale_ts").isNotNull())
-        .groupBy(w.alias("w"))
+        .groupBy(floor_to(F.col("sale_ts"), span).alias("span"))
+        .agg(F.sum("amount").alias("amount"))
+    )
+    return (
+        spans.groupBy(F.window("span", length, slide).alias("w"))
         .agg(F.sum("amount").alias("total_amount"))
         .select(
             F.col("w.start").alias("window_start"),

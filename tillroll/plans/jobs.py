@@ -11,6 +11,7 @@ under the session's checkpoint root.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,18 @@ from tillroll.plans import tables as T
 from tillroll.session import new_work_dir
 from tillroll.sources.menu import read_catalog
 
+log = logging.getLogger(__name__)
+
 SALE_OUTPUT = ["kafka_partition", "kafka_offset", "sale_date", "seq", "sale_ts",
                "product_code", "quantity", "amount"]
 QUARANTINE_OUTPUT = ["kafka_partition", "kafka_offset", "kafka_ts", "value", "reason"]
 
+BACKFILL_SCHEMA = (
+    "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string, reason string, seq long, "
+    "sale_ts timestamp, product_code string, quantity long, amount long, outcome string, sale_date date"
+)
+REPORT_SCHEMA = "item string, rank int, total_amount long, share double, report string"
+
 
 @dataclass
 class BackfillResult:
@@ -66,7 +75,7 @@ def run_sales_backfill(spark: SparkSession, feed: DataFrame, out_dir: str) -> Ba
     # small file per input task and day.
     version = storage.write_run(staged.hint("rebalance", "outcome", "sale_date"), out_dir,
                                 ["outcome", "sale_date"])
-    written = spark.read.parquet(version)
+    written = spark.read.schema(BACKFILL_SCHEMA).parquet(version)
     counts = {r["outcome"]: r["n"] for r in written.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
     input_rows = feed.count()
     n_ok, n_bad = counts.get("accepted", 0), counts.get("rejected", 0)
@@ -78,9 +87,10 @@ def run_sales_backfill(spark: SparkSession, feed: DataFrame, out_dir: str) -> Ba
 
 
 def _backfill_tables(spark: SparkSession, version: str) -> tuple[DataFrame, DataFrame]:
-    sales = spark.read.parquet(f"{version}/outcome=accepted").select(*SALE_OUTPUT)
-    quarantine = spark.read.parquet(f"{version}/outcome=rejected").select(*QUARANTINE_OUTPUT)
-    return sales, quarantine
+    """Both outcomes; either may have no row, and then no folder of its own."""
+    written = spark.read.schema(BACKFILL_SCHEMA).parquet(version)
+    sales = written.where("outcome = 'accepted'").select(*SALE_OUTPUT)
+    return sales, written.where("outcome = 'rejected'").select(*QUARANTINE_OUTPUT)
 
 
 def latest_backfill(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame] | None:
@@ -96,16 +106,23 @@ def sales_log_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def run_catalog_load(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
-    """Write the menu as a typed (category, product_code) table; return it and the skipped-line count."""
+    """Write the menu as a typed (category, product_code) table; return it and the skipped-line count.
+
+    The counts of lines also go to ``counts`` inside ``out_dir``.
+    """
     version = storage.write_run(read_catalog(lines).select("category", "product_code"), out_dir)
-    skipped = catalog_ops.catalog_load_counts(lines).first()["skipped"]
-    return spark.read.parquet(version), int(skipped)
+    counts = storage.write_run(catalog_ops.catalog_load_counts(lines), f"{out_dir}/counts")
+    return spark.read.parquet(version), int(spark.read.parquet(counts).first()["skipped"])
 
 
 def catalog_load_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the raw menu into a typed product-to-category table; returns the written rows."""
+    """Load the raw menu into a typed product-to-category table; returns the written rows.
+
+    The number of skipped lines is logged, and kept in the table that ``run_catalog_load`` writes beside.
+    """
     out_dir = out_dir or new_work_dir(spark, "catalog_load_job")
-    table, _ = run_catalog_load(spark, T.menu_lines(spark, tables_dir), out_dir)
+    table, skipped = run_catalog_load(spark, T.menu_lines(spark, tables_dir), out_dir)
+    log.info("menu loaded to %s; %d lines without a code skipped", out_dir, skipped)
     return table
 
 
@@ -185,7 +202,8 @@ def daily_sales_report_job(spark: SparkSession, tables_dir: str, as_of=None,
     out_dir = out_dir or new_work_dir(spark, "daily_sales_report_job")
     report = day_report(T.sales(spark, tables_dir), T.catalog(spark, tables_dir), as_of)
     version = storage.write_run(report, out_dir, ["report"])
-    return spark.read.parquet(version).select("report", "item", "rank", "total_amount", "share")
+    written = spark.read.schema(REPORT_SCHEMA).parquet(version)
+    return written.select("report", "item", "rank", "total_amount", "share")
 
 
 def serving_backfill(store: DataFrame, sales: DataFrame, catalog: DataFrame, as_of) -> DataFrame:

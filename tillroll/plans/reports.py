@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.timecols import floor_to, utc_hour
-from tillroll.operators import forecast, running, shares, totals
+from tillroll.operators import forecast, running, shares, shops, totals
+from tillroll.operators.parsing import parse_sales as _parse_sales
 from tillroll.operators.parsing import rejected_lines as _rejected_lines
 from tillroll.operators.parsing import unwrap_envelope as _unwrap_envelope
 from tillroll.plans import tables as T
+from tillroll.session import checkpoint_root
 
 SALE_OUTPUT = ["kafka_partition", "kafka_offset", "sale_date", "seq", "sale_ts",
                "product_code", "quantity", "amount"]
@@ -206,8 +208,11 @@ def running_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_revenue_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
     """Next week's daily revenue per category, forecast from the daily category totals."""
-    first, last = T.sales(spark, tables_dir).agg(F.min("sale_date"), F.max("sale_date")).first()
-    return forecast.forecast_category_revenue(daily_category_totals(spark, tables_dir), first, last, horizon)
+    checkpoint_root(spark)
+    products = daily_product_totals(spark, tables_dir).checkpoint()
+    first, last = products.agg(F.min("sale_date"), F.max("sale_date")).first()
+    categories = totals.category_totals_from_products(products, T.catalog(spark, tables_dir))
+    return forecast.forecast_category_revenue(categories, first, last, horizon)
 
 
 def hourly_revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,3 +224,28 @@ def hourly_revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.sum("amount").alias("total_amount"))
     )
     return forecast.hourly_revenue_anomalies(hourly)
+
+
+def _sales_with_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _parse_sales(T.feed(spark, tables_dir), keep=["msg_key"])
+
+
+def store_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and revenue per business day and shop."""
+    return shops.store_daily_revenue(_sales_with_keys(spark, tables_dir))
+
+
+def till_silence_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last sale and longest silence per business day and till."""
+    return shops.till_silence(_sales_with_keys(spark, tables_dir))
+
+
+def product_quantity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold per business day and product."""
+    return shops.product_quantities(T.sales(spark, tables_dir))
+
+
+def mispriced_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales whose amount does not fit the product's usual price."""
+    columns = ["kafka_partition", "kafka_offset", "sale_date", "product_code", "quantity", "amount", "usual_price"]
+    return shops.mispriced_sales(T.sales(spark, tables_dir)).select(*columns)

@@ -270,3 +270,40 @@ FROM day_sales WHERE sale_ts IS NOT NULL GROUP BY hour(sale_ts)
 CATALOG_TABLE_SQL = SALES_CTE + """
 SELECT category, product_code FROM catalog
 """
+
+
+STORE_DAILY_REVENUE_SQL = sales_cte(carry=", msg_key") + r"""
+SELECT sale_date,
+       CASE WHEN regexp_full_match(msg_key, 'store-[0-9]+/pos-[0-9]+') THEN split_part(msg_key, '/', 1)
+            ELSE 'unknown' END AS store,
+       count(*) AS sale_count, CAST(sum(amount) AS BIGINT) AS total_amount
+FROM sales GROUP BY ALL
+"""
+
+TILL_SILENCE_SQL = sales_cte(carry=", msg_key") + r"""
+, times AS (
+  SELECT DISTINCT sale_date, msg_key AS till, sale_ts FROM sales
+  WHERE regexp_full_match(msg_key, 'store-[0-9]+/pos-[0-9]+') AND sale_ts IS NOT NULL
+), gaps AS (
+  SELECT *, epoch(sale_ts) - epoch(lag(sale_ts) OVER (PARTITION BY sale_date, till ORDER BY sale_ts)) AS gap FROM times
+)
+SELECT sale_date, till, min(sale_ts) AS first_ts, max(sale_ts) AS last_ts,
+       CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_silence_seconds
+FROM gaps GROUP BY ALL
+"""
+
+PRODUCT_QUANTITY_SQL = sales_cte() + """
+SELECT sale_date, product_code, CAST(sum(quantity) AS BIGINT) AS total_quantity FROM sales GROUP BY ALL
+"""
+
+MISPRICED_SALES_SQL = sales_cte() + """
+, prices AS (
+  SELECT product_code, amount, count(*) AS n FROM sales WHERE quantity = 1 GROUP BY ALL
+), usual AS (
+  SELECT product_code, amount AS usual_price FROM prices
+  QUALIFY row_number() OVER (PARTITION BY product_code ORDER BY n DESC, amount) = 1
+)
+SELECT kafka_partition, kafka_offset, sale_date, product_code, quantity, amount, usual_price
+FROM sales JOIN usual USING (product_code)
+WHERE amount::HUGEINT <> quantity::HUGEINT * usual_price::HUGEINT
+"""

@@ -13,6 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import storage
+from tillroll.functions.timecols import floor_to
+from tillroll.session import checkpoint_root, new_work_dir
+from tillroll.sources.store import STORE_SCHEMA
+from tillroll.streaming import sinks
 from tillroll.functions.keys import product_key
 from tillroll.operators import serving, totals
 from tillroll.operators.parsing import parse_sales
@@ -48,22 +53,23 @@ def serving_expiry_sweep(spark: SparkSession, tables_dir: str, as_of=None) -> Da
 
 def serving_vs_recomputed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored product totals against totals recomputed from the feed."""
-    sales = T.sales(spark, tables_dir)
-    first, last = sales.agg(F.min("sale_date"), F.max("sale_date")).first()
-    return serving.serving_vs_recomputed(
-        T.store(spark, tables_dir), totals.daily_product_totals(sales), first, last
-    )
+    checkpoint_root(spark)
+    products = totals.daily_product_totals(T.sales(spark, tables_dir)).checkpoint()
+    first, last = products.agg(F.min("sale_date"), F.max("sale_date")).first()
+    return serving.serving_vs_recomputed(T.store(spark, tables_dir), products, first, last)
 
 
 def increment_sink(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600) -> DataFrame:
     """The store after adding hourly batches of per-day category revenue, in batch order.
 
-    A batch is an hour of broker time and its "now" is the hour's end.  Each batch
-    is applied once: deltas are grouped by batch before they are folded.
+    A batch is an hour of broker time and its "now" is the hour's end.  The sink applies all
+    hours in order and writes the store once; a repeated call for the same batch id writes nothing.
     """
     sales = parse_sales(T.feed(spark, tables_dir), keep=WITH_ARRIVAL)
     deltas = serving.category_batch_deltas(sales, T.catalog(spark, tables_dir), batch_seconds)
-    return serving.apply_increments(T.store(spark, tables_dir), deltas)
+    store_dir = new_work_dir(spark, "increment_sink")
+    sinks.increment_sink(deltas, store_dir, batch_id=0, initial=T.store(spark, tables_dir))
+    return storage.read_latest(spark, store_dir, schema=STORE_SCHEMA)
 
 
 def upsert_sink(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600) -> DataFrame:
@@ -76,16 +82,30 @@ def upsert_sink(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600)
     """
     sales = parse_sales(T.feed(spark, tables_dir), keep=WITH_ARRIVAL)
     batch = serving.hourly_batches(F.col("kafka_ts"), batch_seconds)
-    final = sales.groupBy(product_key(F.col("sale_date"), F.col("product_code")).alias("key")).agg(
-        F.sum("amount").alias("value"),
-        (F.max(batch["batch_end"]) + F.expr(f"INTERVAL {serving.TTL_SECONDS} SECONDS")).alias("expires_at"),
+    final = (
+        sales.groupBy("sale_date", "product_code")
+        .agg(F.sum("amount").alias("value"), F.max(batch["batch_end"]).alias("last"))
+        .select(
+            product_key(F.col("sale_date"), F.col("product_code")).alias("key"),
+            "value",
+            (F.col("last") + F.expr(f"INTERVAL {serving.TTL_SECONDS} SECONDS")).alias("expires_at"),
+        )
     )
-    return serving.upsert(T.store(spark, tables_dir), final)
+    store_dir = new_work_dir(spark, "upsert_sink")
+    sinks.upsert_sink(final, store_dir, batch_id=0, initial=T.store(spark, tables_dir))
+    return storage.read_latest(spark, store_dir, schema=STORE_SCHEMA)
 
 
 def daily_store_snapshots(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600) -> DataFrame:
     """The live store at the end of each business day while hourly category increments apply."""
     sales = parse_sales(T.feed(spark, tables_dir), keep=WITH_ARRIVAL)
+    checkpoint_root(spark)
+    # Sums per batch hour, day and product give both the days and the deltas.
+    sales = (
+        sales.groupBy(floor_to(F.col("kafka_ts"), batch_seconds).alias("kafka_ts"), "sale_date", "product_code")
+        .agg(F.sum("amount").alias("amount"))
+        .checkpoint()
+    )
     first, last = sales.agg(F.min("sale_date"), F.max("sale_date")).first()
     deltas = serving.category_batch_deltas(sales, T.catalog(spark, tables_dir), batch_seconds)
     return serving.store_history(T.store(spark, tables_dir), deltas, first, last)

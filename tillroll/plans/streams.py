@@ -160,6 +160,15 @@ def stream_late_bounded_totals(spark: SparkSession, tables_dir: str) -> DataFram
     return _or_empty(spark, storage.read_latest(spark, f"{work}/out"), TOTAL_SCHEMAS["product"])
 
 
+def stream_late_bounded_totals_native(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day product revenue whose state Spark's own watermark bounds: days close one day after their end."""
+    work = new_work_dir(spark, "stream_late_bounded_native")
+    runner.finish(total_streams.stream_product_totals(
+        _feed_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
+        state_partitions=_cores(spark), lateness="1 day"))
+    return _or_empty(spark, storage.read_latest(spark, f"{work}/out"), TOTAL_SCHEMAS["product"])
+
+
 def category_revenue_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving store after streaming the whole feed into per-day category increments."""
     work = new_work_dir(spark, "category_revenue_stream_job")

@@ -50,7 +50,12 @@ def full_snapshot_sink(root: str, transform=None):
     """foreachBatch function writing the whole (optionally transformed) result each batch."""
 
     def write(result: DataFrame, batch_id: int) -> None:
-        storage.write_batch(result if transform is None else transform(result), root, batch_id)
+        if transform is None:
+            storage.write_batch(result, root, batch_id)
+            return
+        result = result.persist()  # read more than once
+        storage.write_batch(transform(result), root, batch_id)
+        result.unpersist()
 
     return write
 
