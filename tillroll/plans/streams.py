@@ -32,7 +32,8 @@ def _cores(spark: SparkSession) -> int:
 
 def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed feed as a stream; micro-batches stay bounded however many files it has."""
-    return read_sales_stream(spark, table_path(tables_dir, T.FEED_TABLE), options={"maxFilesPerTrigger": FILES_PER_TRIGGER})
+    options = {"maxFilesPerTrigger": FILES_PER_TRIGGER}
+    return T.dealt(read_sales_stream(spark, table_path(tables_dir, T.FEED_TABLE), options=options))
 
 
 def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFrame:

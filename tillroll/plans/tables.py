@@ -22,9 +22,14 @@ STORE_TABLE = "total_store"
 FEED_PARTITIONS = "spark.tillroll.feed.partitions"
 
 
+def dealt(feed: DataFrame) -> DataFrame:
+    """The feed, dealt over as many tasks as the session asks for; works for streams as well."""
+    wanted = feed.sparkSession.conf.get(FEED_PARTITIONS, None)
+    return spread(feed, int(wanted) if wanted else None)
+
+
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wanted = spark.conf.get(FEED_PARTITIONS, None)
-    return spread(read_feed(spark, table_path(tables_dir, FEED_TABLE)), int(wanted) if wanted else None)
+    return dealt(read_feed(spark, table_path(tables_dir, FEED_TABLE)))
 
 
 def menu_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
