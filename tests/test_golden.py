@@ -291,3 +291,26 @@ def test_shops_tills_and_prices(spark):
     # Single units of product 1 cost 3000, 1000 and 700 once each, so 700 is usual; of product 28, 2500.
     assert collect(shops.mispriced_sales(sales), "product_code", "quantity", "amount") == [
         ("1", 1, 1000), ("1", 1, 3000), ("1", 2, 6000), ("28", 3, 4500)]
+
+
+def test_clean_catalog_keeps_one_category_per_code(spark):
+    from tillroll.operators.catalog import clean_catalog, unusable_lines
+
+    lines = ["Tea,7", "TEA,7", "tea , 7", "Tea,8", "Cake,7", "Cake,07\t", "Bun,9", "Ale,9", ",5", "Cake", "code,product_code", "Cake,4 2"]
+    frame = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert collect(clean_catalog(frame), "product_code", "category", "categories") == [
+        ("07", "Cake", 1), ("7", "Tea", 2), ("8", "Tea", 1), ("9", "Ale", 2)]
+    assert {r.line for r in unusable_lines(frame).collect()} == {",5", "Cake", "code,product_code", "Cake,4 2"}
+
+
+def test_a_version_that_fails_its_check_is_not_published(spark, tmp_path):
+    from tillroll import storage
+
+    def refuse(written):
+        raise ValueError("wrong rows")
+
+    root, rows = str(tmp_path / "table"), spark.createDataFrame([(1,)], "n int")
+    storage.write_checked_run(rows, root, lambda written: None)
+    with pytest.raises(ValueError):
+        storage.write_checked_run(rows.union(rows), root, refuse)
+    assert storage.read_latest(spark, root).count() == 1

@@ -44,6 +44,8 @@ CASES = [
     (reports.today_hourly_revenue, sales_sql.TODAY_HOURLY_REVENUE_SQL),
     (reports.running_product_totals, sales_sql.RUNNING_PRODUCT_TOTALS_SQL),
     (reports.running_category_totals, sales_sql.RUNNING_CATEGORY_TOTALS_SQL),
+    (jobs.clean_catalog_job, checks_sql.CLEAN_CATALOG_SQL),
+    (jobs.landed_feed_compaction_job, checks_sql.COMPACT_FEED_SQL),
     (reports.store_daily_revenue, sales_sql.STORE_DAILY_REVENUE_SQL),
     (reports.till_silence_by_day, sales_sql.TILL_SILENCE_SQL),
     (reports.product_quantity_totals, sales_sql.PRODUCT_QUANTITY_SQL),

@@ -46,3 +46,44 @@ def catalog_load_counts(lines: DataFrame) -> DataFrame:
         F.count(F.when(loaded, 1)).alias("loaded"),
         F.count(F.when(~loaded, 1)).alias("skipped"),
     )
+
+
+def _trimmed_fields(lines: DataFrame) -> DataFrame:
+    """(line, category, product_code, valid): fields without surrounding white space."""
+    category, code = (F.btrim(field, F.lit(" \t\r\n")) for field in catalog_fields(F.col("line")))
+    # The code is compared with its own digits, as $ would also match before a line break.
+    digits = F.regexp_extract(code, "^[0-9]+", 0)
+    valid = F.coalesce((code != "") & (code == digits) & (category != ""), F.lit(False))
+    return lines.select("line", category.alias("category"), code.alias("product_code"), valid.alias("valid"))
+
+
+def _most_listed(n: str, text: str):
+    """The text with most lines, of equals the smallest."""
+    return F.min(F.struct((-F.col(n)).alias("few"), F.col(text).alias("text")))["text"]
+
+
+def clean_catalog(lines: DataFrame) -> DataFrame:
+    """(product_code, category, categories): one category per code, the one on most of its valid lines.
+
+    Names that differ only in the case of ASCII letters are one category, spelled as on
+    most lines.  ``categories`` counts the different ones under which the code is listed.
+    """
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    listed = (
+        _trimmed_fields(lines)
+        .where("valid")
+        .groupBy("product_code", "category")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("folded", F.translate("category", upper, lower))
+    )
+    spelled = listed.groupBy("folded", "category").agg(F.sum("n").alias("n"))
+    names = spelled.groupBy("folded").agg(_most_listed("n", "category").alias("name"))
+    by_name = listed.groupBy("product_code", "folded").agg(F.sum("n").alias("n")).join(names, "folded")
+    return by_name.groupBy("product_code").agg(
+        _most_listed("n", "name").alias("category"), F.count(F.lit(1)).alias("categories")
+    )
+
+
+def unusable_lines(lines: DataFrame) -> DataFrame:
+    """Menu lines that :func:`clean_catalog` sets aside."""
+    return _trimmed_fields(lines).where("NOT valid").select("line")

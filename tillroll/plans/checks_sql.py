@@ -105,3 +105,27 @@ WITH fields AS (
 )
 SELECT line, reason FROM judged WHERE reason IS NOT NULL
 """
+
+
+CLEAN_CATALOG_SQL = r"""
+WITH fields AS (
+  SELECT trim(split_part(line, ',', 1), E' \t\r\n') AS category, trim(split_part(line, ',', 2), E' \t\r\n') AS product_code
+  FROM menu_info WHERE contains(line, ',')
+), listed AS (
+  SELECT *, translate(category, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
+  FROM fields WHERE category <> '' AND regexp_full_match(product_code, '[0-9]+')
+), names AS (
+  SELECT folded, category AS name FROM listed GROUP BY folded, category
+  QUALIFY row_number() OVER (PARTITION BY folded ORDER BY count(*) DESC, category) = 1
+), counted AS (
+  SELECT product_code, name, count(*) AS n FROM listed JOIN names USING (folded) GROUP BY ALL
+)
+SELECT product_code, name AS category, count(*) OVER (PARTITION BY product_code) AS categories
+FROM counted QUALIFY row_number() OVER (PARTITION BY product_code ORDER BY n DESC, name) = 1
+"""
+
+COMPACT_FEED_SQL = """
+SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset,
+       timezone('UTC', kafka_ts) AS kafka_ts, msg_key, value, CAST(timezone('UTC', kafka_ts) AS DATE) AS arrival_date
+FROM tr_events
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import storage
-from tillroll.functions.timecols import utc_hour
+from tillroll.functions.timecols import utc_date, utc_hour
 from tillroll.operators import catalog as catalog_ops
 from tillroll.operators import serving, shares, totals
 from tillroll.operators.parsing import classify_lines
@@ -229,3 +229,36 @@ def serving_backfill_job(spark: SparkSession, tables_dir: str, as_of=None,
     merged = serving_backfill(T.store(spark, tables_dir), T.sales(spark, tables_dir),
                               T.catalog(spark, tables_dir), as_of)
     return spark.read.parquet(storage.write_run(merged, out_dir))
+
+
+def clean_catalog_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a menu with one category per product code; returns the written rows.
+
+    Beside it go ``unusable`` (lines set aside) and ``conflicts`` (codes under several categories).
+    """
+    out_dir = out_dir or new_work_dir(spark, "clean_catalog_job")
+    lines = T.menu_lines(spark, tables_dir)
+    menu = spark.read.parquet(storage.write_run(catalog_ops.clean_catalog(lines), out_dir))
+    storage.write_run(catalog_ops.unusable_lines(lines), f"{out_dir}/unusable")
+    storage.write_run(menu.where("categories > 1"), f"{out_dir}/conflicts")
+    return menu.select("product_code", "category", "categories")
+
+
+def landed_feed_compaction_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the landed feed by arrival day with each broker record once; returns the written rows.
+
+    Adaptive execution merges each day's rows into few files.  The table is published only
+    if it holds every topic position exactly once.
+    """
+    out_dir = out_dir or new_work_dir(spark, "landed_feed_compaction_job")
+    feed, position = T.feed(spark, tables_dir), ["kafka_partition", "kafka_offset"]
+    once = feed.dropDuplicates(position).withColumn("arrival_date", utc_date(F.col("kafka_ts")))
+
+    def check(written: DataFrame) -> None:
+        wanted = feed.select(*position).distinct().count()
+        found = written.select(*position).agg(F.count(F.lit(1)), F.countDistinct(*position)).first()
+        if tuple(found) != (wanted, wanted):
+            raise RuntimeError(f"compaction wrote {found[0]} records at {found[1]} positions instead of {wanted}")
+
+    version = storage.write_checked_run(once.hint("rebalance", "arrival_date"), out_dir, check, ["arrival_date"])
+    return spark.read.schema(once.schema).parquet(version)

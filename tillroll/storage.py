@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -123,3 +123,25 @@ def write_run(df: DataFrame, root: str, partition_by: list[str] | None = None) -
         run_id += 1
     write_batch(df, root, run_id, partition_by)
     return complete_batches(df.sparkSession, root, run_id - 1)[run_id]
+
+
+def write_checked_run(df: DataFrame, root: str, check: Callable[[DataFrame], None],
+                      partition_by: list[str] | None = None) -> str:
+    """Like :func:`write_run`, but readers only see the version once ``check`` has passed it.
+
+    ``check`` gets the written rows and raises if they are wrong.  The version is written
+    under a name that readers skip and then renamed.
+    """
+    spark = df.sparkSession
+    staged = f"{root.rstrip('/')}/staged-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(staged)
+    check(spark.read.schema(df.schema).parquet(staged))
+    run_id = time.time_ns() // 1_000_000
+    while is_complete(spark, root, run_id):
+        run_id += 1
+    published = f"{root.rstrip('/')}/batch={run_id}-{uuid.uuid4().hex[:8]}"
+    fs, source = hadoop_fs(spark, staged)
+    if not fs.rename(source, hadoop_fs(spark, published)[1]):
+        raise RuntimeError(f"could not publish {staged} as {published}")
+    return published
