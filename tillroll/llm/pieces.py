@@ -41,7 +41,11 @@ _NONE = np.iinfo(np.int32).max
 
 
 class Vocabulary(NamedTuple):
-    """A model's pieces in matchable form: one row of character codes a piece."""
+    """A model's pieces in matchable form: one row of character codes a piece.
+
+    ``order`` ranks the pieces by score, ``alone`` marks ranks that several pieces share,
+    which join one at a time, and ``strings`` has the bytes of each id.
+    """
 
     characters: np.ndarray
     codes: np.ndarray
@@ -79,9 +83,16 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     apart = "" if any("\n" in p for p in pieces) else "\n"
     pattern = f"{SPACE}{{{run}}}(?={SPACE})|{SPACE}*[^{SPACE}{apart}]+|{SPACE}+" + (f"|{apart}" if apart else "")
     return Vocabulary(
-        characters, codes, lengths, ids, order, np.bincount(order, minlength=len(scores)) > 1,
-        np.array([of_byte[b] for b in range(256)]), strings, pattern,
-    )
+        characters=characters,
+        codes=codes,
+        lengths=lengths,
+        ids=ids,
+        order=order,
+        alone=np.bincount(order, minlength=len(scores)) > 1,
+        bytes=np.array([of_byte[b] for b in range(256)]),
+        strings=strings,
+        pattern=pattern,
+    )
 
 
 def _packed(codes: np.ndarray, bits: int) -> np.ndarray:
