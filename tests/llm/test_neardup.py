@@ -62,6 +62,16 @@ def test_large_group_of_near_copies_is_linked_in_blocks(documents, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(texts)
 
 
+def test_documents_apart_from_the_smallest_meet_across_blocks(documents, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.neardup.BLOCK_DOCS", 5)
+    words = [f"w{k}" for k in range(200)]
+    # Each text starts a few words later than the one before, so only close ones are linked.
+    texts = [(k, " ".join(words[3 * k : 3 * k + 100])) for k in range(0, 30)]
+    texts += [(100 + k, " ".join([*words[:100], *(f"end{k}.{n}" for n in range(16))])) for k in range(30)]
+    rows = near_duplicates(documents(texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(texts)
+
+
 def test_nulls_repeats_and_empty_tables(documents):
     rows = near_duplicates(documents([(None, "a b c d e f"), (1, None), (2, "a b c d e f"), (2, "a b c d e f")])).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in rows) == [(0, 0, True), (1, 1, True), (2, 2, True), (2, 2, True)]

@@ -12,8 +12,11 @@ their sets have a Jaccard similarity of at least ``percent`` / 100.  The steps:
 3. Posting lists with the same smallest document are merged into one neighbourhood, as lists
    of near copies mostly hold the same documents.
 4. The full shingle sets of a neighbourhood are compared by counting common shingles in a
-   matrix product.  A large one is cut into blocks, and each pair of blocks is a task of its
-   own, so no task or result grows with the square of a group.
+   matrix product, one block of documents at a time.  The smallest document takes part in
+   every block, so all that is connected with it there is one component.
+5. Only documents that stayed apart from it still have to meet those of other blocks, which
+   they do by pairs of blocks.  The copies of one text, however many, thus take a time that
+   grows with their number and not with its square.
 
 At a similarity of 0.85, signatures agree in fewer than 15 of 32 places with a probability
 below one in ten million; that is the only way to miss a link.
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
@@ -108,6 +111,12 @@ def _groups(linked: np.ndarray) -> np.ndarray:
         label = lower
 
 
+def _blocks_needed(which: Column | None = None) -> Column:
+    """Aggregate: how many blocks the documents (those that ``which`` holds for) need."""
+    rows = F.lit(True) if which is None else which
+    return F.ceil(F.greatest(F.count_if(rows) / BLOCK_DOCS, F.sum(F.when(rows, F.col("size"))) / BLOCK_SHINGLES))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT
 ) -> DataFrame:
@@ -157,30 +166,40 @@ def near_duplicates(
     ).select("doc", "size", F.col("posting.token").alias("token"))
     smallest = postings.groupBy("token").agg(F.min("doc").alias("around"))
     near = postings.join(smallest, "token").select("around", "doc", "size").distinct().checkpoint()
-    blocks_of = (
-        near.groupBy("around")
-        .agg(F.count("*").alias("docs"), F.sum("size").alias("shingles"))
-        .filter("docs > 1")
-        .select("around", F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    )
-    block = F.pmod(F.xxhash64("doc"), F.col("blocks"))
-    met = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    pairs_of_blocks = (
-        near.join(blocks_of, "around")
-        .select("around", "doc", block.alias("block"), met.alias("other"))
-        .select("around", "doc", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        .join(sets, "doc")
+    blocks_of = near.groupBy("around").agg(_blocks_needed().alias("blocks"), F.count("*").alias("docs")).filter("docs > 1")
+    block = F.array(F.pmod(F.xxhash64("doc"), F.col("blocks")))
+    every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    dealt = near.join(blocks_of, "around").select(
+        "around", "blocks", "doc", F.explode(F.when(F.col("doc") == F.col("around"), every_block).otherwise(block)).alias("block")
     )
 
-    def link(group: pa.Table) -> pa.Table:
-        ids = group["doc"].to_numpy()
+    def compare(group: pa.Table) -> pa.Table:
+        ids, around = group["doc"].to_numpy(), group["around"].to_numpy()
         shingles = [s.values.to_numpy() for s in group["shingles"]]
         common, sizes = _common(shingles), np.array([len(s) for s in shingles])
         first = _groups(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
-        joined = first != np.arange(len(ids))
-        return pa.table({"a": ids[first[joined]], "b": ids[joined]})
-
-    links = pairs_of_blocks.groupBy("around", "low", "high").applyInArrow(link, "a long, b long")
+        apart = ~np.isin(first, first[ids == around])
+        return pa.table(
+            {"around": around, "blocks": group["blocks"], "a": ids[first], "doc": ids, "size": sizes, "apart": apart}
+        )
+
+    compared_as = "around long, blocks long, a long, doc long, size long, apart boolean"
+    compared = dealt.join(sets, "doc").groupBy("around", "block").applyInArrow(compare, compared_as).checkpoint()
+
+    # Blocks of documents that stayed apart come first; each meets all blocks, the others meet only these.
+    unmet = compared.filter("blocks > 1 and doc != around")
+    counts = unmet.groupBy("around").agg(_blocks_needed(F.col("apart")).alias("n_apart"), _blocks_needed(~F.col("apart")).alias("n_joined"))
+    own_block = F.when(F.col("apart"), F.pmod(F.xxhash64("doc"), F.col("n_apart"))).otherwise(
+        F.col("n_apart") + F.pmod(F.xxhash64("doc"), F.col("n_joined"))
+    )
+    met = F.col("n_apart") + F.when(F.col("apart"), F.col("n_joined")).otherwise(0)
+    pairs_of_blocks = (
+        unmet.join(counts.filter("n_apart > 0"), "around")
+        .select("around", "blocks", "doc", own_block.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), met - 1)).alias("other"))
+        .select("around", "blocks", "doc", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
+    late = pairs_of_blocks.join(sets, "doc").groupBy("around", "low", "high").applyInArrow(compare, compared_as)
+    links = compared.union(late).filter("a != doc").select("a", F.col("doc").alias("b"))
     found = components(links)
 
     labels = classes.join(found.withColumnRenamed("id", "class_id"), "class_id", "left").select(
