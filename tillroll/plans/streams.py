@@ -192,16 +192,26 @@ def product_revenue_stream_job(spark: SparkSession, tables_dir: str) -> DataFram
     return latest if latest is not None else T.store(spark, tables_dir)
 
 
-def exactly_once_sales_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed sales written once each: replays and repeated message ids removed."""
+ONCE_SCHEMA = (
+    "kafka_partition int, kafka_offset long, sale_date date, seq long, sale_ts timestamp, "
+    "product_code string, quantity long, amount long, msg_id string"
+)
+
+
+def sales_once_with_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed sales written once each by the exactly-once job, with the broker time of each."""
     work = new_work_dir(spark, "exactly_once_sales")
     runner.finish(jobs.exactly_once_sales_stream_job(
         _feed_stream(spark, tables_dir), f"{work}/sales", f"{work}/quarantine", f"{work}/seen",
         f"{work}/checkpoint",
         state_partitions=_cores(spark)))
-    return _or_empty(spark, jobs.read_exactly_once_sales(spark, f"{work}/sales", f"{work}/seen"),
-                     "kafka_partition int, kafka_offset long, sale_date date, seq long, sale_ts timestamp, "
-                     "product_code string, quantity long, amount long, msg_id string")
+    return _or_empty(spark, jobs.read_exactly_once_sales(spark, f"{work}/sales", f"{work}/seen", more=("kafka_ts",)),
+                     f"{ONCE_SCHEMA}, kafka_ts timestamp")
+
+
+def exactly_once_sales_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed sales written once each: replays and repeated message ids removed."""
+    return sales_once_with_arrival(spark, tables_dir).drop("kafka_ts")
 
 
 def exact_once_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

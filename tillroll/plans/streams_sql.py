@@ -148,3 +148,12 @@ SELECT sale_date, category, sum(amount)::BIGINT AS total_amount FROM enriched GR
 EXACTLY_ONCE_PRODUCT_TOTALS_SQL = EXACTLY_ONCE_CTE + _ONCE_SALES + """
 SELECT sale_date, product_code, sum(amount)::BIGINT AS total_amount, count(*) AS sale_count FROM sales GROUP BY 1, 2
 """
+
+REVENUE_RESTATEMENTS_SQL = EXACTLY_ONCE_CTE + sales_cte(source="tr_events_once", carry=", kafka_ts", lead=",") + """
+SELECT *, (sum(added_amount) OVER (PARTITION BY sale_date ORDER BY arrival_date))::BIGINT AS total_amount
+FROM (
+  SELECT sale_date, CAST(timezone('UTC', kafka_ts) AS DATE) AS arrival_date,
+         count(*) AS added_sales, sum(amount)::BIGINT AS added_amount
+  FROM sales GROUP BY 1, 2
+)
+"""

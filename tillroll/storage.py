@@ -91,6 +91,15 @@ def read_appended(spark: SparkSession, root: str, schema=None, below: int | None
     return reader.parquet(*folders)
 
 
+def read_parts(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The newest complete version of each table that lies directly in ``root``, as one DataFrame."""
+    fs, folder = hadoop_fs(spark, root)
+    names = sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+    newest = [latest_batch(spark, f"{root.rstrip('/')}/{name}") for name in names]
+    folders = [found[1] for found in newest if found]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def merge_state(added: DataFrame, root: str, batch_id: int, keys: list[str], merge: dict) -> DataFrame:
     """Add a batch's rows to a state table and return the whole state, one row a key.
 

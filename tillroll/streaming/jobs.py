@@ -128,7 +128,7 @@ def exactly_once_sales_stream_job(feed_stream: DataFrame, sales_dir: str, quaran
         classified = classify_lines(kept, value_col="record", keep=ARRIVAL + ["msg_id", "record"]).persist()
         rejected = rejected_rows(classified).select(*ARRIVAL, F.col("record").alias("value"), "reason")
         storage.write_batch(rejected, quarantine_dir, batch_id)
-        storage.write_batch(accepted_rows(classified.drop("record")).select(*EXACT_OUTPUT), sales_dir, batch_id)
+        storage.write_batch(accepted_rows(classified.drop("record")).select(*EXACT_OUTPUT, "kafka_ts"), sales_dir, batch_id)
         for cached in (classified, first, rows):
             cached.unpersist()
 
@@ -136,10 +136,10 @@ def exactly_once_sales_stream_job(feed_stream: DataFrame, sales_dir: str, quaran
     return runner.start(writer, checkpoint_dir, trigger, feed_stream.sparkSession, state_partitions)
 
 
-def read_exactly_once_sales(spark, sales_dir: str, seen_dir: str) -> DataFrame | None:
+def read_exactly_once_sales(spark, sales_dir: str, seen_dir: str, more: tuple[str, ...] = ()) -> DataFrame | None:
     """Each sale once: one row a position, and of each message id the earliest arrival only.
 
-    An id whose earliest arrival was no valid sale has none.
+    An id whose earliest arrival was no valid sale has none.  ``more`` can name ``kafka_ts``.
     """
     sales = storage.read_appended(spark, sales_dir)
     if sales is None:
@@ -152,7 +152,8 @@ def read_exactly_once_sales(spark, sales_dir: str, seen_dir: str) -> DataFrame |
         .select("msg_id", "first.kafka_partition", "first.kafka_offset")
     )
     named = sales.join(earliest, ["msg_id", *ARRIVAL[:2]], "left_semi")
-    return named.select(*EXACT_OUTPUT).unionByName(sales.where(F.col("msg_id").isNull()).select(*EXACT_OUTPUT))
+    columns = [*EXACT_OUTPUT, *more]
+    return named.select(*columns).unionByName(sales.where(F.col("msg_id").isNull()).select(*columns))
 
 
 def stream_late_bounded_totals(feed_stream: DataFrame, out_dir: str, state_dir: str, checkpoint_dir: str,
