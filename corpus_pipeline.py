@@ -15,6 +15,9 @@ from tillroll.llm import contamination, neardup, pieces, pseudonyms, quality
 from tillroll.llm.queries import pseudonym_key
 from tillroll.session import new_work_dir, table_path
 
+#: Similarity in percent from which a training corpus keeps only one of two documents.
+NEAR_PERCENT = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that more likely than not are of low quality, as the labels mark it."""
@@ -23,8 +26,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return neardup.one_per_group(docs)
+    """Keep one document of each group of near duplicates, linked from a similarity of 0.8 on."""
+    return neardup.one_per_group(docs, percent=NEAR_PERCENT)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

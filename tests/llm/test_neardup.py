@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import corpus_pipeline
 from tillroll.llm.neardup import near_duplicates, one_per_group
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -85,6 +86,15 @@ def test_one_document_of_each_group_stays_with_its_columns(documents):
     assert sorted(r.doc_id for r in left.collect()) == [1, 2, 4]
 
 
+def test_corpus_keeps_one_of_two_documents_from_a_similarity_of_80_percent(spark, documents):
+    texts = []
+    for pair, new in enumerate((17, 20, 22, 23, 40)):  # of 200 shingles: 0.84, 0.82, 0.80, 0.79 and 0.67
+        words = [f"p{pair}.{k}" for k in range(204)]
+        texts += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join([*words[:-new], *(f"new{k}" for k in range(new))]))]
+    left = corpus_pipeline.keep_one_of_each(spark, documents(texts), "")
+    assert sorted(r.doc_id for r in left.collect()) == [0, 2, 4, 6, 7, 8, 9]
+
+
 def test_odd_documents(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     assert near_duplicates(docs).count() == docs.count()

@@ -6,8 +6,8 @@ their sets have a Jaccard similarity of at least ``percent`` / 100.  The steps:
 1. Each task makes a signature of ``COORDINATES`` minimum hashes per document.  Documents with
    equal sets form one class, and only the class's smallest id goes on.
 2. Signatures are posted under each (coordinate, value).  A document that shares fewer than
-   ``MATCHES`` coordinates with any others can have no partner and drops out.  The rest are
-   kept under their rarest postings only: two signatures that agree in ``MATCHES`` places
+   ``least_matches`` coordinates with any others can have no partner and drops out.  The rest
+   are kept under their rarest postings only: two signatures that agree in that many places
    must meet there.
 3. Posting lists with the same smallest document are merged into one neighbourhood, as lists
    of near copies mostly hold the same documents.
@@ -18,13 +18,14 @@ their sets have a Jaccard similarity of at least ``percent`` / 100.  The steps:
    they do by pairs of blocks.  The copies of one text, however many, thus take a time that
    grows with their number and not with its square.
 
-At a similarity of 0.85, signatures agree in fewer than 15 of 32 places with a probability
-below one in ten million; that is the only way to miss a link.
+``least_matches`` follows from ``percent``: signatures of linked documents agree in fewer places
+with a probability below one in ten million, and that is the only way to miss a link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,9 @@ from tillroll.llm.textarrays import blocks, mix, shingle_sets
 from tillroll.session import checkpoint_root
 
 COORDINATES = 32
-MATCHES = 15
 PERCENT = 85
+#: Accepted probability that the signatures of two linked documents agree in too few places.
+MISS = 1e-7
 
 _rng = np.random.default_rng(851)
 _FACTORS = _rng.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
@@ -47,6 +49,16 @@ BLOCK_DOCS = 1024
 BLOCK_SHINGLES = 1_000_000
 
 
+def least_matches(percent: int) -> int:
+    """How many coordinates two documents with a similarity of ``percent`` / 100 share at least: 15 at 85, 12 at 80."""
+    alike, fewer = percent / 100, 0.0
+    for matches in range(COORDINATES):
+        fewer += comb(COORDINATES, matches) * alike**matches * (1 - alike) ** (COORDINATES - matches)
+        if fewer >= MISS:
+            return max(1, matches)
+    return COORDINATES
+
+
 def _signature(shingles: np.ndarray) -> np.ndarray:
     least = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
     for first in range(0, len(shingles), _AT_ONCE):
@@ -128,6 +140,7 @@ def near_duplicates(
     an id get a null component and are kept.  Other columns of ``docs`` are not read.
     """
     checkpoint_root(docs.sparkSession)
+    matches = least_matches(percent)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = texts.mapInArrow(
         _sign, "doc_id long, n_shingles long, set_a long, set_b long, signature array<long>"
@@ -151,7 +164,7 @@ def near_duplicates(
         posted.join(shared, "token")
         .groupBy("doc", "size")
         .agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("tokens"))
-        .filter(F.size("tokens") >= MATCHES)
+        .filter(F.size("tokens") >= matches)
         .checkpoint()
     )
     sets = (
@@ -162,7 +175,7 @@ def near_duplicates(
     )
 
     postings = own.select(
-        "doc", "size", F.explode(F.slice("tokens", F.lit(1), F.size("tokens") - MATCHES + 1)).alias("posting")
+        "doc", "size", F.explode(F.slice("tokens", F.lit(1), F.size("tokens") - matches + 1)).alias("posting")
     ).select("doc", "size", F.col("posting.token").alias("token"))
     smallest = postings.groupBy("token").agg(F.min("doc").alias("around"))
     near = postings.join(smallest, "token").select("around", "doc", "size").distinct().checkpoint()
@@ -215,7 +228,9 @@ def near_duplicates(
     )
 
 
-def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def one_per_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT
+) -> DataFrame:
     """``docs`` with one document of each near-duplicate component; all its columns stay as they are."""
-    dropped = near_duplicates(docs, id_col, text_col).filter("not kept").select(F.col("doc_id").alias("dropped_id"))
+    dropped = near_duplicates(docs, id_col, text_col, percent).filter("not kept").select(F.col("doc_id").alias("dropped_id"))
     return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
