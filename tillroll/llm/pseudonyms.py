@@ -37,6 +37,8 @@ DATE = (
 )
 CARD = r"(?<![0-9])(?:[0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{13,19})(?![0-9])"
 PERSONAL = "|".join((EMAIL, ADDRESS, PHONE, SOCIAL, DATE, CARD))
+#: Quick to look for, and part of whatever PERSONAL matches: texts without it need no search.
+HINT = r"[0-9]{2}|@|[0-9]\.[0-9]|\+[0-9]"
 
 
 def _feistel(left: Column, right: Column, sizes: tuple[Column, Column], secret: Column) -> Column:
@@ -180,7 +182,7 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     linked.  With ``count_col``, a column of that name gives the number of values replaced.
     """
     text, work = F.col(text_col), F.col(_WORK)
-    found = F.when(text.rlike("[0-9]{2}|@"), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)))
+    found = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)))
     values = F.transform(work, lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
     pieces = F.zip_with(
         F.split(text, PERSONAL, -1), work, lambda gap, v: F.concat(gap, F.coalesce(v["new"], v["old"], F.lit("")))
