@@ -26,7 +26,7 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 PHONE = (
     r"(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{3}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
-    r"|(?<![0-9.-])(?:\+?1[ .-])?[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}(?![0-9])"
+    r"|(?<![0-9.-])(?:\+?1[ .-])?[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}(?![0-9])"
     r"|\+[0-9]{1,3}(?:[ .-]?[0-9]){7,12}(?![0-9])"
 )
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
@@ -35,7 +35,8 @@ DATE = (
     r"|(?<![0-9/])[0-9]{2}/[0-9]{2}/[0-9]{4}(?![0-9/])"
     r"|(?<![0-9.])[0-9]{2}\.[0-9]{2}\.[0-9]{4}(?![0-9]|\.[0-9])"
 )
-CARD = r"(?<![0-9])(?:[0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{13,19})(?![0-9])"
+#: Separated digits stand as 4-4-4-4, 4-6-5 or 4-6-4.
+CARD = r"(?<![0-9])(?:[0-9]{4}([ -])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{4,5})|[0-9]{13,19})(?![0-9])"
 PERSONAL = "|".join((EMAIL, ADDRESS, PHONE, SOCIAL, DATE, CARD))
 #: Quick to look for, and part of whatever PERSONAL matches: texts without it need no search.
 HINT = r"[0-9]{2}|@|[0-9]\.[0-9]|\+[0-9]"
