@@ -4,14 +4,15 @@ Strong findings stand alone: assignments to secret-sounding names, access keys,
 strings.  A credential can also be spread over parts that mean little alone: who (a login
 or access key), the secret itself, and where it is used (an endpoint).  Weak parts are
 joined as intervals, a part with ``REACH`` characters around it, and a weak part is
-reported only if parts of both other sorts lie within its interval.
+reported only if parts of both other sorts reach into its interval.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,10 +41,11 @@ _TYPE = "array<struct<kind:string,start:int,end:int>>"
 def _linked(parts: dict[str, list[tuple[int, int]]]) -> Iterator[tuple[str, int, int]]:
     """Weak parts with both complements in reach; ``parts`` holds sorted spans by sort."""
     starts = {kind: [start for start, _ in spans] for kind, spans in parts.items()}
+    ends = {kind: list(accumulate((end for _, end in spans), max)) for kind, spans in parts.items()}
 
     def near(kind: str, start: int, end: int) -> bool:
-        at = bisect_left(starts[kind], start - REACH)
-        return at < len(starts[kind]) and starts[kind][at] <= end + REACH
+        before = bisect_right(starts[kind], end + REACH)
+        return before > 0 and ends[kind][before - 1] >= start - REACH
 
     for kind, spans in parts.items():
         others = [k for k in parts if k != kind]
