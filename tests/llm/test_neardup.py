@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 import corpus_pipeline
-from tillroll.llm.neardup import near_duplicates, one_per_group
+from tillroll.llm.neardup import _linked, near_duplicates, one_per_group
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -95,6 +97,15 @@ def test_corpus_keeps_one_of_two_documents_from_a_similarity_of_80_percent(spark
     assert sorted(r.doc_id for r in left.collect()) == [0, 2, 4, 6, 7, 8, 9]
 
 
+def test_links_need_enough_shared_coordinates_and_alike_sets():
+    one, other = np.arange(100, dtype=np.int64), np.arange(60, 160, dtype=np.int64)
+    signatures = np.zeros((4, 32), np.int64)
+    signatures[1, 15:] = 1  # 15 coordinates as in the first signature
+    signatures[2, 14:] = 2  # 14
+    linked = _linked([one, one, one, other], signatures, matches=15, percent=85)
+    assert linked.tolist() == [[True, True, False, False], [True, True, False, False], [False, False, True, False], [False, False, False, True]]
+
+
 def test_odd_documents(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     assert near_duplicates(docs).count() == docs.count()

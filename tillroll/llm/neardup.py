@@ -11,8 +11,9 @@ their sets have a Jaccard similarity of at least ``percent`` / 100.  The steps:
    must meet there.
 3. Posting lists with the same smallest document are merged into one neighbourhood, as lists
    of near copies mostly hold the same documents.
-4. The full shingle sets of a neighbourhood are compared by counting common shingles in a
-   matrix product, one block of documents at a time.  The smallest document takes part in
+4. In a neighbourhood, one block of documents at a time, the coordinates that two signatures
+   share are counted.  Pairs with at least ``least_matches`` are confirmed on their full shingle
+   sets, whose common shingles a matrix product counts.  The smallest document takes part in
    every block, so all that is connected with it there is one component.
 5. Only documents that stayed apart from it still have to meet those of other blocks, which
    they do by pairs of blocks.  The copies of one text, however many, thus take a time that
@@ -89,7 +90,10 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, data, offsets in blocks(batch.column(1)):
             sets = list(shingle_sets(data, offsets))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), _lists(sets)], ["doc", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(first, len(sets)), _lists(sets), _lists([_signature(s) for s in sets])],
+                ["doc", "shingles", "signature"],
+            )
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
@@ -112,6 +116,19 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def _linked(sets: list[np.ndarray], signatures: np.ndarray, matches: int, percent: int) -> np.ndarray:
+    """Table of links: pairs that share at least ``matches`` coordinates, confirmed on their full sets."""
+    shared = np.zeros((len(sets), len(sets)), np.int8)
+    for values in signatures.T:
+        shared += values[:, None] == values[None, :]
+    linked = shared >= matches
+    paired = np.flatnonzero(linked.sum(axis=1) > 1)
+    if len(paired):
+        common, sizes = _common([sets[k] for k in paired]), np.array([len(sets[k]) for k in paired])
+        linked[np.ix_(paired, paired)] &= 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    return linked
+
+
 def _groups(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric table of links the first row it is connected with."""
     label = np.arange(len(linked))
@@ -169,7 +186,7 @@ def near_duplicates(
     )
     sets = (
         texts.join(own.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
-        .mapInArrow(_gather, "doc long, shingles array<long>")
+        .mapInArrow(_gather, "doc long, shingles array<long>, signature array<long>")
         .dropDuplicates(["doc"])
         .checkpoint()
     )
@@ -189,8 +206,9 @@ def near_duplicates(
     def compare(group: pa.Table) -> pa.Table:
         ids, around = group["doc"].to_numpy(), group["around"].to_numpy()
         shingles = [s.values.to_numpy() for s in group["shingles"]]
-        common, sizes = _common(shingles), np.array([len(s) for s in shingles])
-        first = _groups(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
+        signatures = group["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+        sizes = np.array([len(s) for s in shingles])
+        first = _groups(_linked(shingles, signatures, matches, percent))
         apart = ~np.isin(first, first[ids == around])
         return pa.table(
             {"around": around, "blocks": group["blocks"], "a": ids[first], "doc": ids, "size": sizes, "apart": apart}
