@@ -1,11 +1,10 @@
-"""Shared fixtures: one local Spark session, the test-table folders and a DuckDB runner."""
+"""Shared fixtures: one local Spark session and the test-table folders."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -56,15 +55,3 @@ def odd_dir(data_root) -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd tables")
     return path
-
-
-def duck(tables_dir: str):
-    """A DuckDB connection with every Parquet table of ``tables_dir`` as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in os.listdir(tables_dir):
-        if name.endswith(".parquet"):
-            con.execute(
-                f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{name}')"
-            )
-    return con

@@ -1,9 +1,11 @@
-"""Comparison helpers for Spark results against expected rows."""
+"""Comparison helpers: Spark results against expected rows, and SQL over the test tables in DuckDB."""
 
 from __future__ import annotations
 
 import math
+import os
 
+import duckdb
 import pandas as pd
 
 
@@ -52,3 +54,15 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]):
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for a, e in zip(actual, expected):
         assert a == e, f"{a} != {e}"
+
+
+def duck(tables_dir: str):
+    """A DuckDB connection with every Parquet table of ``tables_dir`` as a view."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in os.listdir(tables_dir):
+        if name.endswith(".parquet"):
+            con.execute(
+                f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{name}')"
+            )
+    return con

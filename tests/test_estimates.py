@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 
-from conftest import duck
+from helpers import duck
 from tillroll.plans import checks
 from tillroll.plans.sales_sql import SALES_CTE
 

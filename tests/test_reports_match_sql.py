@@ -12,8 +12,7 @@ import os
 
 import pytest
 
-from conftest import duck
-from helpers import assert_same_rows, rows_of, spark_rows
+from helpers import assert_same_rows, duck, rows_of, spark_rows
 from tillroll.plans import checks, checks_sql, jobs, reports, sales_sql, serving, serving_sql
 
 CASES = [

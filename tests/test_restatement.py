@@ -7,8 +7,7 @@ import os
 
 import pytest
 
-from conftest import duck
-from helpers import assert_same_rows, rows_of, spark_rows
+from helpers import assert_same_rows, duck, rows_of, spark_rows
 from tillroll.plans.restatement import read_ledger, revenue_restatement_job, take_in_arrivals
 from tillroll.plans.streams_sql import REVENUE_RESTATEMENTS_SQL
 

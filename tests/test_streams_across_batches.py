@@ -14,8 +14,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import duck
-from helpers import assert_same_rows, rows_of, spark_rows
+from helpers import assert_same_rows, duck, rows_of, spark_rows
 from tillroll import storage
 from tillroll.plans import sales_sql, streams_sql
 from tillroll.plans import tables as T

@@ -12,8 +12,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import duck
-from helpers import assert_same_rows, rows_of, spark_rows
+from helpers import assert_same_rows, duck, rows_of, spark_rows
 from tillroll.plans import sales_sql, streams, streams_sql
 from tillroll.plans.checks_sql import UNWRAP_ENVELOPE_SQL
 
