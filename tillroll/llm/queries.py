@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    alignment,
     chat,
     contamination,
     credentials,
     language,
+    mergeautomaton,
     neardup,
     pieces,
     pseudonyms,
@@ -96,3 +98,24 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, section, first_char, end_char, n_tokens): tokens of every line of every document."""
     return tokencounts.token_counts(_read(spark, tables_dir, "documents"), tokencounts.lines())
+
+
+def merge_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): every document encoded by byte-pair merges, and decoded again."""
+    docs = _read(spark, tables_dir, "documents")
+    encoded = mergeautomaton.encode(docs, mergeautomaton.read_description(), decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256): two tokenizers' tokens of every document."""
+    docs = _read(spark, tables_dir, "documents")
+    aligned = alignment.align(docs, mergeautomaton.read_description(), alignment.read_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = alignment.link_statistics(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
