@@ -12,10 +12,12 @@ import datetime as dt
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.sources.feed import read_sales_stream
 from tillroll.streaming import jobs, runner, state
-from tillroll import storage
+from tillroll import keyed, storage
+from tillroll.keyed import KeyedTable
 from tillroll.streaming import totals as total_streams
 
 T0 = dt.datetime(2025, 3, 3, 8, 0, 0, tzinfo=dt.timezone.utc)
@@ -61,26 +63,27 @@ def test_category_totals_resume_after_restart(spark, dirs):
     out, ckpt = str(root / "out"), str(root / "ckpt")
     runner.finish(total_streams.stream_category_totals(
         read_sales_stream(spark, str(feed)), catalog, out, ckpt, trigger={"availableNow": True}))
-    first = storage.read_latest(spark, out)
+    table = KeyedTable(out, ["sale_date", "category"])
+    first = table.read(spark)
     assert totals_of(first, "category", "total_amount") == [("Coffee", 2500), ("Tea", 3500)]
     land(feed, "part-0002.parquet", [(0, 3, 1, "2025-03-03-3,09:00:00,1,1,2500"),
                                      (0, 4, 1, "junk")])
     runner.finish(total_streams.stream_category_totals(
         read_sales_stream(spark, str(feed)), catalog, out, ckpt, trigger={"availableNow": True}))
-    final = storage.read_latest(spark, out)
+    final = table.read(spark)
     assert totals_of(final, "category", "total_amount") == [("Coffee", 5000), ("Tea", 3500)]
     assert len(storage.complete_batches(spark, out)) == 2
 
 
 def test_replayed_batch_changes_nothing(spark, tmp_path):
     out = str(tmp_path / "store")
-    sink = total_streams.keyed_snapshot_sink(out, ["key"])
+    sink = total_streams.changed_keys_sink(out, ["key"])
     batch = spark.createDataFrame([("a", 1)], "key string, total_amount long")
     sink(batch, 0)
     sink(spark.createDataFrame([("a", 2)], "key string, total_amount long"), 1)
     # A retried batch 1 with other data must not overwrite what batch 1 wrote.
     sink(spark.createDataFrame([("a", 99)], "key string, total_amount long"), 1)
-    assert totals_of(storage.read_latest(spark, out), "key", "total_amount") == [("a", 2)]
+    assert totals_of(KeyedTable(out, ["key"]).read(spark), "key", "total_amount") == [("a", 2)]
 
 
 def test_seeded_totals_are_seeded_once(spark, dirs):
@@ -90,21 +93,22 @@ def test_seeded_totals_are_seeded_once(spark, dirs):
     land(feed, "part-0001.parquet", [(0, 1, 0, "2025-03-03-1,08:00:00,1,1,20")])
     out, ckpt = str(root / "out"), str(root / "ckpt")
     runner.finish(total_streams.stream_seeded_totals(read_sales_stream(spark, str(feed)), opening, out, ckpt))
-    assert totals_of(storage.read_latest(spark, out), "product_code", "total_amount") == [("1", 120), ("9", 40)]
+    table = KeyedTable(out, ["sale_date", "product_code"])
+    assert totals_of(table.read(spark), "product_code", "total_amount") == [("1", 120), ("9", 40)]
+    opening = opening.withColumn("total_amount", F.lit(1_000_000))  # changed before the restart: too late
     land(feed, "part-0002.parquet", [(0, 2, 1, "2025-03-03-2,09:00:00,1,1,5")])
     runner.finish(total_streams.stream_seeded_totals(read_sales_stream(spark, str(feed)), opening, out, ckpt))
-    assert totals_of(storage.read_latest(spark, out), "product_code", "total_amount") == [("1", 125), ("9", 40)]
+    assert totals_of(table.read(spark), "product_code", "total_amount") == [("1", 125), ("9", 40)]
 
 
 def test_idle_key_restarts_from_zero_across_batches(spark, dirs):
     feed, root = dirs
     land(feed, "part-0001.parquet", [(0, 1, 0, "2025-03-03-1,08:00:00,1,1,100")])
     out, ckpt = str(root / "out"), str(root / "ckpt")
-    keep = str(root / "state")
-    runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt, keep))
+    runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt))
     land(feed, "part-0002.parquet", [(0, 2, 30, "2025-03-03-2,08:00:00,1,1,7"),
                                      (0, 3, 31, "2025-03-03-3,09:00:00,1,1,5")])
-    runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt, keep))
+    runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt))
     segments = totals_of(state.read_expiring_totals(spark, out), "total_amount", "expired")
     assert segments == [(12, False), (100, True)]
 
@@ -143,8 +147,8 @@ def test_serving_sinks_follow_the_expiry_timeline(spark, tmp_path):
             running += delta
         sinks.upsert_sink(spark.createDataFrame([("k", running)], "key string, value long"), ups, batch_id,
                           now=at(hours))
-    final_inc = storage.read_latest(spark, inc).collect()
-    final_ups = storage.read_latest(spark, ups).collect()
+    final_inc = sinks.read_store(spark, inc).collect()
+    final_ups = sinks.read_store(spark, ups).collect()
     assert [(r.value, r.expires_at) for r in final_inc] == [(7, at(54))]
     assert [(r.value, r.expires_at) for r in final_ups] == [(157, at(54))]
 
@@ -166,12 +170,12 @@ def test_exactly_once_retry_after_partial_write(spark, dirs):
 
 def test_a_late_sale_joins_two_segments(spark, dirs):
     feed, root = dirs
-    out, ckpt, keep = str(root / "out"), str(root / "ckpt"), str(root / "state")
+    out, ckpt = str(root / "out"), str(root / "ckpt")
     land(feed, "part-0001.parquet", [(0, 1, 0, "2025-03-03-1,08:00:00,1,1,100"), (0, 2, 40, "2025-03-03-2,08:00:00,1,1,7")])
-    runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt, keep))
+    runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt))
     assert totals_of(state.read_expiring_totals(spark, out), "total_amount", "expired") == [(7, False), (100, True)]
     land(feed, "part-0002.parquet", [(1, 1, 20, "2025-03-03-3,08:00:00,1,1,5")])  # from a partition that lags
-    runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt, keep))
+    runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt))
     assert totals_of(state.read_expiring_totals(spark, out), "total_amount", "expired") == [(112, False)]
 
 
@@ -187,6 +191,62 @@ def test_state_is_compacted_and_counts_each_batch_once(spark, tmp_path, monkeypa
     assert sorted(storage.complete_batches(spark, f"{root}/bases")) == [2, 5]
 
 
+def test_idle_segments_leave_the_state(spark, dirs):
+    feed, root = dirs
+    out, ckpt = str(root / "out"), str(root / "ckpt")
+    land(feed, "part-0001.parquet", [(0, k, 0, f"2025-03-{k:02}-1,08:00:00,{k},1,100") for k in range(1, 21)])
+    query = runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt))
+    assert query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"] >= 20
+    land(feed, "part-0002.parquet", [(0, 30, 50, "2025-03-05-1,08:00:00,1,1,7")])
+    query = runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt))
+    assert query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"] <= 2  # the last sale and its timer
+    # A sale of the first hour, two days late: it still counts, and with its own segment.
+    land(feed, "part-0003.parquet", [(1, 1, 1, "2025-03-01-2,08:00:00,1,1,5")])
+    runner.finish(state.stream_expiring_totals(read_sales_stream(spark, str(feed)), out, ckpt))
+    rows = state.read_expiring_totals(spark, out)
+    assert totals_of(rows.where("sale_date = '2025-03-01'"), "total_amount", "expired") == [(105, False)]
+
+
+def test_an_hour_applied_again_changes_no_store(spark, data_root):
+    from tillroll.plans import serving as plans
+    from tillroll.plans import tables as T
+    from tillroll.session import new_work_dir
+    from tillroll.streaming import sinks
+
+    tables = f"{data_root}/sf0.001"
+    jobs_ = [(sinks.increment_sink, plans.hourly_category_deltas), (sinks.upsert_sink, plans.hourly_product_totals)]
+    for sink, hours in jobs_:
+        store, rows = new_work_dir(spark, "replay"), hours(spark, tables).persist()
+        ids = sorted(r[0] for r in rows.select("batch_id").distinct().collect())
+        half = ids[len(ids) // 2]
+        assert sink(rows.where(F.col("batch_id") <= half), store, half, initial=T.store(spark, tables))
+        before = sorted(map(str, sinks.read_store(spark, store).collect()))
+        assert not sink(rows.where(F.col("batch_id") == half), store, half)
+        assert sorted(map(str, sinks.read_store(spark, store).collect())) == before
+        assert sink(rows, store, ids[-1])  # all hours again: only the missing ones are applied
+        whole = new_work_dir(spark, "whole")
+        assert sink(rows, whole, ids[-1], initial=T.store(spark, tables))
+        assert sorted(map(str, sinks.read_store(spark, store).collect())) == sorted(map(str, sinks.read_store(spark, whole).collect()))
+        changes = spark.read.parquet(*storage.complete_batches(spark, whole).values())
+        assert sorted(r[0] for r in changes.select(keyed.BATCH).distinct().collect()) == ids
+        rows.unpersist()
+
+
+def test_keyed_tables_compact_and_remove_only_what_they_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "COMPACT_EVERY", 3)
+    root = str(tmp_path / "table")
+    row = "key string, n long"
+    KeyedTable(root, ["key"]).write(spark.createDataFrame([("old", 0)], row), 0)  # by an earlier run
+    table = KeyedTable(root, ["key"])
+    for batch_id in range(1, 12):
+        changed = spark.createDataFrame([("a", batch_id), (f"b{batch_id}", 1)], row)
+        assert table.write(changed, batch_id) and not table.write(changed, batch_id)
+        rows = {r.key: r.n for r in table.read(spark).collect()}
+        assert rows == {"old": 0, "a": batch_id} | {f"b{k}": 1 for k in range(1, batch_id + 1)}
+    left = sorted(storage.complete_batches(spark, root))
+    assert left[0] == 0 and left[1] > 1 and len(storage.complete_batches(spark, table.bases)) == 2
+
+
 def test_looking_up_the_newest_batch_does_not_touch_the_others(spark, tmp_path, monkeypatch):
     root = str(tmp_path / "table")
     row = spark.createDataFrame([(1,)], "n int").coalesce(1)

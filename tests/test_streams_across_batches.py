@@ -16,10 +16,11 @@ import pytest
 
 from helpers import assert_same_rows, duck, rows_of, spark_rows
 from tillroll import storage
+from tillroll.keyed import KeyedTable
 from tillroll.plans import sales_sql, streams_sql
 from tillroll.plans import tables as T
 from tillroll.sources.feed import read_sales_stream
-from tillroll.streaming import jobs, runner, state
+from tillroll.streaming import jobs, runner, sinks, state
 from tillroll.streaming import totals as total_streams
 
 PIECES = 4
@@ -59,7 +60,7 @@ def test_product_totals(spark, split_feed, tmp_path):
     runner.finish(total_streams.stream_product_totals(stream_of(spark, folder), out, str(tmp_path / "ckpt"),
                                                       state_partitions=4))
     assert len(storage.complete_batches(spark, out)) == len(os.listdir(folder))
-    same(spark, tables, storage.read_latest(spark, out), sales_sql.DAILY_PRODUCT_TOTALS_SQL)
+    same(spark, tables, KeyedTable(out, ["sale_date", "product_code"]).read(spark), sales_sql.DAILY_PRODUCT_TOTALS_SQL)
 
 
 def test_category_increments(spark, split_feed, tmp_path):
@@ -68,7 +69,7 @@ def test_category_increments(spark, split_feed, tmp_path):
     runner.finish(jobs.category_revenue_stream_job(
         stream_of(spark, folder), T.catalog(spark, tables), T.store(spark, tables), store, str(tmp_path / "state"),
         str(tmp_path / "q"), str(tmp_path / "ckpt"), trigger={"availableNow": True}, state_partitions=4))
-    same(spark, tables, jobs.read_store_snapshot(spark, store), streams_sql.CATEGORY_STREAM_STORE_SQL)
+    same(spark, tables, sinks.read_store(spark, store), streams_sql.CATEGORY_STREAM_STORE_SQL)
 
 
 def test_product_store_with_idle_restart(spark, split_feed, tmp_path):
@@ -77,14 +78,14 @@ def test_product_store_with_idle_restart(spark, split_feed, tmp_path):
     runner.finish(jobs.product_revenue_stream_job(
         stream_of(spark, folder), T.store(spark, tables), store, str(tmp_path / "state"),
         str(tmp_path / "q"), str(tmp_path / "ckpt"), trigger={"availableNow": True}, state_partitions=4))
-    same(spark, tables, jobs.read_store_snapshot(spark, store), streams_sql.PRODUCT_STREAM_STORE_SQL)
+    same(spark, tables, sinks.read_store(spark, store), streams_sql.PRODUCT_STREAM_STORE_SQL)
 
 
 def test_idle_segments(spark, split_feed, tmp_path):
     tables, folder = split_feed
     out = str(tmp_path / "out")
     runner.finish(state.stream_expiring_totals(stream_of(spark, folder), out, str(tmp_path / "ckpt"),
-                                               str(tmp_path / "state"), state_partitions=4))
+                                               state_partitions=4))
     same(spark, tables, state.read_expiring_totals(spark, out), streams_sql.IDLE_SEGMENT_TOTALS_SQL)
 
 

@@ -197,23 +197,13 @@ def apply_increments(store: DataFrame, deltas: DataFrame, ttl_seconds: int = TTL
     )
 
 
-def store_history(store: DataFrame, deltas: DataFrame, first_day: dt.date, last_day: dt.date,
-                  ttl_seconds: int = TTL_SECONDS) -> DataFrame:
-    """Live keys of the store at the end of each day while increments are applied.
-
-    For each day D from ``first_day`` to ``last_day``, the store after all batches
-    with ``batch_end <= D + 1 day 00:00`` is taken, and its keys with no expiry or
-    an expiry after that time are returned as ``snapshot_date``, ``key``, ``value``.
+def _with_lives(store: DataFrame, deltas: DataFrame, ttl_seconds: int, how: str) -> DataFrame:
+    """Per key its sorted batches and ``_starts``, the batches that found it missing or expired.
 
-    A key's history is a sequence of lives: the stored key (if any), then a new life
-    each time a batch finds it missing or expired.  A fold over the key's sorted
-    batches records only the start of each new life; every batch is then placed in
-    its life, and a running sum within the life gives the value after each batch.
-    Each state holds until the next and is expanded into the day-end snapshots it
-    spans (an ``explode`` of a date range, no join).  Work per key is linear in the
-    number of batches that touched it.
+    A key's history is a sequence of lives: the stored key (if any), then a new life each time
+    a batch finds it missing or expired.  The fold records only where lives start.
     """
-    joined = _fold_inputs(store, deltas, "full_outer").withColumn(
+    joined = _fold_inputs(store, deltas, how).withColumn(
         "_batches",
         F.coalesce("_batches", F.array().cast("array<struct<batch_end:timestamp,delta:bigint>>")),
     )
@@ -231,33 +221,60 @@ def store_history(store: DataFrame, deltas: DataFrame, first_day: dt.date, last_
           acc -> acc.starts)
         """
     )
-    keyed = joined.select("key", "_value0", "_exp0", "_present", "_batches", lives.alias("_starts"))
-    initial = keyed.select(
-        "key",
-        F.lit(None).cast("timestamp").alias("at"),
-        F.col("_value0").alias("value"),
-        F.col("_exp0").alias("exp"),
-        F.col("_present").alias("exists"),
-    )
+    return joined.select("key", "_value0", "_exp0", "_present", "_batches", lives.alias("_starts"))
+
+
+def _steps(keyed: DataFrame, ttl_seconds: int) -> DataFrame:
+    """(key, at, value, exp): each key after each of its batches, from the output of :func:`_with_lives`."""
     batches = keyed.select(
-        "key", "_value0", "_exp0", "_present", "_starts", F.explode("_batches").alias("b")
+        "key", "_value0", "_exp0", "_starts", F.explode("_batches").alias("b")
     ).select(
-        "key", "_value0", "_exp0", "_present",
+        "key", "_value0", "_exp0",
         F.col("b.batch_end").alias("at"),
         F.col("b.delta").alias("delta"),
         F.array_max(F.filter("_starts", lambda s: s <= F.col("b.batch_end"))).alias("_life"),
     )
     in_life = Window.partitionBy("key", "_life").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     base = F.when(F.col("_life").isNull(), F.coalesce("_value0", F.lit(0))).otherwise(F.lit(0))
-    after = batches.select(
+    return batches.select(
         "key",
         "at",
         (base + F.sum("delta").over(in_life)).alias("value"),
         F.when(F.col("_life").isNull(), F.col("_exp0"))
         .otherwise(F.col("_life") + F.expr(f"INTERVAL {ttl_seconds} SECONDS")).alias("exp"),
-        F.lit(True).alias("exists"),
     )
-    steps = initial.unionByName(after)
+
+
+def increment_steps(store: DataFrame, deltas: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+    """(key, batch_end, value, expires_at): what each batch makes of the keys that it touches.
+
+    The rule is that of :func:`apply_increments`, whose result is the last row of each key.
+    """
+    steps = _steps(_with_lives(store, deltas, ttl_seconds, "left"), ttl_seconds)
+    return steps.toDF("key", "batch_end", "value", "expires_at")
+
+
+def store_history(store: DataFrame, deltas: DataFrame, first_day: dt.date, last_day: dt.date,
+                  ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+    """Live keys of the store at the end of each day while increments are applied.
+
+    For each day D from ``first_day`` to ``last_day``, the store after all batches
+    with ``batch_end <= D + 1 day 00:00`` is taken, and its keys with no expiry or
+    an expiry after that time are returned as ``snapshot_date``, ``key``, ``value``.
+
+    Each state of a key holds until its next batch and is expanded into the day-end
+    snapshots it spans (an ``explode`` of a date range, no join).  Work per key is
+    linear in the number of batches that touched it.
+    """
+    keyed = _with_lives(store, deltas, ttl_seconds, "full_outer")
+    initial = keyed.select(
+        "key",
+        F.lit(None).cast("timestamp").alias("at"),
+        F.col("_value0").alias("value"),
+        F.col("_exp0").alias("exp"),
+        F.col("_present").alias("exists"),
+    )
+    steps = initial.unionByName(_steps(keyed, ttl_seconds).withColumn("exists", F.lit(True)))
     order = Window.partitionBy("key").orderBy(F.col("at").asc_nulls_first())
     spans = steps.withColumn("until", F.lead("at").over(order))
     # Snapshot D is taken at D + 1 day 00:00 UTC.  A state covers the snapshots with

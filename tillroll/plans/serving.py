@@ -10,13 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll import storage
 from tillroll.functions.timecols import floor_to
 from tillroll.session import checkpoint_root, new_work_dir
-from tillroll.sources.store import STORE_SCHEMA
 from tillroll.streaming import sinks
 from tillroll.functions.keys import product_key
 from tillroll.operators import serving, totals
@@ -62,38 +60,58 @@ def serving_vs_recomputed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def increment_sink(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600) -> DataFrame:
     """The store after adding hourly batches of per-day category revenue, in batch order.
 
-    A batch is an hour of broker time and its "now" is the hour's end.  The sink applies all
-    hours in order and writes the store once; a repeated call for the same batch id writes nothing.
+    A batch is an hour of broker time, counted from 1970, and its "now" is the hour's end.
+    Every hour's changes are written under its batch id, so an hour that is applied again
+    changes nothing.
     """
+    store_dir = new_work_dir(spark, "increment_sink")
+    deltas = hourly_category_deltas(spark, tables_dir, batch_seconds).persist()
+    last = deltas.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return T.store(spark, tables_dir)
+    sinks.increment_sink(deltas, store_dir, last, initial=T.store(spark, tables_dir))
+    deltas.unpersist()
+    return sinks.read_store(spark, store_dir)
+
+
+def hourly_category_deltas(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600) -> DataFrame:
+    """(batch_id, batch_end, key, delta): revenue that each hour of broker time adds to a day's category."""
     sales = parse_sales(T.feed(spark, tables_dir), keep=WITH_ARRIVAL)
     deltas = serving.category_batch_deltas(sales, T.catalog(spark, tables_dir), batch_seconds)
-    store_dir = new_work_dir(spark, "increment_sink")
-    sinks.increment_sink(deltas, store_dir, batch_id=0, initial=T.store(spark, tables_dir))
-    return storage.read_latest(spark, store_dir, schema=STORE_SCHEMA)
+    return deltas.withColumn("batch_id", (F.unix_seconds("batch_end") / batch_seconds).cast("long") - 1)
+
+
+def hourly_product_totals(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600) -> DataFrame:
+    """(batch_id, key, value, expires_at): a product's revenue per day as of the end of each hour that adds to it."""
+    sales = parse_sales(T.feed(spark, tables_dir), keep=WITH_ARRIVAL)
+    batch = serving.hourly_batches(F.col("kafka_ts"), batch_seconds)
+    keys = ["sale_date", "product_code"]
+    hours = sales.groupBy(*keys, batch["batch_id"].alias("batch_id"), batch["batch_end"].alias("batch_end")).agg(
+        F.sum("amount").alias("amount")
+    )
+    so_far = Window.partitionBy(*keys).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    return hours.select(
+        "batch_id",
+        product_key(F.col("sale_date"), F.col("product_code")).alias("key"),
+        F.sum("amount").over(so_far).alias("value"),
+        (F.col("batch_end") + F.expr(f"INTERVAL {serving.TTL_SECONDS} SECONDS")).alias("expires_at"),
+    )
 
 
 def upsert_sink(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600) -> DataFrame:
     """The store after overwriting per-day product totals batch by batch.
 
-    After each hourly batch every product key it touched holds the sum of all sales
-    so far and expires 24 hours after the batch end.  The last write of a key is
-    therefore its total over all sales, expiring 24 hours after the last batch that
-    touched it - computed directly as one aggregation.
+    After each hourly batch every product key it touched holds the sum of all sales so far and
+    expires 24 hours after the batch end.  Each hour's totals are written under its batch id.
     """
-    sales = parse_sales(T.feed(spark, tables_dir), keep=WITH_ARRIVAL)
-    batch = serving.hourly_batches(F.col("kafka_ts"), batch_seconds)
-    final = (
-        sales.groupBy("sale_date", "product_code")
-        .agg(F.sum("amount").alias("value"), F.max(batch["batch_end"]).alias("last"))
-        .select(
-            product_key(F.col("sale_date"), F.col("product_code")).alias("key"),
-            "value",
-            (F.col("last") + F.expr(f"INTERVAL {serving.TTL_SECONDS} SECONDS")).alias("expires_at"),
-        )
-    )
     store_dir = new_work_dir(spark, "upsert_sink")
-    sinks.upsert_sink(final, store_dir, batch_id=0, initial=T.store(spark, tables_dir))
-    return storage.read_latest(spark, store_dir, schema=STORE_SCHEMA)
+    totals = hourly_product_totals(spark, tables_dir, batch_seconds).persist()
+    last = totals.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return T.store(spark, tables_dir)
+    sinks.upsert_sink(totals, store_dir, last, initial=T.store(spark, tables_dir))
+    totals.unpersist()
+    return sinks.read_store(spark, store_dir)
 
 
 def daily_store_snapshots(spark: SparkSession, tables_dir: str, batch_seconds: int = 3600) -> DataFrame:

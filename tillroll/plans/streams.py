@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.keyed import KeyedTable
 from tillroll.operators import totals
 from tillroll.operators.enrich import enrich_category
 from tillroll.plans import tables as T
 from tillroll.session import new_work_dir, table_path
 from tillroll.sources.feed import FEED_SCHEMA, read_sales_stream
 from tillroll.streaming import feed as feed_streams
-from tillroll.streaming import jobs, runner, state
+from tillroll.streaming import jobs, runner, sinks, state
 from tillroll import storage
 from tillroll.streaming import totals as total_streams
 
@@ -83,7 +84,7 @@ def stream_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         _feed_stream(spark, tables_dir), T.catalog(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
         state_partitions=_cores(spark),
         trigger={"availableNow": True}))
-    return _or_empty(spark, storage.read_latest(spark, f"{work}/out"), TOTAL_SCHEMAS["category"])
+    return _or_empty(spark, KeyedTable(f"{work}/out", ["sale_date", "category"]).read(spark), TOTAL_SCHEMAS["category"])
 
 
 def stream_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def stream_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     runner.finish(total_streams.stream_product_totals(
         _feed_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
         state_partitions=_cores(spark)))
-    return _or_empty(spark, storage.read_latest(spark, f"{work}/out"), TOTAL_SCHEMAS["product"])
+    return _or_empty(spark, KeyedTable(f"{work}/out", ["sale_date", "product_code"]).read(spark), TOTAL_SCHEMAS["product"])
 
 
 def stream_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def stream_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     runner.finish(total_streams.stream_hourly_revenue(
         _feed_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
         state_partitions=_cores(spark)))
-    return _or_empty(spark, storage.read_latest(spark, f"{work}/out"), "bucket_start timestamp, total_amount long")
+    return _or_empty(spark, KeyedTable(f"{work}/out", ["bucket_start"]).read(spark), "bucket_start timestamp, total_amount long")
 
 
 def stream_category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,14 +131,14 @@ def stream_seeded_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     runner.finish(total_streams.stream_seeded_totals(
         _feed_stream(spark, tables_dir), T.opening(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
         state_partitions=_cores(spark)))
-    return _or_empty(spark, storage.read_latest(spark, f"{work}/out"), TOTAL_SCHEMAS["product"])
+    return _or_empty(spark, KeyedTable(f"{work}/out", ["sale_date", "product_code"]).read(spark), TOTAL_SCHEMAS["product"])
 
 
 def stream_expiring_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product revenue segments cut by 24 idle hours, with whether a later segment followed."""
     work = new_work_dir(spark, "stream_expiring_totals")
     runner.finish(state.stream_expiring_totals(_feed_stream(spark, tables_dir), f"{work}/out",
-                                               f"{work}/checkpoint", f"{work}/state",
+                                               f"{work}/checkpoint",
                                                state_partitions=_cores(spark)))
     return _or_empty(spark, state.read_expiring_totals(spark, f"{work}/out"),
                      "sale_date date, product_code string, segment_start timestamp, total_amount long, "
@@ -167,7 +168,13 @@ def stream_late_bounded_totals_native(spark: SparkSession, tables_dir: str) -> D
     runner.finish(total_streams.stream_product_totals(
         _feed_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
         state_partitions=_cores(spark), lateness="1 day"))
-    return _or_empty(spark, storage.read_latest(spark, f"{work}/out"), TOTAL_SCHEMAS["product"])
+    return _or_empty(spark, KeyedTable(f"{work}/out", ["sale_date", "product_code"]).read(spark), TOTAL_SCHEMAS["product"])
+
+
+def _store(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
+    """The store that a job published; a feed without records leaves it as it was."""
+    written = sinks.store_table(store_dir).newest(spark) >= 0
+    return sinks.read_store(spark, store_dir) if written else T.store(spark, tables_dir)
 
 
 def category_revenue_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,8 +184,7 @@ def category_revenue_stream_job(spark: SparkSession, tables_dir: str) -> DataFra
         _feed_stream(spark, tables_dir), T.catalog(spark, tables_dir), T.store(spark, tables_dir),
         f"{work}/store", f"{work}/state", f"{work}/quarantine", f"{work}/checkpoint",
         state_partitions=_cores(spark), trigger={"availableNow": True}))
-    latest = jobs.read_store_snapshot(spark, f"{work}/store")
-    return latest if latest is not None else T.store(spark, tables_dir)
+    return _store(spark, tables_dir, f"{work}/store")
 
 
 def product_revenue_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,8 +194,7 @@ def product_revenue_stream_job(spark: SparkSession, tables_dir: str) -> DataFram
         _feed_stream(spark, tables_dir), T.store(spark, tables_dir), f"{work}/store", f"{work}/state",
         f"{work}/quarantine", f"{work}/checkpoint",
         state_partitions=_cores(spark), trigger={"availableNow": True}))
-    latest = jobs.read_store_snapshot(spark, f"{work}/store")
-    return latest if latest is not None else T.store(spark, tables_dir)
+    return _store(spark, tables_dir, f"{work}/store")
 
 
 ONCE_SCHEMA = (

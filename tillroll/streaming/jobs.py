@@ -15,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll import storage
 from tillroll.functions.keys import product_key
 from tillroll.functions.timecols import day_start, floor_to
+from tillroll.keyed import KeyedTable
 from tillroll.operators import serving
 from tillroll.operators.enrich import fits_broadcast
 from tillroll.operators.parsing import accepted_rows, classify_lines, rejected_rows, split_leading_envelope
-from tillroll.sources.store import STORE_SCHEMA
 from tillroll.streaming import runner, sinks
-from tillroll.streaming.state import PRODUCT_DAY, touched_segments
+from tillroll.streaming.segments import PRODUCT_DAY, SEGMENT_KEYS, changed_segments, whole_segments
 
 ARRIVAL = ["kafka_partition", "kafka_offset", "kafka_ts"]
 SALE_COLUMNS = ["sale_date", "seq", "sale_ts", "product_code", "quantity", "amount"]
@@ -75,26 +75,38 @@ def product_revenue_stream_job(feed_stream: DataFrame, initial_store: DataFrame,
 
     Per key, sales in broker-time order add to a running total that restarts at 0 when the
     previous sale came more than ``idle_seconds`` earlier.  The store holds the total after
-    the latest sale, and the key expires 24 hours after that sale.  The job refreshes
-    every 5 seconds unless ``trigger`` says otherwise.
+    the latest sale, and the key expires 24 hours after that sale.  Running totals live in
+    the state store until they are idle; ``state_dir`` has the segments published so far.
+    The job refreshes every 5 seconds unless ``trigger`` says otherwise.
     """
+    published = KeyedTable(state_dir, SEGMENT_KEYS)
+    parsed = classify_lines(feed_stream, keep=ARRIVAL + ["value"])
+    rejected = rejected_rows(parsed).select(*ARRIVAL, "value", "reason")
+    changed = changed_segments(accepted_rows(parsed.drop("value")), idle_seconds)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if storage.is_complete(batch.sparkSession, store_dir, batch_id):
+        spark = batch.sparkSession
+        batch = batch.persist()
+        if batch.isEmpty():  # only timers ran
+            batch.unpersist()
             return
-        parsed, sales = _quarantined_and_sales(batch, quarantine_dir, batch_id)
-        segments = touched_segments(sales, state_dir, batch_id, idle_seconds)
-        latest = segments.groupBy(*PRODUCT_DAY).agg(F.max(F.struct("segment", "last_us", "amount")).alias("now"))
+        storage.write_batch(batch.where(F.col("reason").isNotNull()).select(*rejected.columns), quarantine_dir, batch_id)
+        rows = batch.where(F.col("reason").isNull()).select(*changed.columns)
+        published.write(rows, batch_id)
+        # A segment can continue one that has left the state, so totals come from the table, of the days concerned.
+        days = [row[0] for row in rows.select("sale_date").distinct().collect()]
+        history = published.read(spark).where(F.col("sale_date").isin(days)).join(rows.select(*PRODUCT_DAY).distinct(), PRODUCT_DAY, "left_semi")
+        latest = whole_segments(history, idle_seconds).groupBy(*PRODUCT_DAY).agg(F.max_by(F.struct("last_us", "amount"), "segment").alias("now"))
         updates = latest.select(
             product_key(F.col("sale_date"), F.col("product_code")).alias("key"),
             F.col("now.amount").alias("value"),
             F.timestamp_micros(F.col("now.last_us") + serving.TTL_SECONDS * 1_000_000).alias("expires_at"),
         )
         sinks.upsert_sink(updates, store_dir, batch_id, initial=initial_store)
-        parsed.unpersist()
+        batch.unpersist()
 
-    writer = feed_stream.writeStream.foreachBatch(process)
-    return runner.start(writer, checkpoint_dir, trigger or REFRESH, feed_stream.sparkSession, state_partitions)
+    writer = changed.unionByName(rejected, allowMissingColumns=True).writeStream.outputMode("update").foreachBatch(process)
+    return runner.start(writer, checkpoint_dir, trigger or REFRESH, feed_stream.sparkSession, state_partitions, rocksdb=True)
 
 
 EXACT_OUTPUT = ["kafka_partition", "kafka_offset", *SALE_COLUMNS, "msg_id"]
@@ -191,8 +203,3 @@ def stream_late_bounded_totals(feed_stream: DataFrame, out_dir: str, state_dir:
 
     writer = feed_stream.writeStream.foreachBatch(process)
     return runner.start(writer, checkpoint_dir, trigger, feed_stream.sparkSession, state_partitions)
-
-
-def read_store_snapshot(spark, store_dir: str) -> DataFrame | None:
-    """The newest complete serving-store snapshot written by a stream job."""
-    return storage.read_latest(spark, store_dir, schema=STORE_SCHEMA)

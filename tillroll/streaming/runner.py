@@ -6,10 +6,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start(writer: DataStreamWriter, checkpoint_dir: str, trigger: dict | None = None,
-          session: SparkSession | None = None, state_partitions: int | None = None) -> StreamingQuery:
+          session: SparkSession | None = None, state_partitions: int | None = None,
+          rocksdb: bool = False) -> StreamingQuery:
     """Start a query with its checkpoint folder and trigger (default: all available data, then stop).
 
     ``trigger`` takes the keyword arguments of ``DataStreamWriter.trigger``, e.g.
@@ -18,18 +22,21 @@ def start(writer: DataStreamWriter, checkpoint_dir: str, trigger: dict | None =
     ``state_partitions`` sets the number of partitions of the query's shuffles and
     state store.  A streaming query copies the session's settings when it starts
     and its checkpoint keeps the state partitioning for good, so the value is set
-    only while the query starts; the caller's session is left as it was.
+    only while the query starts; the caller's session is left as it was.  ``rocksdb``
+    chooses that state store, which operators with their own state and timers need.
     """
     trigger = trigger or {"availableNow": True}
     writer = writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger)
-    if state_partitions is None or session is None:
-        return writer.start()
-    previous = session.conf.get(SHUFFLE_PARTITIONS)
-    session.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    wanted = {SHUFFLE_PARTITIONS: state_partitions} | ({STATE_STORE: ROCKSDB, CHANGELOG: "true"} if rocksdb else {})
+    wanted = {name: str(value) for name, value in wanted.items() if value is not None and session is not None}
+    previous = {name: session.conf.get(name, None) for name in wanted}
     try:
+        for name, value in wanted.items():
+            session.conf.set(name, value)
         return writer.start()
     finally:
-        session.conf.set(SHUFFLE_PARTITIONS, previous)
+        for name, value in previous.items():
+            session.conf.unset(name) if value is None else session.conf.set(name, value)
 
 
 def finish(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:

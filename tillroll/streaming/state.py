@@ -1,9 +1,7 @@
 """Stream operators that depend on the order of sales or messages, whatever order they arrive in.
 
 A feed can be delivered partition by partition, with one partition hours behind another.
-So a micro-batch never continues from a running result.  It adds its rows, reduced to a few
-per key and time, to a state table, and the results of the keys it touched are derived
-again from their whole history and replace what was published.
+So what a micro-batch publishes can still be joined with, or cut by, what comes later.
 
 * :func:`stream_expiring_totals` cuts each product's revenue wherever sales pause.
 * :func:`stream_dedupe_messages` keeps the first arrival of a message id within a time.
@@ -16,78 +14,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import storage
-from tillroll.functions.timecols import floor_to
+from tillroll.keyed import KeyedTable
 from tillroll.operators.parsing import parse_sales, unwrap_envelope
-from tillroll.streaming import runner
-from tillroll.streaming.totals import keyed_snapshot_sink
+from tillroll.streaming import runner, segments
+from tillroll.streaming.totals import changed_keys_sink
 
-PRODUCT_DAY = ["sale_date", "product_code"]
-
-
-def touched_segments(sales: DataFrame, state_dir: str, batch_id: int, idle_seconds: int) -> DataFrame:
-    """Segments of every (sale_date, product_code) with a sale in this batch, over all batches so far.
-
-    A pause of more than ``idle_seconds`` of broker time between two sales ends a segment.
-    Columns: the key, ``segment`` (counted from 1), first_us, last_us, amount.  The state has
-    a row per key and hour (or ``idle_seconds``, if shorter): a pause within it is never long
-    enough to cut, so a hot product costs one row an hour.
-    """
-    span = max(1, min(3600, idle_seconds))
-    spans = (
-        sales.groupBy(*PRODUCT_DAY, floor_to(F.col("kafka_ts"), span).alias("span"))
-        .agg(
-            F.min(F.unix_micros("kafka_ts")).alias("first_us"),
-            F.max(F.unix_micros("kafka_ts")).alias("last_us"),
-            F.sum("amount").alias("amount"),
-        )
-        .persist()
-    )
-    merge = {"first_us": F.min, "last_us": F.max, "amount": F.sum}
-    state = storage.merge_state(spans, state_dir, batch_id, [*PRODUCT_DAY, "span"], merge)
-    history = state.join(spans.select(*PRODUCT_DAY).distinct(), on=PRODUCT_DAY, how="left_semi")
-    order = Window.partitionBy(*PRODUCT_DAY).orderBy("span")
-    pause = F.col("first_us") - F.lag("last_us").over(order)
-    cut = F.coalesce(pause > idle_seconds * 1_000_000, F.lit(True)).cast("int")
-    segments = (
-        history.withColumn("cut", cut)
-        .withColumn("segment", F.sum("cut").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*PRODUCT_DAY, "segment")
-        .agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), F.sum("amount").alias("amount"))
-        .checkpoint()
-    )
-    spans.unpersist()
-    return segments
-
-
-def stream_expiring_totals(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str, state_dir: str,
+def stream_expiring_totals(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
                            idle: int = 24 * 3600, trigger: dict | None = None,
                            state_partitions: int | None = None) -> StreamingQuery:
     """Running product revenue per day in segments cut by ``idle`` seconds without a sale.
 
-    Each trigger replaces all published segments of the keys it touched, so a late sale that
-    joins two segments leaves none behind.  Read the result with :func:`read_expiring_totals`.
+    Each trigger appends the segments it changed; idle ones leave the state.  Read the result
+    with :func:`read_expiring_totals`.
     """
-    publish = keyed_snapshot_sink(out_dir, PRODUCT_DAY)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if storage.is_complete(batch.sparkSession, out_dir, batch_id):
-            return
-        segments = touched_segments(parse_sales(batch, keep=["kafka_ts"]), state_dir, batch_id, idle)
-        start = F.timestamp_micros("first_us").alias("segment_start")
-        publish(segments.select(*PRODUCT_DAY, start, F.col("amount").alias("total_amount")), batch_id)
-
-    writer = feed_stream.writeStream.foreachBatch(process)
-    return runner.start(writer, checkpoint_dir, trigger, feed_stream.sparkSession, state_partitions)
+    changed = segments.changed_segments(parse_sales(feed_stream, keep=["kafka_ts"]), idle)
+    writer = changed.writeStream.outputMode("update").foreachBatch(changed_keys_sink(out_dir, segments.SEGMENT_KEYS))
+    return runner.start(writer, checkpoint_dir, trigger, feed_stream.sparkSession, state_partitions, rocksdb=True)
 
 
-def read_expiring_totals(spark, out_dir: str) -> DataFrame | None:
+def read_expiring_totals(spark, out_dir: str, idle: int = 24 * 3600) -> DataFrame | None:
     """Published segments with ``expired`` = a later segment of the same key exists."""
-    table = storage.read_latest(spark, out_dir)
-    if table is None:
+    rows = KeyedTable(out_dir, segments.SEGMENT_KEYS).read(spark)
+    if rows is None:
         return None
-    latest = table.groupBy(*PRODUCT_DAY).agg(F.max("segment_start").alias("_last"))
-    return table.join(latest, on=PRODUCT_DAY).select(
-        *PRODUCT_DAY, "segment_start", "total_amount", (F.col("segment_start") < F.col("_last")).alias("expired")
+    last = F.max("segment").over(Window.partitionBy(*segments.PRODUCT_DAY))
+    return segments.whole_segments(rows, idle).select(
+        *segments.PRODUCT_DAY, F.timestamp_micros("first_us").alias("segment_start"), F.col("amount").alias("total_amount"),
+        (F.col("segment") < last).alias("expired"),
     )
 
 

@@ -1,8 +1,8 @@
 """Running totals kept current as the feed streams in.
 
 Totals are Spark streaming aggregations (state in the checkpoint).  In ``update``
-mode each trigger emits only the keys that changed, and the sink merges them into a
-keyed snapshot table; shares and rankings need every key's current total, so they
+mode each trigger emits only the keys that changed, and the sink appends them to a
+keyed table; shares and rankings need every key's current total, so they
 read ``complete``-mode output and recompute the whole table each trigger.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.timecols import day_start, floor_to, utc_date
+from tillroll.keyed import KeyedTable
 from tillroll.operators import shares
 from tillroll.operators.enrich import enrich_category
 from tillroll.operators.parsing import parse_sales
@@ -23,25 +24,15 @@ from tillroll import storage
 REFRESH = {"processingTime": "5 seconds"}
 
 
-def keyed_snapshot_sink(root: str, keys: list[str]):
-    """foreachBatch function merging changed keys into a snapshot table, once per batch id.
+def changed_keys_sink(root: str, keys: list[str]):
+    """foreachBatch function appending the rows of changed keys to a keyed table, once per batch id.
 
-    The new snapshot is the newest complete snapshot before this batch with the
-    batch's rows replacing those of the same keys.
+    Read the table with ``KeyedTable(root, keys).read(spark)``.
     """
+    table = KeyedTable(root, keys)
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        if storage.is_complete(spark, root, batch_id):
-            return
-        previous = storage.read_latest(spark, root, below=batch_id)
-        if previous is None:
-            storage.write_batch(changed, root, batch_id)
-            return
-        changed = changed.persist()
-        kept = previous.join(changed.select(*keys), on=keys, how="left_anti")
-        storage.write_batch(kept.select(*changed.columns).unionByName(changed), root, batch_id)
-        changed.unpersist()
+        table.write(changed, batch_id)
 
     return write
 
@@ -90,7 +81,7 @@ def stream_category_totals(feed_stream: DataFrame, catalog: DataFrame, out_dir:
     enriched = enrich_category(parse_sales(feed_stream), catalog.persist())
     sums = daily_sums(enriched, ["category"], lateness)
     writer = sums.writeStream.outputMode("update").foreachBatch(
-        keyed_snapshot_sink(out_dir, ["sale_date", "category"])
+        changed_keys_sink(out_dir, ["sale_date", "category"])
     )
     return runner.start(writer, checkpoint_dir, trigger or REFRESH,
                         feed_stream.sparkSession, state_partitions)
@@ -102,7 +93,7 @@ def stream_product_totals(feed_stream: DataFrame, out_dir: str, checkpoint_dir:
     """Cumulative revenue per (sale_date, product_code), no menu join; emits changed keys."""
     sums = daily_sums(parse_sales(feed_stream), ["product_code"], lateness)
     writer = sums.writeStream.outputMode("update").foreachBatch(
-        keyed_snapshot_sink(out_dir, ["sale_date", "product_code"])
+        changed_keys_sink(out_dir, ["sale_date", "product_code"])
     )
     return runner.start(writer, checkpoint_dir, trigger,
                         feed_stream.sparkSession, state_partitions)
@@ -118,7 +109,7 @@ def stream_hourly_revenue(feed_stream: DataFrame, out_dir: str, checkpoint_dir:
         .agg(F.sum("amount").alias("total_amount"))
     )
     writer = sums.writeStream.outputMode("update").foreachBatch(
-        keyed_snapshot_sink(out_dir, ["bucket_start"])
+        changed_keys_sink(out_dir, ["bucket_start"])
     )
     return runner.start(writer, checkpoint_dir, trigger,
                         feed_stream.sparkSession, state_partitions)
@@ -152,29 +143,16 @@ def stream_seeded_totals(feed_stream: DataFrame, opening: DataFrame, out_dir: st
                          trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Per-day product revenue that starts from saved opening totals.
 
-    The stream keeps the running sum of its own sales per key; the sink adds the
-    key's opening total when it publishes.  The first batch also publishes every
-    opening key, so keys with no sale appear with their opening total.  A restart
-    continues from the checkpoint's batch ids and never seeds again.
+    The opening totals enter the stream's state as its first rows.  At the first start they are
+    saved beside the output, and the stream reads that copy as a second source; its checkpoint
+    remembers that they were read.  A restart goes on from the state, whatever ``opening`` is by then.
     """
-    seed = opening.groupBy("sale_date", "product_code").agg(F.sum("total_amount").alias("_opening"))
-    sums = daily_sums(parse_sales(feed_stream), ["product_code"])
+    spark = feed_stream.sparkSession
+    saved = f"{out_dir.rstrip('/')}/opening"
+    seed = opening.groupBy("sale_date", "product_code").agg(F.sum("total_amount").alias("amount"))
+    storage.write_batch(seed, saved, 0)
+    seeds = spark.readStream.schema(seed.schema).parquet(storage.latest_batch(spark, saved)[1])
     keys = ["sale_date", "product_code"]
-    merge = keyed_snapshot_sink(out_dir, keys)
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        published = (
-            changed.join(seed, on=keys, how="left")
-            .select(*keys, (F.col("total_amount") + F.coalesce("_opening", F.lit(0))).alias("total_amount"))
-        )
-        if storage.latest_batch(spark, out_dir, below=batch_id) is None:
-            untouched = seed.join(changed.select(*keys), on=keys, how="left_anti").select(
-                *keys, F.col("_opening").alias("total_amount")
-            )
-            published = published.unionByName(untouched)
-        merge(published, batch_id)
-
-    writer = sums.writeStream.outputMode("update").foreachBatch(write)
-    return runner.start(writer, checkpoint_dir, trigger,
-                        feed_stream.sparkSession, state_partitions)
+    rows = parse_sales(feed_stream).select(*keys, "amount").unionByName(seeds.select(*keys, "amount"))
+    writer = daily_sums(rows, ["product_code"]).writeStream.outputMode("update").foreachBatch(changed_keys_sink(out_dir, keys))
+    return runner.start(writer, checkpoint_dir, trigger, spark, state_partitions)
