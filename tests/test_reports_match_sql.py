@@ -13,7 +13,7 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck, rows_of, spark_rows
-from tillroll.plans import checks, checks_sql, jobs, reports, sales_sql, serving, serving_sql
+from tillroll.plans import checks, checks_sql, jobs, menus, reports, sales_sql, serving, serving_sql, streams_sql
 
 CASES = [
     (reports.parse_sales, sales_sql.PARSE_SALES_SQL),
@@ -49,6 +49,9 @@ CASES = [
     (reports.till_silence_by_day, sales_sql.TILL_SILENCE_SQL),
     (reports.product_quantity_totals, sales_sql.PRODUCT_QUANTITY_SQL),
     (reports.mispriced_sales, sales_sql.MISPRICED_SALES_SQL),
+    (reports.till_refund_pairs, sales_sql.TILL_REFUND_PAIRS_SQL),
+    (menus.menu_history_job, checks_sql.MENU_HISTORY_SQL),
+    (jobs.feed_audit_job, streams_sql.FEED_AUDIT_SQL),
     (reports.unwrap_envelope, checks_sql.UNWRAP_ENVELOPE_SQL),
     (checks.dedupe_messages, checks_sql.FIRST_ARRIVAL_PER_MESSAGE_SQL),
     (checks.envelope_id_conflicts, checks_sql.ENVELOPE_ID_CONFLICTS_SQL),

@@ -207,6 +207,35 @@ def test_idle_segments_leave_the_state(spark, dirs):
     assert totals_of(rows.where("sale_date = '2025-03-01'"), "total_amount", "expired") == [(105, False)]
 
 
+def test_a_new_menu_applies_from_its_date_without_a_restart(spark, dirs):
+    from tillroll.plans.menus import take_in_menu
+    from tillroll.streaming import datedmenu
+
+    feed, root = dirs
+    menu, out = str(root / "menu"), str(root / "out")
+
+    def take_in(day, *lines):
+        take_in_menu(spark.createDataFrame([(line,) for line in lines], "line string"), menu, dt.date(2025, 3, day))
+
+    def revenue():
+        return totals_of(datedmenu.read_dated_revenue(spark, out).selectExpr("day(sale_date) AS day", "category", "total_amount"),
+                         "day", "category", "total_amount")
+
+    take_in(1, "Tea,1", "Coffee,2")
+    land(feed, "part-0001.parquet", [(0, 1, 0, "2025-03-03-1,08:00:00,1,1,10"), (0, 2, 0, "2025-03-05-1,08:00:00,1,1,20")])
+    query = datedmenu.dated_category_revenue(read_sales_stream(spark, str(feed)), menu, out, str(root / "ckpt"),
+                                             trigger={"processingTime": "1 second"}, state_partitions=2)
+    try:
+        query.processAllAvailable()
+        assert revenue() == [(3, "Tea", 10), (5, "Tea", 20)]
+        take_in(4, "Drinks,1", "junk")
+        land(feed, "part-0002.parquet", [(0, 3, 1, "2025-03-06-1,08:00:00,1,1,5"), (0, 4, 1, "2025-03-06-2,08:00:00,2,1,5")])
+        query.processAllAvailable()
+        assert revenue() == [(3, "Tea", 10), (5, "Drinks", 20), (6, "Drinks", 5)]
+    finally:
+        query.stop()
+
+
 def test_an_hour_applied_again_changes_no_store(spark, data_root):
     from tillroll.plans import serving as plans
     from tillroll.plans import tables as T

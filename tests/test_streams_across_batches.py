@@ -20,11 +20,25 @@ from tillroll.keyed import KeyedTable
 from tillroll.plans import sales_sql, streams_sql
 from tillroll.plans import tables as T
 from tillroll.sources.feed import read_sales_stream
-from tillroll.streaming import jobs, runner, sinks, state
+from tillroll.streaming import hours, jobs, runner, sinks, state
 from tillroll.streaming import totals as total_streams
 
 PIECES = 4
 
+#: Sales that no other sale, arrived by then, had made too late by a day.
+IN_TIME_SQL = sales_sql.SALES_CTE + """
+, timed AS (
+  SELECT *, max(coalesce(sale_ts, sale_date)) OVER (ORDER BY arrival RANGE UNBOUNDED PRECEDING) AS latest FROM sales
+)
+SELECT sale_date, product_code, sum(amount)::BIGINT AS total_amount FROM timed
+WHERE latest < sale_date + INTERVAL 2 DAY GROUP BY ALL
+"""
+
+
+def _by_key(frame):
+    dates = frame["sale_date"].astype("datetime64[s]").astype(str)
+    return zip(zip(dates, frame["product_code"], strict=True), frame["total_amount"], strict=True)
+
 
 @pytest.fixture(scope="module", params=["in order", "latest first", "by partition"])
 def split_feed(request, data_root, tmp_path_factory):
@@ -97,6 +111,35 @@ def test_late_bounded_totals(spark, split_feed, tmp_path):
     same(spark, tables, storage.read_latest(spark, out), streams_sql.LATE_BOUNDED_TOTALS_SQL)
 
 
+def test_sums_bounded_by_the_watermark_lose_only_late_sales(spark, split_feed, tmp_path, request):
+    tables, folder = split_feed
+    if "in order" not in request.node.callspec.id:
+        pytest.skip("late is what comes after a newer sale; only this order follows arrival")
+    out = str(tmp_path / "out")
+    runner.finish(total_streams.stream_product_totals(
+        stream_of(spark, folder), out, str(tmp_path / "ckpt"), state_partitions=4, lateness="1 day"))
+    published = dict(_by_key(KeyedTable(out, ["sale_date", "product_code"]).read(spark).toPandas()))
+    in_time, all_sales = (dict(_by_key(duck(tables).execute(sql).df())) for sql in (IN_TIME_SQL, sales_sql.DAILY_PRODUCT_TOTALS_SQL))
+    assert in_time.keys() <= published.keys() <= all_sales.keys()
+    assert all(in_time.get(k, 0) <= total <= all_sales[k] for k, total in published.items())
+
+
+def test_closed_hours_are_written_once(spark, split_feed, tmp_path, request):
+    tables, folder = split_feed
+    if "in order" not in request.node.callspec.id:
+        pytest.skip("late is what comes after a newer sale; only this order follows arrival")
+    out, late = str(tmp_path / "out"), str(tmp_path / "late")
+    runner.finish(hours.closed_hour_revenue(stream_of(spark, folder), out, late, str(tmp_path / "ckpt"), state_partitions=4))
+    written = storage.read_appended(spark, out).toPandas()
+    assert written["bucket_start"].is_unique
+    whole = duck(tables).execute(streams_sql.CLOSED_HOURS_SQL).df().set_index("bucket_start")["total_amount"]
+    set_aside = storage.read_appended(spark, late).toPandas()
+    assert len(set_aside)
+    missing = set_aside.groupby(set_aside["sale_ts"].dt.floor("h"))["amount"].sum()
+    counted = written.set_index("bucket_start")["total_amount"]
+    assert counted.add(missing, fill_value=0).astype(int).to_dict() == whole.astype(int).to_dict()
+
+
 def test_exactly_once_sales(spark, split_feed, tmp_path):
     tables, folder = split_feed
     runner.finish(jobs.exactly_once_sales_stream_job(

@@ -31,6 +31,8 @@ CASES = [
     (streams.category_revenue_stream_job, streams_sql.CATEGORY_STREAM_STORE_SQL),
     (streams.product_revenue_stream_job, streams_sql.PRODUCT_STREAM_STORE_SQL),
     (streams.exactly_once_sales_stream_job, streams_sql.EXACTLY_ONCE_SALES_SQL),
+    (streams.dated_menu_revenue_stream_job, streams_sql.DATED_CATEGORY_TOTALS_SQL),
+    (streams.closed_hour_revenue_stream_job, streams_sql.CLOSED_HOURS_SQL),
     (streams.exact_once_category_totals, streams_sql.EXACTLY_ONCE_CATEGORY_TOTALS_SQL),
     (streams.exact_once_product_totals, streams_sql.EXACTLY_ONCE_PRODUCT_TOTALS_SQL),
 ]

@@ -31,7 +31,7 @@ def catalog_bad_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("line").rlike(r"^\s*$"), F.lit("blank"))
         .when(code.isNull() | (code == ""), F.lit("no_code"))
         .when(code == "product_code", F.lit("header"))
-        .when(~code.rlike("^[0-9]+$"), F.lit("code_not_digits"))
+        .when(~code.rlike(r"^[0-9]+\z"), F.lit("code_not_digits"))
         .when(category == "", F.lit("empty_category"))
     )
     return lines.select("line", reason.alias("reason")).where(F.col("reason").isNotNull())

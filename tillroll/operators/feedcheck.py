@@ -7,7 +7,7 @@ one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.timecols import day_start, seconds_between, utc_date
@@ -72,6 +72,55 @@ def partition_offset_gaps(feed: DataFrame) -> DataFrame:
     )
 
 
+#: Offsets looked at together when gaps are measured; a topic partition has many such ranges.
+OFFSET_RANGE = 1_000_000
+
+
+def skipped_before(positions: DataFrame) -> DataFrame:
+    """(kafka_partition, kafka_offset, missing): how many offsets are missing right before each one that is there.
+
+    ``positions`` has each position once.  Nothing is missing before a partition's first offset.
+    """
+    spans = positions.select(*POSITION, F.floor(F.col("kafka_offset") / OFFSET_RANGE).alias("span"))
+    topic = Window.partitionBy("kafka_partition").orderBy("span")
+    last = spans.groupBy("kafka_partition", "span").agg(F.max("kafka_offset").alias("last"))  # one row a range
+    earlier = last.select("kafka_partition", "span", F.lag("last").over(topic).alias("earlier"))
+    inside = F.lag("kafka_offset").over(Window.partitionBy("kafka_partition", "span").orderBy("kafka_offset"))
+    return (
+        spans.withColumn("before", inside)
+        .join(earlier, ["kafka_partition", "span"])
+        .select(*POSITION, F.coalesce(F.col("kafka_offset") - F.coalesce("before", "earlier") - 1, F.lit(0)).alias("missing"))
+    )
+
+
+def feed_audit(classified: DataFrame) -> DataFrame:
+    """Per arrival day, what became of the landed rows: copies, repeats, rejected lines or sales.
+
+    ``classified`` has a row for each landed one: position, kafka_ts, the ``msg_id`` of its
+    envelope, and ``reason`` and ``amount`` of its record.  Of rows at one position all but one
+    are copies.  Of a message id all but the earliest arrival are repeats.
+    """
+    records = classified.groupBy(*POSITION).agg(
+        F.count(F.lit(1)).alias("landed"), *(F.any_value(c).alias(c) for c in ("kafka_ts", "msg_id", "reason", "amount"))
+    ).checkpoint()  # read three times
+    arrival = F.min(F.struct("kafka_ts", *POSITION)).alias("first")
+    first = records.where(F.col("msg_id").isNotNull()).groupBy("msg_id").agg(arrival).select(
+        "first.kafka_partition", "first.kafka_offset", F.lit(True).alias("is_first")
+    )
+    repeat = F.col("msg_id").isNotNull() & F.col("is_first").isNull()
+    sale = ~repeat & F.col("reason").isNull()
+    judged = records.join(first, POSITION, "left").join(skipped_before(records.select(*POSITION)), POSITION)
+    return judged.groupBy(utc_date(F.col("kafka_ts")).alias("arrival_date")).agg(
+        F.sum("landed").alias("landed"),
+        F.sum(F.col("landed") - 1).alias("copies"),
+        F.count_if(repeat).alias("repeats"),
+        F.count_if(~repeat & F.col("reason").isNotNull()).alias("rejected"),
+        F.count_if(sale).alias("sales"),
+        F.coalesce(F.sum(F.when(sale, F.col("amount"))), F.lit(0)).alias("total_amount"),
+        F.sum("missing").alias("missing"),
+    )
+
+
 def envelope_id_conflicts(unwrapped: DataFrame) -> DataFrame:
     """Message ids seen at two or more positions, and whether their records differ.
 

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A record key that names a terminal, e.g. ``store-0042/pos-3``.
-TILL = "^store-[0-9]+/pos-[0-9]+$"
+TILL = r"^store-[0-9]+/pos-[0-9]+\z"
 UNKNOWN_STORE = "unknown"
 
 
 def _names_till(key: Column) -> Column:
-    # Without the second test, $ would also match before a final line break.
-    return F.coalesce(key.rlike(TILL) & ~key.endswith("\n"), F.lit(False))
+    return F.coalesce(key.rlike(TILL), F.lit(False))
 
 
 def store_daily_revenue(sales: DataFrame) -> DataFrame:
@@ -39,6 +38,20 @@ def till_silence(sales: DataFrame) -> DataFrame:
     )
 
 
+def till_refund_pairs(sales: DataFrame, within_seconds: int = 300) -> DataFrame:
+    """Sales followed within ``within_seconds`` by an equal one at the same till, and that next sale.
+
+    Equal sales agree in till, product, quantity and amount.  Rows that agree in time and ``seq``
+    as well are one sale sent again.  A missing quantity or seq is a value of its own.
+    """
+    equal = ["till", "product_code", "quantity", "amount"]
+    timed = sales.where(_names_till(F.col("msg_key")) & F.col("sale_ts").isNotNull()).withColumnRenamed("msg_key", "till")
+    in_order = Window.partitionBy(*equal).orderBy("sale_ts", F.col("seq").asc_nulls_first())
+    once = timed.select(*equal, "sale_ts", "seq").distinct()
+    followed = once.withColumns({"next_ts": F.lead("sale_ts").over(in_order), "next_seq": F.lead("seq").over(in_order)})
+    return followed.where(F.unix_micros("next_ts") - F.unix_micros("sale_ts") <= within_seconds * 1_000_000)
+
+
 def product_quantities(sales: DataFrame) -> DataFrame:
     """Units sold per (sale_date, product_code); null if no sale of the day has a valid quantity."""
     return sales.groupBy("sale_date", "product_code").agg(F.sum("quantity").alias("total_quantity"))

@@ -129,3 +129,33 @@ SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset
        timezone('UTC', kafka_ts) AS kafka_ts, msg_key, value, CAST(timezone('UTC', kafka_ts) AS DATE) AS arrival_date
 FROM tr_events
 """
+
+MENU_HISTORY_CTE = r"""
+WITH files AS (
+  SELECT file_date, row_number() OVER (ORDER BY file_date) AS number, lead(file_date) OVER (ORDER BY file_date) AS next_date
+  FROM (SELECT DISTINCT file_date FROM menu_files)
+), menu_fields AS (
+  SELECT file_date, trim(split_part(line, ',', 1), E' \t\r\n') AS category, trim(split_part(line, ',', 2), E' \t\r\n') AS product_code
+  FROM menu_files WHERE contains(line, ',')
+), menu_listed AS (
+  SELECT *, translate(category, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
+  FROM menu_fields WHERE category <> '' AND regexp_full_match(product_code, '[0-9]+')
+), menu_names AS (
+  SELECT file_date, folded, category AS name FROM menu_listed GROUP BY file_date, folded, category
+  QUALIFY row_number() OVER (PARTITION BY file_date, folded ORDER BY count(*) DESC, category) = 1
+), menus AS (
+  SELECT file_date, product_code, name AS category FROM menu_listed JOIN menu_names USING (file_date, folded)
+  GROUP BY file_date, product_code, name
+  QUALIFY row_number() OVER (PARTITION BY file_date, product_code ORDER BY count(*) DESC, name) = 1
+), menu_runs AS (
+  SELECT *, number - row_number() OVER (PARTITION BY product_code, category ORDER BY number) AS run
+  FROM menus JOIN files USING (file_date)
+), history AS (
+  SELECT product_code, category, min(file_date) AS valid_from, arg_max(coalesce(next_date, DATE '9999-12-31'), number) AS ends
+  FROM menu_runs GROUP BY product_code, category, run
+)
+"""
+
+MENU_HISTORY_SQL = MENU_HISTORY_CTE + """
+SELECT product_code, category, valid_from, nullif(ends, DATE '9999-12-31') AS valid_to FROM history
+"""

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tillroll import storage
 from tillroll.functions.timecols import utc_date, utc_hour
 from tillroll.operators import catalog as catalog_ops
-from tillroll.operators import serving, shares, totals
-from tillroll.operators.parsing import classify_lines
+from tillroll.operators import feedcheck, serving, shares, totals
+from tillroll.operators.parsing import classify_lines, split_leading_envelope
 from tillroll.plans import tables as T
 from tillroll.session import new_work_dir
 from tillroll.sources.menu import read_catalog
@@ -105,6 +105,38 @@ def sales_log_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None
     return run_sales_backfill(spark, T.feed(spark, tables_dir), out_dir).sales
 
 
+def business_day_sales(spark: SparkSession, sales_dir: str, as_of=None) -> DataFrame:
+    """Sales of one business day from the newest backfill in ``sales_dir``; only that day's files are read.
+
+    The default is the latest day; its date comes from the names of the table's partitions.
+    """
+    found = storage.latest_batch(spark, sales_dir)
+    if found is None:
+        return spark.createDataFrame([], BACKFILL_SCHEMA).select(*SALE_OUTPUT)
+    days = storage.part_names(spark, f"{found[1]}/outcome=accepted")
+    as_of = as_of or max((name.partition("=")[2] for name in days), default=None)
+    return _backfill_tables(spark, found[1])[0].where(F.col("sale_date") == F.lit(as_of).cast("date"))
+
+
+def feed_audit_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write what became of every landed row, by arrival day; returns the written rows.
+
+    The table is only published if its groups add up to the rows of the feed.
+    """
+    out_dir = out_dir or new_work_dir(spark, "feed_audit_job")
+    rows = split_leading_envelope(T.feed(spark, tables_dir))
+    audit = feedcheck.feed_audit(classify_lines(rows, value_col="record", keep=[*QUARANTINE_OUTPUT[:3], "msg_id"]))
+
+    def check(written: DataFrame) -> None:
+        groups = F.col("copies") + F.col("repeats") + F.col("rejected") + F.col("sales")
+        landed, accounted = written.agg(F.sum("landed"), F.sum(groups)).first()
+        wanted = T.feed(spark, tables_dir).count()
+        if (landed or 0, accounted or 0) != (wanted, wanted):
+            raise RuntimeError(f"the audit accounts for {accounted} of {wanted} landed rows")
+
+    return spark.read.schema(audit.schema).parquet(storage.write_checked_run(audit, out_dir, check))
+
+
 def run_catalog_load(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
     """Write the menu as a typed (category, product_code) table; return it and the skipped-line count.
 

@@ -15,8 +15,9 @@ from tillroll.operators import forecast, running, shares, shops, totals
 from tillroll.operators.parsing import parse_sales as _parse_sales
 from tillroll.operators.parsing import rejected_lines as _rejected_lines
 from tillroll.operators.parsing import unwrap_envelope as _unwrap_envelope
+from tillroll.plans import jobs
 from tillroll.plans import tables as T
-from tillroll.session import checkpoint_root
+from tillroll.session import checkpoint_root, new_work_dir
 
 SALE_OUTPUT = ["kafka_partition", "kafka_offset", "sale_date", "seq", "sale_ts",
                "product_code", "quantity", "amount"]
@@ -48,9 +49,16 @@ def enrich_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_business_day(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Sales of one business day (default: the latest day with a sale)."""
-    as_of = as_of or T.latest_sale_date(spark, tables_dir)
-    return totals.filter_business_day(T.sales(spark, tables_dir), as_of).select(*SALE_OUTPUT)
+    """Sales of one business day (default: the latest day with a sale).
+
+    Which day is the latest shows only once all lines are parsed.  So without ``as_of`` they are
+    parsed into typed sales by day, of which one day is read.
+    """
+    if as_of:
+        return totals.filter_business_day(T.sales(spark, tables_dir), as_of).select(*SALE_OUTPUT)
+    sales_dir = new_work_dir(spark, "filter_business_day")
+    jobs.sales_log_backfill(spark, tables_dir, sales_dir)
+    return jobs.business_day_sales(spark, sales_dir)
 
 
 def daily_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,6 +248,11 @@ def till_silence_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shops.till_silence(_sales_with_keys(spark, tables_dir))
 
 
+def till_refund_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales followed within five minutes by an equal one at the same till: possible double bookings."""
+    return shops.till_refund_pairs(_sales_with_keys(spark, tables_dir))
+
+
 def product_quantity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units sold per business day and product."""
     return shops.product_quantities(T.sales(spark, tables_dir))

@@ -307,3 +307,13 @@ SELECT kafka_partition, kafka_offset, sale_date, product_code, quantity, amount,
 FROM sales JOIN usual USING (product_code)
 WHERE amount::HUGEINT <> quantity::HUGEINT * usual_price::HUGEINT
 """
+
+TILL_REFUND_PAIRS_SQL = sales_cte(carry=", msg_key") + r"""
+, once AS (
+  SELECT DISTINCT msg_key AS till, product_code, quantity, amount, sale_ts, seq FROM sales
+  WHERE regexp_full_match(msg_key, 'store-[0-9]+/pos-[0-9]+') AND sale_ts IS NOT NULL
+)
+SELECT *, lead(sale_ts) OVER equal AS next_ts, lead(seq) OVER equal AS next_seq
+FROM once WINDOW equal AS (PARTITION BY till, product_code, quantity, amount ORDER BY sale_ts, seq NULLS FIRST)
+QUALIFY next_ts - sale_ts <= INTERVAL 5 MINUTE
+"""

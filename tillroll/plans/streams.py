@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tillroll.keyed import KeyedTable
 from tillroll.operators import totals
 from tillroll.operators.enrich import enrich_category
+from tillroll.plans import menus
 from tillroll.plans import tables as T
 from tillroll.session import new_work_dir, table_path
 from tillroll.sources.feed import FEED_SCHEMA, read_sales_stream
 from tillroll.streaming import feed as feed_streams
-from tillroll.streaming import jobs, runner, sinks, state
+from tillroll.streaming import datedmenu, hours, jobs, runner, sinks, state
 from tillroll import storage
 from tillroll.streaming import totals as total_streams
 
@@ -231,3 +232,22 @@ def exact_once_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame
     return sales.groupBy("sale_date", "product_code").agg(
         F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("sale_count")
     )
+
+
+def dated_menu_revenue_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per day and category, each sale under the category its product had on that day."""
+    work = new_work_dir(spark, "dated_menu_revenue")
+    menus.menu_history_job(spark, tables_dir, f"{work}/menu")
+    runner.finish(datedmenu.dated_category_revenue(
+        _feed_stream(spark, tables_dir), f"{work}/menu", f"{work}/out", f"{work}/checkpoint",
+        trigger={"availableNow": True}, state_partitions=_cores(spark)))
+    return _or_empty(spark, datedmenu.read_dated_revenue(spark, f"{work}/out"), TOTAL_SCHEMAS["category"])
+
+
+def closed_hour_revenue_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of each complete hour, written once; hours that may still get sales are left out."""
+    work = new_work_dir(spark, "closed_hour_revenue")
+    runner.finish(hours.closed_hour_revenue(
+        _feed_stream(spark, tables_dir), f"{work}/out", f"{work}/late", f"{work}/checkpoint",
+        state_partitions=_cores(spark)))
+    return _or_empty(spark, storage.read_appended(spark, f"{work}/out"), "bucket_start timestamp, total_amount long")

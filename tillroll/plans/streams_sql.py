@@ -3,6 +3,7 @@
 A stream's final table must equal a batch statement over the same landed feed.
 """
 
+from tillroll.plans.checks_sql import MENU_HISTORY_CTE
 from tillroll.plans.sales_sql import SALES_CTE, sales_cte
 from tillroll.plans.serving_sql import KEYED_TOTALS_CTE
 
@@ -157,3 +158,39 @@ FROM (
   FROM sales GROUP BY 1, 2
 )
 """
+
+DATED_CATEGORY_TOTALS_SQL = SALES_CTE + MENU_HISTORY_CTE.replace("WITH files", ", files", 1) + """
+SELECT sale_date, category, sum(amount)::BIGINT AS total_amount
+FROM sales JOIN history USING (product_code)
+WHERE valid_from <= sale_date AND sale_date < ends
+GROUP BY ALL
+"""
+
+CLOSED_HOURS_SQL = SALES_CTE + """
+SELECT date_trunc('hour', sale_ts) AS bucket_start, sum(amount)::BIGINT AS total_amount
+FROM sales WHERE sale_ts IS NOT NULL GROUP BY 1
+HAVING date_trunc('hour', sale_ts) + INTERVAL 2 HOUR <= (SELECT max(sale_ts) FROM sales)
+"""
+
+FEED_AUDIT_SQL = EXACTLY_ONCE_CTE + sales_cte(source="tr_events_once", carry=", kafka_ts", lead=",") + """
+, landed AS (
+  SELECT CAST(timezone('UTC', kafka_ts) AS DATE) AS arrival_date, count(*) AS landed,
+         count(*) - count(DISTINCT (kafka_partition, kafka_offset)) AS copies
+  FROM tr_events GROUP BY 1
+), once AS (
+  SELECT CAST(timezone('UTC', kafka_ts) AS DATE) AS arrival_date, count(*) AS once FROM tr_events_once GROUP BY 1
+), sold AS (
+  SELECT CAST(timezone('UTC', kafka_ts) AS DATE) AS arrival_date, count(*) AS sales, sum(amount)::BIGINT AS total_amount
+  FROM sales GROUP BY 1
+), gaps AS (
+  SELECT CAST(timezone('UTC', kafka_ts) AS DATE) AS arrival_date,
+         coalesce(kafka_offset - lag(kafka_offset) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) - 1, 0) AS gap
+  FROM positions
+), missing AS (
+  SELECT arrival_date, sum(gap)::BIGINT AS missing FROM gaps GROUP BY 1
+)
+SELECT arrival_date, landed, copies, landed - copies - coalesce(once, 0) AS repeats,
+       coalesce(once, 0) - coalesce(sales, 0) AS rejected, coalesce(sales, 0) AS sales,
+       coalesce(total_amount, 0) AS total_amount, missing
+FROM landed LEFT JOIN once USING (arrival_date) LEFT JOIN sold USING (arrival_date) LEFT JOIN missing USING (arrival_date)
+"""

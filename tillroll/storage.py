@@ -91,11 +91,15 @@ def read_appended(spark: SparkSession, root: str, schema=None, below: int | None
     return reader.parquet(*folders)
 
 
+def part_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the tables that lie directly in ``root``."""
+    fs, folder = hadoop_fs(spark, root)
+    return sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
 def read_parts(spark: SparkSession, root: str, schema) -> DataFrame:
     """The newest complete version of each table that lies directly in ``root``, as one DataFrame."""
-    fs, folder = hadoop_fs(spark, root)
-    names = sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
-    newest = [latest_batch(spark, f"{root.rstrip('/')}/{name}") for name in names]
+    newest = [latest_batch(spark, f"{root.rstrip('/')}/{name}") for name in part_names(spark, root)]
     folders = [found[1] for found in newest if found]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
