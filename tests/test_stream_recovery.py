@@ -207,6 +207,21 @@ def test_idle_segments_leave_the_state(spark, dirs):
     assert totals_of(rows.where("sale_date = '2025-03-01'"), "total_amount", "expired") == [(105, False)]
 
 
+def test_an_id_with_most_of_the_messages_is_deduplicated_in_order(spark):
+    import random
+
+    rng = random.Random(9)
+    times = [("-", t) for t in {rng.randrange(100_000) for _ in range(6000)}]
+    times += [(f"id{k}", t) for k in range(40) for t in {rng.randrange(rng.choice([50, 5000])) for _ in range(rng.randrange(1, 9))}]
+    expected, last = [], {}
+    for name, t in sorted(times):
+        if name not in last or t - last[name] > 100:
+            last[name] = t
+            expected.append((name, t))
+    found = state.kept_times(spark.createDataFrame(times, "msg_id string, time long"), 100)
+    assert totals_of(found, "msg_id", "time") == expected
+
+
 def test_a_new_menu_applies_from_its_date_without_a_restart(spark, dirs):
     from tillroll.plans.menus import take_in_menu
     from tillroll.streaming import datedmenu

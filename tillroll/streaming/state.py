@@ -72,24 +72,59 @@ def stream_dedupe_messages(feed_stream: DataFrame, out_dir: str, checkpoint_dir:
     return runner.start(writer, checkpoint_dir, trigger, feed_stream.sparkSession, state_partitions)
 
 
-def read_deduped_messages(spark, out_dir: str, within: int = 3600) -> DataFrame | None:
-    """Messages whose id was not kept in the ``within`` seconds of broker time before them.
+def _next_free(times: DataFrame, within_us: int) -> DataFrame:
+    """(msg_id, time, next): of each time the id's first time more than ``within_us`` later, if there is one.
+
+    It lies in the span after the time's own or opens a later one.  So an id's times are dealt by
+    span, and only the first times of spans meet in one place.
+    """
+    span = F.floor(F.col("time") / within_us)
+    dealt = times.select("msg_id", "time", span.alias("span"))
+    by_span = Window.partitionBy("msg_id").orderBy("span")
+    firsts = dealt.groupBy("msg_id", "span").agg(F.min("time").alias("first")).select(
+        "msg_id", "span",
+        *(F.lead(F.struct("span", "first"), n).over(by_span).alias(f"after{n}") for n in (1, 2)),
+    )
+    asked = dealt.select("msg_id", (F.col("span") + 1).alias("span"), (F.col("time") + within_us).alias("at"), F.col("time").alias("asks"))
+    there = dealt.select("msg_id", "span", F.col("time").alias("at"), F.lit(None).cast("long").alias("asks"))
+    latest_first = Window.partitionBy("msg_id", "span").orderBy(F.desc("at"), F.col("asks").desc_nulls_last())
+    found = F.last(F.when(F.col("asks").isNull(), F.col("at")), ignorenulls=True).over(latest_first)
+    near = asked.unionByName(there).withColumn("near", found).where(F.col("asks").isNotNull())
+    later = F.when(F.col("after1.span") > F.col("span") + 1, F.col("after1.first")).otherwise(F.col("after2.first"))
+    return (
+        near.select("msg_id", (F.col("span") - 1).alias("span"), F.col("asks").alias("time"), "near")
+        .join(firsts, ["msg_id", "span"])
+        .select("msg_id", "time", F.coalesce("near", later).alias("next"))
+    )
+
 
-    Per id only the distinct times are gathered, never the records; a fold over them keeps
-    a time if it lies more than ``within`` after the last one kept.
+def kept_times(times: DataFrame, within_us: int) -> DataFrame:
+    """The times (msg_id, time) at which an id is kept: its first, then always the next one free.
+
+    Links are followed by doubling: with the first 2^n kept times and links over 2^n of them, one
+    join finds as many again.  No id's times are ever gathered.
     """
+    ends = times.groupBy("msg_id").agg(F.min("time").alias("time"), F.max("time").alias("last"))
+    kept = ends.select("msg_id", "time").checkpoint()
+    repeated = ends.where(F.col("last") - F.col("time") > within_us).select("msg_id")
+    links = _next_free(times.join(repeated, "msg_id", "left_semi"), within_us).where("next IS NOT NULL").checkpoint()
+    while True:
+        more = kept.join(links, ["msg_id", "time"]).select("msg_id", F.col("next").alias("time")).checkpoint()
+        if more.isEmpty():
+            return kept
+        kept = kept.unionByName(more)
+        onward = links.select("msg_id", F.col("time").alias("next"), F.col("next").alias("further"))
+        links = links.join(onward, ["msg_id", "next"]).select("msg_id", "time", F.col("further").alias("next")).checkpoint()
+
+
+def read_deduped_messages(spark, out_dir: str, within: int = 3600) -> DataFrame | None:
+    """Messages whose id was not kept in the ``within`` seconds of broker time before them."""
     messages = storage.read_appended(spark, out_dir)
     if messages is None:
         return None
     named = _first_at_each_time(messages.where(F.col("msg_id").isNotNull()))
-    times = named.groupBy("msg_id").agg(F.array_sort(F.collect_list(F.unix_micros("kafka_ts"))).alias("times"))
-
-    def step(kept, time):
-        free = (F.size(kept) == 0) | (time - F.element_at(kept, -1) > within * 1_000_000)
-        return F.when(free, F.concat(kept, F.array(time))).otherwise(kept)
-
-    kept = times.select("msg_id", F.explode(F.aggregate("times", F.array().cast("array<bigint>"), step)).alias("time"))
-    kept = kept.select("msg_id", F.timestamp_micros("time").alias("kafka_ts"))
+    times = named.select("msg_id", F.unix_micros("kafka_ts").alias("time"))
+    kept = kept_times(times, within * 1_000_000).select("msg_id", F.timestamp_micros("time").alias("kafka_ts"))
     return named.join(kept, ["msg_id", "kafka_ts"], "left_semi").select(*ENVELOPE_COLUMNS).unionByName(
         messages.where(F.col("msg_id").isNull()).select(*ENVELOPE_COLUMNS)
     )
