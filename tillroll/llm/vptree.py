@@ -37,14 +37,9 @@ class VantageTree:
         # Of a few far points the furthest serves best, as distances to it spread most.
         far = rows[np.linalg.norm(self.vectors[rows] - centre, axis=1).argmax()]
         away = np.linalg.norm(self.vectors[rows] - self.vectors[far], axis=1)
-        radius = np.median(away)
-        inner = away <= radius
-        if inner.all():  # mostly copies: nothing to halve
-            inner = away < radius
-            if not inner.any():
-                return rows
-            radius = away[inner].max()
-        return far, radius, self._split(rows[inner]), self._split(rows[~inner])
+        order, half = np.argsort(away, kind="stable"), len(rows) // 2
+        # Halves of equal size, whatever the distances: those at the radius itself may lie on either side.
+        return far, away[order[half]], self._split(rows[order[:half]]), self._split(rows[order[half:]])
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
         """(ids, distances) of each query's ``k`` nearest other vectors; missing ones have an infinite distance."""
