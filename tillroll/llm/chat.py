@@ -7,7 +7,7 @@ their names.  System turns stay system turns in every perspective.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SYSTEM = "system"
@@ -41,7 +41,8 @@ def rotate_perspectives(
 
     text is the rendered dialogue; segments hold the same text in pieces, each marked whether
     to train on it.  A long dialogue comes in consecutive parts of ``turns_each`` turn numbers,
-    so no task holds a whole one.  Exact repeats of a turn count once; different turns of one
+    so no task holds a whole one.  Each later part opens with the latest system turn before it, so
+    the assistant never answers without its instructions.  Exact repeats of a turn count once; different turns of one
     number follow each other by speaker and text.  A null speaker is called ``unknown``, a null
     text is empty, turns without a number come first, in a part without one, and turns without a conversation id
     are left out, as are dialogues of system turns only.
@@ -53,8 +54,18 @@ def rotate_perspectives(
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
     speakers = clean.filter(F.col("speaker") != SYSTEM).select("conv_id", F.col("speaker").alias("assistant")).distinct()
-    parts = clean.groupBy("conv_id", F.floor(F.col("turn") / turns_each).alias("part")).agg(
-        F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns")
+    clean = clean.withColumn("part", F.floor(F.col("turn") / turns_each))
+    turn = F.struct("turn", "speaker", "text")
+    parts = clean.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    earlier = Window.partitionBy("conv_id").orderBy(F.col("part").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    rules = (  # one turn a part at most
+        clean.groupBy("conv_id", "part")
+        .agg(F.max(F.when(F.col("speaker") == SYSTEM, turn)).alias("rule"))
+        .select(F.col("conv_id").alias("of"), F.col("part").alias("at"), F.last("rule", ignorenulls=True).over(earlier).alias("rule"))
+        .where("rule IS NOT NULL")
+    )
+    parts = parts.join(rules, (parts["conv_id"] == rules["of"]) & parts["part"].eqNullSafe(rules["at"]), "left").select(
+        "conv_id", "part", F.when(F.col("rule").isNull(), F.col("turns")).otherwise(F.concat(F.array("rule"), "turns")).alias("turns")
     )
     seen = parts.join(speakers, "conv_id")
     segments = F.flatten(F.transform("turns", lambda turn: _segments(turn, F.col("assistant"))))
