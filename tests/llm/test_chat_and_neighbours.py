@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tillroll.llm.chat import rotate_perspectives
-from tillroll.llm.vptree import nearest
+from tillroll.llm.vptree import VantageTree, nearest
 
 TURNS = "conv_id long, turn long, role string, text string, part int"
 
@@ -33,6 +33,23 @@ def test_long_dialogues_come_in_parts_and_odd_rows_have_a_place(spark):
     assert rotate_perspectives(spark.createDataFrame([], TURNS)).count() == 0
 
 
+def test_later_parts_keep_the_instructions(spark):
+    # Turns made up for this test.
+    rows = [(1, 0, "system", "Be kind.", 0), *((1, k, "ab"[k % 2], f"t{k}", 0) for k in range(1, 100)), (1, 70, "system", "Be brief.", 0)]
+    rows += [(1, k, "a", "more", 0) for k in range(130, 140)]
+    out = rotate_perspectives(spark.createDataFrame(rows, TURNS)).filter("assistant = 'a'").collect()
+    opening = {r.part: r.text.split("<|im_end|>")[0] for r in out}
+    assert opening == {0: "<|im_start|>system\nBe kind.", 1: "<|im_start|>system\nBe kind.", 2: "<|im_start|>system\nBe brief."}
+
+
+def test_vectors_that_are_all_equally_far_apart():
+    vectors = np.eye(1400)
+    tree = VantageTree(np.arange(1400), vectors, leaf=8)
+    found, away = tree.search(np.array([3, 700]), vectors[[3, 700]], 2, factor=1.0)
+    assert found.tolist() == [[0, 1], [0, 1]]
+    assert np.allclose(away, 2**0.5)
+
+
 def brute_force(vectors, k=10):
     ids = np.array(list(vectors))
     x = np.array(list(vectors.values()), float)

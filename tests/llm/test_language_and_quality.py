@@ -48,6 +48,15 @@ def test_held_out_quality(spark, sf_mid):
     assert sum(r.quality == r.predicted for r in rows) / len(rows) > 0.95
 
 
+def test_samples_come_from_the_whole_text(spark):
+    same = "12 34 56 78 " * 30  # the language shows only after it
+    rows = [(1, same + "the cat and the hat on the mat " * 20, "en"), (2, same + "der Hund und die Katze mit dem Hut " * 20, "de"),
+            (3, "the hat and the cat", None), (4, "die Katze und der Hund", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language.predict_language(docs).collect()}
+    assert got == {1: "en", 2: "de", 3: "en", 4: "de"}
+
+
 def test_language_of_odd_texts(spark):
     rows = [(1, "the cat and the hat", "en"), (2, "der Hund und die Katze", "de"), (3, None, "en"), (4, "", None), (5, "12 !", "de"), (6, "é" * 3000, None), (None, "the hat", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

@@ -8,8 +8,9 @@ import random
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tillroll.llm import pieces, tokencounts
+from tillroll.llm import mergeautomaton, pieces, tokencounts
 
 if "TOKENIZER_DIR" not in os.environ:
     pytest.skip("TOKENIZER_DIR is not set", allow_module_level=True)
@@ -58,6 +59,15 @@ def test_counts_add_up_to_the_tokens_of_the_whole_text(documents, rule):
     assert [sums[k][1] for k in range(len(texts))] == list(map(len, texts))
 
 
+def test_a_million_spaces_and_counts_of_plain_encodings(documents):
+    texts = [*ODD, "one <|endoftext|> line\nand more", " " * 1_000_000 + "x"]
+    library = Tokenizer.from_str(mergeautomaton.read_description())
+    library.encode_special_tokens = True
+    counted = tokencounts.token_counts(documents(list(enumerate(texts))), F.array("text")).collect()
+    expected = {k: len(library.encode(t, add_special_tokens=False).ids) for k, t in enumerate(texts)}
+    assert {r.doc_id: r.n_tokens for r in counted} == expected
+
+
 def test_crossing_tokens_follow_the_rule(spark):
     docs = spark.createDataFrame([(1, "hel", "lo world")], "doc_id long, a string, b string")
     got = {}

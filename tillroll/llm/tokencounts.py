@@ -8,33 +8,16 @@ an explicit rule, so the counts of a document always add up to its tokens.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RANK_FILE = "byte_bpe_50k.tiktoken"
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-RULES = ("first", "last", "most")
-
-_encoders: dict[str, tuple[tiktoken.Encoding, np.ndarray]] = {}
+from tillroll.llm.mergeautomaton import encoder, read_description
 
-
-def _encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoder of a rank file and the bytes of each of its tokens, made once a process."""
-    name = sha256(ranks).hexdigest()
-    if name not in _encoders:
-        table = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
-        sizes = np.zeros(max(table.values()) + 1, np.int64)
-        sizes[list(table.values())] = list(map(len, table))
-        _encoders[name] = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), sizes
-    return _encoders[name]
+RULES = ("first", "last", "most")
 
 
 def attribute(sizes: np.ndarray, sections: np.ndarray, rule: str) -> np.ndarray:
@@ -58,27 +41,27 @@ def attribute(sizes: np.ndarray, sections: np.ndarray, rule: str) -> np.ndarray:
 
 
 def token_counts(
-    docs: DataFrame, sections: Column, id_col: str = "doc_id", rank_file: str | None = None, rule: str = "first"
+    docs: DataFrame, sections: Column, id_col: str = "doc_id", tokenizer_file: str | None = None, rule: str = "first"
 ) -> DataFrame:
     """(doc_id, section, first_char, end_char, n_tokens): one row for each section of each document.
 
     ``sections`` is an array of strings that make up the document when joined; see ``lines``
     and ``fields``.  Null sections are empty, and empty ones have no tokens.  A document
-    whose array is null has one empty section.  The default ``rank_file`` is ``RANK_FILE`` in
-    the folder that TOKENIZER_DIR names; the driver reads it and hands it to the tasks.
+    whose array is null has one empty section.  The driver reads ``tokenizer_file`` and
+    hands it to the tasks; for the default see :func:`tillroll.llm.mergeautomaton.read_description`.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
-    with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    shared = docs.sparkSession.sparkContext.broadcast(read_description(tokenizer_file))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sizes = _encoder(shared.value)
+        own = encoder(shared.value, special=False)
+        sizes = np.array(list(map(len, own.labels)))
         for batch in batches:
             counts, chars, numbers, rows = [], [], [], []
             for row, texts in enumerate(batch.column(1).to_pylist()):
                 texts = [t or "" for t in texts or [""]]
-                tokens = np.array(encoder.encode_ordinary("".join(texts)), np.int64)
+                tokens = own.encode("".join(texts))
                 counts.append(attribute(sizes[tokens], np.array([len(t.encode()) for t in texts]), rule))
                 chars.append(np.cumsum([0, *map(len, texts)]))
                 numbers.append(np.arange(len(texts)))
