@@ -24,6 +24,8 @@ from tillroll.llm.textarrays import blocks
 
 SEGMENT = 256
 UNDETERMINED = "und"
+#: Places in a long text from which a sample is taken.
+PASSAGES = 5
 
 #: Bytes as symbols: a letter of either case counts once, all ASCII non-letters are a gap.
 _FOLD = np.zeros(256, np.uint8)
@@ -112,10 +114,11 @@ class LanguageModel:
 def labelled_samples(
     docs: DataFrame, id_col: str, text_col: str, lang_col: str, train: Column, documents: int, characters: int
 ) -> dict[str, str]:
-    """For each language the first characters of some labelled documents, joined by blank lines.
+    """For each language passages of some labelled documents, joined by blank lines.
 
-    Ids are chosen before any text is read, and at most ``documents`` * ``characters``
-    characters a language reach the driver.
+    A text of up to ``characters`` characters is taken whole, of a longer one ``PASSAGES`` passages
+    from its beginning to its end.  Ids are chosen before any text is read, and about
+    ``documents`` * ``characters`` characters a language reach the driver.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = (
@@ -125,8 +128,11 @@ def labelled_samples(
         .filter(F.col("place") <= documents)
         .select("id", "lang")
     )
-    texts = docs.select(F.col(id_col).alias("id"), F.substring(F.col(text_col), 1, characters).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "id").filter("text is not null").orderBy("id", "text").collect()
+    text, passage = F.col(text_col), characters // PASSAGES
+    apart = (F.length(text) - passage) / (PASSAGES - 1)
+    spread = [F.substring(text, F.floor(apart * k).cast("int") + 1, F.lit(passage)) for k in range(PASSAGES)]
+    sample = F.when(F.length(text) <= characters, text).otherwise(F.concat_ws("\n", *spread))
+    rows = docs.select(F.col(id_col).alias("id"), sample.alias("text")).join(F.broadcast(chosen), "id").filter("text is not null").orderBy("id", "text").collect()
     samples: dict[str, list[str]] = {}
     for row in rows:
         samples.setdefault(row["lang"], []).append(row["text"])
@@ -144,8 +150,8 @@ def predict_language(
 ) -> DataFrame:
     """(doc_id, lang_pred, score) for every document, from its whole text.
 
-    The model learns from rows where ``train`` holds and a language is given: the first
-    ``characters`` of ``documents`` texts a language.  score is how much dearer the second-best
+    The model learns from rows where ``train`` holds and a language is given: ``characters``
+    from all over each of ``documents`` texts a language.  score is how much dearer the second-best
     language is, as a share of its cost: 0 for a tie, which goes to the first name in
     alphabetical order.  Texts that are null or have no letter get ``und`` and 0, as does
     every text if there is nothing to learn from; with one language known, the score is 1.
