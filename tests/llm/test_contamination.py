@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+from tillroll.llm import contamination
 from tillroll.llm.contamination import benchmark_matches, uncontaminated
 
 
@@ -51,3 +52,17 @@ def test_empty_tables(spark, documents):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_matches(documents([(1, "a b c d e f")]), benchmark).count() == 0
     assert benchmark_matches(documents([]), benchmark).count() == 0
+
+
+def test_windows_meet_only_items_that_they_overlap(spark, documents, monkeypatch):
+    rng = random.Random(8)
+    items = [(k, " ".join(f"w{rng.randrange(9999)}" for _ in range(30))) for k in range(300)]
+    texts = [(k, f"before it {text} after it") for k, text in items]
+    met = []
+    real = contamination._meetings
+    monkeypatch.setattr(contamination, "_meetings", lambda *given: met.append(real(*given)) or met[-1])
+    found = benchmark_matches(documents(texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(300)}
+    assert met[0].select("item_id", "window").distinct().count() <= 310  # of 90,000 pairs
+    short = [(1, " ".join(items[0][1].split()[:29]))]  # a document that ends before the item does
+    assert len(benchmark_matches(documents(short), spark.createDataFrame(items[:1], "item_id long, text string")).collect()) == 1

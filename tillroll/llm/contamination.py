@@ -7,7 +7,7 @@ occurs.  The steps:
    shingle puts a window of the item's length where the item would lie.
 2. Windows and items get a 64-bit SimHash of their weighted shingles.  Fingerprints are cut
    into one block more than the radius, so two within the radius are equal in one block at
-   least; windows meet items of their own length there.
+   least; there a window meets the items whose shingles put it in its place, and no others.
 3. The pairs within the radius are held against the weighted Jaccard similarity itself.
 
 All steps are DataFrame operations.  Only the items' shingles are ever broadcast, and only
@@ -78,6 +78,16 @@ def _common(a: str, b: str) -> Column:
     )
 
 
+def _meetings(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+    """(n, window, item_id, item, distance): windows and the items they were put in place by, where a block is equal."""
+    # Equal windows, as in copied documents, are looked up once.
+    kinds = windows.select("item_id", "n", "window").distinct().withColumn("window_hash", _simhash(F.col("window")))
+    posted = kinds.select("*", F.explode(_blocks(F.col("window_hash"), radius)).alias("block"))
+    index = items.select("*", F.explode(_blocks(F.col("item_hash"), radius)).alias("block"))
+    distance = F.bit_count(F.col("window_hash").bitwiseXOR(F.col("item_hash")))
+    return posted.join(index, ["item_id", "n", "block"]).select("n", "window", "item_id", "item", distance.alias("distance"))
+
+
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -99,7 +109,7 @@ def benchmark_matches(
         F.col(item_col).alias("item_id"), F.col("shingles").alias("item"), F.size("shingles").alias("n")
     )
     items = items.dropDuplicates(["item_id", "item"]).withColumn("item_hash", _simhash(F.col("item"))).checkpoint()
-    places = items.select("n", F.posexplode("item").alias("item_at", "shingle")).distinct().checkpoint()
+    places = items.select("item_id", "n", F.posexplode("item").alias("item_at", "shingle")).checkpoint()
     anchors = F.broadcast(places) if places.count() <= BROADCAST_SHINGLES else places
 
     texts = _hashed(docs.filter(F.col(id_col).isNotNull()), id_col, text_col).withColumnRenamed(id_col, "doc_id")
@@ -107,7 +117,7 @@ def benchmark_matches(
         # The outer form, as the other makes Spark compute the shingles once more to filter out texts without any.
         texts.select("doc_id", F.size("shingles").alias("total"), F.posexplode_outer("shingles").alias("at", "shingle"))
         .join(anchors, "shingle")
-        .select("doc_id", "n", F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.col("total") - F.col("n"))).alias("first"))
+        .select("doc_id", "item_id", "n", F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.col("total") - F.col("n"))).alias("first"))
         .distinct()
         .checkpoint()
     )
@@ -116,21 +126,15 @@ def benchmark_matches(
         _hashed(found, id_col, text_col)
         .withColumnRenamed(id_col, "doc_id")
         .join(windows, "doc_id")
-        .select("doc_id", "n", "first", F.slice("shingles", F.col("first") + 1, F.col("n")).alias("window"))
+        .select("doc_id", "item_id", "n", "first", F.slice("shingles", F.col("first") + 1, F.col("n")).alias("window"))
         .checkpoint()
     )
 
-    # Equal windows, as in copied documents, are looked up once.
-    kinds = filled.select("n", "window").distinct().withColumn("window_hash", _simhash(F.col("window")))
-    posted = kinds.select("*", F.explode(_blocks(F.col("window_hash"), radius)).alias("block"))
-    index = items.select("*", F.explode(_blocks(F.col("item_hash"), radius)).alias("block"))
-    distance = F.bit_count(F.col("window_hash").bitwiseXOR(F.col("item_hash")))
     common = _common("window", "item")
     likeness = common / (F.size("window") + F.size("item") - common)
     near = (
-        posted.join(index, ["n", "block"])
-        .filter(distance <= radius)
-        .select("n", "window", "item_id", "item", distance.alias("distance"))
+        _meetings(filled, items, radius)
+        .filter(F.col("distance") <= radius)
         .distinct()
         .withColumn("similarity", likeness)
         .filter(F.col("similarity") >= similarity)
@@ -138,7 +142,7 @@ def benchmark_matches(
     )
     best = F.max(F.struct("similarity", (-F.col("first")).alias("back"), (-F.col("distance")).alias("close"), "n"))
     return (
-        filled.join(near, ["n", "window"])
+        filled.join(near, ["item_id", "n", "window"])
         .groupBy("doc_id", "item_id")
         .agg(best.alias("best"))
         .select(
