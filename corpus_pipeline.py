@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, tables_dir) and returns what it keeps; all but the last
 return the columns of ``docs``.  ``run`` writes every stage's result as a table before the next
 one starts, so lost executors cost no finished stage.
+
+The first written table gives every row a key of its own, by which later stages drop rows.  So
+rows that repeat a doc_id, or have none, are each judged by their own text.  A stage that is
+called on a table without that key goes by doc_id.
 """
 
 from __future__ import annotations
@@ -17,6 +21,12 @@ from tillroll.session import new_work_dir, table_path
 
 #: Similarity in percent from which a training corpus keeps only one of two documents.
 NEAR_PERCENT = 80
+#: Column of the tables between stages that tells their rows apart.
+ROW_KEY = "_row_key"
+
+
+def _key_of(docs: DataFrame) -> str:
+    return ROW_KEY if ROW_KEY in docs.columns else "doc_id"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,12 +37,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, linked from a similarity of 0.8 on."""
-    return neardup.one_per_group(docs, percent=NEAR_PERCENT)
+    return neardup.one_per_group(docs, id_col=_key_of(docs), percent=NEAR_PERCENT)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return contamination.uncontaminated(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return contamination.uncontaminated(docs, benchmark, id_col=_key_of(docs))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -60,7 +71,10 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, before = spark.read.parquet(table_path(tables_dir, "documents")), None
     for _, stage in STAGES:
         path = new_work_dir(spark, "corpus")
-        stage(spark, docs, tables_dir).write.parquet(path)
+        kept = stage(spark, docs, tables_dir)
+        if before is None:
+            kept = kept.withColumn(ROW_KEY, F.monotonically_increasing_id())
+        kept.write.parquet(path)
         if before:  # this run's own table of the stage before
             fs, folder = hadoop_fs(spark, before)
             fs.delete(folder, True)

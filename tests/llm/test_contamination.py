@@ -12,7 +12,7 @@ from tillroll.llm.contamination import benchmark_matches, uncontaminated
 
 def bag(text):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+    return [tuple(words[k : k + 5]) for k in range(max(len(words) - 4, min(len(words), 1)))]
 
 
 def brute_force(texts, items):
@@ -48,6 +48,13 @@ def test_matches_equal_brute_force(spark, documents):
     assert "score" in left.columns
 
 
+def test_items_of_few_words_match_texts_that_consist_of_them(spark, documents):
+    benchmark = spark.createDataFrame([(1, "Why is that?"), (2, "?!"), (3, "one two three four five")], "item_id long, text string")
+    texts = [(1, "why, is that"), (2, "and why is that so"), (3, "why is"), (4, "!"), (5, "One two three four five.")]
+    rows = benchmark_matches(documents(texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.words) for r in rows) == [(1, 1, 0, 3), (5, 3, 0, 5)]
+
+
 def test_empty_tables(spark, documents):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_matches(documents([(1, "a b c d e f")]), benchmark).count() == 0

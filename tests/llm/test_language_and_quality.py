@@ -82,6 +82,17 @@ def test_trees_learn_a_rule_and_score_one_half_without_labels(documents):
     assert quality.good_documents(docs, none).columns == docs.columns
 
 
+def test_good_documents_are_chosen_row_by_row_without_a_shuffle(spark):
+    rows = [(1, "fine words here", "a"), (1, "!!!! ???? !!!!", "b"), (None, "!!!!!!!!!", "c"), (None, "more fine words", "d"), (2, None, "e"), (2, "", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, low_id string")
+    loud = quality.STATISTICS.index("loud")
+    trees = quality.Trees(np.array([[loud]]), np.array([[0.5]]), np.array([[1.0, -1.0]]), 0.0)  # mostly ! and ?: low
+    good = quality.good_documents(docs, trees)
+    assert sorted(r.low_id for r in good.collect()) == ["a", "d", "e", "f"]
+    assert "Exchange" not in good._jdf.queryExecution().executedPlan().toString()
+    assert quality.good_documents(docs.limit(0), trees).count() == 0
+
+
 def test_held_out_is_a_quarter(spark):
     share = spark.range(10_000).toDF("doc_id").filter(held_out()).count() / 10_000
     assert 0.2 < share < 0.3

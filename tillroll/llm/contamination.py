@@ -29,12 +29,17 @@ BROADCAST_SHINGLES = 1_000_000
 
 
 def _hashed(rows: DataFrame, key: str, text_col: str) -> DataFrame:
-    """(key, shingles) with the hash of every run of five words; words are runs of letters and digits, in lower case."""
+    """(key, shingles, length) with the hash of every run of five words, and the number of words.
+
+    Words are runs of letters and digits, in lower case.  Fewer than five are one shingle.
+    """
     words = F.array_remove(F.split(F.lower(F.col(text_col)), r"[^\p{L}\p{N}]+"), "")
-    at = F.sequence(F.lit(1), F.size("words") - SHINGLE_WORDS + 1)
+    at = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - SHINGLE_WORDS + 1))
     shingles = F.transform(at, lambda i: F.xxhash64(F.slice("words", i, SHINGLE_WORDS)))
-    long_enough = F.size("words") >= SHINGLE_WORDS
-    return rows.select(F.col(key), words.alias("words")).select(key, F.when(long_enough, shingles).alias("shingles"))
+    length = F.size("words")
+    return rows.select(F.col(key), words.alias("words")).select(
+        key, F.when(length > 0, shingles).alias("shingles"), length.alias("length")
+    )
 
 
 def _simhash(shingles: Column) -> Column:
@@ -100,8 +105,8 @@ def benchmark_matches(
 ) -> DataFrame:
     """(doc_id, item_id, similarity, distance, first_word, words): each item a document holds, at its best place.
 
-    Items and documents of fewer than five words, or null, never match.  Of equally similar
-    places the first one is given.  Items with the same text are all reported; rows that
+    An item of fewer than five words matches documents that consist of these words; texts
+    without words, or null, never match.  Of equally similar places the first one is given.  Items with the same text are all reported; rows that
     repeat a document's id count as one document, and rows without one are not searched.
     """
     checkpoint_root(docs.sparkSession)
@@ -126,7 +131,7 @@ def benchmark_matches(
         _hashed(found, id_col, text_col)
         .withColumnRenamed(id_col, "doc_id")
         .join(windows, "doc_id")
-        .select("doc_id", "item_id", "n", "first", F.slice("shingles", F.col("first") + 1, F.col("n")).alias("window"))
+        .select("doc_id", "item_id", "n", "first", "length", F.slice("shingles", F.col("first") + 1, F.col("n")).alias("window"))
         .checkpoint()
     )
 
@@ -140,7 +145,8 @@ def benchmark_matches(
         .filter(F.col("similarity") >= similarity)
         .select("n", "window", "item_id", "distance", "similarity")
     )
-    best = F.max(F.struct("similarity", (-F.col("first")).alias("back"), (-F.col("distance")).alias("close"), "n"))
+    words = F.least(F.col("n") + SHINGLE_WORDS - 1, F.col("length"))
+    best = F.max(F.struct("similarity", (-F.col("first")).alias("back"), (-F.col("distance")).alias("close"), words.alias("words")))
     return (
         filled.join(near, ["item_id", "n", "window"])
         .groupBy("doc_id", "item_id")
@@ -151,7 +157,7 @@ def benchmark_matches(
             "best.similarity",
             (-F.col("best.close")).alias("distance"),
             (-F.col("best.back")).alias("first_word"),
-            (F.col("best.n") + SHINGLE_WORDS - 1).alias("words"),
+            "best.words",
         )
     )
 

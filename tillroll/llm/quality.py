@@ -193,9 +193,17 @@ def score_quality(docs: DataFrame, trees: Trees, id_col: str = "doc_id", text_co
     )
 
 
-def good_documents(
-    docs: DataFrame, trees: Trees, id_col: str = "doc_id", text_col: str = "text", least: float = 0.5
-) -> DataFrame:
-    """``docs`` without those that score under ``least``; columns and values stay as they are."""
-    low = score_quality(docs, trees, id_col, text_col).filter(F.col("score") < least)
-    return docs.join(low.select(F.col("doc_id").alias("low_id")), docs[id_col] == F.col("low_id"), "left_anti")
+def good_documents(docs: DataFrame, trees: Trees, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """``docs`` without the rows that score under ``least``; columns and values stay as they are.
+
+    Each row is judged by its own text where it lies, so nothing is shuffled, and rows that
+    repeat an id or have none are judged like all others.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [shared.value.scores(statistics(data, offsets)) for _, data, offsets in blocks(texts)]
+        return pa.array(np.concatenate(parts) if parts else np.zeros(0))
+
+    return docs.filter(score(F.col(text_col)) >= least)
