@@ -15,7 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.sources.feed import read_sales_stream
-from tillroll.streaming import jobs, runner, state
+from tillroll.streaming import feed as feed_streams
+from tillroll.streaming import jobs, runner, sinks, state
 from tillroll import keyed, storage
 from tillroll.keyed import KeyedTable
 from tillroll.streaming import totals as total_streams
@@ -129,8 +130,6 @@ def test_exactly_once_survives_replays_across_files(spark, dirs):
 
 
 def test_serving_sinks_follow_the_expiry_timeline(spark, tmp_path):
-    from tillroll.streaming import sinks
-
     inc, ups = str(tmp_path / "increments"), str(tmp_path / "upserts")
     deltas = {0: (0, 100), 1: (20, 50), 2: (30, 7)}
     running = 0
@@ -255,7 +254,6 @@ def test_an_hour_applied_again_changes_no_store(spark, data_root):
     from tillroll.plans import serving as plans
     from tillroll.plans import tables as T
     from tillroll.session import new_work_dir
-    from tillroll.streaming import sinks
 
     tables = f"{data_root}/sf0.001"
     jobs_ = [(sinks.increment_sink, plans.hourly_category_deltas), (sinks.upsert_sink, plans.hourly_product_totals)]
@@ -302,3 +300,39 @@ def test_looking_up_the_newest_batch_does_not_touch_the_others(spark, tmp_path,
     assert storage.latest_batch(spark, root)[0] == 11
     assert storage.is_complete(spark, root, 5) and not storage.is_complete(spark, root, 99)
     assert len(asked) == 2
+
+
+def test_micro_batches_are_bounded_by_bytes(spark, dirs):
+    feed, root = dirs
+    for k, rows in enumerate([10, 10, 30_000, 10, 10, 10]):  # the third file is larger than a micro-batch
+        land(feed, f"{k}.parquet", [(k, n, 0, f"line {n * n}") for n in range(rows)])
+    sizes = {k: (feed / f"{k}.parquet").stat().st_size for k in range(6)}
+    limit = 2 * max(size for k, size in sizes.items() if k != 2)
+    assert sizes[2] > limit
+    stream = read_sales_stream(spark, str(feed), options={"maxBytesPerTrigger": str(limit)})
+    runner.finish(feed_streams.deliver_feed(stream, f"{root}/out", f"{root}/checkpoint"))
+    taken = [
+        {row[0] for row in spark.read.parquet(folder).select("kafka_partition").distinct().collect()}
+        for folder in storage.complete_batches(spark, f"{root}/out").values()
+    ]
+    assert sorted(k for batch in taken for k in batch) == list(range(6))
+    assert all(len(batch) == 1 or sum(sizes[k] for k in batch) <= limit for batch in taken)
+    assert any(len(batch) > 1 for batch in taken)
+
+
+def test_looking_up_a_key_reads_only_the_part_of_the_store_where_it_lies(spark, tmp_path):
+    store = spark.range(20_000).selectExpr("format_string('key-%05d', (id * 7919) % 20000) AS key", "id AS value", "timestamp'2030-01-01' AS expires_at")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keeps several files of this small store
+    try:
+        sinks.upsert_sink(store.limit(0), str(tmp_path), 0, initial=store)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    files = (pq.ParquetFile(f).metadata.row_group(0).column(0).statistics for f in tmp_path.glob("bases/*/*.parquet"))
+    ranges = sorted((s.min, s.max) for s in files)
+    assert len(ranges) > 1
+    assert all(one[1] < other[0] for one, other in zip(ranges, ranges[1:]))
+    found = sinks.read_serving_table(spark, str(tmp_path), T0, keys=["key-00042"])
+    assert [row.key for row in found.collect()] == ["key-00042"]
+    plan = found._jdf.queryExecution().toString()
+    assert "key-00042" in plan[plan.index("PushedFilters"):]

@@ -3,7 +3,8 @@
 A live job changes a few keys every few seconds.  Writing the whole table each time costs more
 the longer the job runs, so a batch appends its changed rows only, and readers take the newest
 row of each key.  Now and then the newest rows become a new base, which bounds what a reader
-has to go through.
+has to go through.  A base is sorted by key, so a reader that filters by key reads only the part
+of it where that key lies.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ class KeyedTable:
         """Make ``initial`` the base of a table that has neither batches nor a base yet."""
         spark = initial.sparkSession
         if storage.latest_batch(spark, self.bases) is None and self.newest(spark) < 0:
-            storage.write_batch(initial.withColumn(BATCH, F.lit(-1).cast("long")), self.bases, 0)
+            rows = initial.withColumn(BATCH, F.lit(-1).cast("long"))
+            storage.write_batch(storage.clustered(rows, self.keys), self.bases, 0)
 
     def write(self, changed: DataFrame, batch_id: int) -> bool:
         """Append the changed rows of a batch; True if this call wrote them.
@@ -63,7 +65,7 @@ class KeyedTable:
         return True
 
     def _compact(self, spark: SparkSession, base_id: int, before: int) -> None:
-        storage.write_batch(self._rows(spark), self.bases, base_id)
+        storage.write_batch(storage.clustered(self._rows(spark), self.keys), self.bases, base_id)
         for batch_id, folder in self._own:
             if batch_id < before:  # readers may still hold what the last base stands for
                 fs, path = hadoop_fs(spark, folder)

@@ -68,12 +68,9 @@ def read_serving(store: DataFrame, as_of, keys: DataFrame | list[str] | None = N
     out = store.where(live(store, as_of)).select("key", "value")
     if keys is None:
         return out
-    if isinstance(keys, list):
-        wanted = out.sparkSession.createDataFrame([(k,) for k in keys], "key string")
-        # A caller-supplied list is small by construction, so it is shipped whole.
-        wanted = F.broadcast(wanted.distinct())
-    else:
-        wanted = keys.select(F.col(keys.columns[0]).alias("key")).distinct()
+    if isinstance(keys, list):  # as a filter it reaches the scan, which skips files without these keys
+        return out.where(F.col("key").isin(keys))
+    wanted = keys.select(F.col(keys.columns[0]).alias("key")).distinct()
     return out.join(wanted, on="key", how="left_semi")
 
 

@@ -24,7 +24,8 @@ from tillroll import storage
 from tillroll.streaming import totals as total_streams
 
 
-FILES_PER_TRIGGER = "256"
+#: A micro-batch takes files up to this size in all, or one larger file.
+BYTES_PER_TRIGGER = str(32 * 2**30)
 
 
 def _cores(spark: SparkSession) -> int:
@@ -33,8 +34,8 @@ def _cores(spark: SparkSession) -> int:
 
 
 def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed feed as a stream; micro-batches stay bounded however many files it has."""
-    options = {"maxFilesPerTrigger": FILES_PER_TRIGGER}
+    """The landed feed as a stream; micro-batches stay bounded whatever the number and size of its files."""
+    options = {"maxBytesPerTrigger": BYTES_PER_TRIGGER}
     return T.dealt(read_sales_stream(spark, table_path(tables_dir, T.FEED_TABLE), options=options))
 
 

@@ -70,8 +70,8 @@ def read_sales_stream(
     With ``fmt='kafka'`` the records come from the broker (``options`` must name
     ``kafka.bootstrap.servers``; the topic defaults to the sales topic) and the value
     is decoded as text.  With a file format the stream watches a folder of landed
-    feed files, taking new files in name order; ``maxFilesPerTrigger`` in
-    ``options`` bounds each micro-batch.
+    feed files, taking the oldest first; ``maxBytesPerTrigger`` or ``maxFilesPerTrigger``
+    in ``options`` bounds each micro-batch.
     """
     options = dict(options or {})
     if fmt == "kafka":

@@ -104,13 +104,19 @@ def read_parts(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
+def clustered(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` sorted by ``keys`` over all files, so that reading a few keys skips the rest by file statistics."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def merge_state(added: DataFrame, root: str, batch_id: int, keys: list[str], merge: dict) -> DataFrame:
     """Add a batch's rows to a state table and return the whole state, one row a key.
 
     ``merge`` names the aggregate function that joins two values of a column; as these do
     not depend on order, neither does the state.  A batch writes its own rows only.  Every
     ``COMPACT_EVERY`` batches the state so far becomes a new base, so a batch reads one base
-    and a bounded number of changes.
+    and a bounded number of changes.  The base is sorted by ``keys``: filter the result by the
+    first of them to read only that part of it.
     """
     spark = added.sparkSession
     changes, bases = f"{root.rstrip('/')}/changes", f"{root.rstrip('/')}/bases"
@@ -121,7 +127,7 @@ def merge_state(added: DataFrame, root: str, batch_id: int, keys: list[str], mer
     state = rows.groupBy(*keys).agg(*(function(c).alias(c) for c, function in merge.items())).select(*added.columns)
     if batch_id % COMPACT_EVERY < COMPACT_EVERY - 1:
         return state
-    write_batch(state, bases, batch_id)
+    write_batch(clustered(state, keys), bases, batch_id)
     return read_latest(spark, bases, schema=added.schema, below=batch_id + 1)
 
 

@@ -55,6 +55,9 @@ def category_revenue_stream_job(feed_stream: DataFrame, catalog: DataFrame, init
         parsed, sales = _quarantined_and_sales(batch, quarantine_dir, batch_id)
         deltas = serving.category_batch_deltas(sales, catalog, batch_seconds, broadcast).persist()
         state = storage.merge_state(deltas, state_dir, batch_id, ["key", "batch_end"], {"delta": F.sum})
+        # Keys start with their day: a batch reads the days that it touches, not the whole history.
+        low, high = deltas.agg(F.min("key"), F.max("key")).first()
+        state = state.where(F.col("key").between(low, high))
         keys = deltas.select("key").distinct()
         before = initial_store.join(keys, "key", "left_semi")
         sinks.upsert_sink(serving.apply_increments(before, state.join(keys, "key", "left_semi")), store_dir, batch_id,
