@@ -336,3 +336,22 @@ def test_looking_up_a_key_reads_only_the_part_of_the_store_where_it_lies(spark,
     assert [row.key for row in found.collect()] == ["key-00042"]
     plan = found._jdf.queryExecution().toString()
     assert "key-00042" in plan[plan.index("PushedFilters"):]
+
+
+def test_a_large_micro_batch_is_dealt_over_more_tasks_than_cores(spark, dirs, monkeypatch):
+    feed, root = dirs
+    monkeypatch.setattr(runner, "ROWS_PER_TASK", 10, raising=False)
+    cores = spark.sparkContext.defaultParallelism
+    land(feed, "part-0001.parquet", [(0, k, 0, f"2025-03-03-{k},08:00:00,1,1,100") for k in range(80 * cores)])
+    sales = str(root / "sales")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # this batch is small in bytes
+    try:
+        runner.finish(jobs.exactly_once_sales_stream_job(
+            read_sales_stream(spark, str(feed)), sales, str(root / "quarantine"), str(root / "seen"), str(root / "ckpt"),
+            state_partitions=cores))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    written = spark.read.parquet(*storage.complete_batches(spark, sales).values())
+    assert written.count() == 80 * cores
+    assert written.select(F.input_file_name()).distinct().count() > 3 * cores

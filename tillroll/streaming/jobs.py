@@ -130,6 +130,7 @@ def exactly_once_sales_stream_job(feed_stream: DataFrame, sales_dir: str, quaran
         if storage.is_complete(batch.sparkSession, sales_dir, batch_id):
             return
         rows = split_leading_envelope(batch).select(*ARRIVAL, "msg_id", "record").persist()
+        runner.deal_by_size(rows)
         first = (
             rows.where(F.col("msg_id").isNotNull())
             .groupBy("msg_id")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+#: A task of a micro-batch's shuffles gets about so many rows.
+ROWS_PER_TASK = 500_000
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -52,3 +54,14 @@ def finish(query: StreamingQuery, timeout_seconds: float | None = None) -> Strea
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def deal_by_size(rows: DataFrame) -> None:
+    """Give the shuffles of a micro-batch as many tasks as its ``rows`` need, at least one per core.
+
+    Call it in ``foreachBatch`` with the batch's cached rows, which it counts.  It is for queries
+    without state of their own: a state store keeps the partitions that it began with.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
+    spark.conf.set(SHUFFLE_PARTITIONS, str(tasks))
