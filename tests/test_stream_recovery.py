@@ -355,3 +355,24 @@ def test_a_large_micro_batch_is_dealt_over_more_tasks_than_cores(spark, dirs, mo
     written = spark.read.parquet(*storage.complete_batches(spark, sales).values())
     assert written.count() == 80 * cores
     assert written.select(F.input_file_name()).distinct().count() > 3 * cores
+
+
+def test_sales_of_one_batch_are_read_as_written_and_of_several_dealt_out_once(spark, dirs):
+    feed, root = dirs
+    out = {k: str(root / k) for k in ("sales", "quarantine", "seen", "ckpt")}
+
+    def sales():
+        runner.finish(jobs.exactly_once_sales_stream_job(
+            read_sales_stream(spark, str(feed)), out["sales"], out["quarantine"], out["seen"], out["ckpt"]))
+        found = jobs.read_exactly_once_sales(spark, out["sales"], out["seen"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        return totals_of(found, "kafka_offset", "amount"), plan.count("hashpartitioning(kafka_partition")
+
+    # Envelope lines made up for the test.
+    land(feed, "part-0001.parquet", [(0, 2, 1, "pos1 id-001 2025-03-03-1,08:00:00,1,1,100"), (0, 3, 1, "2025-03-03-2,08:00:05,1,1,50"),
+                                     (0, 3, 1, "2025-03-03-2,08:00:05,1,1,50"), (0, 4, 2, "pos1 id-001 2025-03-03-1,08:00:00,1,1,9")])
+    assert sales() == ([(2, 100), (3, 50)], 0)
+    land(feed, "part-0002.parquet", [(0, 1, 0, "pos1 id-001 2025-03-03-1,08:00:00,1,1,7"), (0, 3, 1, "2025-03-03-2,08:00:05,1,1,50")])
+    rows, shuffles = sales()
+    assert rows == [(1, 7), (3, 50)]
+    assert shuffles <= 2  # the sales with a message id, and those without

@@ -160,16 +160,18 @@ def read_exactly_once_sales(spark, sales_dir: str, seen_dir: str, more: tuple[st
     sales = storage.read_appended(spark, sales_dir)
     if sales is None:
         return None
-    sales = sales.dropDuplicates(ARRIVAL[:2])
+    columns = [*EXACT_OUTPUT, *more]
+    if len(storage.complete_batches(spark, seen_dir)) == 1:  # within a batch nothing is repeated
+        return sales.select(*columns)
     earliest = (
         storage.read_appended(spark, seen_dir)
         .groupBy("msg_id")
         .agg(F.min(F.struct(*ARRIVAL[2:], *ARRIVAL[:2])).alias("first"))
         .select("msg_id", "first.kafka_partition", "first.kafka_offset")
     )
-    named = sales.join(earliest, ["msg_id", *ARRIVAL[:2]], "left_semi")
-    columns = [*EXACT_OUTPUT, *more]
-    return named.select(*columns).unionByName(sales.where(F.col("msg_id").isNull()).select(*columns))
+    named = sales.where(F.col("msg_id").isNotNull()).join(earliest, ["msg_id", *ARRIVAL[:2]], "left_semi")
+    alone = sales.where(F.col("msg_id").isNull())
+    return named.select(*columns).dropDuplicates(ARRIVAL[:2]).unionByName(alone.select(*columns).dropDuplicates(ARRIVAL[:2]))
 
 
 def stream_late_bounded_totals(feed_stream: DataFrame, out_dir: str, state_dir: str, checkpoint_dir: str,
