@@ -376,3 +376,25 @@ def test_sales_of_one_batch_are_read_as_written_and_of_several_dealt_out_once(sp
     rows, shuffles = sales()
     assert rows == [(1, 7), (3, 50)]
     assert shuffles <= 2  # the sales with a message id, and those without
+
+
+def test_times_of_a_frequent_id_do_not_meet_in_one_task(spark, monkeypatch):
+    met = []
+    real = state._next_free
+
+    def spied(times, within_us):
+        met.append(times.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return real(times, within_us)
+
+    monkeypatch.setattr(state, "_next_free", spied)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        times = spark.range(0, 8000, numPartitions=8).selectExpr("'-' AS msg_id", "id AS time")
+        assert state.kept_times(times, 999).count() == 8
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert met == [1000]

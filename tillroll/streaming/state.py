@@ -64,6 +64,7 @@ def stream_dedupe_messages(feed_stream: DataFrame, out_dir: str, checkpoint_dir:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         messages = unwrap_envelope(batch).select(*ENVELOPE_COLUMNS).persist()
+        runner.deal_by_size(messages)
         named = _first_at_each_time(messages.where(F.col("msg_id").isNotNull()))
         storage.write_batch(named.unionByName(messages.where(F.col("msg_id").isNull())), out_dir, batch_id)
         messages.unpersist()
@@ -73,29 +74,29 @@ def stream_dedupe_messages(feed_stream: DataFrame, out_dir: str, checkpoint_dir:
 
 
 def _next_free(times: DataFrame, within_us: int) -> DataFrame:
-    """(msg_id, time, next): of each time the id's first time more than ``within_us`` later, if there is one.
+    """(msg_id, time, next): of each time the id's first time more than ``within_us`` later, if there may be one.
 
     It lies in the span after the time's own or opens a later one.  So an id's times are dealt by
-    span, and only the first times of spans meet in one place.
+    span, and only the first times of spans meet in one place.  Times in an id's last span have no
+    next one and are left out, which is all times of an id that is not repeated for long.
     """
     span = F.floor(F.col("time") / within_us)
     dealt = times.select("msg_id", "time", span.alias("span"))
     by_span = Window.partitionBy("msg_id").orderBy("span")
     firsts = dealt.groupBy("msg_id", "span").agg(F.min("time").alias("first")).select(
-        "msg_id", "span",
+        "msg_id", "span", F.lag("span").over(by_span).alias("before"),
         *(F.lead(F.struct("span", "first"), n).over(by_span).alias(f"after{n}") for n in (1, 2)),
     )
-    asked = dealt.select("msg_id", (F.col("span") + 1).alias("span"), (F.col("time") + within_us).alias("at"), F.col("time").alias("asks"))
-    there = dealt.select("msg_id", "span", F.col("time").alias("at"), F.lit(None).cast("long").alias("asks"))
+    known = dealt.join(firsts.where("before IS NOT NULL OR after1 IS NOT NULL"), ["msg_id", "span"])
+    later = F.when(F.col("after1.span") > F.col("span") + 1, F.col("after1.first")).otherwise(F.col("after2.first"))
+    asked = known.where("after1 IS NOT NULL").select(
+        "msg_id", (F.col("span") + 1).alias("span"), (F.col("time") + within_us).alias("at"), F.col("time").alias("asks"), later.alias("later"))
+    nothing = F.lit(None).cast("long")
+    there = known.where("before = span - 1").select("msg_id", "span", F.col("time").alias("at"), nothing.alias("asks"), nothing.alias("later"))
     latest_first = Window.partitionBy("msg_id", "span").orderBy(F.desc("at"), F.col("asks").desc_nulls_last())
     found = F.last(F.when(F.col("asks").isNull(), F.col("at")), ignorenulls=True).over(latest_first)
     near = asked.unionByName(there).withColumn("near", found).where(F.col("asks").isNotNull())
-    later = F.when(F.col("after1.span") > F.col("span") + 1, F.col("after1.first")).otherwise(F.col("after2.first"))
-    return (
-        near.select("msg_id", (F.col("span") - 1).alias("span"), F.col("asks").alias("time"), "near")
-        .join(firsts, ["msg_id", "span"])
-        .select("msg_id", "time", F.coalesce("near", later).alias("next"))
-    )
+    return near.select("msg_id", F.col("asks").alias("time"), F.coalesce("near", "later").alias("next"))
 
 
 def kept_times(times: DataFrame, within_us: int) -> DataFrame:
@@ -104,10 +105,8 @@ def kept_times(times: DataFrame, within_us: int) -> DataFrame:
     Links are followed by doubling: with the first 2^n kept times and links over 2^n of them, one
     join finds as many again.  No id's times are ever gathered.
     """
-    ends = times.groupBy("msg_id").agg(F.min("time").alias("time"), F.max("time").alias("last"))
-    kept = ends.select("msg_id", "time").checkpoint()
-    repeated = ends.where(F.col("last") - F.col("time") > within_us).select("msg_id")
-    links = _next_free(times.join(repeated, "msg_id", "left_semi"), within_us).where("next IS NOT NULL").checkpoint()
+    kept = times.groupBy("msg_id").agg(F.min("time").alias("time")).checkpoint()
+    links = _next_free(times, within_us).where("next IS NOT NULL").checkpoint()
     while True:
         more = kept.join(links, ["msg_id", "time"]).select("msg_id", F.col("next").alias("time")).checkpoint()
         if more.isEmpty():
