@@ -8,6 +8,7 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck, rows_of, spark_rows
+from tillroll import storage
 from tillroll.plans.restatement import read_ledger, revenue_restatement_job, take_in_arrivals
 from tillroll.plans.streams_sql import REVENUE_RESTATEMENTS_SQL
 
@@ -45,3 +46,9 @@ def test_job_matches_sql(spark, data_root, tables):
     expected = duck(tables_dir).execute(REVENUE_RESTATEMENTS_SQL).df()
     assert list(expected.columns) == published.columns
     assert_same_rows(spark_rows(published), rows_of(expected, published.columns))
+
+
+def test_only_what_the_ledger_needs_is_dealt_out_by_arrival_date(spark, data_root, tmp_path):
+    revenue_restatement_job(spark, os.path.join(data_root, "sf0.001"), str(tmp_path))
+    kept = spark.read.parquet(*storage.complete_batches(spark, str(tmp_path / "sales")).values())
+    assert sorted(kept.columns) == ["amount", "arrival_date", "sale_date"]

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tillroll import storage
 from tillroll.functions.timecols import utc_date
-from tillroll.plans.streams import ONCE_SCHEMA, sales_once_with_arrival
+from tillroll.plans.streams import sales_once_with_arrival
 from tillroll.session import new_work_dir
 
+ARRIVED_SCHEMA = "sale_date date, amount long, arrival_date date"
 ADDED_SCHEMA = "sale_date date, arrival_date date, added_sales long, added_amount long"
 
 
@@ -50,9 +51,10 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
 def revenue_restatement_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take in the feed's sales, each counted once, by arrival date; returns the published ledger."""
     out_dir = out_dir or new_work_dir(spark, "revenue_restatement_job")
-    arrived = sales_once_with_arrival(spark, tables_dir).withColumn("arrival_date", utc_date(F.col("kafka_ts")))
+    # The ledger needs three values of a sale, so only these are dealt out by arrival date.
+    arrived = sales_once_with_arrival(spark, tables_dir).select("sale_date", "amount", utc_date(F.col("kafka_ts")).alias("arrival_date"))
     version = storage.write_run(arrived.hint("rebalance", "arrival_date"), f"{out_dir}/sales", ["arrival_date"])
-    sales = spark.read.schema(f"{ONCE_SCHEMA}, kafka_ts timestamp, arrival_date date").parquet(version)
+    sales = spark.read.schema(ARRIVED_SCHEMA).parquet(version)
     for row in sales.select("arrival_date").distinct().orderBy("arrival_date").collect():
         take_in_arrivals(sales, f"{out_dir}/added", row["arrival_date"])
     ledger = read_ledger(spark, f"{out_dir}/added")
